@@ -32,7 +32,7 @@ def export_hazards(source: DataFrame, encoding: str = SIMPLIFIED_CHINESE) -> Dat
         "line_break_count": has_line_break(value),
         "unmappable_count": ~fits_code_page(value, encoding),
     }
-    values = source.select(F.posexplode(printed_fields(strings).cast("array<string>")).alias("column_no", "value"))
+    values = source.select(F.posexplode(printed_fields(strings)).alias("column_no", "value"))
     # One harmless row per column keeps the columns of an empty table in the result.
     columns = source.sparkSession.range(len(strings), numPartitions=1).selectExpr("int(id)", "'x'")
     counts = (

@@ -9,8 +9,8 @@ DAY_MILLIS = 86_400_000
 
 
 def as_data_date(day: Column) -> Column:
-    """A date as ``yyyyMMdd``, whatever the session's time zone."""
-    return F.replace(day.cast("string"), F.lit("-"))
+    """A date as ``yyyyMMdd``, whatever the session's time zone; null outside the years 1 to 9999."""
+    return F.when(F.year(day).between(1, 9999), F.replace(day.cast("string"), F.lit("-")))
 
 
 def version_of(data_date: Column) -> Column:

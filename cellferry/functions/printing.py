@@ -55,7 +55,7 @@ def printed(field: T.StructField) -> Column:
 
 def printed_fields(fields: Sequence[T.StructField]) -> Column:
     """Several columns as one array of text."""
-    return F.expr(f"array({', '.join(map(printed_sql, fields))})")
+    return F.expr(f"CAST(array({', '.join(map(printed_sql, fields))}) AS ARRAY<STRING>)")
 
 
 def as_money(amount: Column) -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cellferry.functions.literals import quoted_name
 
@@ -14,16 +13,16 @@ def dedup_last(df: DataFrame, key: str | Sequence[str], order_by: str | Sequence
     """Keep the row with the highest ``order_by`` for each ``key``; rows are never mixed by field.
 
     Nulls order lowest, and ties go to the row with the highest other values, so the result doesn't
-    depend on partitioning. Each task reduces its own rows before the shuffle: a key that holds a
-    third of the table crosses the network once per task.
+    depend on partitioning.
+
+    Spark plans "first row of a window" with a partial group limit: each task keeps only its own
+    best row per key before the shuffle, so a key that holds a third of the table crosses the
+    network once per task. On wide rows this is several times faster than the maximum of a struct.
     """
     keys = [key] if isinstance(key, str) else list(key)
     order = [order_by] if isinstance(order_by, str) else list(order_by)
-    columns = df.columns
-    ranked = order + [name for name in columns if name not in keys and name not in order]
-    last = F.expr(f"max(struct({', '.join(map(quoted_name, ranked))})) AS _last")
-    return (
-        df.groupBy(*map(quoted_name, keys))
-        .agg(last)
-        .selectExpr(*(quoted_name(name) if name in keys else f"_last.{quoted_name(name)}" for name in columns))
-    )
+    order += [name for name in df.columns if name not in keys and name not in order]
+    partition = ", ".join(map(quoted_name, keys))
+    best_first = ", ".join(f"{quoted_name(name)} DESC" for name in order or keys)
+    ranked = df.selectExpr("*", f"row_number() OVER (PARTITION BY {partition} ORDER BY {best_first}) AS _rank")
+    return ranked.where("_rank = 1").drop("_rank")

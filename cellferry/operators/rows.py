@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,14 +71,17 @@ def last_rows(source: DataFrame, spec: LoadSpec, columns: Sequence[str]) -> Data
 
 
 def last_records(source: DataFrame, spec: LoadSpec, **scope: Column) -> DataFrame:
-    """The last source row of each key as a record of ``spec.table``. Rows without a key drop out.
+    """The last source row of each key as a record of ``spec.table``.
 
     ``scope`` adds columns, such as ``data_date``, within which each key has a last row of its own.
+    Rows without a key, or with a null in the scope, drop out.
+
     The order stays typed while rows compete, since as text 9 would come after 10.
     """
     fields = find_fields(source.schema, spec.columns)
     order = {f"_order_{place}": F.col(quoted_name(name)) for place, name in enumerate(spec.order_by)}
-    records = source.where(has_key(source, spec)).select(
+    placed = reduce(operator.and_, (column.isNotNull() for column in scope.values()), has_key(source, spec))
+    records = source.where(placed).select(
         printed(fields[0]).alias("row_key"),
         printed_fields(fields).alias("fields"),
         *(column.alias(name) for name, column in {**scope, **order}.items()),

@@ -32,12 +32,12 @@ def stage_monthly_batches(source: DataFrame, spec: LoadSpec, workspace: Workspac
     Each batch has the last row per key, with null as an empty field. Rows that would shift fields
     and rows without a key or a time are quarantined.
     """
-    time = spec.time
-    records = last_records(source.where(time.isNotNull()), spec, data_date=as_data_date(next_month(time)))
+    dated = as_data_date(next_month(spec.time))
+    records = last_records(source, spec, data_date=dated)
     staged, _ = in_parallel(
         workspace.spark,
         lambda: stage_records(records, Layouts([spec]), workspace),
-        lambda: set_aside_unplaced(source, spec, workspace),
+        lambda: set_aside_unplaced(source, spec, dated, workspace),
     )
     return list(staged)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from cellferry.errors import BadSettings
 from cellferry.functions.dates import as_data_date, next_day
@@ -94,18 +94,19 @@ def load_daily_batches(
         day = date_window(source, spec.time_column, data_date, days=1, closed="left")
         return [load_rows(day, spec, data_date, target)]
     target.snapshot().catalog.require(spec)
-    records = last_records(source.where(time.isNotNull()), spec, data_date=as_data_date(next_day(time)))
+    dated = as_data_date(next_day(time))
+    records = last_records(source, spec, data_date=dated)
     entries, _ = in_parallel(
         target.spark,
         lambda: write_batches(records, Layouts([spec]), target),
-        lambda: set_aside_unplaced(source, spec, target.workspace),
+        lambda: set_aside_unplaced(source, spec, dated, target.workspace),
     )
     return target.publish(entries)
 
 
-def set_aside_unplaced(source: DataFrame, spec: LoadSpec, workspace: Workspace) -> str:
-    """Quarantine the rows that fit no dated batch because they lack a key or a time."""
-    unplaced = source.where(spec.time.isNull() | ~has_key(source, spec))
+def set_aside_unplaced(source: DataFrame, spec: LoadSpec, data_date: Column, workspace: Workspace) -> str:
+    """Quarantine the rows that fit no batch because they lack a key or a data date."""
+    unplaced = source.where(data_date.isNull() | ~has_key(source, spec))
     return quarantine(unplaced, workspace, f"unplaced_rows/{folder_name(spec.table)}")
 
 

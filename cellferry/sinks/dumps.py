@@ -13,8 +13,9 @@ from cellferry.functions.codepages import (
     quote_field,
     with_transcoded,
 )
+from cellferry.functions.evaluation import once
 from cellferry.functions.literals import constant
-from cellferry.functions.printing import printed_fields
+from cellferry.functions.printing import PRINTED_SHAPES, printed_fields, value_kind
 from cellferry.runtime import in_parallel
 from cellferry.settings.batches import folder_name
 from cellferry.sinks.quarantine import quarantine
@@ -40,15 +41,16 @@ def export_encoded(
     to the quarantine whole, since an encoder would silently write a question mark.
     """
     check_dump_delimiter(delimiter)
-    fields = printed_fields(df.schema.fields)
-    checked = with_transcoded(
-        df,
-        _fits=fits_code_page(F.array_join(fields, ""), encoding),
-        _bytes=F.encode(dump_record(fields, df.schema, delimiter), encoding),
-    )
+    text = F.col("_text")
+    fits = fits_code_page(text, encoding)
+    printed = df.select(once(dump_record(printed_fields(df.schema.fields), df.schema, delimiter)).alias("_text"))
     # The cast keeps the bytes as they are, and the text writer doesn't look at them.
-    records = checked.where("_fits").selectExpr("CAST(_bytes AS STRING) AS record")
-    unfit = checked.where("NOT _fits").drop("_fits", "_bytes")
+    encoded = with_transcoded(printed, fits=fits, record=F.encode(text, encoding).cast("string"))
+    records = encoded.where("fits").select("record")
+
+    free_text = [field for field in df.schema if value_kind(field.dataType) not in PRINTED_SHAPES]
+    joined = df.withColumn("_text", once(F.concat_ws("", printed_fields(free_text))))
+    unfit = with_transcoded(joined, _fits=fits).where("NOT _fits").drop("_text", "_fits")
     name = folder_name(table)
     path, _ = in_parallel(
         workspace.spark,

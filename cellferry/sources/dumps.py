@@ -14,9 +14,11 @@ from cellferry.functions.codepages import (
     unquote_field,
     with_transcoded,
 )
+from cellferry.functions.evaluation import once
 
 # Latin-1 maps bytes to characters one to one, so the CSV reader can cut records of any code page
-# that agrees with ASCII. It never yields the replacement character, which so can stand for null.
+# that agrees with ASCII. It never yields the replacement character, so that can fill the reader's
+# special roles, which would otherwise swallow empty strings and NUL characters.
 _BYTES = "ISO-8859-1"
 _CSV_OPTIONS = {
     "encoding": _BYTES,
@@ -24,6 +26,7 @@ _CSV_OPTIONS = {
     "lineSep": "\n",
     "escape": QUOTE,
     "nullValue": REPLACEMENT_CHARACTER,
+    "charToEscapeQuoteEscaping": REPLACEMENT_CHARACTER,
     "mode": "FAILFAST",
 }
 
@@ -54,8 +57,7 @@ def parse_dump_records(
     check_dump_delimiter(delimiter)
     text, written = F.col("_text"), F.col("_written")
     decoded = with_transcoded(records, _text=F.decode("raw_bytes", encoding))
-    # A filter is never pushed through a generator, so the pattern runs once per record.
-    cut = decoded.select("*", F.explode(F.array(leading_fields(text, delimiter))).alias("_written"))
+    cut = decoded.withColumn("_written", once(leading_fields(text, delimiter)))
     reason = (
         F.when(text.contains(REPLACEMENT_CHARACTER), "invalid_bytes")
         .when(F.array_join(written, delimiter) != text, "bad_quoting")

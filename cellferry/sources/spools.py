@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellferry.functions.evaluation import once
 from cellferry.functions.text import NULL_WORD, ascii_lower, client_unescape, is_missing, split_fields
 from cellferry.operators.skew import lookup_join
 from cellferry.settings import Layouts
@@ -80,6 +81,5 @@ def arrange_fields(bound: DataFrame) -> DataFrame:
         field = F.get("_raw", place - 1)
         return F.when(field != NULL_WORD, client_unescape(field))
 
-    # The generator keeps Catalyst from moving the split into the lambda, where it would run per field.
-    cut = bound.select("*", F.explode(F.array(split_fields(F.col("line"), SPOOL_DELIMITER))).alias("_raw"))
+    cut = bound.withColumn("_raw", once(split_fields(F.col("line"), SPOOL_DELIMITER)))
     return cut.withColumn("fields", F.transform("places", value)).drop("line", "places", "_raw")

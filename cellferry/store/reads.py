@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellferry.functions.evaluation import once
 from cellferry.functions.literals import quoted_name
 from cellferry.functions.printing import parse_printed
 from cellferry.functions.text import NULL_WORD, is_missing
@@ -59,10 +60,9 @@ def current_records(cells: DataFrame, layouts: Layouts) -> DataFrame:
             F.expr("count_if(field_no <= 0) AS other_cells"),
         )
     )
-    # The generator keeps Catalyst from moving the map into the lambda, where it would be built per field.
-    built = rows.selectExpr("table_name", "row_key", "other_cells", "explode(array(known)) AS known")
-    fields = F.transform(layouts.columns, lambda _, no: F.when(no == 0, F.col("row_key")).otherwise(F.col("known")[no]))
-    return built.select("table_name", "row_key", fields.alias("fields"), "other_cells")
+    known = F.col("known")
+    fields = F.transform(layouts.columns, lambda _, no: F.when(no == 0, F.col("row_key")).otherwise(known[no]))
+    return rows.withColumn("known", once(known)).select("table_name", "row_key", fields.alias("fields"), "other_cells")
 
 
 def scan_key_range(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellferry.functions.dates import as_data_date, next_day
+from cellferry.functions.literals import constant_frame
 from cellferry.functions.printing import find_fields, printed_fields
 from cellferry.functions.text import NULL_WORD, client_escape, guard_line, unguard_line
 from cellferry.operators.rows import has_key
@@ -36,12 +37,12 @@ def stage_daily(
         writers_per_date: How many tasks share a date, and so the most files that an increment adds
             to its folder. Raise it with the volume of the busiest day.
     """
-    time = spec.time
+    data_date = as_data_date(next_day(spec.time))
     fields = F.transform(printed_fields(find_fields(rows.schema, spec.columns)), client_escape)
     lines = rows.select(
         F.struct(*identity).alias("record"),
-        F.when(has_key(rows, spec) & time.isNotNull(), STAGED).otherwise(QUARANTINED).alias("area"),
-        as_data_date(next_day(time)).alias("data_date"),
+        F.when(has_key(rows, spec) & data_date.isNotNull(), STAGED).otherwise(QUARANTINED).alias("area"),
+        data_date.alias("data_date"),
         guard_line(F.array_join(fields, SPOOL_DELIMITER, NULL_WORD)).alias("line"),
     )
     writer_no = F.pmod(F.xxhash64("record"), F.lit(writers_per_date))
@@ -52,6 +53,8 @@ def stage_daily(
 
 def read_daily_lines(job: StreamJob, area: str = STAGED) -> DataFrame:
     """The ``data_date`` and ``line`` of everything that :func:`stage_daily` has committed to an area."""
-    reader = job.workspace.spark.read.schema("value string, area string, data_date string")
-    lines = reader.text(job.workspace.path(job.folder("lines"))).where(F.col("area") == area)
-    return lines.select("data_date", unguard_line(F.col("value")).alias("line"))
+    workspace, folder = job.workspace, job.folder("lines")
+    lines = workspace.spark.read.schema("value string, area string, data_date string").text(workspace.path(folder))
+    if not lines.inputFiles():
+        return constant_frame(workspace.spark, [], "data_date string, line string")
+    return lines.where(F.col("area") == area).select("data_date", unguard_line(F.col("value")).alias("line"))

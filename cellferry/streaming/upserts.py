@@ -57,7 +57,7 @@ def upsert_rows(rows: DataFrame, spec: LoadSpec, version: str, target: Target, j
 
     def divide(increment: DataFrame, _: Snapshot) -> tuple[DataFrame, DataFrame]:
         number = F.col(quoted_name(version)).cast("long")
-        records = last_records(increment.where(number.isNotNull()), spec, version=number)
+        records = last_records(increment, spec, version=number)
         return records, increment.where(number.isNull() | ~has_key(increment, spec))
 
     target.snapshot().catalog.require(spec)
