@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.functions.keys import plain_key
-from cellferry.operators.skew import lookup_join
-from cellferry.runtime import materialize
+from cellferry.operators.skew import MAX_BROADCAST_ROWS, lookup_join
+from cellferry.runtime import materialize, materialize_counted
 
 
 def lookalike_keys(staged: DataFrame, stored: DataFrame) -> DataFrame:
@@ -45,29 +45,19 @@ def resolve_links(links: DataFrame) -> DataFrame:
     chain, some key would have been close enough to its end.
     """
     links = materialize(links.select("row_key", "parent"))
-    parents = links.selectExpr("row_key AS parent", "parent IS NULL AS is_root")
-    first_steps = lookup_join(links.where("parent IS NOT NULL"), parents, ["parent"], ["row_key"], "left")
-    walks, still_open = _settle(
-        first_steps.selectExpr(
+    ends = links.selectExpr("row_key AS reached", "parent IS NULL AS is_root")
+    starts = links.where("parent IS NOT NULL").selectExpr("row_key", "parent AS reached")
+    walks, counts = _settle(
+        lookup_join(starts, ends, ["reached"], ["row_key"], "left").selectExpr(
             "row_key",
             "CASE WHEN is_root IS NULL THEN 'dangling' WHEN is_root THEN 'rooted' END AS state",
-            "if(is_root IS NULL, row_key, parent) AS reached",
+            "if(is_root IS NULL, row_key, reached) AS reached",
             "if(is_root IS NULL, 0L, 1L) AS depth",
         )
     )
     closed = walks.where("state IS NOT NULL")
-    open_before = None
-    while still_open not in (0, open_before):
-        open_before = still_open
-        walking = walks.where("state IS NULL")
-        ahead = closed.union(walking).selectExpr(
-            "row_key AS reached", "state AS next_state", "reached AS next_reached", "depth AS further"
-        )
-        walks, still_open = _settle(
-            lookup_join(walking, ahead, ["reached"], ["row_key"]).selectExpr(
-                "row_key", "next_state AS state", "next_reached AS reached", "depth + further AS depth"
-            )
-        )
+    while counts["open"] and counts["closed"]:
+        walks, counts = _settle(_double(walks.where("state IS NULL"), closed, counts["open"]))
         closed = closed.union(walks.where("state IS NOT NULL"))
 
     roots = links.where("parent IS NULL").selectExpr("row_key", "'rooted' AS state", "row_key AS root", "0 AS depth")
@@ -75,7 +65,23 @@ def resolve_links(links: DataFrame) -> DataFrame:
     return roots.union(closed.selectExpr("row_key", "state", "reached", "int(depth)")).union(loops)
 
 
-def _settle(walks: DataFrame) -> tuple[DataFrame, int]:
-    """Cut the lineage of a pass, and count the walks that it left open."""
-    settled = materialize(walks)
-    return settled, settled.where("state IS NULL").count()
+def _double(open_walks: DataFrame, closed: DataFrame, open_count: int) -> DataFrame:
+    """Extend each open walk by the walk of the key that it has reached.
+
+    Many walks may have reached the same key, so the join is salted. Once few are open, they are
+    broadcast instead and the closed ones no longer move.
+    """
+    ahead = closed.union(open_walks).selectExpr(
+        "row_key AS reached", "state AS next_state", "reached AS next_reached", "depth AS further"
+    )
+    if open_count <= MAX_BROADCAST_ROWS:
+        # Without rebalancing, the union would double the number of partitions in every pass.
+        joined = F.broadcast(open_walks).join(ahead, "reached").hint("rebalance", "row_key")
+    else:
+        joined = lookup_join(open_walks, ahead, ["reached"], ["row_key"])
+    return joined.selectExpr("row_key", "next_state AS state", "next_reached AS reached", "depth + further AS depth")
+
+
+def _settle(walks: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Cut the lineage of a pass, and count the walks that it closed and left open."""
+    return materialize_counted(walks, open="state IS NULL", closed="state IS NOT NULL")

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from cellferry.audits import cells, keys, sources, staged
 from cellferry.bank import sql
-from cellferry.bank.tables import RISK_RESULTS, SCHEMAS, column_types, read, read_catalog, read_layouts
+from cellferry.bank.tables import RISK_RESULTS, SCHEMAS, column_types, read, read_catalog, read_layouts, read_spread
 from cellferry.operators.lines import keyed_lines
 from cellferry.operators.rows import last_rows
 from cellferry.plans.requests import request_windows
@@ -147,7 +147,7 @@ MISTYPED_FIELDS_SQL = rf"""
 
 def profile_staged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics for each column of each staged batch, with the drift in missing values."""
-    return staged.column_profiles(read(spark, data_dir, "staged_lines"), read_layouts(spark, data_dir))
+    return staged.column_profiles(read_spread(spark, data_dir, "staged_lines"), read_layouts(spark, data_dir))
 
 
 COLUMN_PROFILES_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellferry.bank import sql
-from cellferry.bank.tables import NEXT_DATA_DATE, RISK_RESULTS, column_types, read, read_layouts
+from cellferry.bank.tables import NEXT_DATA_DATE, RISK_RESULTS, column_types, read, read_layouts, read_spread
 from cellferry.functions.codepages import SIMPLIFIED_CHINESE, with_transcoded
 from cellferry.plans import exports
 from cellferry.settings import Layouts
@@ -17,7 +17,7 @@ from cellferry.workspace import Workspace
 
 def export_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump all risk results in the Simplified Chinese code page, and return the records as read back."""
-    results = read(spark, data_dir, "risk_results")
+    results = read_spread(spark, data_dir, "risk_results")
     path = dumps.export_encoded(results, Workspace.scratch(spark), RISK_RESULTS.table)
     records = read_dump(spark, path, len(results.columns)).select(
         F.expr("fields[0] AS req_id"),

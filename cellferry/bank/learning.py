@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellferry.bank.tables import DATA_DATE, RISK_RESULTS, read, read_layouts
+from cellferry.bank.tables import DATA_DATE, RISK_RESULTS, read, read_layouts, read_spread
 from cellferry.learning.column_looks import ColumnLooks
 from cellferry.learning.scoring import train_scorer, with_score
 from cellferry.operators.rows import last_records, last_rows
 from cellferry.plans.batch_files import write_undated
-from cellferry.runtime import cached, in_parallel
+from cellferry.runtime import cached
 from cellferry.settings import Layouts, LoadSpec
 from cellferry.settings.batches import parse_data_date
 from cellferry.workspace import Workspace
@@ -33,8 +35,8 @@ RISK_FEATURES = {
 def learn_shifted_lines(spark: SparkSession, data_dir: str, table: str = "risk_results") -> DataFrame:
     """Learn a table's columns from its stored cells, and score its staged lines for shifted fields."""
     layouts = Layouts([read_layouts(spark, data_dir)[table]])
-    scores = _learn_looks(spark, data_dir, layouts).score_lines(read(spark, data_dir, "staged_lines"), layouts)
-    return scores.select("line_id", "data_date", "score")
+    lines = read_spread(spark, data_dir, "staged_lines")
+    return _learn_looks(spark, data_dir, layouts).score_lines(lines, layouts).select("line_id", "data_date", "score")
 
 
 def learn_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,17 +55,14 @@ def learn_risk_score(spark: SparkSession, data_dir: str, data_date: str = DATA_D
     )
     workspace = Workspace.scratch(spark)
     with cached(requests):
-        model = train_scorer(requests.where("known_risk IS NOT NULL"), list(RISK_FEATURES), "known_risk")
+        labelled = requests.where("known_risk IS NOT NULL")
+        model = workspace.replace("models/risk_score", partial(train_scorer, labelled, RISK_FEATURES, "known_risk"))
         scores = with_score(requests.where("known_risk IS NULL"), model).withColumnRenamed("score", "risk_score")
-        cells, _ = in_parallel(
-            spark,
-            lambda: write_undated(last_records(scores, RISK_SCORES), RISK_SCORES, workspace),
-            lambda: workspace.replace("models/risk_score", model.save),
-        )
+        cells = write_undated(last_records(scores, RISK_SCORES), RISK_SCORES, workspace)
     return cells.select(F.col("row_key").alias("req_id"), F.col("value").cast("double").alias("score"))
 
 
 def _learn_looks(spark: SparkSession, data_dir: str, layouts: Layouts) -> ColumnLooks:
     cells = read(spark, data_dir, "target_cells")
-    path = Workspace.scratch(spark).replace("models/column_looks", lambda to: ColumnLooks.train(cells, layouts, to))
+    path = Workspace.scratch(spark).replace("models/column_looks", partial(ColumnLooks.train, cells, layouts))
     return ColumnLooks(spark, path)

@@ -35,7 +35,8 @@ def latest_order_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_ORDER_CELLS_SQL = f"""
     SELECT customer_id AS row_key, 'cf' AS family, qualifier, value
     FROM (SELECT * FROM ({_PRINTED_ORDERS})
-          WHERE customer_id IS NOT NULL AND o_orderdate > TIMESTAMP '1996-11-01' AND o_orderdate < TIMESTAMP '1997-11-01'
+          WHERE customer_id IS NOT NULL
+            AND o_orderdate > TIMESTAMP '1996-11-01' AND o_orderdate < TIMESTAMP '1997-11-01'
           QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY o_orderkey DESC) = 1)
     UNPIVOT (value FOR qualifier IN (order_id, status, amount, order_date))"""
 

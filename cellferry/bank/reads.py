@@ -89,7 +89,8 @@ TYPED_CUSTOMERS_SQL = rf"""
                if(opened_fits, open_acc_time, NULL)::TIMESTAMP AS open_acc_time,
                if(limit_fits, limit_amt_day, NULL)::DECIMAL(18,2) AS limit_amt_day,
                if(stamp_fits, time_stamp, NULL)::TIMESTAMP AS time_stamp),
-           (if(judged.open_acc_time <> '' AND NOT opened_fits, 1, 0) + if(judged.time_stamp <> '' AND NOT stamp_fits, 1, 0)
+           (if(judged.open_acc_time <> '' AND NOT opened_fits, 1, 0)
+               + if(judged.time_stamp <> '' AND NOT stamp_fits, 1, 0)
                + if(judged.limit_amt_day <> '' AND NOT limit_fits, 1, 0))::INT AS bad_values
     FROM judged"""
 

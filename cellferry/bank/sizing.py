@@ -78,7 +78,8 @@ HALVED_RANGES_SQL = f"""
         UNION ALL
         SELECT table_name, total, unnest([start_key, members[half + 1]]), depth + 1,
                unnest([members[:half], members[half + 1:]]), unnest([weights[:half], weights[half + 1:]])
-        FROM (SELECT *, len(members) // 2 AS half FROM ranges WHERE len(members) > 1 AND 64 * list_sum(weights) > total))
+        FROM (SELECT *, len(members) // 2 AS half FROM ranges
+              WHERE len(members) > 1 AND 64 * list_sum(weights) > total))
     SELECT table_name, start_key, lead(start_key) OVER (PARTITION BY table_name ORDER BY start_key) AS end_key,
            len(members) AS key_count, coalesce(list_sum(weights), 0)::BIGINT AS stored_rows, depth
     FROM ranges WHERE len(members) < 2 OR 64 * list_sum(weights) <= total"""

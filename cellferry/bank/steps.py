@@ -169,17 +169,18 @@ STAGED_LIMITS_SQL = """
 
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage all uploads, then read the data date's batch of risk results from its folder, numbered in file order."""
+    """Stage all uploads, then read every batch back from its dated folder, numbered in file order."""
     layouts = read_layouts(spark, data_dir)
     workspace = Workspace.scratch(spark)
-    stage_uploads(read(spark, data_dir, "staged_lines"), layouts, workspace)
-    lines = sources.scan_lines(workspace, layouts[RISK_RESULTS.table].input_path, RISK_RESULTS.table, DATA_DATE)
+    batches = stage_uploads(read(spark, data_dir, "staged_lines"), layouts, workspace)
+    lines = sources.scan_batches(workspace, layouts, batches)
     return with_positions(lines, BATCH, ["line_id"]).select(*BATCH, (F.col("position") + 1).alias("line_no"), "line")
 
 
 NUMBERED_BATCH_LINES_SQL = f"""
-    SELECT table_name, data_date, row_number() OVER (ORDER BY line_id) AS line_no, line
-    FROM ({sql.DATA_LINES}) WHERE table_name = 'risk_results' AND data_date = '20191101'"""
+    SELECT table_name, data_date,
+           row_number() OVER (PARTITION BY table_name, data_date ORDER BY line_id) AS line_no, line
+    FROM ({sql.DATA_LINES})"""
 
 
 def replace_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,7 +131,8 @@ class ColumnLooks:
         """
         column = [*SPOOL, "field_no"]
         known_tables = self._evidence.select("table_name").distinct()
-        headers = spool_headers(spools, layouts).where("line_count > 0").join(F.broadcast(known_tables), "table_name")
+        with_data = spool_headers(spools, layouts).where("line_count > 0").select(*SPOOL, "header_id", "header_width")
+        headers = materialize(with_data.join(F.broadcast(known_tables), "table_name"))
         fields = F.posexplode(split_fields(F.col("line"), SPOOL_DELIMITER)).alias("field_no", "field")
         looks = (
             spool_bodies(spools, headers, "header_width")
@@ -139,14 +140,16 @@ class ColumnLooks:
             .where("field_no < header_width")
             .groupBy(*column, _present(F.col("field")).alias("value"))
             .count()
-            .select(*column, "value", "count", F.explode(_looks(F.col("value"))).alias("look"))
+            .select(*column, "count", F.explode(_looks(F.col("value"))).alias("look"))
+            .groupBy(*column, "look")
+            .agg(F.sum("count").alias("count"))
         )
         # A look has at most one entry per configured column.
         by_look = self._evidence.groupBy("table_name", "look").agg(
             F.collect_list(F.struct("qualifier", "evidence")).alias("columns")
         )
         votes = (
-            self._join(looks, by_look, ["table_name", "look"], ["spool_id", "field_no", "value"], "inner")
+            self._join(looks, by_look, ["table_name", "look"], column, "inner")
             .selectExpr(*column, "count", "inline(columns)")
             .selectExpr(*column, "qualifier", "count * evidence AS support")
         )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -18,8 +18,8 @@ HASHED_FEATURES = 4096
 REGULARIZATION = 0.02
 
 
-def train_scorer(labelled: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """Fit a logistic regression to a ``label`` of 0 or 1.
+def train_scorer(labelled: DataFrame, features: Collection[str], label: str, path: str) -> None:
+    """Fit a logistic regression to a ``label`` of 0 or 1, and save it to a new folder.
 
     Numeric features enter as they are and text features as hashed categories, so null and unseen
     values need no special care. Equal rows are counted first and fitted once with their weight:
@@ -36,9 +36,10 @@ def train_scorer(labelled: DataFrame, features: Sequence[str], label: str) -> Pi
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(weightCol="weight", regParam=REGULARIZATION, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(materialize(weighted.unionByName(prior, allowMissingColumns=True)))
+    Pipeline(stages=stages).fit(materialize(weighted.unionByName(prior, allowMissingColumns=True))).save(path)
 
 
-def with_score(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``score``, the modelled probability of the label 1, without a shuffle."""
-    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+def with_score(rows: DataFrame, path: str) -> DataFrame:
+    """Add ``score``, a saved model's probability of the label 1, without a shuffle."""
+    scored = PipelineModel.read().session(rows.sparkSession).load(path).transform(rows)
+    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))

@@ -28,6 +28,11 @@ def precedence(cells: DataFrame) -> list[str]:
     return [name for name in PRECEDENCE if name in cells.columns]
 
 
+def with_load_no(df: DataFrame, load_no: int) -> DataFrame:
+    """Mark cells or records as written by the load of that number."""
+    return df.withColumn("load_no", F.lit(load_no).cast("long"))
+
+
 def newest(cells: DataFrame, condition: Column | None = None) -> Column:
     """An aggregate: the winning ``version`` and ``value`` among the rows that meet ``condition``."""
     ranked = F.expr(f"struct({', '.join(precedence(cells))}, value)")

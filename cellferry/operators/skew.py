@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellferry.runtime import materialize
+from cellferry.runtime import materialize_counted
 
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 20_000
@@ -21,8 +21,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Compute a narrow summary once and count it. If it is too long to broadcast, a join shuffles it."""
-    summary = materialize(summary)
-    return F.broadcast(summary) if summary.count() <= MAX_BROADCAST_ROWS else summary
+    summary, counts = materialize_counted(summary, rows="true")
+    return F.broadcast(summary) if counts["rows"] <= MAX_BROADCAST_ROWS else summary
 
 
 def busy_keys(df: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:

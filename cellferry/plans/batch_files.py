@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.functions.dates import version_of
+from cellferry.operators.merge import with_load_no
 from cellferry.settings import Batch, Layouts, LoadSpec
 from cellferry.settings.batches import folder_name
 from cellferry.sinks.cell_files import write_cell_files, write_record_files
@@ -18,7 +19,7 @@ from cellferry.workspace import Workspace
 
 
 def write_batches(
-    records: DataFrame, layouts: Layouts, target: Target, expected: Iterable[Batch] = ()
+    records: DataFrame, layouts: Layouts, target: Target, expected: Iterable[Batch] = (), num_files: int | None = None
 ) -> list[LedgerEntry]:
     """Replace the dated output folder of every batch in ``records``, in one job, without publishing.
 
@@ -27,12 +28,16 @@ def write_batches(
     """
     snapshot = target.snapshot()
     load_no = snapshot.next_load_no
-    stamped = records.withColumns({"version": version_of(F.col("data_date")), "load_no": F.lit(load_no).cast("long")})
-    paths = target.workspace.replace_batches(
-        lambda table: layouts[table].output_path,
-        lambda path: write_record_files(stamped, layouts, path, snapshot.catalog),
-        expected,
-    )
+    stamped = with_load_no(records, load_no).withColumn("version", version_of(F.col("data_date")))
+
+    def output_template(table: str) -> str:
+        layouts[table].check_folders()
+        return layouts[table].output_path
+
+    def write(path: str) -> None:
+        write_record_files(stamped, layouts, path, snapshot.catalog, num_files)
+
+    paths = target.workspace.replace_batches(output_template, write, expected)
     return [LedgerEntry(batch.table, batch.data_date, path, load_no) for batch, path in paths.items()]
 
 
@@ -65,7 +70,7 @@ def hand_over(entry: LedgerEntry, spec: LoadSpec, target: Target) -> LedgerEntry
     overtaken = any(line.batch == entry.batch and line.load_no >= entry.load_no for line in snapshot.ledger)
     if overtaken or not cells.where(F.col("range_id") != catalog.range_id).isEmpty():
         load_no = snapshot.next_load_no
-        restamped = cells.drop("range_id").withColumn("load_no", F.lit(load_no).cast("long"))
+        restamped = with_load_no(cells.drop("range_id"), load_no)
         path = target.workspace.replace(
             entry.batch.folder(spec.output_path), lambda draft: write_cell_files(restamped, draft, catalog)
         )

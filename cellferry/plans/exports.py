@@ -12,8 +12,8 @@ from cellferry.operators.dedup import dedup_last
 from cellferry.operators.lines import keyed_lines
 from cellferry.operators.ordering import sort_by_row_key
 from cellferry.operators.rows import last_records
-from cellferry.plans.source_loads import set_aside_unplaced
 from cellferry.operators.skew import broadcast_if_small
+from cellferry.plans.source_loads import set_aside_unplaced
 from cellferry.runtime import cached, in_parallel
 from cellferry.settings import Batch, Layouts, LoadSpec
 from cellferry.settings.batches import folder_name
@@ -85,8 +85,8 @@ def write_sorted_lines(
     ``num_files`` is the number of key ranges over all tables. Returns the lines as written, with
     ``sort_position``: a line's place in its file plus the lines of the table's earlier files.
     """
-    keyed = keyed_lines(lines, layouts)
-    last = dedup_last(keyed, ["row_key", "table_name"], ["data_date", "line_id"]).select("table_name", "row_key", "line")
+    keyed = keyed_lines(lines, layouts).select("table_name", "row_key", "data_date", "line_id", "line")
+    last = dedup_last(keyed, ["row_key", "table_name"], ["data_date", "line_id"]).drop("data_date", "line_id")
     labelled = last.withColumn("table", folder_column(F.url_encode("table_name"), "row_key"))
     writer = sort_by_row_key(labelled, num_files, within=["table"]).write.partitionBy("table")
     path = workspace.replace("sorted_lines", writer.parquet)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.operators.dedup import dedup_last
-from cellferry.operators.merge import CELL, VERSIONED_CELL, bulk_merge, cell_key, newest
+from cellferry.operators.merge import CELL, VERSIONED_CELL, bulk_merge, cell_key, newest, with_load_no
 from cellferry.runtime import in_parallel
 from cellferry.settings import Catalog
 from cellferry.sinks.cell_files import write_cell_files
@@ -31,8 +31,7 @@ def merge_pending(pending: DataFrame, target: Target, num_files: int | None = No
     snapshot = target.snapshot()
     catalog = snapshot.catalog
     accepted = _in_file_order(pending.where(catalog.refusal.isNull()))
-    stamped = accepted.withColumn("load_no", F.lit(snapshot.next_load_no).cast("long"))
-    merged = bulk_merge(target.stored(snapshot=snapshot), stamped)
+    merged = bulk_merge(target.stored(snapshot=snapshot), with_load_no(accepted, snapshot.next_load_no))
 
     def write(path: str) -> None:
         in_parallel(

@@ -15,6 +15,7 @@ from cellferry.plans.batch_files import write_batches
 from cellferry.runtime import cached, collect_small, in_parallel
 from cellferry.settings import Batch, Catalog, Layouts, LoadSpec
 from cellferry.settings.batches import BATCH, in_batches
+from cellferry.sinks.cell_files import files_for
 from cellferry.sinks.quarantine import quarantine_by_batch, quarantine_folder
 from cellferry.sinks.reports import report
 from cellferry.sinks.staging import stage_lines
@@ -68,17 +69,16 @@ def convert_lines(
             if bad:
                 rejected[Batch(table, data_date)] = bad
         accepted = [batch for batch in keys if not (strict and batch in rejected)]
+        cells = {batch: keys[batch] * len(layouts[batch.table].qualifiers) for batch in accepted}
+        num_files = files_for(target.spark, sum(cells.values()))
         records = last.where(F.col("reason").isNull() & in_batches(accepted))
         bad_lines = last.where("reason != 'header'") if rejected else None
         entries, _ = in_parallel(
             target.spark,
-            lambda: write_batches(records, layouts, target, accepted) if accepted else [],
+            lambda: write_batches(records, layouts, target, accepted, num_files) if accepted else [],
             lambda: quarantine_by_batch(bad_lines, target.workspace, BAD_LINES, keys),
         )
-    counted = [
-        replace(entry, keys=keys[entry.batch], cells=keys[entry.batch] * len(layouts[entry.table].qualifiers))
-        for entry in entries
-    ]
+    counted = [replace(entry, keys=keys[entry.batch], cells=cells[entry.batch]) for entry in entries]
     return Conversion(counted, rejected)
 
 

@@ -18,12 +18,12 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_COLLECTED_ROWS = 100_000
 MAX_THREADS = 16
 
+_SIZED_CACHE_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _settings_lock = threading.RLock()
 
 
@@ -57,10 +57,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_counted(df: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
+    """:func:`materialize`, and count the rows that meet each named SQL condition."""
+    kept = materialize(df)
+    counts = kept.selectExpr(*(f"count_if({condition}) AS {name}" for name, condition in conditions.items()))
+    return kept, counts.first().asDict()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for several actions. Its lineage stays, so lost blocks are recomputed."""
-    df.persist()
+    with session_settings(df.sparkSession, _SIZED_CACHE_PARTITIONS):
+        df.persist()
     try:
         yield df
     finally:

@@ -39,9 +39,12 @@ class SettingsFile:
             content = tomllib.loads(Path(path).read_text(encoding="utf-8"))
             tables = content.get("tables", {})
             slices = {name: table.pop("slices") for name, table in tables.items() if "slices" in table}
+            layouts = Layouts(LoadSpec(name, **table) for name, table in tables.items())
+            for spec in layouts:
+                spec.check_folders()
             return cls(
                 content["workspace"],
-                Layouts(LoadSpec(name, **table) for name, table in tables.items()),
+                layouts,
                 slices,
                 Catalog(TargetTable(name, **table) for name, table in content.get("target", {}).items()),
                 content.get("databases", {}),

@@ -69,6 +69,12 @@ class LoadSpec:
             raise BadSettings(f"{self.table}: columns must be distinct names, the key first")
         if not self.delimiter:
             raise BadSettings(f"{self.table}: the delimiter is empty")
+
+    def check_folders(self) -> None:
+        """Refuse templates under which two batches, or a batch's text and cells, would share a folder.
+
+        Jobs that write nothing don't call this, so they work whatever the templates are.
+        """
         if self.input_path == self.output_path:
             raise BadSettings(f"{self.table}: staged text and cell files need folders of their own")
         check_template(self.input_path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellferry.operators.cells import explode_fields
@@ -19,10 +19,20 @@ from cellferry.operators.ordering import assign_key_ranges, range_partitioned
 from cellferry.settings import Catalog, Layouts
 from cellferry.workspace import BATCH_FOLDER, batch_folder, folder_column
 
+# The number of cells that one writing task should get.
+MAX_CELLS_PER_TASK = 20_000_000
+MIN_CELLS_PER_TASK = 10_000
+
 _TABLE_FOLDER = "table"
 _FAMILY_FOLDER = "column_family"
 
 
+def files_for(spark: SparkSession, cell_count: int) -> int:
+    """The ``num_files`` for a known number of cells. Spark itself sees only the rows before they fan out."""
+    to_use_all_cores = min(spark.sparkContext.defaultParallelism, cell_count // MIN_CELLS_PER_TASK)
+    return max(to_use_all_cores, cell_count // MAX_CELLS_PER_TASK + 1)
+
+
 def write_cell_files(
     cells: DataFrame,
     path: str,
@@ -98,4 +108,5 @@ def _file_order(cells: DataFrame) -> list[str | Column]:
 
 
 def _write(cells: DataFrame, folders: Sequence[str], path: str) -> None:
-    cells.sortWithinPartitions(*folders, *_file_order(cells)).write.partitionBy(*folders).parquet(path)
+    ordered = cells.sortWithinPartitions(*folders, *_file_order(cells))
+    ordered.write.partitionBy(*folders).parquet(path, compression="zstd")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 WORDS = [f"word_{word_no}" for word_no in range(8)]
 KEYS_PER_BLOCK = 32
 
+_SCHEMA = ", ".join(f"{name} bigint" for name in ["block", *WORDS, "block_count"])
 _BLOCK_HASH = "xxhash64(table_name, row_key)"
 _BITS_HASH = "xxhash64('bits', row_key, table_name)"
 
@@ -42,7 +43,7 @@ class KeyFilter:
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> KeyFilter:
         """Open a saved filter."""
-        saved = spark.read.schema(", ".join(f"{name} bigint" for name in ["block", *WORDS, "block_count"])).parquet(path)
+        saved = spark.read.schema(_SCHEMA).parquet(path)
         any_block = saved.select("block_count").first()
         return cls(saved.drop("block_count"), any_block.block_count if any_block else 1)
 
@@ -57,6 +58,6 @@ class KeyFilter:
 
 def _with_bits(keys: DataFrame, block_count: int) -> DataFrame:
     """Add each key's block and, for every word, a mask with the key's one bit."""
-    hashed = keys.selectExpr("table_name", "row_key", f"pmod({_BLOCK_HASH}, {block_count}L) AS block", f"{_BITS_HASH} AS bits")
+    hashed = keys.selectExpr("*", f"pmod({_BLOCK_HASH}, {block_count}L) AS block", f"{_BITS_HASH} AS bits")
     masks = (f"shiftleft(1L, int(shiftright(bits, {6 * no}) & 63)) AS {word}_bit" for no, word in enumerate(WORDS))
     return hashed.selectExpr("table_name", "row_key", "block", *masks)

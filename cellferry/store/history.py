@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.functions.dates import DAY_MILLIS
@@ -32,7 +32,7 @@ def cell_history(cells: DataFrame, busy_rows: int = ROWS_PER_SALT) -> DataFrame:
     ordinary = _single_runs(marked.where("_salts = 1").drop("_salts").repartition(*key))
     busy = _single_runs(marked.where("_salts > 1").drop("_salts"))
     blocks = _join_runs(busy.withColumn("block", F.shiftright("valid_from", VERSION_BLOCK_BITS)), [*key, "block"])
-    at_edge = F.expr("run_no = 1 OR valid_to IS NULL")
+    at_edge = F.expr("versions_before = 0 OR valid_to IS NULL")
     columns = [*CELL, "valid_from", "valid_to", "value", "version_count"]
     return (
         _join_runs(ordinary, key)
@@ -51,18 +51,23 @@ def _single_runs(cells: DataFrame) -> DataFrame:
 
 def _join_runs(runs: DataFrame, group: Sequence[str]) -> DataFrame:
     """Within each group, let an open run absorb the next if their values agree, or else end there."""
-    in_order = Window.partitionBy(*group).orderBy("valid_from")
-    continues = F.lag(F.expr("if(valid_to IS NULL, value, NULL)")).over(in_order).eqNullSafe(F.col("value"))
-    return (
-        runs.withColumn("starts", (~continues).cast("int"))
-        .withColumn("run_no", F.sum("starts").over(in_order))
-        .groupBy(*group, "run_no", "value")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max("valid_to").alias("valid_to"),
-            F.sum("version_count").alias("version_count"),
-        )
-        .withColumn("valid_to", F.coalesce("valid_to", F.lead("valid_from").over(in_order)))
+    in_order = f"PARTITION BY {', '.join(group)} ORDER BY valid_from"
+    starts = runs.selectExpr(
+        *group,
+        "valid_from",
+        "value",
+        f"lag(if(valid_to IS NULL, value, NULL)) OVER ({in_order}) AS open_value",
+        f"coalesce(lag(valid_to) OVER ({in_order}), valid_from) AS previous_end",
+        f"sum(version_count) OVER ({in_order} ROWS UNBOUNDED PRECEDING) - version_count AS versions_before",
+        f"sum(version_count) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS versions",
+    ).where("value IS DISTINCT FROM open_value")
+    return starts.selectExpr(
+        *group,
+        "valid_from",
+        "value",
+        "versions_before",
+        f"lead(previous_end) OVER ({in_order}) AS valid_to",
+        f"coalesce(lead(versions_before) OVER ({in_order}), versions) - versions_before AS version_count",
     )
 
 

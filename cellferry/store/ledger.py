@@ -32,9 +32,12 @@ def ledger_with_growth(target: Target, table: str) -> DataFrame:
 
 
 def _growth(target: Target, table: str, entries: Sequence[LedgerEntry]) -> DataFrame:
-    loads = [{"load_no": entry.load_no, "version": entry.batch.version} for entry in entries]
+    loads = constant(
+        [{"load_no": entry.load_no, "version": entry.batch.version} for entry in entries],
+        "array<struct<load_no: bigint, version: bigint>>",
+    )
     # Steps count from 1; step 0 is whatever the table held before the stretch.
-    step = F.array_position(constant(loads, "array<struct<load_no: bigint, version: bigint>>"), F.struct("load_no", "version"))
+    step = F.array_position(loads, F.struct("load_no", "version"))
     stored = target.stored(table, target.snapshot(entries[-1].snapshot if entries else 0)).withColumn("step", step)
 
     def arrivals(name: str, *identity: str) -> DataFrame:

@@ -14,6 +14,8 @@ from cellferry.workspace import Workspace
 
 INCREMENT_BYTES = 64 << 30
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No row is ever too late, so state is never dropped and must live on disk rather than on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -48,6 +50,11 @@ class StreamJob:
     interval: str | None = None
     partitions: int | None = None
 
+    @property
+    def partition_count(self) -> int:
+        """``partitions`` with its default filled in."""
+        return self.partitions or int(self.workspace.spark.conf.get(_PARTITIONS))
+
     def folder(self, part: str) -> str:
         """One of the stream's own folders in the workspace."""
         return f"streams/{folder_name(self.name)}/{part}"
@@ -56,7 +63,6 @@ class StreamJob:
         """Start a configured writer with this stream's progress and trigger."""
         writer = writer.option("checkpointLocation", self.workspace.path(self.folder("progress")))
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        partitions = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
         # A stream keeps a copy of the settings that it starts with.
-        with session_settings(self.workspace.spark, _STATE_ON_DISK | partitions):
+        with session_settings(self.workspace.spark, _STATE_ON_DISK | {_PARTITIONS: str(self.partition_count)}):
             return writer.start()

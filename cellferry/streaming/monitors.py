@@ -12,6 +12,7 @@ from cellferry.operators.cells import CELL_TEXT
 from cellferry.operators.ordering import assign_key_ranges
 from cellferry.settings import Catalog
 from cellferry.streaming.job import StreamJob
+from cellferry.streaming.repeats import first_copies
 
 
 def control_totals(
@@ -31,7 +32,7 @@ def control_totals(
         F.col(written_at).alias("written_at"),
     )
     return (
-        records.dropDuplicates(["record"])
+        first_copies(records, "record")
         .groupBy("day", by)
         .agg(
             F.expr("count(*) AS record_count"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,13 +17,14 @@ from cellferry.operators.rows import has_key
 from cellferry.settings import LoadSpec
 from cellferry.sources.spools import SPOOL_DELIMITER
 from cellferry.streaming.job import StreamJob
+from cellferry.streaming.repeats import first_copies
 
 STAGED = "staged"
 QUARANTINED = "quarantined"
 
 
 def stage_daily(
-    rows: DataFrame, spec: LoadSpec, identity: Sequence[str], job: StreamJob, writers_per_date: int = 2
+    rows: DataFrame, spec: LoadSpec, identity: Sequence[str], job: StreamJob, writers_per_date: int | None = None
 ) -> StreamingQuery:
     """Append each record once to the folder of the day after its time, however late it arrives.
 
@@ -35,7 +37,7 @@ def stage_daily(
         identity: The columns in which repeats of a record are equal.
         job: The stream's name and trigger.
         writers_per_date: How many tasks share a date, and so the most files that an increment adds
-            to its folder. Raise it with the volume of the busiest day.
+            to its folder; by default a quarter of the stream's partitions.
     """
     data_date = as_data_date(next_day(spec.time))
     fields = F.transform(printed_fields(find_fields(rows.schema, spec.columns)), client_escape)
@@ -45,8 +47,8 @@ def stage_daily(
         data_date.alias("data_date"),
         guard_line(F.array_join(fields, SPOOL_DELIMITER, NULL_WORD)).alias("line"),
     )
-    writer_no = F.pmod(F.xxhash64("record"), F.lit(writers_per_date))
-    unique = lines.dropDuplicates(["record"]).repartition("data_date", writer_no).drop("record")
+    writer_no = F.pmod(F.xxhash64("record"), F.lit(writers_per_date or math.ceil(job.partition_count / 4)))
+    unique = first_copies(lines, "record").repartition("data_date", writer_no).drop("record")
     writer = unique.writeStream.format("text").partitionBy("area", "data_date")
     return job.start(writer.option("path", job.workspace.path(job.folder("lines"))))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cellferry.functions.dates import version_of
 from cellferry.functions.literals import quoted_name
 from cellferry.operators.dedup import dedup_last
+from cellferry.operators.merge import with_load_no
 from cellferry.operators.rows import has_key, last_records
 from cellferry.plans.staged_loads import skip_reason
 from cellferry.runtime import in_parallel
@@ -80,11 +82,12 @@ def _start(
             return
         records, rejected = divide(increment, snapshot)
         # All increments count as one load, so that ties between them fall to the rows' own order.
-        stamped = records.withColumn("load_no", F.lit(progress["load_no"]).cast("long"))
+        stamped = with_load_no(records, progress["load_no"])
         folder = job.folder(f"increments/{number:08d}")
+        write = partial(write_record_files, stamped, layouts, split_keys=snapshot.catalog)
         path, _ = in_parallel(
             increment.sparkSession,
-            lambda: job.workspace.replace(folder, lambda to: write_record_files(stamped, layouts, to, snapshot.catalog)),
+            lambda: job.workspace.replace(folder, write),
             lambda: quarantine(rejected, job.workspace, folder),
         )
         reached = {job.name: {**progress, "increment": number}}

@@ -212,7 +212,8 @@ class _Maker:
         return [(cell_id, *cell, self.text(TEXTS, 0.4)) for cell_id, cell in zip(ids, cells)] + valid[:count]
 
     def load_requests(self) -> list[tuple]:
-        dates = [*DATES, "20191015", "20190331", None, "", "2019111", "20191131", "2019-11-01", "２0191101", "20191101\n"]
+        malformed = [None, "", "2019111", "20191131", "2019-11-01", "２0191101", "20191101\n"]
+        dates = [*DATES, "20191015", "20190331", *malformed]
         calls = [(table, day) for table in [None, *STRAY_TABLES, *(config[0] for config in CONFIGS)] for day in dates]
         return [(number, TIMES[0], "mysql", *call) for number, call in enumerate(self.with_repeats(calls))]
 

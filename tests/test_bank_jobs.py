@@ -75,13 +75,12 @@ JOBS = [
     (sizing.approx_hot_keys, sizing.HOT_KEYS_SQL),
     (sizing.approx_value_sizes, sizing.VALUE_SIZES_SQL),
 ]
-NEED_A_STAGED_BATCH = [steps.scan_lines, text_loads.load_staged]
 
 CASES = [
     pytest.param(job, statement, data, id=f"{job.__name__}-{data}")
     for data in ("sf0.01", "awkward", "empty")
     for job, statement in JOBS
-    if data != "empty" or job not in NEED_A_STAGED_BATCH
+    if (job, data) != (text_loads.load_staged, "empty")
 ]
 
 
@@ -92,10 +91,9 @@ def test_job_stays_distributed_in_the_jvm_and_matches_its_sql(spark, tables, job
     assert_matches_sql(result, statement, tables(data))
 
 
-@pytest.mark.parametrize("job", NEED_A_STAGED_BATCH)
-def test_job_fails_without_its_staged_batch(spark, tables, job):
+def test_staged_load_fails_without_its_batch(spark, tables):
     with pytest.raises(MissingInput):
-        job(spark, tables("empty"))
+        text_loads.load_staged(spark, tables("empty"))
 
 
 @pytest.mark.parametrize(

@@ -43,7 +43,8 @@ def test_every_short_mix_of_special_characters_comes_back_exactly(spark, workspa
     texts = [None, *("".join(chars) for length in range(5) for chars in product(alphabet, repeat=length))]
     source = frame(spark, "first string, id int, last string", [(text, no, text) for no, text in enumerate(texts)])
     path = export_encoded(source, workspace, "t", encoding, delimiter)
-    found = sorted((row.fields for row in read_dump(spark, path, 3, encoding, delimiter).collect()), key=lambda f: int(f[1]))
+    records = read_dump(spark, path, 3, encoding, delimiter).collect()
+    found = sorted((record.fields for record in records), key=lambda fields: int(fields[1]))
     assert found == [[text, str(no), text] for no, text in enumerate(texts)]
 
 

@@ -83,7 +83,9 @@ def test_retention_of_a_cell_with_many_versions(spark, max_versions):
     assert rows(kept, "version") == list(zip(range(2000 - max_versions, 2000)))
 
 
-def test_links_resolve_through_long_chains_hubs_and_loops(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 300])
+def test_links_resolve_through_long_chains_hubs_and_loops(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("cellferry.audits.keys.MAX_BROADCAST_ROWS", broadcast_rows)
     parents = {f"chain{number}": f"chain{number - 1}" for number in range(1, 300)} | {"chain0": None}
     parents |= {f"lost{number}": f"lost{number - 1}" for number in range(40)}
     parents |= {f"spoke{number}": "chain7" for number in range(200)}

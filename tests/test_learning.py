@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.ml import PipelineModel
 
 from cellferry import Layouts, LoadSpec
 from cellferry.learning import column_looks
@@ -48,7 +47,11 @@ def test_a_shift_scores_above_an_oddity_and_surplus_fields_do_not_count(spark, l
 
 
 def test_columns_are_recognised_by_value_despite_a_misleading_header(spark, looks):
-    lines = ["ID\tCITY\tDAY\tPRICE\tNOTE\tX", "1.25\tNULL\tK777\t2021-05-05\tQuito\t??", "80.00\t\tK778\t2021-05-06\t上海\t??"]
+    lines = [
+        "ID\tCITY\tDAY\tPRICE\tNOTE\tX",
+        "1.25\tNULL\tK777\t2021-05-05\tQuito\t??",
+        "80.00\t\tK778\t2021-05-06\t上海\t??",
+    ]
     spool = frame(spark, SPOOLS, [(line_id, 1, "t", "20191101", line) for line_id, line in enumerate(lines)])
     suggested = rows(looks.suggest_qualifiers(spool, LAYOUTS), "field_no", "qualifier")
     assert suggested == list(enumerate(["PRICE", "NOTE", "ID", "DAY", "CITY", "CITY"]))
@@ -56,8 +59,8 @@ def test_columns_are_recognised_by_value_despite_a_misleading_header(spark, look
 
 def test_a_saved_scorer_handles_null_and_unseen_inputs(spark, tmp_path):
     labelled = frame(spark, "level int, kind string, bad int", [(0, "a", 0), (1, "a", 0), (4, "b", 1)] * 20)
-    train_scorer(labelled, ["level", "kind"], "bad").save(str(tmp_path / "model"))
+    train_scorer(labelled, ["level", "kind"], "bad", str(tmp_path / "model"))
     unseen = frame(spark, "id int, level int, kind string", [(0, 0, "a"), (1, 4, "b"), (2, None, None), (3, 2, "new")])
-    safe, risky, *others = (row[-1] for row in rows(with_score(unseen, PipelineModel.load(str(tmp_path / "model")))))
+    safe, risky, *others = (row[-1] for row in rows(with_score(unseen, str(tmp_path / "model"))))
     assert safe < 0.2 and risky > 0.8
     assert all(safe < score < risky for score in others)

@@ -49,23 +49,22 @@ def test_table_name_stays_one_harmless_path_segment(table):
     assert name.strip(".") and not set(name) & set("*{}")
 
 
-@pytest.mark.parametrize(
-    "flaw",
-    [
-        {"columns": []},
-        {"columns": ["K", "A", "A"]},
-        {"columns": "K,A"},
-        {"delimiter": ""},
-        {"input_path": "staged/{table}"},
-        {"output_path": "cells"},
-        {"input_path": "x/{date}", "output_path": "x/{date}"},
-    ],
-)
+@pytest.mark.parametrize("flaw", [{"columns": []}, {"columns": ["K", "A", "A"]}, {"columns": "K,A"}, {"delimiter": ""}])
 def test_flawed_load_settings_are_refused(flaw):
     with pytest.raises(BadSettings):
         LoadSpec("t", **{"columns": ["K", "A"]} | flaw)
 
 
+@pytest.mark.parametrize(
+    "folders",
+    [{"input_path": "staged/{table}"}, {"output_path": "cells"}, {"input_path": "x/{date}", "output_path": "x/{date}"}],
+)
+def test_templates_that_share_a_folder_are_refused(folders):
+    spec = LoadSpec("t", ["K", "A"], **folders)
+    with pytest.raises(BadSettings):
+        spec.check_folders()
+
+
 @pytest.mark.parametrize("split_keys", [["b", "a"], ["a", "a"], [""], ["😀", "～"]])
 def test_split_keys_must_ascend_in_byte_order(split_keys):
     with pytest.raises(BadSettings):

@@ -42,13 +42,14 @@ def run(job, schema, start, *deliveries):
 
 
 def test_lines_win_by_date_and_line_id_not_by_arrival(spark, job):
+    unloadable = [(8, "t", "20191103", "1"), (9, "u", "20191101", "")]
     target = Target.create(job.workspace, [TABLE])
     run(
         job,
         LINES,
         lambda lines: streaming.upsert_lines(lines, Layouts([SPEC]), target, job),
         [(5, "t", "20191101", "1,a,1"), (1, "t", "20191102", "2,a,1"), (6, "t", "20191101", "id,name,amt")],
-        [(4, "t", "20191101", "1,z,9"), (7, "t", "20191101", "2,z,9"), (8, "t", "20191103", "1"), (9, "u", "20191101", "")],
+        [(4, "t", "20191101", "1,z,9"), (7, "t", "20191101", "2,z,9"), *unloadable],
     )
     assert values(target.current()) == {("1", "name"): "a", ("1", "amt"): "1", ("2", "name"): "a", ("2", "amt"): "1"}
     assert len(target.snapshot().parts) == 2
