@@ -10,7 +10,16 @@ from pyspark.sql import types as T
 
 from cellferry.audits import cells, keys, sources, staged
 from cellferry.bank import sql
-from cellferry.bank.tables import RISK_RESULTS, SCHEMAS, column_types, read, read_catalog, read_layouts, read_spread
+from cellferry.bank.tables import (
+    RISK_RESULTS,
+    SCHEMAS,
+    SOURCE_TABLES,
+    column_types,
+    read,
+    read_catalog,
+    read_layouts,
+    read_spread,
+)
 from cellferry.operators.lines import keyed_lines
 from cellferry.operators.rows import last_rows
 from cellferry.plans.requests import request_windows
@@ -18,13 +27,10 @@ from cellferry.sinks.quarantine import quarantine_by_batch
 from cellferry.sources.folders import read_folders
 from cellferry.workspace import Workspace
 
-# The source tables, each with the column that its export window applies to.
-SOURCE_TIMES = {"risk_results": "trn_time", "bank_customers": "time_stamp"}
-
 
 def export_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loader call's date window, with the source rows inside it and those lost on its edge."""
-    times = {table: read(spark, data_dir, table).select(column) for table, column in SOURCE_TIMES.items()}
+    times = {spec.table: read(spark, data_dir, spec.table).select(spec.time) for spec in SOURCE_TABLES}
     windows = request_windows(read(spark, data_dir, "load_requests"), read_layouts(spark, data_dir), times)
     return windows.select("request_id", "table_name", "date_begin", "date_end", "rows_inside", "rows_on_begin")
 
@@ -50,8 +56,8 @@ REQUEST_WINDOWS_SQL = f"""
 def export_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each string column of the source tables, the values that would break an export."""
     counts = (
-        sources.export_hazards(read(spark, data_dir, table)).select(F.lit(table).alias("table_name"), "*")
-        for table in SOURCE_TIMES
+        sources.export_hazards(read(spark, data_dir, spec.table)).select(F.lit(spec.table).alias("table_name"), "*")
+        for spec in SOURCE_TABLES
     )
     return reduce(DataFrame.union, counts)
 
@@ -59,7 +65,7 @@ def export_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
 _SOURCE_STRINGS = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, '{name}' AS column_name, {name} AS value "
     f"FROM (SELECT {name} FROM {table} UNION ALL SELECT 'x')"
-    for table in SOURCE_TIMES
+    for table in ("risk_results", "bank_customers")
     for name, data_type in column_types(table).items()
     if data_type == "string"
 )

@@ -1,4 +1,4 @@
-"""Loads from the table of risk results into the store."""
+"""Loads from the source tables into the store."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from cellferry.bank.tables import (
     NEXT_DATA_DATE,
     PLAIN_CELLS,
     RISK_RESULTS,
+    SOURCE_TABLES,
     TABLE_CELLS,
     empty_target,
     read,
@@ -41,11 +42,14 @@ DAILY_TOTALS = LoadSpec("daily_totals", ["DAY_KEY", "REQUESTS", "RISKY", "TOTAL_
 _STORED_RESULTS = sql.stored_cells("table_name = 'risk_results'")
 
 
-def export_and_load(spark: SparkSession, data_dir: str, data_date: str = DATA_DATE) -> DataFrame:
-    """Upsert the last month's risk results into the store, and return the table as published."""
+def export_and_load(
+    spark: SparkSession, data_dir: str, table: str = "risk_results", data_date: str = DATA_DATE
+) -> DataFrame:
+    """Upsert the last month of a source table into the store, and return the table as published."""
+    spec = SOURCE_TABLES[table]
     target = stored_target(spark, data_dir, read_catalog(spark, data_dir))
-    source_loads.export_and_load(read(spark, data_dir, "risk_results"), RISK_RESULTS, data_date, target)
-    return target.current(RISK_RESULTS.table).select(*TABLE_CELLS)
+    source_loads.export_and_load(read(spark, data_dir, table), spec, data_date, target)
+    return target.current(table).select(*TABLE_CELLS)
 
 
 TABLE_AFTER_MONTHLY_LOAD_SQL = f"""
@@ -53,12 +57,14 @@ TABLE_AFTER_MONTHLY_LOAD_SQL = f"""
     FROM ({sql.upserted(_STORED_RESULTS, sql.risk_cells(sql.last_evaluations(sql.OCTOBER), sql.VERSION))})"""
 
 
-def export_stage_and_load(spark: SparkSession, data_dir: str, data_date: str = DATA_DATE) -> DataFrame:
-    """Upsert two months of risk results by way of staged text, and return the table as published."""
+def export_stage_and_load(
+    spark: SparkSession, data_dir: str, table: str = "risk_results", data_date: str = DATA_DATE
+) -> DataFrame:
+    """Upsert two months of a source table by way of staged text, and return the table as published."""
+    spec = replace(SOURCE_TABLES[table], months=2)
     target = stored_target(spark, data_dir, read_catalog(spark, data_dir))
-    spec = replace(RISK_RESULTS, months=2)
-    source_loads.export_stage_and_load(read(spark, data_dir, "risk_results"), spec, data_date, target)
-    return target.current(spec.table).select(*TABLE_CELLS)
+    source_loads.export_stage_and_load(read(spark, data_dir, table), spec, data_date, target)
+    return target.current(table).select(*TABLE_CELLS)
 
 
 _STAGEABLE_EVALUATIONS = rf"""

@@ -77,7 +77,14 @@ RISK_RESULTS = LoadSpec(
 )
 EVALUATION = ("req_id", "seq_no")
 
-CUSTOMERS = LoadSpec("bank_customers", [name.upper() for name in column_types("bank_customers")], unique_key=True)
+CUSTOMERS = LoadSpec(
+    "bank_customers",
+    [name.upper() for name in column_types("bank_customers")],
+    time_column="time_stamp",
+    unique_key=True,
+)
+
+SOURCE_TABLES = Layouts([RISK_RESULTS, CUSTOMERS])
 
 
 def table_path(data_dir: str, table: str) -> str:

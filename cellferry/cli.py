@@ -55,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     export_load.add_argument("--via-text", action="store_true", help="stage delimited text on the way")
     add("dump", _dump, "database", "table").add_argument("--encoding", default=SIMPLIFIED_CHINESE)
     add("roll-back", _roll_back, "data_date")
-    add("compact", _compact)
+    add("compact", _compact).add_argument("table", nargs="?", help="by default all tables")
     add("ledger", _ledger)
     return parser
 
@@ -103,10 +103,10 @@ def _roll_back(settings: SettingsFile, target: Target, data_date: str) -> str:
     return f"withdrew {data_date}; see {report(effects, target.workspace, f'roll_back_{data_date}')}"
 
 
-def _compact(settings: SettingsFile, target: Target) -> str:
+def _compact(settings: SettingsFile, target: Target, table: str | None) -> str:
     """Fold the target's files together, dropping surplus and expired versions."""
-    before = target.snapshot().parts
-    path = maintenance.compact(target, now=time.time_ns() // 1_000_000)
+    before = target.snapshot().narrowed_to(table).parts
+    path = maintenance.compact(target, now=time.time_ns() // 1_000_000, table=table)
     return "\n".join([f"compacted to {path}", *(f"only earlier snapshots need {part.path}" for part in before)])
 
 

@@ -87,13 +87,15 @@ def last_lines(lines: DataFrame, layouts: Layouts, headers: bool = True) -> Data
     """The last line of each batch and key, with the ``reason`` why it can't be loaded, or null.
 
     Lines are judged only after they have won, so a broken line that a later one supersedes is
-    harmless. A batch's headers shrink to one row with the reason ``header`` and a null key, which
-    keeps a batch of nothing but headers in sight. With ``headers`` off, they count as data.
+    harmless. Headers get a null key and the reason ``header``, which keeps a batch of nothing but
+    headers in sight. With ``headers`` off, they count as data.
     """
     row_key = F.when(~layouts.is_header, layouts.key) if headers else layouts.key
     keyed = lines.where(layouts.configured).select(*BATCH, row_key.alias("row_key"), "line_id", "line")
     reason = F.when(F.col("row_key").isNull(), "header").otherwise(layouts.fault)
-    return dedup_last(keyed, ["row_key", *BATCH], "line_id").withColumn("reason", reason)
+    if not all(spec.unique_key for spec in layouts):
+        keyed = dedup_last(keyed, ["row_key", *BATCH], "line_id")
+    return keyed.withColumn("reason", reason)
 
 
 def join_fields(records: DataFrame, layouts: Layouts, null_value: str = "") -> DataFrame:

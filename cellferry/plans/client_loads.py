@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from cellferry.operators.dedup import dedup_last
 from cellferry.operators.lines import redelimit
 from cellferry.plans.batch_files import write_batches, write_undated
 from cellferry.plans.staged_loads import load_batches
-from cellferry.runtime import in_parallel
+from cellferry.runtime import collect_small, in_parallel
 from cellferry.settings import Batch, Layouts, LoadSpec
 from cellferry.settings.batches import BATCH, folder_name
 from cellferry.sinks.quarantine import quarantine, quarantine_by_batch
@@ -24,6 +26,8 @@ from cellferry.workspace import Workspace
 
 SPOOL_REPORT = "spool_headers"
 
+logger = logging.getLogger(__name__)
+
 
 def load_spools(lines: DataFrame, layouts: Layouts, target: Target) -> list[LedgerEntry]:
     """Stage spools with their table's delimiter in place of tabs, then load the staged batches.
@@ -33,9 +37,9 @@ def load_spools(lines: DataFrame, layouts: Layouts, target: Target) -> list[Ledg
     and a delimiter inside a value shifts the later fields. :func:`load_spools_by_header` has
     neither flaw.
     """
-    accepted = _reported_headers(lines, layouts, target.workspace).where("status = 'exact'")
+    accepted, batches = _accept_spools(lines, layouts, target, "exact")
     rewritten = redelimit(spool_bodies(lines, accepted), SPOOL_DELIMITER, layouts.delimiter)
-    staged = stage_lines(rewritten, layouts, target.workspace, Batch.found_in(accepted))
+    staged = stage_lines(rewritten, layouts, target.workspace, batches)
     return load_batches(staged, layouts, target, headers=False)
 
 
@@ -45,19 +49,14 @@ def load_spools_by_header(lines: DataFrame, layouts: Layouts, target: Target) ->
     Nulls give no cell and escapes are restored. The report ``spool_headers`` lists each spool's
     moved, missing and unknown columns, and lines that can't be bound are quarantined.
     """
-    workspace = target.workspace
-    headers = _reported_headers(lines, layouts, workspace).where("status IN ('exact', 'drifted')")
-    batches = Batch.found_in(headers)
-    catalog = target.snapshot().catalog
-    for batch in batches:
-        catalog.require(layouts[batch.table])
-    bound = bind_by_header(lines, headers)
+    accepted, batches = _accept_spools(lines, layouts, target, "exact", "drifted")
+    bound = bind_by_header(lines, accepted)
     last = dedup_last(bound.where("reason IS NULL").drop("reason"), ["row_key", *BATCH], "line_id")
     dropped = bound.where("reason IS NOT NULL").drop("places", "row_key")
     entries, _ = in_parallel(
         target.spark,
         lambda: write_batches(arrange_fields(last), layouts, target, batches),
-        lambda: quarantine_by_batch(dropped, workspace, "unbound_lines", batches),
+        lambda: quarantine_by_batch(dropped, target.workspace, "unbound_lines", batches),
     )
     return target.publish(entries)
 
@@ -84,7 +83,16 @@ def load_dump(dump: DataFrame, spec: LoadSpec, workspace: Workspace, encoding: s
     return write_undated(dump_to_records(dump, spec, workspace, encoding), spec, workspace)
 
 
-def _reported_headers(lines: DataFrame, layouts: Layouts, workspace: Workspace) -> DataFrame:
-    """The spools' headers, read from their own report so that they are worked out only once."""
-    headers = spool_headers(lines, layouts)
-    return read_folders(workspace.spark, headers.schema, [report(headers, workspace, SPOOL_REPORT)])
+def _accept_spools(lines: DataFrame, layouts: Layouts, target: Target, *statuses: str) -> tuple[DataFrame, list[Batch]]:
+    """Report every spool's header, and return the headers and batches of those with one of ``statuses``."""
+    judged = spool_headers(lines, layouts).withColumn("accepted", F.col("status").isin(*statuses))
+    path = report(judged, target.workspace, SPOOL_REPORT)
+    headers = read_folders(target.spark, judged.schema, [path])
+    catalog, batches = target.snapshot().catalog, []
+    for table, data_date, accepted, spools in collect_small(headers.groupBy(*BATCH, "accepted").count(), "batches"):
+        if accepted:
+            catalog.require(layouts[table])
+            batches.append(Batch(table, data_date))
+        else:
+            logger.warning("%s/%s: refused %d spool(s); see %s", table, data_date, spools, path)
+    return headers.where("accepted"), batches

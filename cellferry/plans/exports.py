@@ -21,7 +21,7 @@ from cellferry.sinks.quarantine import quarantine
 from cellferry.sinks.staging import stage_records
 from cellferry.sources.folders import read_folders
 from cellferry.store.reads import current_records, typed_rows
-from cellferry.workspace import Workspace, folder_column
+from cellferry.workspace import Workspace, folder_column, label_of
 
 UNDATED = "undated"
 
@@ -87,7 +87,7 @@ def write_sorted_lines(
     """
     keyed = keyed_lines(lines, layouts).select("table_name", "row_key", "data_date", "line_id", "line")
     last = dedup_last(keyed, ["row_key", "table_name"], ["data_date", "line_id"]).drop("data_date", "line_id")
-    labelled = last.withColumn("table", folder_column(F.url_encode("table_name"), "row_key"))
+    labelled = last.withColumn("table", folder_column(label_of("table_name"), "row_key"))
     writer = sort_by_row_key(labelled, num_files, within=["table"]).write.partitionBy("table")
     path = workspace.replace("sorted_lines", writer.parquet)
 

@@ -40,7 +40,7 @@ def merge_pending(pending: DataFrame, target: Target, num_files: int | None = No
             lambda: _report_refusals(pending, catalog, target.workspace),
         )
 
-    return target.rewrite(snapshot, write, merged=True)
+    return target.rewrite(snapshot, write, merged=lambda table: True)
 
 
 def preview_merge(pending: DataFrame, cells: DataFrame, catalog: Catalog) -> DataFrame:

@@ -92,6 +92,7 @@ def request_windows(requests: DataFrame, layouts: Layouts, times: Mapping[str, D
 
 
 def _distinct_calls(requests: DataFrame) -> list[Row]:
+    """The calls, checked to be few. That also bounds the frames of one row per call that are broadcast."""
     return collect_small(requests.select(*BATCH).dropna().distinct(), "distinct loader calls")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 
 from cellferry.errors import BadSettings
@@ -78,7 +80,7 @@ def export_stage_and_load(
         lambda: stage_records(records, Layouts([spec]), target.workspace, null_value, [batch]),
         lambda: _set_aside_keyless(rows, spec, batch, target.workspace),
     )
-    return load_staged(spec, data_date, target, headers=False)
+    return load_staged(replace(spec, unique_key=True), data_date, target, headers=False)
 
 
 def load_daily_batches(

@@ -17,7 +17,7 @@ from cellferry.operators.cells import explode_fields
 from cellferry.operators.merge import PRECEDENCE
 from cellferry.operators.ordering import assign_key_ranges, range_partitioned
 from cellferry.settings import Catalog, Layouts
-from cellferry.workspace import BATCH_FOLDER, batch_folder, folder_column
+from cellferry.workspace import BATCH_FOLDER, Workspace, batch_folder, folder_column, label_of, name_of
 
 # The number of cells that one writing task should get.
 MAX_CELLS_PER_TASK = 20_000_000
@@ -48,7 +48,7 @@ def write_cell_files(
     """
     tables = [name for name in ("table_name",) if name in cells.columns]
     spread = range_partitioned(cells, [*tables, "family", *apart_by, *_file_order(cells)], num_files)
-    folders = {_TABLE_FOLDER: F.url_encode(name) for name in tables}
+    folders = {_TABLE_FOLDER: label_of(name) for name in tables}
     labelled = _with_folders(spread, split_keys, folders)
     _write(labelled, [*folders, _FAMILY_FOLDER, "range_id", *apart_by], path)
 
@@ -84,7 +84,7 @@ def sorted_record_cells(
     if "data_date" in records.columns:
         scope, folders = ["table_name", "data_date"], {BATCH_FOLDER: batch_folder("row_key")}
     else:
-        scope, folders = ["table_name"], {_TABLE_FOLDER: F.url_encode("table_name")}
+        scope, folders = ["table_name"], {_TABLE_FOLDER: label_of("table_name")}
     ranks = [name for name in PRECEDENCE if name in records.columns]
     fields = F.col("fields") if "fields" in records.columns else layouts.fields
     spread = range_partitioned(records, [*scope, "row_key", *ranks[:1]], num_files).select(
@@ -96,8 +96,14 @@ def sorted_record_cells(
     return explode_fields(ordered, layouts.slots), names
 
 
+def table_folders(workspace: Workspace, path: str) -> dict[str, str]:
+    """Each table's folder within cell files that were written without data dates."""
+    labels = {entry.name: entry.name.removeprefix(f"{_TABLE_FOLDER}=") for entry in workspace.entries(path)}
+    return {name_of(label): f"{path}/{folder}" for folder, label in labels.items()}
+
+
 def _with_folders(df: DataFrame, split_keys: Sequence[str] | Catalog, outer: dict[str, Column]) -> DataFrame:
-    labels = {**outer, _FAMILY_FOLDER: F.url_encode("family"), "range_id": F.col("range_id")}
+    labels = {**outer, _FAMILY_FOLDER: label_of("family"), "range_id": F.col("range_id")}
     return assign_key_ranges(df, split_keys).withColumns(
         {name: folder_column(label, "row_key") for name, label in labels.items()}
     )

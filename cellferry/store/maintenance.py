@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,15 +49,17 @@ def retained_versions(cells: DataFrame, catalog: Catalog, now: int) -> DataFrame
     return kept
 
 
-def compact(target: Target, now: int, num_files: int | None = None) -> str:
-    """Fold all of the target's folders into one that holds just the retained versions.
+def compact(target: Target, now: int, table: str | None = None, num_files: int | None = None) -> str:
+    """Fold the target's folders, or those that may hold ``table``, into one of just the retained versions.
 
     Returns the new folder. Readers switch to it at once, and loads may go on in the meantime.
     """
-    snapshot = target.snapshot()
+    snapshot = target.snapshot().narrowed_to(table)
     catalog = snapshot.catalog
     kept = retained_versions(target.stored(snapshot=snapshot), catalog, now)
-    return target.rewrite(snapshot, lambda path: write_cell_files(kept, path, catalog, num_files))
+    single_version = {listed.name for listed in catalog if listed.max_versions == 1}
+    write = partial(write_cell_files, kept, split_keys=catalog, num_files=num_files)
+    return target.rewrite(snapshot, write, merged=lambda name: name in single_version)
 
 
 def roll_back(target: Target, data_date: str) -> DataFrame:

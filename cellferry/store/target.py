@@ -2,7 +2,7 @@
 
 A load doesn't rewrite the target. It writes its own sorted files and publishes them by creating
 the next snapshot, so its cost follows the batch rather than the table. Readers apply the upsert
-rule across the listed folders, and compaction folds them into one. Since a snapshot appears by a
+rule across the listed folders, and compaction folds them together. Since a snapshot appears by a
 single rename, readers see all of a load or none of it, whenever a writer stops.
 """
 
@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.errors import CommitConflict, MissingInput
-from cellferry.operators.merge import current_cells
+from cellferry.operators.merge import cell_key, current_cells
 from cellferry.settings import Batch, Catalog, TargetTable
+from cellferry.sinks.cell_files import table_folders
 from cellferry.sources.cell_files import read_cell_files
 from cellferry.workspace import Workspace
 
@@ -113,6 +114,11 @@ class Snapshot:
         """The ``load_no`` with which a load that starts now wins ties against all published ones."""
         return self.number + 1
 
+    def narrowed_to(self, table: str | None) -> Snapshot:
+        """This snapshot with only the parts that may hold ``table``; all of them for None."""
+        wanted = (part for part in self.parts if table is None or part.table in (None, table))
+        return replace(self, parts=tuple(wanted))
+
 
 class Target:
     """The target of a workspace. Any number of readers and writers may use it at once."""
@@ -138,7 +144,7 @@ class Target:
     def stored(self, table: str | None = None, snapshot: Snapshot | None = None) -> DataFrame:
         """Every stored version of every cell, of one table or all."""
         paths: dict[tuple[int, ...], list[str]] = {}
-        for part in _parts_of(snapshot or self.snapshot(), table):
+        for part in (snapshot or self.snapshot()).narrowed_to(table).parts:
             paths.setdefault(part.withdrawn, []).append(part.path)
         scans = [
             _without_versions(read_cell_files(self.spark, *folders), withdrawn)
@@ -149,10 +155,14 @@ class Target:
 
     def current(self, table: str | None = None, snapshot: Snapshot | None = None) -> DataFrame:
         """One row per cell, with its winning version and value."""
-        snapshot = snapshot or self.snapshot()
-        parts = _parts_of(snapshot, table)
+        snapshot = (snapshot or self.snapshot()).narrowed_to(table)
         cells = self.stored(table, snapshot)
-        return cells if len(parts) == 1 and parts[0].merged else current_cells(cells)
+        if not all(part.merged for part in snapshot.parts):
+            return current_cells(cells)
+        if len({part.table for part in snapshot.parts}) == len(snapshot.parts):
+            return cells
+        # A cell occurs at most once per part, so reducing before the shuffle would gain nothing.
+        return current_cells(cells.repartition(*cell_key(cells)))
 
     def publish(self, entries: Iterable[LedgerEntry]) -> list[LedgerEntry]:
         """Add converted batches, all or none, and return their lines of the ledger."""
@@ -167,22 +177,26 @@ class Target:
 
         return list(self.commit(add).ledger[-len(entries) :])
 
-    def rewrite(self, based_on: Snapshot, write: Callable[[str], object], merged: bool = False) -> str:
-        """Swap the parts of ``based_on`` for the files that ``write(path)`` makes from them.
+    def rewrite(
+        self, based_on: Snapshot, write: Callable[[str], object], merged: Callable[[str], bool] = lambda table: False
+    ) -> str:
+        """Swap the parts of ``based_on`` for the cell files that ``write(path)`` makes from them.
 
-        Loads that were published in the meantime stay. The old files aren't touched, so earlier
-        snapshots remain readable.
+        ``merged`` tells for a table whether the new files hold each of its cells just once. Loads
+        that were published in the meantime stay. The old files aren't touched, so earlier snapshots
+        remain readable.
         """
-        part = Part(self.workspace.replace("target/rewrites", write), merged=merged)
+        path = self.workspace.replace("target/rewrites", write)
+        parts = [Part(folder, table, merged(table)) for table, folder in table_folders(self.workspace, path).items()]
         sources = set(based_on.parts)
 
         def swap(old: Snapshot) -> Snapshot:
             if not sources <= set(old.parts):
                 raise CommitConflict("the target was rewritten or rolled back during this rewrite")
-            return replace(old, parts=(part, *(other for other in old.parts if other not in sources)))
+            return replace(old, parts=(*parts, *(other for other in old.parts if other not in sources)))
 
         self.commit(swap)
-        return part.path
+        return path
 
     def withdraw(self, version: int) -> Snapshot:
         """Remove a version from all tables without rewriting a file. A later load may bring it back."""
@@ -227,9 +241,5 @@ def _snapshot_folder(number: int) -> str:
     return f"{_SNAPSHOTS}/{number:08d}"
 
 
-def _parts_of(snapshot: Snapshot, table: str | None) -> list[Part]:
-    return [part for part in snapshot.parts if table is None or part.table in (None, table)]
-
-
 def _without_versions(cells: DataFrame, versions: tuple[int, ...]) -> DataFrame:
     return cells.where(~F.col("version").isin(list(versions))) if versions else cells

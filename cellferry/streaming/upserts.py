@@ -24,7 +24,7 @@ from cellferry.plans.staged_loads import skip_reason
 from cellferry.runtime import in_parallel
 from cellferry.settings import Layouts, LoadSpec
 from cellferry.settings.batches import BATCH
-from cellferry.sinks.cell_files import write_record_files
+from cellferry.sinks.cell_files import table_folders, write_record_files
 from cellferry.sinks.quarantine import quarantine
 from cellferry.store import Part, Snapshot, Target
 from cellferry.streaming.job import StreamJob
@@ -90,7 +90,8 @@ def _start(
             lambda: job.workspace.replace(folder, write),
             lambda: quarantine(rejected, job.workspace, folder),
         )
+        parts = tuple(Part(files, table) for table, files in table_folders(job.workspace, path).items())
         reached = {job.name: {**progress, "increment": number}}
-        target.commit(lambda old: replace(old, parts=(*old.parts, Part(path)), streams={**old.streams, **reached}))
+        target.commit(lambda old: replace(old, parts=old.parts + parts, streams={**old.streams, **reached}))
 
     return job.start(stream.writeStream.foreachBatch(load))

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from cellferry.settings import Batch
 
 BATCH_FOLDER = "batch"
 
+_EMPTY_LABEL = "~"
 _REVISION = re.compile(r"rev-([0-9]{6,})-[0-9a-f]{16}")
 
 
@@ -46,6 +48,16 @@ def folder_column(label: Column, witness: str) -> Column:
     return F.when(F.octet_length(witness) >= 0, label)
 
 
+def label_of(column: str) -> Column:
+    """A column of names as folder labels in plain ASCII. Spark would take an empty label for null."""
+    return F.expr(f"if({column} = '', '{_EMPTY_LABEL}', url_encode({column}))")
+
+
+def name_of(label: str) -> str:
+    """Undo :func:`label_of` and the escaping that Spark adds to a folder's name."""
+    return "" if label == _EMPTY_LABEL else unquote_plus(unquote(label))
+
+
 def batch_folder(witness: str) -> Column:
     """The partition column that :meth:`Workspace.replace_batches` expects first."""
     return folder_column(F.expr("concat(data_date, hex(table_name))"), witness)

@@ -16,7 +16,7 @@ from cellferry.store import LedgerEntry
 from cellferry.store.history import cell_history, snapshot_diff
 from cellferry.store.maintenance import compact, roll_back
 from cellferry.store.reads import read_as_of, scan_key_range
-from tests.helpers import assert_sorted_cell_files, folder_state, lines_of, rows
+from tests.helpers import assert_sorted_cell_files, folder_state, lines_of, rows, shuffles
 
 LAYOUTS = Layouts([LoadSpec("t", ["K", "A"])])
 
@@ -79,16 +79,29 @@ def test_compaction_keeps_current_values_and_can_be_repeated(target):
     for _ in range(2):
         path = compact(target, now=data_date_version("20191104"))
         assert_sorted_cell_files(path, ["2"])
-        assert [part.path for part in target.snapshot().parts] == [path]
+        assert [part.path for part in target.snapshot().parts] == [f"{path}/table=t"]
         assert rows(target.stored(), "row_key", "value") == [("1", "corrected"), ("1", "v2"), ("3", "x"), ("3", "x")]
     assert state(target.current(snapshot=before)) == {"1": "corrected", "3": "x", "9": "expired"}
 
 
+@pytest.mark.parametrize("name", ["u", "", "~", "a b+/%终*"])
+def test_a_table_is_compacted_and_read_without_the_files_of_others(spark, target, name):
+    target.alter(TargetTable(name))
+    (other,) = load(target, "20191101", "1,a")
+    lines = lines_of(spark, (name, "20191101", ["1,old"]), (name, "20191102", ["1,new"]))
+    target.publish(convert_lines(lines, Layouts([LoadSpec(name, ["K", "A"])]), target).entries)
+    compact(target, now=0, table=name)
+    assert [part.table for part in target.snapshot().parts] == [name, "t"]
+    assert target.snapshot().parts[1].path == other.path
+    current = target.current(name)
+    assert (len(current.inputFiles()), shuffles(current), rows(current, "value")) == (1, 0, [("new",)])
+
+
 def test_a_load_during_a_rewrite_survives_and_still_wins(target):
     load(target, "20191101", "1,z")
     snapshot = target.snapshot()
     load(target, "20191101", "1,a", "2,b")
-    target.rewrite(snapshot, partial(write_cell_files, target.stored(snapshot=snapshot)), merged=True)
+    target.rewrite(snapshot, partial(write_cell_files, target.stored(snapshot=snapshot)), merged=lambda table: True)
     assert rows(target.current(), "row_key", "value") == [("1", "a"), ("2", "b")]
 
 
