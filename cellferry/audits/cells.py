@@ -17,7 +17,7 @@ _FILE = ("table_name", "file_id")
 _ID_BITS = 64
 
 
-def validate_cell_files(pending: DataFrame, catalog: Catalog, block_bits: int = 22) -> DataFrame:
+def validate_cell_files(pending: DataFrame, catalog: Catalog, block_bits: int = 16) -> DataFrame:
     """One row per pending file: its order, its repeated cells and its fit with the target.
 
     A file is ``valid`` if its cells ascend strictly by key, family and qualifier and the target

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellferry.functions.codepages import QUOTE, SIMPLIFIED_CHINESE, fits_code_page, with_transcoded
+from cellferry.functions.evaluation import once
 from cellferry.functions.literals import constant
 from cellferry.functions.printing import printed_fields
 from cellferry.functions.text import NULL_WORD, has_line_break
@@ -14,6 +15,10 @@ from cellferry.operators.rows import last_records
 from cellferry.settings import Layouts, LoadSpec
 from cellferry.store.reads import current_records
 
+# One letter for each column in which two records differ: missing, extra or changed.
+_FAULT_LETTERS = """concat_ws('', zip_with(coalesce(expected, array()), coalesce(stored, array()), (want, have) ->
+    CASE WHEN want <=> have THEN NULL WHEN have IS NULL THEN 'm' WHEN want IS NULL THEN 'e' ELSE 'c' END))"""
+
 
 def export_hazards(source: DataFrame, encoding: str = SIMPLIFIED_CHINESE) -> DataFrame:
     """For each string column, the rows whose value would be confused with null or would break a
@@ -55,16 +60,15 @@ def reconcile(source: DataFrame, spec: LoadSpec, cells: DataFrame) -> DataFrame:
     stored = current_records(cells, Layouts([spec])).selectExpr(
         "row_key", "slice(fields, 2, size(fields)) AS stored", "other_cells"
     )
+    compared = expected.join(stored, "row_key", "full").withColumn("faults", once(F.expr(_FAULT_LETTERS)))
 
-    def count(condition: str) -> str:
-        pairs = f"zip_with(coalesce(expected, array()), coalesce(stored, array()), (want, have) -> {condition})"
-        return f"bigint(size(filter({pairs}, holds -> holds)))"
+    def count(letter: str) -> str:
+        return f"bigint(length(faults) - length(replace(faults, '{letter}')))"
 
-    compared = expected.join(stored, "row_key", "full").selectExpr(
+    return compared.where("faults != '' OR other_cells > 0").selectExpr(
         "row_key",
         "CASE WHEN stored IS NULL THEN 'not_loaded' WHEN expected IS NULL THEN 'orphan' ELSE 'differs' END AS state",
-        f"{count('want IS NOT NULL AND have IS NULL')} AS missing_cells",
-        f"{count('want IS NULL AND have IS NOT NULL')} + coalesce(other_cells, 0) AS extra_cells",
-        f"{count('want != have')} AS changed_cells",
+        f"{count('m')} AS missing_cells",
+        f"{count('e')} + coalesce(other_cells, 0) AS extra_cells",
+        f"{count('c')} AS changed_cells",
     )
-    return compared.where("missing_cells > 0 OR extra_cells > 0 OR changed_cells > 0")

@@ -68,12 +68,12 @@ def batch_audit(lines: DataFrame, layouts: Layouts) -> DataFrame:
 def duplicate_key_conflicts(lines: DataFrame, layouts: Layouts) -> DataFrame:
     """The columns in which a batch's loadable lines for one key disagree.
 
-    These are the places where keeping only the last line loses information. Only keys whose lines
-    differ at all are fanned out to fields, and a frequent key is salted on the way.
+    These are the places where keeping only the last line loses information. Only repeated keys
+    are fanned out to fields, and a frequent key is salted on the way.
     """
     sound = data_lines(lines, layouts).where(layouts.fault.isNull())
-    contested = sound.groupBy(*_BATCH_KEY).agg(F.expr("min(line) != max(line) AS differs")).where("differs")
-    records = lookup_join(sound, contested, _BATCH_KEY, ["line_id"]).select(
+    repeated = sound.groupBy(*_BATCH_KEY).count().where("count > 1")
+    records = lookup_join(sound, repeated, _BATCH_KEY, ["line_id"]).select(
         *_BATCH_KEY, "line_id", layouts.fields.alias("fields")
     )
     per_value = (

@@ -11,9 +11,9 @@ from cellferry.functions.dates import DAY_MILLIS
 from cellferry.operators.merge import CELL, VERSIONED_CELL, cell_key, current_cells, distinct_versions, newest
 from cellferry.operators.skew import ROWS_PER_SALT, busy_keys, lookup_join, with_salt_count
 
-# A block of versions spans 2 ** 22 milliseconds, about 70 minutes. That bounds both the versions
-# in a block and the blocks in a century to a few million.
-VERSION_BLOCK_BITS = 22
+# A block of versions spans 2 ** 20 milliseconds, about 17 minutes. That bounds the versions in a
+# block to a million, and the blocks in a century to three million.
+VERSION_BLOCK_BITS = 20
 
 _ROW = ("table_name", "row_key")
 

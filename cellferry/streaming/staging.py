@@ -45,8 +45,8 @@ def stage_daily(
         F.struct(*identity).alias("record"),
         F.when(has_key(rows, spec) & data_date.isNotNull(), STAGED).otherwise(QUARANTINED).alias("area"),
         data_date.alias("data_date"),
-        guard_line(F.array_join(fields, SPOOL_DELIMITER, NULL_WORD)).alias("line"),
-    )
+        F.array_join(fields, SPOOL_DELIMITER, NULL_WORD).alias("line"),
+    ).withColumn("line", guard_line(F.col("line")))
     writer_no = F.pmod(F.xxhash64("record"), F.lit(writers_per_date or math.ceil(job.partition_count / 4)))
     unique = first_copies(lines, "record").repartition("data_date", writer_no).drop("record")
     writer = unique.writeStream.format("text").partitionBy("area", "data_date")
