@@ -22,7 +22,7 @@ _LAST_PENDING = f"""
 def bulk_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the waiting cell files into the store, and return the merged target as published."""
     target = stored_target(spark, data_dir, read_catalog(spark, data_dir))
-    pending_cells.merge_pending(read(spark, data_dir, "pending_cells"), target)
+    pending_cells.merge_pending(read(spark, data_dir, "pending_cells"), target, keep_versions=False)
     return target.current().select(*VERSIONED_CELL)
 
 

@@ -50,13 +50,13 @@ def distinct_versions(cells: DataFrame) -> DataFrame:
 
 
 def bulk_merge(
-    target_cells: DataFrame, batch_cells: DataFrame, families: Sequence[str] | None = None
+    target_cells: DataFrame, batch_cells: DataFrame, families: Sequence[str] | None = None, keep_versions: bool = False
 ) -> DataFrame:
     """Upsert a batch into a target, cell by cell, in one shuffle.
 
     The highest version wins and the batch wins ties, so a backfill never overwrites newer data
     while a corrected rerun applies. Cells that the batch lacks stay. If ``families`` is given, a
-    batch cell outside them raises.
+    batch cell outside them raises. With ``keep_versions``, superseded versions stay beside the winner.
     """
     if families is not None:
         unknown = F.raise_error(F.concat(F.lit("the target has no family "), "family"))
@@ -65,4 +65,5 @@ def bulk_merge(
         batch_cells.withColumn("_is_batch", F.lit(True)), allowMissingColumns=True
     )
     version, *tie_breaks = precedence(both)
-    return dedup_last(both, cell_key(both), [version, "_is_batch", *tie_breaks]).drop("_is_batch")
+    key = [*cell_key(both), version] if keep_versions else cell_key(both)
+    return dedup_last(both, key, [version, "_is_batch", *tie_breaks]).drop("_is_batch")

@@ -59,7 +59,7 @@ def lookup_join(
     """Join ``facts`` to a ``lookup`` of any size with one row per key, salting busy keys.
 
     Args:
-        facts: The side in which a key may be frequent.
+        facts: The side in which a key may be frequent. It is read twice and must not change meanwhile.
         lookup: The side whose rows are copied once per salt, for busy keys only.
         keys: The join columns, named alike on both sides.
         spread_by: Columns of ``facts`` that differ between the rows of a key. The salt is their

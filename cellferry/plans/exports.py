@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellferry.errors import BadSettings
 from cellferry.functions.dates import as_data_date, month_start, next_month
 from cellferry.functions.literals import quoted_name
 from cellferry.operators.dedup import dedup_last
@@ -59,6 +60,8 @@ def missed_rows(source: DataFrame, spec: LoadSpec, written_at: str) -> DataFrame
     ``no_time``, ``on_bound`` (exactly at a month's first midnight) or ``late`` (``written_at``
     shows that the row reached the database only after that export).
     """
+    if taken := {"reason", "data_date", "export"}.intersection(name.lower() for name in source.columns):
+        raise BadSettings(f"rename the source columns {sorted(taken)}, which this job would overwrite")
     time = spec.time
     reason = (
         F.when(time.isNull(), "no_time")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellferry.operators.dedup import dedup_last
 from cellferry.operators.merge import CELL, VERSIONED_CELL, bulk_merge, cell_key, newest, with_load_no
-from cellferry.runtime import in_parallel
+from cellferry.runtime import collect_small, in_parallel
 from cellferry.settings import Catalog
 from cellferry.sinks.cell_files import write_cell_files
 from cellferry.sinks.reports import report
@@ -21,17 +21,19 @@ from cellferry.workspace import Workspace
 REFUSAL_REPORT = "refused_cells"
 
 
-def merge_pending(pending: DataFrame, target: Target, num_files: int | None = None) -> str:
-    """Upsert pending cells and publish the merged target as one sorted folder, which is returned.
+def merge_pending(pending: DataFrame, target: Target, keep_versions: bool = True, num_files: int | None = None) -> str:
+    """Upsert pending cells and publish the merged tables as one sorted folder, which is returned.
 
     Among pending rows of one version the highest ``cell_id`` wins. Cells of unknown tables or
-    families are refused and reported. The new snapshot holds each cell's winning version only;
-    superseded versions remain readable in the snapshot before it.
+    families are refused and reported. Folders that hold none of the affected tables stay as they
+    are. Without ``keep_versions``, only each cell's winner is written: reading then needs no
+    shuffle, and superseded versions are left to the earlier snapshots.
     """
-    snapshot = target.snapshot()
-    catalog = snapshot.catalog
-    accepted = _in_file_order(pending.where(catalog.refusal.isNull()))
-    merged = bulk_merge(target.stored(snapshot=snapshot), with_load_no(accepted, snapshot.next_load_no))
+    whole = target.snapshot()
+    catalog = whole.catalog
+    accepted = with_load_no(_in_file_order(pending.where(catalog.refusal.isNull())), whole.next_load_no)
+    snapshot = whole.narrowed_to(row[0] for row in collect_small(accepted.select("table_name").distinct(), "tables"))
+    merged = bulk_merge(target.stored(snapshot=snapshot), accepted, keep_versions=keep_versions)
 
     def write(path: str) -> None:
         in_parallel(
@@ -40,7 +42,7 @@ def merge_pending(pending: DataFrame, target: Target, num_files: int | None = No
             lambda: _report_refusals(pending, catalog, target.workspace),
         )
 
-    return target.rewrite(snapshot, write, merged=lambda table: True)
+    return target.rewrite(snapshot, write, merged=lambda table: not keep_versions)
 
 
 def preview_merge(pending: DataFrame, cells: DataFrame, catalog: Catalog) -> DataFrame:

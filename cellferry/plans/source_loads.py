@@ -34,6 +34,8 @@ def land_extract(
     if spec.statement is None:
         raise BadSettings(f"{spec.table}: there is no export statement")
     extract = jdbc_extract(workspace.spark, url, spec.statement, slices, spec.window(data_date), **options)
+    if spec.by_position:
+        extract = extract.toDF(*spec.columns)
     path = replace_batch(extract, workspace, EXTRACT_TEMPLATE, spec.table, data_date, "parquet")
     return workspace.spark.read.parquet(path)
 
@@ -91,12 +93,10 @@ def load_daily_batches(
     A row belongs to the batch dated the day after its time. However many days there are, the
     source is shuffled in one job and all batches are published together.
     """
-    time = spec.time
+    dated = as_data_date(next_day(spec.time))
     if data_date is not None:
-        day = date_window(source, spec.time_column, data_date, days=1, closed="left")
-        return [load_rows(day, spec, data_date, target)]
+        return [export_and_load(source, replace(spec, months=None, days=1, closed="left"), data_date, target)]
     target.snapshot().catalog.require(spec)
-    dated = as_data_date(next_day(time))
     records = last_records(source, spec, data_date=dated)
     entries, _ = in_parallel(
         target.spark,
@@ -119,4 +119,4 @@ def _set_aside_keyless(rows: DataFrame, spec: LoadSpec, batch: Batch, workspace:
 def _in_window(source: DataFrame, spec: LoadSpec, data_date: str) -> DataFrame:
     if spec.time_column is None:
         return source
-    return date_window(source, spec.time_column, data_date, spec.months, spec.days)
+    return date_window(source, spec.time_column, data_date, spec.months, spec.days, spec.closed)

@@ -41,7 +41,9 @@ class LoadSpec:
         months: How many months an export looks back.
         days: How many days it looks back instead. With neither, it looks back one month.
         time_column: The source column that the window applies to.
+        closed: The ends that belong to the window: ``neither``, ``left``, ``right`` or ``both``.
         statement: An export statement with the bounds ``date_begin`` and ``date_end``.
+        by_position: The statement's columns stand for ``columns`` in order, whatever their names.
         order_by: Source columns that tell which of a key's rows is the last. Without them, the row
             with the highest printed values is.
         unique_key: The source guarantees one row per key, which saves a load one shuffle.
@@ -56,7 +58,9 @@ class LoadSpec:
     months: int | None = None
     days: int | None = None
     time_column: str | None = None
+    closed: str = "neither"
     statement: str | None = None
+    by_position: bool = False
     order_by: Sequence[str] = ()
     unique_key: bool = False
 

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
 from cellferry.settings import Batch
+from cellferry.sources.folders import read_folders
 from cellferry.workspace import BATCH_FOLDER, Workspace, batch_folder
 
+_WARNING = "rows were set aside; see %s"
+
+logger = logging.getLogger(__name__)
+
 
 def quarantine_folder(kind: str, batch: Batch | None = None) -> str:
     """The folder for one kind of rejected rows, or for one batch's share of them."""
@@ -17,7 +23,10 @@ def quarantine_folder(kind: str, batch: Batch | None = None) -> str:
 
 def quarantine(rows: DataFrame, workspace: Workspace, kind: str, batch: Batch | None = None) -> str:
     """Replace a quarantine folder by ``rows``, as Parquet, and return their path."""
-    return workspace.replace(quarantine_folder(kind, batch), rows.write.parquet)
+    path = workspace.replace(quarantine_folder(kind, batch), rows.write.parquet)
+    if not read_folders(workspace.spark, rows.schema, [path]).isEmpty():
+        logger.warning(_WARNING, path)
+    return path
 
 
 def quarantine_by_batch(
@@ -27,13 +36,16 @@ def quarantine_by_batch(
 
     Batches in ``rerun`` lose their earlier quarantine even if they have no such rows now.
     """
-    stale = [batch for batch in rerun if workspace.exists(quarantine_folder(kind, batch))]
+    stale = {batch for batch in rerun if workspace.exists(quarantine_folder(kind, batch))}
 
     def write(path: str) -> None:
         if rows is not None:
             rows.withColumn(BATCH_FOLDER, batch_folder("data_date")).write.partitionBy(BATCH_FOLDER).parquet(path)
 
-    return workspace.replace_batches(lambda table: _template(kind), write, stale)
+    paths = workspace.replace_batches(lambda table: _template(kind), write, stale)
+    if any(workspace.entries(path) for path in paths.values()):
+        logger.warning(_WARNING, workspace.path(quarantine_folder(kind)))
+    return paths
 
 
 def _template(kind: str) -> str:

@@ -114,10 +114,12 @@ class Snapshot:
         """The ``load_no`` with which a load that starts now wins ties against all published ones."""
         return self.number + 1
 
-    def narrowed_to(self, table: str | None) -> Snapshot:
-        """This snapshot with only the parts that may hold ``table``; all of them for None."""
-        wanted = (part for part in self.parts if table is None or part.table in (None, table))
-        return replace(self, parts=tuple(wanted))
+    def narrowed_to(self, tables: str | Iterable[str] | None) -> Snapshot:
+        """This snapshot with only the parts that may hold one of ``tables``; all of them for None."""
+        if tables is None:
+            return self
+        wanted = {None, tables} if isinstance(tables, str) else {None, *tables}
+        return replace(self, parts=tuple(part for part in self.parts if part.table in wanted))
 
 
 class Target:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from cellferry import Catalog, TargetTable
 from cellferry.audits.cells import validate_cell_files
 from cellferry.audits.keys import resolve_links
-from cellferry.bank import audits, reads
+from cellferry.bank import audits, reads, steps
 from cellferry.bank.tables import read, read_catalog
 from cellferry.operators import skew
 from cellferry.operators.skew import broadcast_if_small, busy_keys, lookup_join
 from cellferry.runtime import session_settings
+from cellferry.sources import windowed_query
 from cellferry.store.history import VERSION_BLOCK_BITS, cell_history
 from cellferry.store.maintenance import EARLY_TRIM_RANK, retained_versions
 from tests.helpers import CELLS, assert_matches_sql, frame, plan, rows
@@ -43,6 +44,28 @@ def test_salted_join_spreads_a_key_with_most_of_the_rows(spark):
     assert max(per_task) < (8000,)
 
 
+def test_spark_splits_a_busy_customer_in_the_export_statement(spark):
+    results = spark.range(200_000, numPartitions=8).selectExpr(
+        "string(id) AS req_id",
+        "id AS seq_no",
+        "TIMESTAMP_NTZ '2019-10-15 00:00:00' AS trn_time",
+        "1.00 AS trn_amt",
+        "if(id % 10 > 0, 0, id) AS cst_no",
+    )
+    customers = results.where("cst_no = seq_no").selectExpr(
+        "cst_no", "req_id AS cst_name", "'ACTIVE' AS status", "trn_time AS time_stamp"
+    )
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with session_settings(spark, as_if_large):
+        joined = windowed_query(spark, steps.RESULTS_WITH_CUSTOMERS, "20191101", results=results, customers=customers)
+        assert joined.toArrow().num_rows == 200_000
+    assert "skew=true" in plan(joined)
+
+
 def test_a_summary_is_broadcast_only_below_the_bound(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
     with session_settings(spark, PLAIN_SHUFFLES):
