@@ -16,7 +16,10 @@ def constant(value: Any, data_type: str) -> Column:
 
 
 def per_table(values: Mapping[str, Any], data_type: str) -> Column:
-    """The entry of ``values`` for each row's ``table_name``; null for other tables."""
+    """The entry of ``values`` for each row's ``table_name``; null for other tables.
+
+    The lookup is linear, which beats a join for the tens or hundreds of tables that one job loads.
+    """
     return constant(dict(values), f"map<string, {data_type}>")[F.col("table_name")]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellferry.functions.keys import range_of
 from cellferry.functions.literals import constant
+from cellferry.operators.skew import broadcast_if_small
 from cellferry.runtime import materialize
 from cellferry.settings.catalog import Catalog, check_split_keys
 
@@ -51,27 +52,28 @@ def with_positions(
     numbered within each, and shifted by the totals of the slices before. The slices' bounds are
     sampled, so they are materialized: totals and rows must see the same ones.
     """
-    sliced = materialize(df.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
-    amount = F.col(weight) if weight else F.lit(1)
+    in_order = df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    rows = materialize(in_order.withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    piece = [*group, "_slice"]
     all_slices = Window.partitionBy(*group)
     slices_so_far = all_slices.orderBy("_slice")
     offsets = (
-        sliced.groupBy(*group, "_slice")
-        .agg(F.count("*").alias("_rows"), F.sum(amount).alias("_weight"))
+        rows.groupBy(piece)
+        .agg(F.count("*").alias("rows"), F.sum(weight or F.lit(1)).alias("weight"), F.min("_id").alias("first_id"))
         .select(
-            *group,
-            "_slice",
-            (F.sum("_rows").over(slices_so_far) - F.col("_rows")).alias("position"),
-            (F.sum("_weight").over(slices_so_far) - F.col("_weight")).alias("weight_before"),
-            F.sum("_rows").over(all_slices).alias("group_size"),
-            F.sum("_weight").over(all_slices).alias("group_weight"),
+            *piece,
+            (F.sum("rows").over(slices_so_far) - F.col("rows") - F.col("first_id")).alias("position"),
+            (F.sum("weight").over(slices_so_far) - F.col("weight")).alias("weight_before"),
+            F.sum("rows").over(all_slices).alias("group_size"),
+            F.sum("weight").over(all_slices).alias("group_weight"),
         )
     )
-    so_far = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = sliced.join(offsets, [*group, "_slice"]).withColumns(
-        {
-            "position": F.col("position") + F.row_number().over(so_far) - 1,
-            "weight_before": F.col("weight_before") + F.sum(amount).over(so_far) - amount,
-        }
-    )
-    return numbered.drop("_slice") if weight else numbered.drop("_slice", "weight_before", "group_weight")
+    numbered = rows.join(broadcast_if_small(offsets), piece).withColumn("position", F.col("position") + F.col("_id"))
+    if weight is None:
+        return numbered.drop("_slice", "_id", "weight_before", "group_weight")
+
+    # Hashing the slices would put several into one task and leave other tasks empty.
+    by_slice = numbered.repartitionById(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
+    earlier = Window.partitionBy(piece).orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
+    weight_before = F.col("weight_before") + F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+    return by_slice.withColumn("weight_before", weight_before).drop("_slice", "_id")

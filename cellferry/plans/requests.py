@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
@@ -67,15 +66,7 @@ def request_windows(requests: DataFrame, layouts: Layouts, times: Mapping[str, D
         times: For each table that has a source, a frame of its one time column. Other tables get
             null counts. Each source is reduced to counts per day, however many calls name it.
     """
-    windows = []
-    for table, data_date in _distinct_calls(requests.where(layouts.configured)):
-        with suppress(BadArguments, BadSettings):
-            window = {"table_name": table, "data_date": data_date, "date_end": parse_data_date(data_date).isoformat()}
-            windows.append(window)
-            window["date_begin"] = layouts[table].window(data_date).begin.isoformat()
-    spans = constant_frame(
-        requests.sparkSession, windows, "table_name string, data_date string, date_begin date, date_end date"
-    )
+    spans = _windows(requests.where(layouts.configured), layouts)
     per_day = reduce(DataFrame.union, (_rows_per_day(table, frame) for table, frame in times.items()))
     counts = (
         spans.where(F.col("table_name").isin(list(times)))
@@ -96,6 +87,22 @@ def _distinct_calls(requests: DataFrame) -> list[Row]:
     return collect_small(requests.select(*BATCH).dropna().distinct(), "distinct loader calls")
 
 
+def _windows(requests: DataFrame, layouts: Layouts) -> DataFrame:
+    """The window of each distinct call that has a real date."""
+    windows = []
+    for table, data_date in _distinct_calls(requests):
+        try:
+            begin = layouts[table].window(data_date).begin.isoformat()
+        except BadArguments:
+            continue
+        except BadSettings:
+            begin = None
+        end = parse_data_date(data_date).isoformat()
+        windows.append({"table_name": table, "data_date": data_date, "date_begin": begin, "date_end": end})
+    schema = "table_name string, data_date string, date_begin date, date_end date"
+    return constant_frame(requests.sparkSession, windows, schema)
+
+
 def _rows_per_day(table: str, times: DataFrame) -> DataFrame:
     return (
         times.toDF("time")

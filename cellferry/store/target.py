@@ -201,7 +201,10 @@ class Target:
         return path
 
     def withdraw(self, version: int) -> Snapshot:
-        """Remove a version from all tables without rewriting a file. A later load may bring it back."""
+        """Remove a version from all tables without rewriting a file.
+
+        The ledger keeps its lines, so resuming doesn't bring the version back; loading it again does.
+        """
 
         def hide(old: Snapshot) -> Snapshot:
             parts = (replace(part, withdrawn=tuple(sorted({*part.withdrawn, version}))) for part in old.parts)
