@@ -9,6 +9,7 @@ from cellferry import Layouts, LoadSpec
 from cellferry.bank.tables import RISK_RESULTS
 from cellferry.operators import to_cells
 from cellferry.sinks import write_cell_files, write_record_files
+from cellferry.sinks.cell_files import MAX_CELLS_PER_TASK, files_for
 from cellferry.sources import read_cell_files
 from cellferry.sources.cell_files import manifest, read_ranged_cells
 from tests.helpers import CELLS, assert_sorted_cell_files, data_files, file_rows, frame, rows
@@ -44,6 +45,12 @@ def test_the_versions_of_a_hot_cell_descend_across_several_files(spark, tmp_path
     assert max(len(file_rows(file)) for file in data_files(path)) < 400
 
 
+def test_the_number_of_files_follows_the_cell_count(spark):
+    assert files_for(spark, 0) == 1
+    assert files_for(spark, MAX_CELLS_PER_TASK - 1) == spark.sparkContext.defaultParallelism
+    assert 10**13 / files_for(spark, 10**13) <= MAX_CELLS_PER_TASK
+
+
 def test_families_keep_their_exact_names(spark, tmp_path):
     cells = frame(spark, CELLS, [("t", "1", family, "q", 1, "x") for family in ("", "01", "cf", "CF", "a/b", "族")])
     write_cell_files(cells, str(tmp_path / "cells"))

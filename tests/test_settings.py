@@ -8,6 +8,7 @@ import pytest
 
 from cellferry import Batch, Catalog, DateWindow, Layouts, LoadSpec, TargetTable
 from cellferry.errors import BadArguments, BadSettings, UnknownFamily, UnknownTable
+from cellferry.settings.file import SettingsFile
 
 
 @pytest.mark.parametrize(
@@ -71,6 +72,29 @@ def test_split_keys_must_ascend_in_byte_order(split_keys):
         TargetTable("t", split_keys=split_keys)
 
 
+@pytest.mark.parametrize(
+    "content",
+    [
+        "not toml",
+        "tables.t.columns = ['K']",
+        "workspace = 'w'\ntables.t = { columns = ['K'], colour = 'red' }",
+        "workspace = 'w'\ntables.t = { columns = ['K'], input_path = 'staged' }",
+    ],
+)
+def test_a_flawed_settings_file_is_refused(tmp_path, content):
+    (tmp_path / "settings.toml").write_text(content)
+    with pytest.raises(BadSettings):
+        SettingsFile.read(str(tmp_path / "settings.toml"))
+
+
+def test_an_unset_password_variable_is_named(tmp_path, monkeypatch):
+    monkeypatch.delenv("DB_PASSWORD", raising=False)
+    file = tmp_path / "settings.toml"
+    file.write_text("workspace = 'w'\ndatabases.d = { url = 'u', password_env = 'DB_PASSWORD' }")
+    with pytest.raises(BadSettings, match="DB_PASSWORD"):
+        SettingsFile.read(str(file)).connection("d")
+
+
 def test_names_of_tables_and_families_compare_exactly():
     catalog = Catalog([TargetTable("t", ["cf"])])
     catalog.require(LoadSpec("t", ["K"]))

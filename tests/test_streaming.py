@@ -9,6 +9,7 @@ import pytest
 
 from cellferry import Catalog, Layouts, LoadSpec, Target, TargetTable, streaming
 from cellferry.sources.folders import read_folders
+from cellferry.streaming.repeats import first_copies
 from tests.helpers import CELLS, LINES, assert_sorted_cell_files, frame, local, rows, values
 
 ROWS = "id string, seq bigint, name string, amt decimal(18,2), time timestamp_ntz, written timestamp_ntz"
@@ -90,6 +91,16 @@ def test_each_record_is_staged_once_in_its_own_date(job):
     assert rows(streaming.read_daily_lines(job, "quarantined")) == [(None, "2\tundated\tNULL")]
 
 
+def test_copies_of_one_record_are_thinned_out_before_they_meet(spark, job):
+    inbox = job.workspace.path("inbox")
+    spark.range(4000, numPartitions=4).selectExpr("7 AS record").write.parquet(inbox)
+    unique = first_copies(streaming.arriving_files(spark, inbox, "record int"), "record")
+    query = job.start(unique.writeStream.format("noop"))
+    query.awaitTermination()
+    final, salted = (state.customMetrics["numDroppedDuplicateRows"] for state in query.lastProgress.stateOperators)
+    assert final + salted == 3999 and final <= 3
+
+
 def test_late_rows_update_the_totals_and_repeats_do_not(job):
     def start(stream):
         totals = streaming.control_totals(stream, ["id", "seq"], "time", "name", "amt", "written")
