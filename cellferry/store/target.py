@@ -144,15 +144,19 @@ class Target:
         return Snapshot.from_json(self.workspace.read_note(_snapshot_folder(number)))
 
     def stored(self, table: str | None = None, snapshot: Snapshot | None = None) -> DataFrame:
-        """Every stored version of every cell, of one table or all."""
-        paths: dict[tuple[int, ...], list[str]] = {}
+        """Every stored version of every cell, of one table or all.
+
+        Each table gets a scan of its own. In a shared one, Spark would pack the large files of one
+        table into the same few tasks and leave the others with the small files of the rest.
+        """
+        paths: dict[tuple[str | None, tuple[int, ...]], list[str]] = {}
         for part in (snapshot or self.snapshot()).narrowed_to(table).parts:
-            paths.setdefault(part.withdrawn, []).append(part.path)
+            paths.setdefault((part.table, part.withdrawn), []).append(part.path)
         scans = [
             _without_versions(read_cell_files(self.spark, *folders), withdrawn)
-            for withdrawn, folders in (paths or {(): []}).items()
+            for (_, withdrawn), folders in paths.items()
         ]
-        cells = reduce(DataFrame.unionByName, scans)
+        cells = reduce(DataFrame.unionByName, scans) if scans else read_cell_files(self.spark)
         return cells if table is None else cells.where(F.col("table_name") == table)
 
     def current(self, table: str | None = None, snapshot: Snapshot | None = None) -> DataFrame:
