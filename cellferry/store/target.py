@@ -83,7 +83,7 @@ class Snapshot:
         tables: The catalog.
         parts: The folders that hold its cells.
         ledger: The batches published so far, in order.
-        streams: For each streaming load, its ``load_no`` and its last published ``increment``.
+        streams: For each stream's id, its ``load_no`` and its last published ``increment``.
     """
 
     number: int = 0

@@ -76,8 +76,10 @@ def _start(
     """Start a stream in which ``divide`` parts each increment into records and rejected rows."""
 
     def load(increment: DataFrame, number: int) -> None:
+        # Unlike the name, the id changes when a stream starts over and counts from 0 again.
+        stream_id = increment.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         snapshot = target.snapshot()
-        progress = snapshot.streams.get(job.name, {"load_no": snapshot.next_load_no, "increment": -1})
+        progress = snapshot.streams.get(stream_id, {"load_no": snapshot.next_load_no, "increment": -1})
         if number <= progress["increment"]:
             return
         records, rejected = divide(increment, snapshot)
@@ -91,7 +93,7 @@ def _start(
             lambda: quarantine(rejected, job.workspace, folder),
         )
         parts = tuple(Part(files, table) for table, files in table_folders(job.workspace, path).items())
-        reached = {job.name: {**progress, "increment": number}}
+        reached = {stream_id: {**progress, "increment": number}}
         target.commit(lambda old: replace(old, parts=old.parts + parts, streams={**old.streams, **reached}))
 
     return job.start(stream.writeStream.foreachBatch(load))

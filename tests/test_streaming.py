@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
-from cellferry import Catalog, Layouts, LoadSpec, Target, TargetTable, streaming
+from cellferry import Catalog, Layouts, LoadSpec, Target, TargetTable, Workspace, streaming
 from cellferry.sources.folders import read_folders
 from cellferry.streaming.repeats import first_copies
 from tests.helpers import CELLS, LINES, assert_sorted_cell_files, frame, local, rows, values
@@ -75,6 +76,15 @@ def test_a_later_null_leaves_the_earlier_cell_standing(spark, job):
     assert rows(read_folders(spark, "name string", [job.workspace.path("quarantine")])) == [("keyless",)]
 
 
+def test_a_stream_that_starts_over_under_an_old_name_skips_nothing(spark, workspace):
+    target = Target.create(workspace, [TABLE])
+    for key in "12":
+        fresh = streaming.StreamJob(Workspace.scratch(spark), "same name")
+        start = partial(streaming.upsert_rows, spec=SPEC, version="seq", target=target, job=fresh)
+        run(fresh, ROWS, start, [(key, 1, "a", None, None, None)])
+    assert rows(target.stored(), "row_key") == [("1",), ("2",)]
+
+
 def test_each_record_is_staged_once_in_its_own_date(job):
     repeated = ("1", 1, "a\tb\\\r\n", None, SECOND, None)
     run(

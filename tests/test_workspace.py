@@ -63,6 +63,14 @@ def test_a_cluster_gets_no_machine_local_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_without_the_setting_gets_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert chosen == [shared_folder(SimpleNamespace(sparkContext=context, conf={}))]
+    assert local(chosen[0]).parent == tmp_path
+
+
 def test_too_many_rows_are_an_error_rather_than_cut_off(spark):
     assert len(collect_small(spark.range(3), "rows", bound=3)) == 3
     with pytest.raises(TooManyRows):
