@@ -8,12 +8,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellferry.llm.decontamination import find_contamination
+from cellferry.llm.domains import fit_domains
+from cellferry.llm.language_model import fit_language_model, score_documents
+from cellferry.llm.licenses import scan_licenses
 from cellferry.llm.line_dedup import dedup_lines
+from cellferry.llm.mixing import Mixture, fit_mixture, mixing_rates
 from cellferry.llm.near_dedup import Similarity, near_duplicates
+from cellferry.llm.token_counts import Vocabulary, count_tokens
+from cellferry.llm.toxicity import learn_lexicon, score_toxicity
+from cellferry.llm.warc import read_records, write_archives
+from cellferry.workspace import Workspace
+
+LOW_QUALITY = "low_quality"
+DOMAIN_WEIGHTS = {"en": 0.45, "de": 0.18, "fr": 0.18, "es": 0.14, LOW_QUALITY: 0.05}
+TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +35,55 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses and license notices in every document, with coverage and spans."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def domain_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
+    """Fit rates that give ``DOMAIN_WEIGHTS``. A labelled document's domain is its language, unless its quality is low."""
+    labelled = labels.select("doc_id", "quality").join(docs.select("doc_id", "lang"), "doc_id")
+    domain = F.when(F.col("quality") == 0, LOW_QUALITY).when(F.col("quality") == 1, F.col("lang"))
+    return fit_mixture(docs, fit_domains(docs, labelled.select("doc_id", domain.alias("domain"))), DOMAIN_WEIGHTS)
+
+
+def sampling_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to take every document for a mixture of the corpus's size with ``DOMAIN_WEIGHTS``."""
+    docs = read_table(spark, folder, "documents")
+    return mixing_rates(docs, domain_mixture(docs, read_table(spark, folder, "labels")))
+
+
+def document_tokens(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Every document's number of tokens under a SentencePiece vocabulary, by default one in ``TOKENIZER_DIR``."""
+    vocabulary = Vocabulary.from_sentencepiece(model_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return count_tokens(read_table(spark, folder, "documents"), vocabulary)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a lexicon that never saw the labels of a held-out fifth."""
+    docs, held_out = read_table(spark, folder, "documents"), _fold(5) == 0
+    scores = score_toxicity(docs, learn_lexicon(docs, read_table(spark, folder, "labels").where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "n_matches")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a model of the corpus without a held-out seventh."""
+    docs, held_out = read_table(spark, folder, "documents"), _fold(7) == 2
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages in a scratch folder, storing equal payloads once, and describe the records as read back."""
+    archives = Workspace.scratch(spark).path("archives")
+    records = read_records(write_archives(read_table(spark, folder, "pages"), archives), archives)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that an earlier line repeats or nearly repeats."""
     return dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
@@ -42,3 +105,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def _fold(count: int) -> Column:
+    """The fold of a document, which depends on its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % count
