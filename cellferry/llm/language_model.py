@@ -35,6 +35,10 @@ from cellferry.llm.suffix_tree import ROOT, ContextTree, Tokens, longer_context
 from cellferry.llm.weight_table import WeightCache
 from cellferry.llm.words import GOLDEN, mix
 
+# The shares that a context may keep for itself, and the nats that it must gain in all to be retained.
+SMOOTHING_SHARES = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.95])
+MIN_EVIDENCE = 3.0
+
 CACHE_BITS = 21
 
 _SHARD_BYTES = 6 << 20
@@ -42,8 +46,6 @@ _MIN_DOCS_PER_TASK = 5_000
 _MAX_SALTS = 256
 _SALTS_PER_SHARE = 4_000
 _ANY_WORD = 0
-_SMOOTHING_SHARES = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.95])
-_MIN_EVIDENCE = 3.0
 
 
 @dataclass(frozen=True)
@@ -89,9 +91,9 @@ def fit_language_model(
         counts = scratch.table(_word_counts(texts, tree, shares))
         nodes = _node_totals(counts, tree)
         gains = _smoothing_gains(counts, nodes)
-        enough = np.maximum(min_divergence * nodes.totals, _MIN_EVIDENCE)
+        enough = np.maximum(min_divergence * nodes.totals, MIN_EVIDENCE)
         retained = (nodes.totals >= min_share * nodes.totals[ROOT]) & (gains.max(axis=1) >= enough)
-        smoothing = np.where(retained, _SMOOTHING_SHARES[gains.argmax(axis=1)], 0.0)
+        smoothing = np.where(retained, SMOOTHING_SHARES[gains.argmax(axis=1)], 0.0)
         terms = partial(_terms, shared=context.broadcast((nodes, smoothing)))
         table = scratch.result(counts.where(f"word != {_ANY_WORD}").mapInArrow(terms, "key long, weight double, uses long"))
     pruned, kept = tree.pruned_to(retained)
@@ -248,7 +250,7 @@ def _node_totals(counts: DataFrame, tree: ContextTree) -> _Nodes:
 def _smoothing_gains(counts: DataFrame, nodes: _Nodes) -> np.ndarray:
     """Per node and smoothing share: by how many nats it beats its parent on its tokens, each left out in turn."""
     shared = counts.sparkSession.sparkContext.broadcast(nodes)
-    names = [f"gain{number}" for number in range(len(_SMOOTHING_SHARES))]
+    names = [f"gain{number}" for number in range(len(SMOOTHING_SHARES))]
 
     def partial_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, totals, repeats, _ = shared.value
@@ -259,14 +261,14 @@ def _smoothing_gains(counts: DataFrame, nodes: _Nodes) -> np.ndarray:
             at = entries.nodes[telling]
             own = (entries.counts[telling] - 2) / (repeats[at] - 1)
             inherited = (entries.counts[entries.above[telling]] - 1) / (totals[tree.parents[at]] - 1)
-            for row, share in zip(gains, _SMOOTHING_SHARES):
+            for row, share in zip(gains, SMOOTHING_SHARES):
                 row += np.bincount(at, np.log1p(share / (1 - share) * own / inherited) * entries.counts[telling], len(row))
         seen = np.flatnonzero(gains[0])
         yield pa.record_batch([seen, *gains[:, seen]], ["node", *names])
 
     schema = ", ".join(["node long", *(f"{name} double" for name in names)])
     found = counts.where(f"word != {_ANY_WORD}").mapInArrow(partial_gains, schema).groupBy("node").sum(*names).toArrow()
-    gains = np.outer(nodes.totals, np.log(1 - _SMOOTHING_SHARES))
+    gains = np.outer(nodes.totals, np.log(1 - SMOOTHING_SHARES))
     gains[found["node"].to_numpy()] += np.column_stack([column.to_numpy() for column in found.columns[1:]])
     return gains
 

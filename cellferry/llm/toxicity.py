@@ -17,20 +17,21 @@ from itertools import accumulate
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellferry.llm.arrays import chunks, run_offsets
+from cellferry.llm.arrays import chunks, run_offsets, tally
 from cellferry.llm.documents import labelled_sample, texts_of, utf8
 from cellferry.llm.folding import fold
 from cellferry.llm.scratch import Scratch
 from cellferry.llm.shipping import ship_library
 
 PIVOT_WORDS = 100
-STEM_LETTERS = 5
+STEM_LETTERS = range(4, 9)
 
 _MIN_TOXIC_EXAMPLES = 3
-_MIN_TOXIC_SHARE = 0.7
+_MIN_DEVIATIONS = 4.0
 _WEIGHT_PENALTY = 0.3
 _MAX_WEIGHT = 20.0
 _SWEEPS = 6
@@ -129,23 +130,26 @@ def learn_lexicon(
 ) -> Lexicon:
     """Fit a lexicon to labelled documents. Without usable labels the result is ``seed``.
 
-    Words and stems that occur mostly in toxic examples become candidates. Logistic regression then
-    moves weights away from the seed's, at a cost, so a word that merely accompanies insults gets none.
+    Words and stems become candidates if far more toxic examples have them than chance explains. Logistic
+    regression then moves weights away from the seed's, at a cost, so a mere companion of insults gets none.
 
     Args:
         labels: ``doc_id`` and ``toxic``, which is 0 or 1. Rows with a null are ignored, and repeats count once.
         max_examples: The bound on the labelled sample.
-        max_terms: How many candidates are tried, those in most toxic examples first.
+        max_terms: How many candidates are tried, the most telling first and of those the longest.
     """
     sample = labelled_sample(docs, labels.select("doc_id", F.col("toxic").cast("boolean")), "toxic", max_examples)
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.table(sample.select("text", "label").distinct())
+        share = examples.selectExpr("(count_if(label) + 1) / (count(*) + 2)").first()[0]
+        expected = (F.col("n_toxic") + F.col("n_clean")) * share
+        deviations = (F.col("n_toxic") - expected) / F.sqrt(expected * (1 - share))
         candidates = (
             examples.mapInArrow(_term_counts, "term string, n_toxic long, n_clean long")
             .groupBy("term")
             .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
-            .where(f"n_toxic >= greatest({_MIN_TOXIC_EXAMPLES}, {_MIN_TOXIC_SHARE} * (n_toxic + n_clean))")
-            .orderBy(F.desc("n_toxic"), "term")
+            .where((F.col("n_toxic") >= _MIN_TOXIC_EXAMPLES) & (deviations >= _MIN_DEVIATIONS))
+            .orderBy(deviations.desc(), F.length("term").desc(), "term")
             .limit(max_terms)
         )
         start = replace(seed, weights={row.term: 0.0 for row in candidates.collect()} | dict(seed.weights))
@@ -198,15 +202,17 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean examples of a chunk each word and stem occurs."""
-    for chunk in chunks(batches, 4 << 20):
-        toxic, clean = Counter(), Counter()
-        for text, label in zip(_folded(chunk["text"]), chunk["label"].to_pylist()):
-            words = set(text.split())
-            stems = {f"{word[:STEM_LETTERS]}*" for word in words if len(word) >= STEM_LETTERS}
-            (toxic if label else clean).update(words | stems)
-        if terms := list(toxic.keys() | clean.keys()):
-            counts = [[counter.get(term, 0) for term in terms] for counter in (toxic, clean)]
-            yield pa.record_batch([terms, *counts], ["term", "n_toxic", "n_clean"])
+    for chunk in chunks(batches, 8 << 20):
+        split = pc.ascii_split_whitespace(pa.array(_folded(chunk["text"])))
+        words, examples = split.flatten().dictionary_encode(), split.value_parent_indices().to_numpy()
+        is_toxic = chunk["label"].to_numpy(zero_copy_only=False)
+        for letters in (0, *STEM_LETTERS):
+            cut = pc.utf8_replace_slice(words.dictionary, letters, 1 << 30, "*") if letters else words.dictionary
+            terms = cut.dictionary_encode()
+            pairs, _ = tally(examples << 32 | terms.indices.to_numpy()[words.indices.to_numpy()])
+            counts = np.bincount(2 * (pairs & 0xFFFFFFFF) + is_toxic[pairs >> 32], minlength=2 * len(terms.dictionary))
+            found = pa.record_batch({"term": terms.dictionary, "n_toxic": counts[1::2], "n_clean": counts[::2]})
+            yield found.filter(pc.greater(pc.utf8_length(terms.dictionary), letters))
 
 
 def _evidence(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
