@@ -1,7 +1,8 @@
 """Typed values as the text that cells hold, and the way back.
 
-Integers print plainly, decimals with their scale and timestamps as ``yyyy-MM-dd HH:mm:ss``.
-Nothing depends on the locale, and a timestamp without a zone never passes through one.
+Integers print plainly, decimals with their scale, floating-point numbers without an exponent and
+timestamps as ``yyyy-MM-dd HH:mm:ss``. A key also keeps any fraction of a second, so distinct keys stay
+distinct. Nothing depends on the locale or the session's zone: a timestamp with a zone prints in UTC.
 """
 
 from __future__ import annotations
@@ -36,26 +37,45 @@ def find_fields(schema: T.StructType, names: Sequence[str]) -> list[T.StructFiel
     return [exact.get(name) or folded[name.lower()] for name in names]
 
 
-def printed_sql(field: T.StructField) -> str:
+def printed_sql(field: T.StructField, is_key: bool = False) -> str:
     """SQL that prints a column; null stays null. Bytes print as hex and nested values as JSON."""
     name = quoted_name(field.name)
-    if isinstance(field.dataType, _TIMESTAMPS):
-        return f"substring_index(CAST({name} AS STRING), '.', 1)"
+    if isinstance(field.dataType, T.TimestampType):
+        name = f"timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+    text = f"CAST({name} AS STRING)"
+    if isinstance(field.dataType, _TIMESTAMPS) and not is_key:
+        return f"substring_index({text}, '.', 1)"
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        return f"if(contains({text}, 'E'), concat(if({name} < 0, '-', ''), {_without_exponent(name)}), {text})"
     if isinstance(field.dataType, T.BinaryType):
         return f"hex({name})"
     if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-        return f"to_json({name})"
-    return f"CAST({name} AS STRING)"
+        return f"to_json({name}, map('timeZone', 'UTC'))"
+    return text
 
 
-def printed(field: T.StructField) -> Column:
-    """One column as text."""
-    return F.expr(printed_sql(field))
+def printed_key(field: T.StructField) -> Column:
+    """A key column as text."""
+    return F.expr(printed_sql(field, is_key=True))
+
+
+def printed_columns(fields: Sequence[T.StructField]) -> list[str]:
+    """SQL that prints each of several columns, of which the first is the key."""
+    return [printed_sql(field, is_key=place == 0) for place, field in enumerate(fields)]
 
 
 def printed_fields(fields: Sequence[T.StructField]) -> Column:
-    """Several columns as one array of text."""
-    return F.expr(f"CAST(array({', '.join(map(printed_sql, fields))}) AS ARRAY<STRING>)")
+    """Several columns, the key first, as one array of text."""
+    return F.expr(f"CAST(array({', '.join(printed_columns(fields))}) AS ARRAY<STRING>)")
+
+
+def _without_exponent(number: str) -> str:
+    """Move the point of a magnitude that Spark prints like ``1.25E7``, keeping just its digits."""
+    text = f"CAST(abs({number}) AS STRING)"
+    digits = f"trim(TRAILING '0' FROM replace(substring_index({text}, 'E', 1), '.'))"
+    whole = f"(int(substring_index({text}, 'E', -1)) + 1)"
+    large = f"concat(rpad({digits}, {whole}, '0'), '.', coalesce(nullif(substr({digits}, {whole} + 1), ''), '0'))"
+    return f"if({whole} > 0, {large}, concat('0.', repeat('0', -{whole}), {digits}))"
 
 
 def as_money(amount: Column) -> Column:
@@ -89,4 +109,6 @@ def parse_printed(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.DecimalType):
         whole_digits = F.length(F.ltrim(F.substring_index(text, ".", 1), F.lit("-")))
         fits &= whole_digits <= max(data_type.precision - data_type.scale, 1)
+    if isinstance(data_type, T.TimestampType):
+        text = F.concat(text, F.lit("Z"))
     return F.when(fits, text.try_cast(data_type))

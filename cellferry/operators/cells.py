@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.functions.literals import constant
-from cellferry.functions.printing import find_fields, printed, printed_fields
+from cellferry.functions.printing import find_fields, printed_fields, printed_key
 from cellferry.settings.layouts import SLOTS_TYPE, qualifier_slots
 
 CELL_TEXT = ("row_key", "family", "qualifier", "value")
@@ -51,7 +51,7 @@ def to_cells(
     """
     columns = ["row_key", *qualifiers]
     fields = find_fields(rows.schema, columns)
-    key = printed(fields[0])
+    key = printed_key(fields[0])
     keyed = rows.where(F.when(key != "", True).otherwise(F.raise_error("a row has a null or empty key")))
     records = keyed.select(
         key.alias("row_key"), F.lit(family).alias("family"), printed_fields(fields).alias("fields")

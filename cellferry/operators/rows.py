@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cellferry.errors import BadArguments
 from cellferry.functions.literals import quoted_name
-from cellferry.functions.printing import find_fields, printed, printed_fields, printed_sql
+from cellferry.functions.printing import find_fields, printed_columns, printed_fields, printed_key
 from cellferry.operators.dedup import dedup_last
 from cellferry.settings import DateWindow, LoadSpec
 
@@ -54,12 +54,12 @@ def project_key_first(
         df = df.withColumns({name: convert(F.col(quoted_name(name))) for name, convert in formats.items()})
     fields = find_fields(df.schema, [key, *columns])
     names = map(quoted_name, ["row_key", *columns])
-    return df.selectExpr(*(f"{printed_sql(field)} AS {name}" for field, name in zip(fields, names)))
+    return df.selectExpr(*(f"{text} AS {name}" for text, name in zip(printed_columns(fields), names)))
 
 
 def has_key(source: DataFrame, spec: LoadSpec) -> Column:
     """Whether a source row's key is neither null nor empty; the target accepts no other."""
-    key = printed(*find_fields(source.schema, [spec.key]))
+    key = printed_key(*find_fields(source.schema, [spec.key]))
     return key.isNotNull() & (key != "")
 
 
@@ -82,7 +82,7 @@ def last_records(source: DataFrame, spec: LoadSpec, **scope: Column) -> DataFram
     order = {f"_order_{place}": F.col(quoted_name(name)) for place, name in enumerate(spec.order_by)}
     placed = reduce(operator.and_, (column.isNotNull() for column in scope.values()), has_key(source, spec))
     records = source.where(placed).select(
-        printed(fields[0]).alias("row_key"),
+        printed_key(fields[0]).alias("row_key"),
         printed_fields(fields).alias("fields"),
         *(column.alias(name) for name, column in {**scope, **order}.items()),
     )

@@ -9,10 +9,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql.types import TimestampType
 
 from cellferry import LoadSpec
 from cellferry.errors import BadArguments, BadSettings
-from cellferry.functions.printing import as_money
+from cellferry.functions.printing import as_money, parse_printed
 from cellferry.operators import bulk_merge, date_window, dedup_last, project_key_first, to_cells
 from cellferry.operators.rows import last_records
 from tests.helpers import frame, rows, values
@@ -143,3 +144,28 @@ def test_merging_into_an_unknown_family_raises(spark):
     batch = frame(spark, VERSIONS, [("1", "CF", "name", 1, "a")])
     with pytest.raises(SparkRuntimeException, match="no family CF"):
         bulk_merge(frame(spark, VERSIONS, []), batch, ["cf"]).count()
+
+
+def test_keys_a_microsecond_apart_stay_apart_while_values_print_whole_seconds(spark):
+    times = [datetime(2019, 10, 1, 10, 0, 0, micros) for micros in (0, 1, 2)]
+    source = frame(spark, "id timestamp_ntz, time timestamp_ntz", zip(times, times))
+    keys = ["2019-10-01 10:00:00", "2019-10-01 10:00:00.000001", "2019-10-01 10:00:00.000002"]
+    records = last_records(source, LoadSpec("t", ["id", "time"]))
+    assert rows(records, "row_key", "fields") == [(key, [key, keys[0]]) for key in keys]
+    assert rows(project_key_first(source, "id", ["time"])) == [(key, keys[0]) for key in keys]
+
+
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=50))
+def test_doubles_print_without_an_exponent_and_read_back_exactly(spark, numbers):
+    numbers = [1e7, -1.25e7, 12345678.9, 5e-4, 5e-324, 1.7e308, *numbers]
+    printed = project_key_first(frame(spark, "id int, number double", enumerate(numbers)), "id", ["number"])
+    texts = [text for _, text in sorted((int(key), text) for key, text in printed.collect())]
+    assert texts[:4] == ["10000000.0", "-12500000.0", "12345678.9", "0.0005"]
+    assert list(map(float, texts)) == numbers and set("".join(texts)) <= set("-.0123456789")
+
+
+def test_zoned_times_print_and_parse_in_utc_whatever_the_session_zone(spark):
+    source = spark.sql("SELECT 1 AS id, TIMESTAMP '2019-11-03 09:30:00Z' AS time")
+    printed = project_key_first(source, "id", ["time"])
+    assert rows(printed, "time") == [("2019-11-03 09:30:00",)]
+    assert rows(printed.select(parse_printed(printed.time, TimestampType()))) == rows(source, "time")
