@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellferry.bank.tables import DATA_DATE, RISK_RESULTS, read, read_layouts, read_spread
-from cellferry.learning.column_looks import ColumnLooks
+from cellferry.bank.tables import DATA_DATE, RISK_RESULTS, read, read_layouts
+from cellferry.learning.column_looks import DETAILS, OUTLINE, ColumnLooks
 from cellferry.learning.scoring import train_scorer, with_score
 from cellferry.operators.rows import last_records, last_rows
 from cellferry.plans.batch_files import write_undated
@@ -19,12 +20,10 @@ from cellferry.workspace import Workspace
 
 RISK_SCORES = LoadSpec("risk_results", ["REQ_ID", "RISK_SCORE"], unique_key=True)
 
-# What the risk score is learned from. Amounts count by their order of magnitude, in quarters, and
-# sums beyond any real payment are treated as unknown so that they don't bend the fit.
+# What the risk score is learned from. An amount's order of magnitude is a category, so no outlier bends the fit.
 RISK_FEATURES = {
     "alarm": "coalesce(warn_level, 0)",
-    "magnitude": "if(abs(trn_amt) < 1e7, floor(4 * log10(1 + abs(trn_amt))) / 4, NULL)",
-    "has_amount": "coalesce(abs(trn_amt) < 1e7, false)",
+    "magnitude": "string(floor(log10(1 + abs(trn_amt))))",
     "quarter_of_day": "string(hour(trn_time) DIV 6)",
     "country": "country",
     "auth_mode": "cur_auth_mode",
@@ -35,14 +34,15 @@ RISK_FEATURES = {
 def learn_shifted_lines(spark: SparkSession, data_dir: str, table: str = "risk_results") -> DataFrame:
     """Learn a table's columns from its stored cells, and score its staged lines for shifted fields."""
     layouts = Layouts([read_layouts(spark, data_dir)[table]])
-    lines = read_spread(spark, data_dir, "staged_lines")
-    return _learn_looks(spark, data_dir, layouts).score_lines(lines, layouts).select("line_id", "data_date", "score")
+    looks = _learn_looks(spark, data_dir, layouts, [OUTLINE])
+    return looks.score_lines(read(spark, data_dir, "staged_lines"), layouts).select("line_id", "data_date", "score")
 
 
 def learn_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the qualifier of every column of every spool from its values alone."""
     layouts = read_layouts(spark, data_dir)
-    return _learn_looks(spark, data_dir, layouts).suggest_qualifiers(read(spark, data_dir, "spool_lines"), layouts)
+    looks = _learn_looks(spark, data_dir, layouts, DETAILS)
+    return looks.suggest_qualifiers(read(spark, data_dir, "spool_lines"), layouts)
 
 
 def learn_risk_score(spark: SparkSession, data_dir: str, data_date: str = DATA_DATE) -> DataFrame:
@@ -62,7 +62,6 @@ def learn_risk_score(spark: SparkSession, data_dir: str, data_date: str = DATA_D
     return cells.select(F.col("row_key").alias("req_id"), F.col("value").cast("double").alias("score"))
 
 
-def _learn_looks(spark: SparkSession, data_dir: str, layouts: Layouts) -> ColumnLooks:
-    cells = read(spark, data_dir, "target_cells")
-    path = Workspace.scratch(spark).replace("models/column_looks", partial(ColumnLooks.train, cells, layouts))
-    return ColumnLooks(spark, path)
+def _learn_looks(spark: SparkSession, data_dir: str, layouts: Layouts, details: Sequence[str]) -> ColumnLooks:
+    train = partial(ColumnLooks.train, read(spark, data_dir, "target_cells"), layouts, details=details)
+    return ColumnLooks(spark, Workspace.scratch(spark).replace("models/column_looks", train))

@@ -1,8 +1,8 @@
 """What each column's values look like, learned from stored cells without any hand-written rule.
 
 A value has four *looks*, from exact to coarse: ``BR-031`` is itself, ``BR-999`` with digits masked,
-``AA-999`` with letters masked too, and ``A-9`` with runs collapsed. The model is the share of each
-look in each column, a naive Bayes classifier that is trained by counting. It finds fields that
+``AA-999`` with letters masked too, and ``A-9`` with runs collapsed. The model is the smoothed share
+of each look in each column, a naive Bayes classifier that is trained by counting. It finds fields that
 slipped into the wrong column, and tells which column a list of values belongs to.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,12 +22,18 @@ from cellferry.runtime import materialize
 from cellferry.settings import Layouts
 from cellferry.sources.spools import SPOOL, SPOOL_DELIMITER, spool_bodies, spool_headers
 
-# Rarer looks count as unseen, which bounds the model to a few thousand rows per column.
-MIN_SHARE = 0.002
+OUTLINE = "outline"
+DETAILS = ("exact", "stem", "shape", OUTLINE)
 
-# Evidence is kept in whole thousandths, so that sums don't depend on the order of adding.
+# Every look's share is raised by this much, so an unseen look is only a little less likely than a rare one.
+SMOOTHING = 0.002
+
+# The finer looks are counted in hash buckets. Every value counts, yet the counts don't grow with the store.
+LOOK_BUCKETS = 4096
+
+# Evidence is rounded up to whole thousandths, so that sums don't depend on the order of adding.
 EVIDENCE_UNIT = 1000
-FULL_EVIDENCE = int(EVIDENCE_UNIT * math.log(1 / MIN_SHARE))
+FULL_EVIDENCE = math.ceil(EVIDENCE_UNIT * math.log1p(1 / SMOOTHING))
 
 _MODEL_SCHEMA = "table_name string, qualifier string, look bigint, evidence bigint"
 _PLAIN = string.digits + string.ascii_uppercase + string.ascii_lowercase
@@ -43,14 +50,14 @@ def _outline(shape: Column) -> Column:
     return F.xxhash64(F.lit("outline"), F.regexp_replace(shape, r"([9Aax])\1++", "$1"))
 
 
-def _looks(value: Column) -> Column:
-    """The hashes of a value's four looks."""
-    return F.array(
-        F.xxhash64(F.lit("exact"), value),
-        F.xxhash64(F.lit("stem"), F.translate(value, string.digits, "9" * 10)),
-        F.xxhash64(F.lit("shape"), _shape(value)),
-        _outline(_shape(value)),
-    )
+def _looks(value: Column, details: Sequence[str] = DETAILS) -> Column:
+    """The hashes of some of a value's looks."""
+    finer = {"exact": value, "stem": F.translate(value, string.digits, "9" * 10), "shape": _shape(value)}
+    hashes = {
+        detail: F.xxhash64(F.lit(detail), F.pmod(F.xxhash64(look), F.lit(LOOK_BUCKETS)))
+        for detail, look in finer.items()
+    }
+    return F.array(*(_outline(_shape(value)) if detail == OUTLINE else hashes[detail] for detail in details))
 
 
 def _present(field: Column) -> Column:
@@ -66,38 +73,34 @@ class ColumnLooks:
         self._is_small = self._evidence.count() <= MAX_BROADCAST_ROWS
 
     @staticmethod
-    def train(cells: DataFrame, layouts: Layouts, path: str) -> None:
-        """Learn the configured columns from stored cells, the key's from row keys, and save the model.
+    def train(cells: DataFrame, layouts: Layouts, path: str, details: Sequence[str] = DETAILS) -> None:
+        """Learn the configured columns from one scan of stored cells, the key's from row keys, and save the model.
 
         Null is stored as no cell at all, so a column's shortfall against the fullest column of its
-        table counts as missing values.
+        table counts as missing values. :meth:`score_lines` needs no ``details`` but the outline.
         """
-        column = ["table_name", "qualifier"]
-        stored = cells.where(layouts.configured)
+        column, key_name = ["table_name", "qualifier"], F.get(layouts.columns, 0)
         is_value = (F.col("family") == layouts.family) & (F.array_position(layouts.columns, F.col("qualifier")) > 1)
-        values = stored.where(is_value).select(*column, _present(F.col("value")).alias("value"))
-        keys = (
-            stored.select("table_name", "row_key")
-            .distinct()
-            .select("table_name", F.get(layouts.columns, 0).alias("qualifier"), "row_key")
+        examples = F.array(
+            F.struct(key_name.alias("qualifier"), F.col("row_key").alias("value")),
+            F.when(is_value, F.struct("qualifier", _present(F.col("value")).alias("value"))),
         )
-        shortfall = F.max("count").over(Window.partitionBy("table_name")) - F.col("count")
-        absent = values.groupBy(column).count().select(*column, F.lit("").alias("value"), shortfall)
-        looks = (
-            values.union(keys)
-            .groupBy(*column, "value")
-            .count()
-            .union(absent)
-            .select(*column, "count", F.posexplode(_looks(F.col("value"))).alias("detail", "look"))
+        seen = materialize(
+            cells.where(layouts.configured)
+            .select("table_name", F.inline(examples))
+            .where("qualifier IS NOT NULL")
+            .select(*column, F.posexplode(_looks(F.col("value"), details)).alias("detail", "look"))
             .groupBy(*column, "detail", "look")
-            .agg(F.sum("count").alias("count"))
+            .count()
         )
-        looks = materialize(looks)
-        # One total per configured column.
-        totals = looks.where("detail = 0").groupBy(column).agg(F.sum("count").alias("total"))
-        common = looks.join(F.broadcast(totals), column).where(f"count >= total * {MIN_SHARE}D")
-        evidence = f"bigint({EVIDENCE_UNIT} * ln(count / total / {MIN_SHARE}D)) AS evidence"
-        common.selectExpr(*column, "look", evidence).write.parquet(path)
+        # One row per configured column.
+        fullest = F.max(F.when(F.col("qualifier") != key_name, F.col("stored"))).over(Window.partitionBy("table_name"))
+        totals = seen.where("detail = 0").groupBy(column).agg(F.sum("count").alias("stored"))
+        totals = totals.withColumn("total", F.greatest("stored", fullest))
+        absent = totals.select(*column, F.explode(_looks(F.lit(""), details)), F.expr("total - stored"))
+        looks = seen.drop("detail").union(absent).groupBy(*column, "look").agg(F.sum("count").alias("count"))
+        evidence = f"ceil({EVIDENCE_UNIT} * log1p(count / total / {SMOOTHING}D)) AS evidence"
+        looks.join(F.broadcast(totals), column).selectExpr(*column, "look", evidence).write.parquet(path)
 
     def score_lines(self, lines: DataFrame, layouts: Layouts) -> DataFrame:
         """Score each line that has enough fields, from 0 to 1, by how ill its fields suit their columns.

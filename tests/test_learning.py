@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cellferry import Layouts, LoadSpec
+from cellferry.bank.learning import RISK_FEATURES
 from cellferry.learning import column_looks
 from cellferry.learning.column_looks import ColumnLooks
 from cellferry.learning.scoring import train_scorer, with_score
@@ -64,3 +65,20 @@ def test_a_saved_scorer_handles_null_and_unseen_inputs(spark, tmp_path):
     safe, risky, *others = (row[-1] for row in rows(with_score(unseen, str(tmp_path / "model"))))
     assert safe < 0.2 and risky > 0.8
     assert all(safe < score < risky for score in others)
+
+
+def test_a_form_seen_once_in_a_hundred_thousand_is_less_suspect_than_one_never_seen(spark, tmp_path):
+    layouts = Layouts([LoadSpec("t", ["ID", "CODE"])])
+    cells = spark.range(100_000).selectExpr(
+        "'t' table_name", "string(id) row_key", "'cf' family", "'CODE' qualifier", "if(id = 0, 'a-1', '12') value"
+    )
+    ColumnLooks.train(cells, layouts, str(tmp_path / "model"), [column_looks.OUTLINE])
+    lines = lines_of(spark, ("t", "20191101", ["1,34", "1,b-2", "1,b/2"]))
+    scores = ColumnLooks(spark, str(tmp_path / "model")).score_lines(lines, layouts)
+    usual, rare, unseen = (score for _, score in rows(scores, "line_id", "score"))
+    assert usual < rare < unseen
+
+
+def test_huge_amounts_differ_from_each_other_and_from_a_missing_one(spark):
+    amounts = spark.sql("VALUES (NULL), (9e6), (2e7), (3e12) AS (trn_amt)")
+    assert amounts.selectExpr(RISK_FEATURES["magnitude"]).distinct().count() == 4
