@@ -42,8 +42,8 @@ def check_template(template: str) -> None:
 
 
 def folder_name(table: str) -> str:
-    """A table name as a single path segment that cannot point outside its parent."""
-    return quote(table, safe="") if table.strip(".") else f"%{table}"
+    """A table name as a single path segment that cannot point outside its parent, nor be hidden by a dot."""
+    return re.sub(r"\A\.", "%2E", quote(table, safe="")) or "%"
 
 
 @dataclass(frozen=True, order=True)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.functions.literals import constant, constant_frame
@@ -19,6 +21,8 @@ _LINE_ID = """named_struct(
     'name_length', length(_metadata.file_name), 'file', _metadata.file_name,
     'block', _metadata.file_block_start, 'row', monotonically_increasing_id())"""
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 _LINES_SCHEMA = (
     "table_name string, data_date string, "
     "line_id struct<name_length: int, file: string, block: bigint, row: bigint>, line string"
@@ -29,38 +33,44 @@ def scan_lines(workspace: Workspace, path_template: str, table: str, data_date:
     """Read one staged batch as ``table_name``, ``data_date``, ``line_id`` and ``line``.
 
     ``line_id`` orders the lines as they stand in the files, however Spark splits them. The
-    template may lead to a folder or a single file. Raises ``MissingInput`` if nothing is there.
+    template may lead to a folder or a single file. Files uploaded since the batch was last replaced
+    count, or else that replacement. Raises ``MissingInput`` if there is neither.
     """
     batch = Batch(table, data_date)
-    path = workspace.current(batch.folder(path_template))
-    return _read(workspace.spark, [path], F.struct(F.lit(table).alias("table"), F.lit(data_date).alias("data_date")))
+    return _scan(workspace, {batch: batch.folder(path_template)})
 
 
 def scan_batches(workspace: Workspace, layouts: Layouts, batches: Iterable[Batch]) -> DataFrame:
-    """Read many staged batches as :func:`scan_lines` does.
+    """Read many staged batches as :func:`scan_lines` does, in one scan for uploads and one for revisions."""
+    return _scan(workspace, {batch: batch.folder(layouts[batch.table].input_path) for batch in batches})
 
-    All batches that this library staged share one scan, in which a row's folder tells its batch.
-    """
-    scans, revisions = [], {}
-    for batch in set(batches):
-        template = layouts[batch.table].input_path
-        path = workspace.current(batch.folder(template))
-        if path == workspace.path(batch.folder(template)):
-            scans.append(scan_lines(workspace, template, batch.table, batch.data_date))
+
+def _scan(workspace: Workspace, folders: Mapping[Batch, str]) -> DataFrame:
+    uploads, revisions, scans = {}, {}, []
+    for batch, folder in folders.items():
+        if files := workspace.uploads(folder):
+            uploads |= dict.fromkeys(files, batch)
         else:
-            revisions[path] = batch
+            revisions[workspace.current(folder)] = batch
+    if uploads:
+        scans.append(_read(workspace, uploads, levels_below=0))
     if revisions:
-        by_folder = {path.rpartition("/")[2]: vars(batch) for path, batch in revisions.items()}
-        folder = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
-        batch_of = constant(by_folder, "map<string, struct<table: string, data_date: string>>")
-        scans.append(_read(workspace.spark, list(revisions), batch_of[folder]))
+        scans.append(_read(workspace, revisions, levels_below=1).withColumn("line", unguard_line(F.col("line"))))
     return reduce(DataFrame.unionByName, scans) if scans else constant_frame(workspace.spark, [], _LINES_SCHEMA)
 
 
-def _read(spark: SparkSession, paths: list[str], batch: Column) -> DataFrame:
-    return spark.read.text(paths).select(
+def _read(workspace: Workspace, batches: Mapping[str, Batch], levels_below: int) -> DataFrame:
+    """Read the files at or one level below some paths. The shortest distinct endings of those give the batch."""
+    names = [workspace.uri(path).split("/") for path in batches]
+    depth = next(depth for depth in count(1) if len({tuple(own[-depth:]) for own in names}) == len(names))
+    by_ending = {"/".join(own[-depth:]): vars(batch) for own, batch in zip(names, batches.values())}
+    ending = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - levels_below), "/", depth)
+    if len(set(batches.values())) == 1:
+        ending = F.lit(min(by_ending))
+    batch = constant(by_ending, "map<string, struct<table: string, data_date: string>>")[ending]
+    return workspace.spark.read.text([_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in batches]).select(
         batch["table"].alias("table_name"),
         batch["data_date"].alias("data_date"),
         F.expr(_LINE_ID).alias("line_id"),
-        unguard_line(F.col("value")).alias("line"),
+        F.col("value").alias("line"),
     )

@@ -3,18 +3,24 @@
 Spark writes to a private draft first. One rename then makes the draft the folder's next
 *revision*, such as ``staged/payees/20191101/rev-000002-<id>``, and readers take the newest.
 So a replacement is all or nothing, a running reader keeps its files, and nothing that an earlier
-run or another tool wrote is ever deleted.
+run or another tool wrote is ever deleted. For other programs, the file ``_CURRENT`` beside the
+revisions names the newest. The revisions of a file such as ``payees.txt`` lie in ``payees.txt.revisions``.
+
+Other programs may *upload* plain files to the same paths. Every revision lists the uploads that it
+replaces, so which of the two counts never depends on comparing clocks.
 
 This needs a file system that renames folders atomically, as HDFS does.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from pathlib import PurePosixPath
 from typing import NamedTuple
 from urllib.parse import unquote, unquote_plus
 
@@ -27,6 +33,8 @@ from cellferry.settings import Batch
 
 BATCH_FOLDER = "batch"
 
+_POINTER = "_CURRENT"
+_REPLACED = "_REPLACED.json"
 _EMPTY_LABEL = "~"
 _REVISION = re.compile(r"rev-([0-9]{6,})-[0-9a-f]{16}")
 
@@ -36,7 +44,14 @@ class Entry(NamedTuple):
 
     name: str
     is_folder: bool
+    size: int
     modified: int
+    path: str
+
+    @property
+    def identity(self) -> tuple[str, int, int]:
+        """What tells an uploaded file from another that takes its name."""
+        return self.name, self.size, self.modified
 
 
 def folder_column(label: Column, witness: str) -> Column:
@@ -86,6 +101,10 @@ class Workspace:
         """The full path of a folder."""
         return self._resolve(folder).toString()
 
+    def uri(self, folder: str) -> str:
+        """The full path, escaped as in a scan's ``_metadata.file_path``."""
+        return self._resolve(folder).toUri().toString()
+
     def exists(self, folder: str) -> bool:
         """Whether anything lies at that path."""
         return self._files.exists(self._resolve(folder))
@@ -95,36 +114,36 @@ class Workspace:
         path = self._resolve(folder)
         if not self._files.exists(path):
             return []
-        named = ((status.getPath().getName(), status) for status in self._files.listStatus(path))
+        listed = ((status.getPath(), status) for status in self._files.listStatus(path))
         return [
-            Entry(name, status.isDirectory(), status.getModificationTime())
-            for name, status in named
-            if not name.startswith(("_", "."))
+            Entry(name, status.isDirectory(), status.getLen(), status.getModificationTime(), path.toString())
+            for path, status in listed
+            if not (name := path.getName()).startswith(("_", "."))
         ]
 
     def revisions(self, folder: str) -> list[str]:
         """The paths of a folder's revisions, oldest first."""
-        return [self.path(f"{folder}/{entry.name}") for _, entry in _numbered(self.entries(folder))]
+        return [entry.path for _, entry in _numbered(self.entries(self._home(folder)))]
 
     def current(self, folder: str) -> str:
-        """The path to read for a folder's present content.
-
-        Files that another tool has put directly into the folder count if no revision is newer.
-        """
-        entries = self.entries(folder)
-        revisions = _numbered(entries)
-        uploaded = max((entry.modified for entry in entries if not entry.is_folder), default=None)
-        if revisions and (uploaded is None or uploaded <= revisions[-1][1].modified):
-            return self.path(f"{folder}/{revisions[-1][1].name}")
-        if uploaded is None:
+        """The path of a folder's newest revision."""
+        revisions = self.revisions(folder)
+        if not revisions:
             raise MissingInput(f"nothing has been written to {self.path(folder)}")
-        return self.path(folder)
+        return revisions[-1]
+
+    def uploads(self, folder: str) -> list[str]:
+        """The paths of the files that other programs have put there and that no revision has replaced."""
+        files, replaced = self._plain_files(folder), set()
+        if files and (revisions := self.revisions(folder)) and self.exists(f"{revisions[-1]}/{_REPLACED}"):
+            replaced = set(map(tuple, json.loads(self._read(f"{revisions[-1]}/{_REPLACED}"))))
+        return [file.path for file in files if file.identity not in replaced]
 
-    def replace(self, folder: str, write: Callable[[str], object]) -> str:
-        """Make what ``write(path)`` produces the content of ``folder``, and return where it lies."""
+    def replace(self, folder: str, write: Callable[[str], object], subfolder: str = "") -> str:
+        """Make what ``write(path)`` produces, or one subfolder of it, the content of ``folder``. Returns its path."""
         with self._draft() as draft:
             write(draft)
-            return self._install(draft, folder)
+            return self._install(f"{draft}/{subfolder}", folder)
 
     def replace_batches(
         self,
@@ -149,16 +168,13 @@ class Workspace:
             folders = [batch.folder(template_of(batch.table)) for batch in batches]
             if len(set(folders)) < len(folders):
                 raise BadSettings("tables that share a folder template need {table} in it")
-            moves = (partial(self._install, written.get(batch), to) for batch, to in zip(batches, folders))
+            drafts = [written.get(batch, f"{draft}/empty-{number}") for number, batch in enumerate(batches)]
+            moves = (partial(self._install, source, to) for source, to in zip(drafts, folders))
             return dict(zip(batches, in_parallel(self.spark, *moves)))
 
     def read_note(self, folder: str) -> str:
         """The text that :meth:`claim` left in a folder."""
-        stream = self._files.open(self._resolve(f"{folder}/note.json"))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        return self._read(f"{folder}/note.json")
 
     def claim(self, folder: str, note: str) -> bool:
         """Create ``folder`` with a note in it. Of several writers, exactly one gets True."""
@@ -166,11 +182,7 @@ class Workspace:
         if self._files.exists(destination):
             return False
         with self._draft() as draft:
-            stream = self._files.create(self._resolve(f"{draft}/note.json"), False)
-            try:
-                stream.write(note.encode())
-            finally:
-                stream.close()
+            self._write(f"{draft}/note.json", note)
             self._files.mkdirs(destination.getParent())
             source = self._resolve(draft)
             # A writer that loses the race sees its rename refused or its draft moved inside the folder.
@@ -180,6 +192,29 @@ class Workspace:
     def _resolve(self, folder: str):
         return self._new_path(self._root, folder)
 
+    def _read(self, file: str) -> str:
+        stream = self._files.open(self._resolve(file))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def _write(self, file: str, text: str) -> None:
+        stream = self._files.create(self._resolve(file))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def _plain_files(self, folder: str) -> list[Entry]:
+        return [entry for entry in self.entries(folder) if not entry.is_folder]
+
+    def _home(self, folder: str) -> str:
+        """Where a path's revisions lie: beside it if it names a file, which stays free for uploads, else in it."""
+        beside = f"{folder.rstrip('/')}.revisions"
+        names_file = PurePosixPath(folder).suffix or self._files.isFile(self._resolve(folder)) or self.exists(beside)
+        return beside if names_file else folder
+
     @contextmanager
     def _draft(self) -> Iterator[str]:
         """A new folder that only this call knows; what is left of it is removed afterwards."""
@@ -189,17 +224,19 @@ class Workspace:
         finally:
             self._files.delete(draft, True)
 
-    def _install(self, draft: str | None, folder: str) -> str:
-        """Make a draft, or an empty folder for None, the next revision of ``folder``."""
-        last = max((number for number, _ in _numbered(self.entries(folder))), default=0)
-        revision = self._resolve(f"{folder}/rev-{last + 1:06d}-{uuid.uuid4().hex[-16:]}")
-        if draft is None:
-            done = self._files.mkdirs(revision)
-        else:
-            self._files.mkdirs(revision.getParent())
-            done = self._files.rename(self._resolve(draft), revision)
-        if not done:
+    def _install(self, draft: str, folder: str) -> str:
+        """Make a draft, which is empty if it doesn't exist, the next revision of ``folder``."""
+        source, home = self._resolve(draft), self._home(folder)
+        if not self._files.exists(source):
+            self._files.mkdirs(source)
+        if files := self._plain_files(folder):
+            self._write(f"{draft}/{_REPLACED}", json.dumps([file.identity for file in files]))
+        last = max((number for number, _ in _numbered(self.entries(home))), default=0)
+        revision = self._resolve(f"{home}/rev-{last + 1:06d}-{uuid.uuid4().hex[-16:]}")
+        self._files.mkdirs(revision.getParent())
+        if not self._files.rename(source, revision):
             raise OSError(f"could not create {revision.toString()}")
+        self._write(f"{home}/{_POINTER}", revision.getName())
         return revision.toString()
 
 

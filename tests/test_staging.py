@@ -53,9 +53,49 @@ def test_uploaded_files_are_read_in_natural_order_and_may_be_compressed(workspac
     assert staged(workspace) == ["a", "", "b", "c", "d"]
 
 
-def test_a_template_may_name_a_single_file(workspace):
-    upload(workspace, "t.txt", b"1,a\n")
-    assert staged(workspace, template=TEMPLATE + "/{table}.txt") == ["1,a"]
+@pytest.mark.parametrize("name", ["t.txt", "t"])
+def test_a_template_may_name_a_single_file_that_is_restaged_and_uploaded_again(spark, workspace, name):
+    template = f"{TEMPLATE}/{name}"
+    layouts = Layouts([LoadSpec("t", ["K", "A"], input_path=template)])
+    file = upload(workspace, name, b"1,a\n")
+    assert staged(workspace, template=template) == ["1,a"]
+    for line in ("1,b", "1,c"):
+        stage_lines(lines_of(spark, ("t", "20191101", [line])), layouts, workspace)
+        assert (staged(workspace, template=template), file.read_bytes()) == ([line], b"1,a\n")
+    upload(workspace, name, b"1,again\n")
+    assert staged(workspace, template=template) == ["1,again"]
+
+
+def test_a_replaced_upload_does_not_come_back_with_the_next_one(spark, workspace):
+    upload(workspace, "a.txt", b"withdrawn")
+    stage_lines(lines_of(spark, ("t", "20191101", ["staged"])), LAYOUTS, workspace)
+    upload(workspace, "b.txt", b"new")
+    assert staged(workspace) == ["new"]
+
+
+def test_file_times_do_not_decide_between_an_upload_and_a_revision(spark, workspace):
+    os.utime(upload(workspace, "from-the-future.txt", b"k,withdrawn"), (2**32, 2**32))
+    stage_lines(lines_of(spark, ("t", "20191101", ["k,wrong"])), LAYOUTS, workspace)
+    assert staged(workspace) == ["k,wrong"]
+    os.utime(upload(workspace, "from-the-past.txt", b"k,corrected"), (0, 0))
+    assert staged(workspace) == ["k,corrected"]
+
+
+def test_other_programs_find_the_current_files_through_a_pointer(spark, workspace):
+    for line in ("first", "second"):
+        stage_lines(lines_of(spark, ("t", "20191101", [line])), LAYOUTS, workspace)
+    folder = local(workspace.path("staged/t/20191101"))
+    assert rows(spark.read.text(str(folder / (folder / "_CURRENT").read_text()))) == [("second",)]
+
+
+def test_uploads_of_many_batches_keep_every_character_whatever_their_names(workspace):
+    batches = [Batch(table, data_date) for table in "tu" for data_date in ("20191101", "20191102")]
+    for batch in batches:
+        folder = local(workspace.path(batch.folder(TEMPLATE)))
+        folder.mkdir(parents=True)
+        (folder / "copy [1] of 100%.txt").write_text(f"{LINE_GUARD}{batch}", encoding="utf-8")
+    scanned = rows(scan_batches(workspace, LAYOUTS, batches), "table_name", "data_date", "line")
+    assert scanned == [(batch.table, batch.data_date, f"{LINE_GUARD}{batch}") for batch in batches]
 
 
 def test_whichever_came_last_of_an_upload_and_a_revision_counts(spark, workspace):
