@@ -1,28 +1,33 @@
-"""Jobs that change the store without a source: merging waiting cell files, compaction and rollback."""
+"""Jobs that change the store without a source: merging waiting cell files, compaction, splitting and rollback."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellferry.bank import sql
 from cellferry.bank.tables import DATA_DATE, NEXT_DATA_DATE, read, read_catalog, stored_target
 from cellferry.operators.merge import VERSIONED_CELL
 from cellferry.plans import pending_cells
+from cellferry.runtime import collect_small
 from cellferry.settings import Catalog
 from cellferry.settings.batches import data_date_version
+from cellferry.sizing.splits import even_key_splits
 from cellferry.sources.cell_files import read_ranged_cells
 from cellferry.store import maintenance
 from cellferry.workspace import Workspace
 
+_ROW_CRC = "crc32(concat_ws(chr(31), row_key, family, qualifier, version, value))"
+
 _LAST_PENDING = f"""
     SELECT {sql.CELL}, version, value FROM pending_cells
     QUALIFY row_number() OVER (PARTITION BY {sql.CELL} ORDER BY version DESC, cell_id DESC) = 1"""
 
 
 def bulk_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the waiting cell files into the store, and return the merged target as published."""
+    """Upsert the waiting cell files into the store, keeping its older versions, and return the current cells."""
     target = stored_target(spark, data_dir, read_catalog(spark, data_dir))
-    pending_cells.merge_pending(read(spark, data_dir, "pending_cells"), target, keep_versions=False)
+    pending_cells.merge_pending(read(spark, data_dir, "pending_cells"), target)
     return target.current().select(*VERSIONED_CELL)
 
 
@@ -76,6 +81,34 @@ RETAINED_VERSIONS_SQL = f"""
         AND coalesce(version >= epoch_ms(TIMESTAMP '2019-12-01') - ttl_days::BIGINT * 86400000, true)"""
 
 
+def apply_split_plan(spark: SparkSession, data_dir: str, ranges: int = 16) -> DataFrame:
+    """Cut every table into ranges of equal key count, and describe each range from the published files.
+
+    A table with too few keys keeps its split keys. ``checksum`` adds up the CRC-32 of all stored rows,
+    so that it can be compared with any copy.
+    """
+    catalog = read_catalog(spark, data_dir)
+    target = stored_target(spark, data_dir, catalog)
+    found = even_key_splits(target.stored().where(catalog.listed), ranges)
+    lists = found.groupBy("table_name").agg(F.sort_array(F.collect_list("split_key")))
+    plan = {table.name: table.split_keys for table in catalog} | dict(collect_small(lists, "tables"))
+    written = read_ranged_cells(spark, maintenance.apply_split_plan(target, plan))
+    figures = (
+        written.groupBy("table_name", "range_id", "row_key")
+        .agg(F.count("*").alias("rows"), F.expr(f"sum(decimal({_ROW_CRC})) AS crc"))
+        .groupBy("table_name", "range_id")
+        .agg(
+            F.min("row_key").alias("first_key"),
+            F.max("row_key").alias("last_key"),
+            F.count("*").alias("key_count"),
+            F.sum("rows").alias("stored_rows"),
+            F.expr(f"bigint(sum(crc) % {2**32}) AS checksum"),
+        )
+    )
+    every_range = target.snapshot().catalog.ranges(spark).drop("end_key")
+    return every_range.join(figures, ["table_name", "range_id"], "left").fillna(0)
+
+
 def roll_back_batch(spark: SparkSession, data_dir: str, data_date: str = DATA_DATE) -> DataFrame:
     """Withdraw a data date from all tables, and show what each of its cells falls back to."""
     return maintenance.roll_back(stored_target(spark, data_dir, Catalog()), data_date)

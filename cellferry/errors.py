@@ -53,6 +53,12 @@ class CommitConflict(LoadError):
     status = "conflict"
 
 
+class CheckFailed(LoadError):
+    """What a job wrote isn't what it should have written."""
+
+    status = "check_failed"
+
+
 class TooManyRows(LoadError):
     """A frame that should be small, such as a table of settings, exceeds its bound."""
 

@@ -17,6 +17,9 @@ CELL = ("table_name", "row_key", "family", "qualifier")
 VERSIONED_CELL = (*CELL, "version", "value")
 PRECEDENCE = ("version", "load_no", "ordinal")
 
+# The bitmap of contested rows has at most 2 ** 20 words of 64 bits.
+BITMAP_WORD_BITS = 20
+
 
 def cell_key(cells: DataFrame) -> list[str]:
     """The columns that identify a cell. The row key leads, as it settles most sort comparisons."""
@@ -44,6 +47,29 @@ def current_cells(cells: DataFrame) -> DataFrame:
     return dedup_last(cells, cell_key(cells), precedence(cells))
 
 
+def current_of_files(merged: DataFrame, others: DataFrame) -> DataFrame:
+    """:func:`current_cells` of two frames, where no cell occurs twice in one ``file`` of ``merged``.
+
+    A pass over the keys alone finds the rows that lie in several places, and marks them in a bitmap
+    of fixed size, which is safe to broadcast. Only marked rows of ``merged`` are shuffled. A row
+    that is marked by chance takes that way too, and comes out the same.
+    """
+    row = F.xxhash64("table_name", "row_key", "family")
+    places = merged.select(row.alias("row"), "file").union(others.select(row, F.lit(0)))
+    contested = (
+        places.groupBy("row")
+        .agg((F.min("file") < F.max("file")).alias("contested"))
+        .where("contested")
+        .groupBy(F.shiftrightunsigned("row", 64 - BITMAP_WORD_BITS).alias("_word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(row & 63))) AS _marks"))
+    )
+    placed = merged.withColumn("_word", F.shiftrightunsigned(row, 64 - BITMAP_WORD_BITS))
+    marked = placed.join(F.broadcast(contested), "_word", "left")
+    is_marked = F.bit_get("_marks", row.bitwiseAND(63).cast("int")).eqNullSafe(1)
+    competing, alone = (marked.where(test).select(others.columns) for test in (is_marked, ~is_marked))
+    return current_cells(others.union(competing)).union(alone)
+
+
 def distinct_versions(cells: DataFrame) -> DataFrame:
     """One row per cell and version."""
     return dedup_last(cells, [*cell_key(cells), "version"], [*precedence(cells)[1:], "value"])

@@ -25,16 +25,19 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     return F.broadcast(summary) if counts["rows"] <= MAX_BROADCAST_ROWS else summary
 
 
-def busy_keys(df: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def busy_keys(
+    df: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT, counted: bool = False
+) -> DataFrame:
     """The hashes of the keys with most rows, each with the number of ``_salts`` to spread it over.
 
     At most ``MAX_BUSY_KEYS`` rows of two numbers come back, so the list is safe to broadcast. It
     only steers where work runs: a key that isn't listed is processed in full like any other, and
-    is either small or no larger than one in ``MAX_BUSY_KEYS`` of the table.
+    is either small or no larger than one in ``MAX_BUSY_KEYS`` of the table. If ``counted``, the
+    frame already has one row per key, with its ``count``.
     """
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
     return (
-        df.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .count()
+        (df.select(key_hash, "count") if counted else df.groupBy(key_hash).count())
         .where(f"count > {rows_per_salt}")
         .orderBy(F.desc("count"), "_key_hash")
         .limit(MAX_BUSY_KEYS)

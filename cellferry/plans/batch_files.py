@@ -60,15 +60,13 @@ def hand_over(entry: LedgerEntry, spec: LoadSpec, target: Target) -> LedgerEntry
     """Publish files that were converted earlier to a target that has stayed in use since.
 
     The target is asked again for the family and the key ranges. Files that still fit are handed
-    over as they are. If a key now belongs to another range, or if another load has been published
-    that this one has to win ties against, the batch is written anew first.
+    over as they are. If a key now belongs to another range, the batch is written anew first.
     """
     snapshot = target.snapshot()
     catalog = snapshot.catalog
     catalog.require(spec)
     cells = read_ranged_cells(target.spark, entry.path)
-    overtaken = any(line.batch == entry.batch and line.load_no >= entry.load_no for line in snapshot.ledger)
-    if overtaken or not cells.where(F.col("range_id") != catalog.range_id).isEmpty():
+    if not cells.where(F.col("range_id") != catalog.range_id).isEmpty():
         load_no = snapshot.next_load_no
         restamped = with_load_no(cells.drop("range_id"), load_no)
         path = target.workspace.replace(

@@ -9,40 +9,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.operators.dedup import dedup_last
-from cellferry.operators.merge import CELL, VERSIONED_CELL, bulk_merge, cell_key, newest, with_load_no
-from cellferry.runtime import collect_small, in_parallel
-from cellferry.settings import Catalog
+from cellferry.operators.merge import CELL, VERSIONED_CELL, cell_key, newest, with_load_no
+from cellferry.runtime import in_parallel
+from cellferry.settings import Catalog, TargetTable
 from cellferry.sinks.cell_files import write_cell_files
 from cellferry.sinks.reports import report
 from cellferry.sources.cell_files import manifest, read_ranged_cells
 from cellferry.store import Target
+from cellferry.store.rewrites import touched_by, write_retained
 from cellferry.workspace import Workspace
 
 REFUSAL_REPORT = "refused_cells"
 
 
 def merge_pending(pending: DataFrame, target: Target, keep_versions: bool = True, num_files: int | None = None) -> str:
-    """Upsert pending cells and publish the merged tables as one sorted folder, which is returned.
+    """Upsert pending cells and publish the merged key ranges as one sorted folder, which is returned.
 
     Among pending rows of one version the highest ``cell_id`` wins. Cells of unknown tables or
-    families are refused and reported. Folders that hold none of the affected tables stay as they
-    are. Without ``keep_versions``, only each cell's winner is written: reading then needs no
-    shuffle, and superseded versions are left to the earlier snapshots.
+    families are refused and reported. The files of key ranges that receive nothing stay as they
+    are. Without ``keep_versions``, only each cell's winner is written, and superseded versions are
+    left to the earlier snapshots, out of a rollback's reach.
     """
     whole = target.snapshot()
     catalog = whole.catalog
     accepted = with_load_no(_in_file_order(pending.where(catalog.refusal.isNull())), whole.next_load_no)
-    snapshot = whole.narrowed_to(row[0] for row in collect_small(accepted.select("table_name").distinct(), "tables"))
-    merged = bulk_merge(target.stored(snapshot=snapshot), accepted, keep_versions=keep_versions)
+    snapshot, stored, untouched = touched_by(accepted, target, whole)
+    trimmed = [] if keep_versions else [table.name for table in catalog]
+    retention = Catalog(map(TargetTable, trimmed))
 
     def write(path: str) -> None:
         in_parallel(
             target.spark,
-            lambda: write_cell_files(merged, path, catalog, num_files),
+            lambda: write_retained(stored.unionByName(accepted), path, catalog, retention, num_files=num_files),
             lambda: _report_refusals(pending, catalog, target.workspace),
         )
 
-    return target.rewrite(snapshot, write, merged=lambda table: not keep_versions)
+    return target.rewrite(snapshot, write, merged=lambda table: table in trimmed, beside=untouched)
 
 
 def preview_merge(pending: DataFrame, cells: DataFrame, catalog: Catalog) -> DataFrame:

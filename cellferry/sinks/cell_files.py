@@ -48,8 +48,15 @@ def write_cell_files(
     """
     tables = [name for name in ("table_name",) if name in cells.columns]
     spread = range_partitioned(cells, [*tables, "family", *apart_by, *_file_order(cells)], num_files)
-    folders = {_TABLE_FOLDER: label_of(name) for name in tables}
-    labelled = _with_folders(spread, split_keys, folders)
+    write_spread_cells(spread, path, split_keys, apart_by)
+
+
+def write_spread_cells(
+    cells: DataFrame, path: str, split_keys: Sequence[str] | Catalog = (), apart_by: Sequence[str] = ()
+) -> None:
+    """:func:`write_cell_files` without the shuffle, for cells that are cut into ranges of the files' order already."""
+    folders = {_TABLE_FOLDER: label_of("table_name")} if "table_name" in cells.columns else {}
+    labelled = _with_folders(cells, split_keys, folders)
     _write(labelled, [*folders, _FAMILY_FOLDER, "range_id", *apart_by], path)
 
 
@@ -102,6 +109,15 @@ def table_folders(workspace: Workspace, path: str) -> dict[str, str]:
     return {name_of(label): f"{path}/{folder}" for folder, label in labels.items()}
 
 
+def range_folders(workspace: Workspace, path: str) -> dict[tuple[str, int], str]:
+    """The folder of each family and key range within one table's cell files."""
+    return {
+        (name_of(family.name.removeprefix(f"{_FAMILY_FOLDER}=")), int(key_range.name.partition("=")[2])): key_range.path
+        for family in workspace.entries(path)
+        for key_range in workspace.entries(family.path)
+    }
+
+
 def _with_folders(df: DataFrame, split_keys: Sequence[str] | Catalog, outer: dict[str, Column]) -> DataFrame:
     labels = {**outer, _FAMILY_FOLDER: label_of("family"), "range_id": F.col("range_id")}
     return assign_key_ranges(df, split_keys).withColumns(

@@ -1,53 +1,23 @@
-"""Keeping the target in shape: compaction and rolling a load back."""
+"""Keeping the target in shape: compaction, new split keys and rolling a load back."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellferry.functions.dates import DAY_MILLIS
-from cellferry.operators.merge import cell_key, distinct_versions
-from cellferry.operators.ordering import with_positions
-from cellferry.settings import Catalog, TargetTable
+from cellferry.errors import CheckFailed
+from cellferry.operators.merge import CELL
+from cellferry.settings import Catalog
 from cellferry.settings.batches import data_date_version
-from cellferry.sinks.cell_files import write_cell_files
+from cellferry.sources.cell_files import read_ranged_cells
 from cellferry.store.history import withdrawal_effects
+from cellferry.store.rewrites import write_retained
 from cellferry.store.target import Target
 
-# Up to this rank Spark trims a ranked window within each task, before the shuffle.
-EARLY_TRIM_RANK = 1000
-
-
-def retained_versions(cells: DataFrame, catalog: Catalog, now: int) -> DataFrame:
-    """The distinct versions that each table's ``max_versions`` and ``ttl_days`` allow at ``now``.
-
-    Tables that the catalog lacks keep everything. Expired versions are the oldest, so dropping them
-    first gives the same result and spares them the shuffle.
-    """
-
-    def oldest_alive(table: TargetTable) -> int | None:
-        return None if table.ttl_days is None else now - table.ttl_days * DAY_MILLIS
-
-    alive = cells.where(F.coalesce(F.col("version") >= catalog.setting(oldest_alive, "bigint"), F.lit(True)))
-    limit = catalog.setting(lambda table: table.max_versions, "int")
-    shallow = {table.name: table.max_versions for table in catalog if table.max_versions < EARLY_TRIM_RANK}
-    deep = [table.name for table in catalog if table.name not in shallow]
-
-    kept = distinct_versions(alive.where(~catalog.listed))
-    if shallow:
-        rank = F.row_number().over(Window.partitionBy(cell_key(cells)).orderBy(F.desc("version")))
-        ranked = distinct_versions(alive.where(F.col("table_name").isin(list(shallow)))).withColumn("_rank", rank)
-        # Only a constant bound triggers the early trim that protects a cell with very many versions.
-        top = ranked.where((F.col("_rank") <= max(shallow.values())) & (F.col("_rank") <= limit))
-        kept = kept.unionByName(top.drop("_rank"))
-    if deep:
-        versions = distinct_versions(alive.where(F.col("table_name").isin(deep)))
-        top = with_positions(versions, cell_key(cells), [F.desc("version")]).where(F.col("position") < limit)
-        kept = kept.unionByName(top.drop("position", "group_size"))
-    return kept
-
 
 def compact(target: Target, now: int, table: str | None = None, num_files: int | None = None) -> str:
     """Fold the target's folders, or those that may hold ``table``, into one of just the retained versions.
@@ -55,15 +25,46 @@ def compact(target: Target, now: int, table: str | None = None, num_files: int |
     Returns the new folder. Readers switch to it at once, and loads may go on in the meantime.
     """
     snapshot = target.snapshot().narrowed_to(table)
-    catalog = snapshot.catalog
-    kept = retained_versions(target.stored(snapshot=snapshot), catalog, now)
+    catalog, cells = snapshot.catalog, target.stored(snapshot=snapshot)
     single_version = {listed.name for listed in catalog if listed.max_versions == 1}
-    write = partial(write_cell_files, kept, split_keys=catalog, num_files=num_files)
+    write = partial(write_retained, cells, ranges=catalog, retention=catalog, now=now, num_files=num_files)
     return target.rewrite(snapshot, write, merged=lambda name: name in single_version)
 
 
+def apply_split_plan(target: Target, plan: Mapping[str, Sequence[str]], num_files: int | None = None) -> str:
+    """Give tables new split keys, and rewrite all their distinct versions to fit. Returns the new folder.
+
+    Files and split keys are published together, and only after the files have been checked.
+
+    Raises:
+        UnknownTable: The target lacks a table of the plan.
+        BadSettings: Split keys are empty or don't ascend strictly.
+        CheckFailed: A written cell lies in the wrong range, or the cells have changed. Nothing is published.
+    """
+    snapshot = target.snapshot().narrowed_to(plan)
+    altered = [replace(snapshot.catalog[table], split_keys=split_keys) for table, split_keys in plan.items()]
+    catalog, cells = Catalog([*snapshot.tables, *altered]), target.stored(snapshot=snapshot)
+
+    def write(path: str) -> None:
+        write_retained(cells, path, catalog, num_files=num_files)
+        if faults := _faulty_versions(cells, read_ranged_cells(target.spark, path), catalog).count():
+            raise CheckFailed(f"{faults} cell version(s) were lost, changed or written to the wrong key range")
+
+    return target.rewrite(snapshot, write, altered=altered)
+
+
 def roll_back(target: Target, data_date: str) -> DataFrame:
     """Withdraw a data date from all tables, and return the :func:`withdrawal_effects`."""
     version = data_date_version(data_date)
     before = target.snapshot(target.withdraw(version).number - 1)
     return withdrawal_effects(target.stored(snapshot=before), version)
+
+
+def _faulty_versions(before: DataFrame, written: DataFrame, catalog: Catalog) -> DataFrame:
+    """The versions that aren't written exactly once, in their range, with their value. Only hashes are shuffled."""
+    version, value = F.xxhash64(*CELL, "version").alias("version"), F.xxhash64("value")
+    in_place = F.when(F.col("range_id") == catalog.range_id, value)
+    old, new = before.select(version, value.alias("old")), written.select(version, in_place.alias("new"), "range_id")
+    # A version that several loads wrote has several old values, one of which stays.
+    sound = F.expr("count(range_id) = 1 AND max(new) BETWEEN min(old) AND max(old) AS sound")
+    return old.unionByName(new, allowMissingColumns=True).groupBy("version").agg(sound).where("sound IS NOT TRUE")

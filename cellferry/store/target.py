@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.errors import CommitConflict, MissingInput
-from cellferry.operators.merge import cell_key, current_cells
+from cellferry.operators.merge import current_cells, current_of_files, with_load_no
 from cellferry.settings import Batch, Catalog, TargetTable
 from cellferry.sinks.cell_files import table_folders
 from cellferry.sources.cell_files import read_cell_files
@@ -38,12 +38,14 @@ class Part:
         table: The only table in them, or None if there may be several.
         merged: Whether each cell occurs in them just once.
         withdrawn: Versions that were rolled back and that readers must skip.
+        load_no: Replaces the one in the files, if another commit came between writing and publishing them.
     """
 
     path: str
     table: str | None = None
     merged: bool = False
     withdrawn: tuple[int, ...] = ()
+    load_no: int | None = None
 
 
 @dataclass(frozen=True)
@@ -114,6 +116,12 @@ class Snapshot:
         """The ``load_no`` with which a load that starts now wins ties against all published ones."""
         return self.number + 1
 
+    def has_overtaken(self, entry: LedgerEntry) -> bool:
+        """Whether anything but loads of other batches was committed since a batch was converted."""
+        since = [line for line in self.ledger if line.snapshot >= entry.load_no]
+        harmless = {line.snapshot for line in since} - {line.snapshot for line in since if line.batch == entry.batch}
+        return len(harmless) < self.next_load_no - entry.load_no
+
     def narrowed_to(self, tables: str | Iterable[str] | None) -> Snapshot:
         """This snapshot with only the parts that may hold one of ``tables``; all of them for None."""
         if tables is None:
@@ -144,53 +152,51 @@ class Target:
         return Snapshot.from_json(self.workspace.read_note(_snapshot_folder(number)))
 
     def stored(self, table: str | None = None, snapshot: Snapshot | None = None) -> DataFrame:
-        """Every stored version of every cell, of one table or all.
-
-        Each table gets a scan of its own. In a shared one, Spark would pack the large files of one
-        table into the same few tasks and leave the others with the small files of the rest.
-        """
-        paths: dict[tuple[str | None, tuple[int, ...]], list[str]] = {}
-        for part in (snapshot or self.snapshot()).narrowed_to(table).parts:
-            paths.setdefault((part.table, part.withdrawn), []).append(part.path)
-        scans = [
-            _without_versions(read_cell_files(self.spark, *folders), withdrawn)
-            for (_, withdrawn), folders in paths.items()
-        ]
-        cells = reduce(DataFrame.unionByName, scans) if scans else read_cell_files(self.spark)
-        return cells if table is None else cells.where(F.col("table_name") == table)
+        """Every stored version of every cell, of one table or all."""
+        return self._read((snapshot or self.snapshot()).narrowed_to(table).parts, table).drop("file")
 
     def current(self, table: str | None = None, snapshot: Snapshot | None = None) -> DataFrame:
-        """One row per cell, with its winning version and value."""
-        snapshot = (snapshot or self.snapshot()).narrowed_to(table)
-        cells = self.stored(table, snapshot)
-        if not all(part.merged for part in snapshot.parts):
-            return current_cells(cells)
-        if len({part.table for part in snapshot.parts}) == len(snapshot.parts):
-            return cells
-        # A cell occurs at most once per part, so reducing before the shuffle would gain nothing.
-        return current_cells(cells.repartition(*cell_key(cells)))
+        """One row per cell, with its winning version and value. Cells that nothing competes with aren't shuffled."""
+        parts = (snapshot or self.snapshot()).narrowed_to(table).parts
+        merged, others = [part for part in parts if part.merged], [part for part in parts if not part.merged]
+        if not others and len({part.table for part in parts}) == len(parts):
+            return self._read(parts, table).drop("file")
+        if not merged:
+            return current_cells(self._read(parts, table).drop("file"))
+        return current_of_files(self._read(merged, table), self._read(others, table).drop("file"))
 
     def publish(self, entries: Iterable[LedgerEntry]) -> list[LedgerEntry]:
-        """Add converted batches, all or none, and return their lines of the ledger."""
+        """Add converted batches, all or none, and return their lines of the ledger.
+
+        They win ties against all that was committed before, in whatever order the files were written.
+        """
         entries = list(entries)
         if not entries:
             return []
 
         def add(old: Snapshot) -> Snapshot:
-            parts = tuple(Part(entry.path, entry.table, merged=True) for entry in entries)
-            lines = tuple(replace(entry, snapshot=old.number + 1) for entry in entries)
-            return replace(old, parts=old.parts + parts, ledger=old.ledger + lines)
+            parts, lines = list(old.parts), list(old.ledger)
+            for entry in entries:
+                load_no = old.next_load_no if old.has_overtaken(entry) else None
+                parts.append(Part(entry.path, entry.table, merged=True, load_no=load_no))
+                lines.append(replace(entry, snapshot=old.number + 1, load_no=load_no or entry.load_no))
+            return replace(old, parts=tuple(parts), ledger=tuple(lines))
 
         return list(self.commit(add).ledger[-len(entries) :])
 
     def rewrite(
-        self, based_on: Snapshot, write: Callable[[str], object], merged: Callable[[str], bool] = lambda table: False
+        self,
+        based_on: Snapshot,
+        write: Callable[[str], object],
+        merged: Callable[[str], bool] = lambda table: False,
+        beside: Sequence[Part] = (),
+        altered: Sequence[TargetTable] = (),
     ) -> str:
         """Swap the parts of ``based_on`` for the cell files that ``write(path)`` makes from them.
 
-        ``merged`` tells for a table whether the new files hold each of its cells just once. Loads
-        that were published in the meantime stay. The old files aren't touched, so earlier snapshots
-        remain readable.
+        ``merged`` tells for a table whether the new files hold each of its cells just once. The same
+        commit adds the parts in ``beside`` and the settings in ``altered``. Loads that were published
+        in the meantime stay. The old files aren't touched, so earlier snapshots remain readable.
         """
         path = self.workspace.replace("target/rewrites", write)
         parts = [Part(folder, table, merged(table)) for table, folder in table_folders(self.workspace, path).items()]
@@ -199,7 +205,8 @@ class Target:
         def swap(old: Snapshot) -> Snapshot:
             if not sources <= set(old.parts):
                 raise CommitConflict("the target was rewritten or rolled back during this rewrite")
-            return replace(old, parts=(*parts, *(other for other in old.parts if other not in sources)))
+            others = (other for other in old.parts if other not in sources)
+            return replace(old, parts=(*parts, *beside, *others), tables=tuple(Catalog([*old.tables, *altered])))
 
         self.commit(swap)
         return path
@@ -229,6 +236,19 @@ class Target:
                 return new
         raise CommitConflict(f"other writers were faster {COMMIT_ATTEMPTS} times in a row")
 
+    def _read(self, parts: Iterable[Part], table: str | None) -> DataFrame:
+        """The cells of some parts, with a hash of each one's ``file``.
+
+        Each table gets a scan of its own. In a shared one, Spark would pack the large files of one
+        table into the same few tasks and leave the others with the small files of the rest.
+        """
+        alike: dict[Part, list[str]] = {}
+        for part in parts:
+            alike.setdefault(replace(part, path="", merged=False), []).append(part.path)
+        scans = [_as_listed(read_cell_files(self.spark, *paths), part) for part, paths in alike.items()]
+        cells = reduce(DataFrame.unionByName, scans or [_as_listed(read_cell_files(self.spark), Part(""))])
+        return cells if table is None else cells.where(F.col("table_name") == table)
+
     def _last_number(self) -> int:
         """Numbers have no gaps, so a few probes find the last without listing a long history."""
 
@@ -250,5 +270,8 @@ def _snapshot_folder(number: int) -> str:
     return f"{_SNAPSHOTS}/{number:08d}"
 
 
-def _without_versions(cells: DataFrame, versions: tuple[int, ...]) -> DataFrame:
-    return cells.where(~F.col("version").isin(list(versions))) if versions else cells
+def _as_listed(cells: DataFrame, part: Part) -> DataFrame:
+    cells = cells.withColumn("file", F.xxhash64("_metadata.file_path"))
+    if part.load_no is not None:
+        cells = with_load_no(cells, part.load_no)
+    return cells.where(~F.col("version").isin(list(part.withdrawn))) if part.withdrawn else cells

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from cellferry import Catalog, TargetTable
 from cellferry.audits.cells import validate_cell_files
 from cellferry.audits.keys import resolve_links
-from cellferry.bank import audits, reads, steps
+from cellferry.bank import audits, reads, steps, upkeep
 from cellferry.bank.tables import read, read_catalog
 from cellferry.operators import skew
 from cellferry.operators.skew import broadcast_if_small, busy_keys, lookup_join
 from cellferry.runtime import session_settings
+from cellferry.settings.batches import data_date_version
 from cellferry.sources import windowed_query
+from cellferry.sources.cell_files import read_ranged_cells
 from cellferry.store.history import VERSION_BLOCK_BITS, cell_history
-from cellferry.store.maintenance import EARLY_TRIM_RANK, retained_versions
-from tests.helpers import CELLS, assert_matches_sql, frame, plan, rows
+from cellferry.store.rewrites import EARLY_TRIM_RANK, retained_versions, write_retained
+from tests.helpers import CELLS, assert_matches_sql, assert_sorted_cell_files, data_files, file_rows, frame, plan, rows
 
 PLAIN_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -106,6 +108,21 @@ def test_retention_of_a_cell_with_many_versions(spark, max_versions):
     assert rows(kept, "version") == list(zip(range(2000 - max_versions, 2000)))
 
 
+def test_a_rewrite_is_the_same_with_a_mix_of_busy_and_ordinary_keys(spark, tables, tmp_path):
+    cells, catalog = read(spark, tables("awkward"), "target_cells"), read_catalog(spark, tables("awkward"))
+    write_retained(cells, str(tmp_path / "new"), catalog, catalog, data_date_version("20191201"), busy_rows=33)
+    written = read_ranged_cells(spark, str(tmp_path / "new")).drop("load_no", "ordinal")
+    assert_matches_sql(written, upkeep.RETAINED_VERSIONS_SQL, tables("awkward"))
+
+
+def test_a_rewrite_spreads_the_versions_of_one_cell_over_its_files(spark, tmp_path):
+    cells = frame(spark, CELLS, [("t", "k", "cf", "q", version, "x") for version in [*range(2000), *[7] * 2000]])
+    write_retained(cells, str(tmp_path / "new"), Catalog(), num_files=4, busy_rows=100)
+    sizes = [len(file_rows(file)) for file in data_files(str(tmp_path / "new"))]
+    assert sum(sizes) == 2000 and max(sizes) < 700
+    assert_sorted_cell_files(str(tmp_path / "new"), disjoint_keys=False)
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 300])
 def test_links_resolve_through_long_chains_hubs_and_loops(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr("cellferry.audits.keys.MAX_BROADCAST_ROWS", broadcast_rows)

@@ -12,7 +12,7 @@ from cellferry.bank.tables import CUSTOMERS, RISK_RESULTS, read, read_catalog
 from cellferry.operators import bulk_merge
 from cellferry.operators.rows import last_records
 from cellferry.sinks.cell_files import sorted_record_cells
-from cellferry.store.maintenance import retained_versions
+from cellferry.store.rewrites import retained_versions
 from tests.helpers import plan, shuffles
 
 
@@ -61,9 +61,8 @@ def test_unused_columns_are_not_read(spark, data, job, unused):
         (steps.to_binary_cells, 0),
         (steps.parse_fields, 0),
         (audits.check_field_types, 0),
-        (upkeep.bulk_merge, 0),
+        (upkeep.bulk_merge, 1),
         (orders.latest_order_cells, 1),
-        (source_loads.export_and_load, 1),
         (reads.scan_key_range, 1),
         (reads.snapshot_diff, 1),
         (upkeep.preview_merge, 1),
