@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellferry.functions.literals import per_table
 from cellferry.operators.ordering import assign_key_ranges, with_positions
-from cellferry.runtime import materialize
+from cellferry.runtime import collect_small, materialize
 from cellferry.settings import Catalog
 
 _RANGE = ["table_name", "range_id"]
@@ -37,28 +38,30 @@ def even_key_splits(keys: DataFrame, ranges: int = 16) -> DataFrame:
     )
 
 
-def even_row_splits(cells: DataFrame, ranges: int = 16) -> DataFrame:
+def even_row_splits(cells: DataFrame, ranges: int = 16, error: float = 0.008) -> DataFrame:
     """The split keys that spread each table's ``stored_rows`` as evenly as whole keys allow.
 
-    Split n is the key that holds the row at n / ``ranges`` of the table, so a key that spans
-    several such marks repeats. Spark's quantile sketches take only numbers, and a numeric prefix
-    can't tell similar keys apart, so the quantiles are taken from the per-key counts.
+    Split n is a key that holds a row within ``error`` of n / ``ranges`` of the table, so a key that
+    spans several such marks repeats. Spark's quantile sketches take only numbers, so each partition
+    sorts its own keys and passes on every k-th as its summary. That misplaces any key by less than
+    k rows per partition, and k is chosen per table to keep the sum within the error.
     """
-    weighted = cells.groupBy("table_name", "row_key").count()
+    keys = cells.select("table_name", "row_key")
+    per_partition = keys.groupBy("table_name", F.spark_partition_id()).count()
+    sizes = collect_small(per_partition.groupBy("table_name").agg(F.sum("count"), F.count("*")), "tables")
+    step = per_table({table: max(1, int(error / 2 * rows / partitions)) for table, rows, partitions in sizes}, "bigint")
+    numbered = keys.sortWithinPartitions("table_name", "row_key").withColumn("place", F.monotonically_increasing_id())
+    summary = numbered.where(F.col("place") % step == 0).groupBy("table_name", "row_key").count()
     return (
-        with_positions(weighted, ["table_name"], ["row_key"], "count")
+        with_positions(summary, ["table_name"], ["row_key"], "count")
         .selectExpr(
             "*",
             f"int((weight_before * {ranges}) DIV group_weight) + 1 AS first_mark",
             f"least(int(((weight_before + count) * {ranges}) DIV group_weight), {ranges - 1}) AS last_mark",
         )
         .where("first_mark <= last_mark")
-        .selectExpr(
-            "table_name",
-            "explode(sequence(first_mark, last_mark)) AS split_no",
-            "row_key AS split_key",
-            "group_weight AS stored_rows",
-        )
+        .selectExpr("table_name", "explode(sequence(first_mark, last_mark)) AS split_no", "row_key AS split_key")
+        .withColumn("stored_rows", per_table({table: rows for table, rows, _ in sizes}, "bigint"))
     )
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.functions.dates import DAY_MILLIS
-from cellferry.operators.merge import CELL, VERSIONED_CELL, cell_key, current_cells, distinct_versions, newest
+from cellferry.operators.dedup import dedup_last
+from cellferry.operators.merge import CELL, VERSIONED_CELL, cell_key, current_cells, newest, precedence
 from cellferry.operators.skew import ROWS_PER_SALT, busy_keys, lookup_join, with_salt_count
+from cellferry.runtime import materialize
 
 # A block of versions spans 2 ** 20 milliseconds, about 17 minutes. That bounds the versions in a
 # block to a million, and the blocks in a century to three million.
@@ -24,29 +26,26 @@ def cell_history(cells: DataFrame, busy_rows: int = ROWS_PER_SALT) -> DataFrame:
     A run is valid from its first version until the next run's first, or without end, and
     ``version_count`` counts its distinct versions.
 
-    Ordinary keys take one shuffle. Keys with over ``busy_rows`` rows are cut into blocks of
-    versions that are handled apart; only each block's first and last run then meet in one task.
+    After a pass over the keys, the values are read and shuffled once. Keys with over ``busy_rows``
+    rows are cut into blocks of versions that are handled apart; only each block's first and last
+    run then meet in one task. Every other cell is a single block.
     """
     key = cell_key(cells)
+    group = [*key, "block"]
     marked = with_salt_count(cells, _ROW, busy_keys(cells, _ROW, busy_rows))
-    ordinary = _single_runs(marked.where("_salts = 1").drop("_salts").repartition(*key))
-    busy = _single_runs(marked.where("_salts > 1").drop("_salts"))
-    blocks = _join_runs(busy.withColumn("block", F.shiftright("valid_from", VERSION_BLOCK_BITS)), [*key, "block"])
-    at_edge = F.expr("versions_before = 0 OR valid_to IS NULL")
-    columns = [*CELL, "valid_from", "valid_to", "value", "version_count"]
-    return (
-        _join_runs(ordinary, key)
-        .select(columns)
-        .union(blocks.where(~at_edge).select(columns))
-        .union(_join_runs(blocks.where(at_edge), key).select(columns))
-    )
-
-
-def _single_runs(cells: DataFrame) -> DataFrame:
-    """Each distinct version as a run of its own, with its end still open."""
-    return distinct_versions(cells).selectExpr(
-        *CELL, "version AS valid_from", "CAST(NULL AS BIGINT) AS valid_to", "value", "1L AS version_count"
+    block = F.when(F.col("_salts") > 1, F.shiftright("version", VERSION_BLOCK_BITS))
+    # As a set, exact repeats are dropped before the shuffle.
+    distinct = F.collect_set(F.struct(*precedence(cells), "value"))
+    sets = marked.groupBy(*key, block.alias("block")).agg(distinct.alias("set"))
+    versions = dedup_last(sets.select(*group, F.inline("set")), [*group, "version"], precedence(cells))
+    single_runs = versions.selectExpr(
+        *group, "version AS valid_from", "CAST(NULL AS BIGINT) AS valid_to", "value", "1L AS version_count"
     )
+    blocks = _join_runs(single_runs, group)
+    # No part of a sum can be pushed below the shuffle, so both branches share it.
+    at_edge = F.expr("int(block IS NOT NULL) + int(versions_before = 0 OR valid_to IS NULL) = 2")
+    columns = [*CELL, "valid_from", "valid_to", "value", "version_count"]
+    return blocks.where(~at_edge).select(columns).union(_join_runs(blocks.where(at_edge), key).select(columns))
 
 
 def _join_runs(runs: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -118,10 +117,8 @@ def leftover_cells(cells: DataFrame) -> DataFrame:
     are told from other writes by their version, which is a midnight.
     """
     group = [*_ROW, "family"]
-    last_loads = (
-        cells.where(F.pmod("version", F.lit(DAY_MILLIS)) == 0)
-        .groupBy(group)
-        .agg(F.max("version").alias("load_version"))
-    )
-    compared = lookup_join(current_cells(cells), last_loads, group, ["qualifier"], busy=busy_keys(cells, group))
+    load_version = F.max(F.when(F.pmod("version", F.lit(DAY_MILLIS)) == 0, F.col("version"))).alias("load_version")
+    rows = materialize(cells.groupBy(group).agg(F.count("*").alias("count"), load_version))
+    busy = busy_keys(rows, group, counted=True)
+    compared = lookup_join(current_cells(cells), rows.drop("count"), group, ["qualifier"], busy=busy)
     return compared.where("version < load_version").select(*VERSIONED_CELL, "load_version")

@@ -10,8 +10,9 @@ from collections import defaultdict
 import pytest
 
 from cellferry.bank import audits, learning, sizing, sql, text_loads
-from cellferry.bank.tables import RISK_RESULTS
-from tests.helpers import duck, rows
+from cellferry.bank.tables import RISK_RESULTS, read
+from cellferry.sizing.splits import even_row_splits
+from tests.helpers import assert_matches_sql, duck, rows
 
 ALL_DATA = pytest.mark.parametrize("data", ["sf0.01", "awkward", "empty"])
 REAL_DATA = pytest.mark.parametrize("data", ["sf0.01", "sf0.1"])
@@ -176,3 +177,22 @@ def test_later_labels_do_not_affect_risk_scores(spark, tables, tmp_path):
     duck(tables("sf0.001")).execute(f"COPY ({flipped}) TO '{tmp_path}/risk_results.parquet'")
     original = dict(rows(learning.learn_risk_score(spark, tables("sf0.001"))))
     assert dict(rows(learning.learn_risk_score(spark, str(tmp_path)))) == pytest.approx(original, abs=1e-9)
+
+
+@ALL_DATA
+def test_split_keys_without_error_are_exact(spark, tables, data):
+    exact = even_row_splits(read(spark, tables(data), "target_cells"), error=0)
+    assert_matches_sql(exact, sizing.EVEN_ROW_SPLITS_SQL, tables(data))
+
+
+@pytest.mark.parametrize(("data", "files"), [("sf0.1", 1), ("sf0.1", 40), ("awkward", 3)])
+def test_estimated_split_keys_lie_within_one_percent(spark, tables, tmp_path, data, files):
+    read(spark, tables(data), "target_cells").repartition(files).write.parquet(f"{tmp_path}/target_cells.parquet")
+    all_keys = "SELECT table_name, list(encode(row_key)) FROM target_cells GROUP BY 1"
+    keys = {table: sorted(own) for table, own in duck(tables(data)).sql(all_keys).fetchall()}
+    found = rows(sizing.approx_split_keys(spark, str(tmp_path)))
+    assert [row[:2] for row in found] == [(table, number) for table in sorted(keys) for number in range(1, 16)]
+    for table, number, key, stored_rows in found:
+        below, up_to = bisect_left(keys[table], key.encode()), bisect_right(keys[table], key.encode())
+        assert stored_rows == len(keys[table]) and below < up_to
+        assert below <= (number / 16 + 0.01) * stored_rows and up_to >= (number / 16 - 0.01) * stored_rows
