@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterator
 
-COPY_SALTS = 1024
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def first_copies(rows: DataFrame, identity: str) -> DataFrame:
     """Keep one row for each value of ``identity``, whose rows must be exact copies.
 
     Stateful deduplication doesn't reduce rows before its shuffle, so a record that makes up much of
-    an increment would land in one task. A first pass, salted by the reading task, thins the copies
-    out. The state holds only identities.
+    an increment would land in one task. Each reading task therefore first drops the copies within
+    its Arrow batches, which takes no state. The state holds every identity once, and nothing else.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(COPY_SALTS)))
-    return salted.dropDuplicates([identity, "_salt"]).drop("_salt").dropDuplicates([identity])
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            identities = pa.table({"identity": batch[identity]}).flatten()
+            numbered = identities.append_column("row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(identities.column_names, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return (rows.mapInArrow(thinned, rows.schema) if rows.isStreaming else rows).dropDuplicates([identity])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -36,8 +35,8 @@ def stage_daily(
         spec: Names the columns and the time.
         identity: The columns in which repeats of a record are equal.
         job: The stream's name and trigger.
-        writers_per_date: How many tasks share a date, and so the most files that an increment adds
-            to its folder; by default a quarter of the stream's partitions.
+        writers_per_date: The most files that an increment adds to a date's folder, at the price of a
+            second shuffle. By default every task writes its share of each date.
     """
     data_date = as_data_date(next_day(spec.time))
     fields = F.transform(printed_fields(find_fields(rows.schema, spec.columns)), client_escape)
@@ -47,9 +46,10 @@ def stage_daily(
         data_date.alias("data_date"),
         F.array_join(fields, SPOOL_DELIMITER, NULL_WORD).alias("line"),
     ).withColumn("line", guard_line(F.col("line")))
-    writer_no = F.pmod(F.xxhash64("record"), F.lit(writers_per_date or math.ceil(job.partition_count / 4)))
-    unique = first_copies(lines, "record").repartition("data_date", writer_no).drop("record")
-    writer = unique.writeStream.format("text").partitionBy("area", "data_date")
+    unique = first_copies(lines, "record")
+    if writers_per_date:
+        unique = unique.repartition("data_date", F.pmod(F.xxhash64("record"), F.lit(writers_per_date)))
+    writer = unique.drop("record").writeStream.format("text").partitionBy("area", "data_date")
     return job.start(writer.option("path", job.workspace.path(job.folder("lines"))))
 
 

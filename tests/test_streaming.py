@@ -107,8 +107,9 @@ def test_copies_of_one_record_are_thinned_out_before_they_meet(spark, job):
     unique = first_copies(streaming.arriving_files(spark, inbox, "record int"), "record")
     query = job.start(unique.writeStream.format("noop"))
     query.awaitTermination()
-    final, salted = (state.customMetrics["numDroppedDuplicateRows"] for state in query.lastProgress.stateOperators)
-    assert final + salted == 3999 and final <= 3
+    (state,) = query.lastProgress.stateOperators
+    assert (query.lastProgress.numInputRows, query.lastProgress.sink.numOutputRows, state.numRowsTotal) == (4000, 1, 1)
+    assert state.customMetrics["numDroppedDuplicateRows"] <= 3
 
 
 def test_late_rows_update_the_totals_and_repeats_do_not(job):
