@@ -6,25 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellferry.bank import sql
-from cellferry.bank.tables import NEXT_DATA_DATE, RISK_RESULTS, column_types, read, read_layouts, read_spread
-from cellferry.functions.codepages import SIMPLIFIED_CHINESE, with_transcoded
-from cellferry.plans import exports
+from cellferry.bank.tables import (
+    NEXT_DATA_DATE,
+    RISK_RESULTS,
+    TABLE_CELLS,
+    column_types,
+    empty_target,
+    read,
+    read_catalog,
+    read_layouts,
+)
+from cellferry.functions.codepages import SIMPLIFIED_CHINESE, leading_fields, unquote_field, with_transcoded
+from cellferry.functions.evaluation import once
+from cellferry.plans import client_loads, exports
 from cellferry.settings import Layouts
 from cellferry.sinks import dumps
-from cellferry.sources import read_dump, scan_batches
+from cellferry.sources import scan_batches
+from cellferry.sources.dumps import read_dump_records
 from cellferry.workspace import Workspace
 
 
 def export_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dump all risk results in the Simplified Chinese code page, and return the records as read back."""
-    results = read_spread(spark, data_dir, "risk_results")
-    path = dumps.export_encoded(results, Workspace.scratch(spark), RISK_RESULTS.table)
-    records = read_dump(spark, path, len(results.columns)).select(
-        F.expr("fields[0] AS req_id"),
-        F.expr("bigint(fields[1]) AS seq_no"),
-        dumps.dump_record(F.col("fields"), results.schema).alias("record"),
+    """Dump all risk results in the Simplified Chinese code page, and return the records as the files hold them."""
+    path = dumps.export_encoded(read(spark, data_dir, "risk_results"), Workspace.scratch(spark), RISK_RESULTS.table)
+    records = with_transcoded(read_dump_records(spark, path), record=F.decode("raw_bytes", SIMPLIFIED_CHINESE))
+    return records.withColumn("written", once(leading_fields(F.col("record"), ","))).select(
+        unquote_field(F.get("written", 0)).alias("req_id"),
+        F.get("written", 1).cast("long").alias("seq_no"),
+        "record",
+        F.length("raw_bytes").cast("long").alias("byte_count"),
     )
-    return with_transcoded(records, byte_count=F.octet_length(F.encode("record", SIMPLIFIED_CHINESE)).cast("long"))
 
 
 _DUMPED_FIELDS = ", ',', ".join(
@@ -40,6 +51,20 @@ DUMP_RECORDS_SQL = rf"""
     WHERE {sql.in_code_page("record")}"""
 
 
+def load_dump_files(spark: SparkSession, data_dir: str, data_date: str = NEXT_DATA_DATE) -> DataFrame:
+    """Dump all risk results, load those files into an empty target, and return it as published."""
+    target = empty_target(spark, read_catalog(spark, data_dir))
+    path = dumps.export_encoded(read(spark, data_dir, "risk_results"), target.workspace, RISK_RESULTS.table)
+    client_loads.load_dump_files(path, RISK_RESULTS, data_date, target)
+    return target.current(RISK_RESULTS.table).select(*TABLE_CELLS)
+
+
+_IN_DUMP = sql.in_code_page(f"concat({_DUMPED_FIELDS})")
+
+TABLE_FROM_DUMP_FILES_SQL = f"""
+    SELECT * EXCLUDE (table_name) FROM ({sql.risk_cells(sql.last_evaluations(_IN_DUMP), sql.NEXT_VERSION)})"""
+
+
 def stage_monthly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the history of risk results as monthly comma-separated batches, and read them back."""
     workspace, layouts = Workspace.scratch(spark), Layouts([RISK_RESULTS])

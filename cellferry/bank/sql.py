@@ -95,6 +95,7 @@ OCTOBER = "trn_time > TIMESTAMP '2019-10-01' AND trn_time < TIMESTAMP '2019-11-0
 SEPTEMBER_AND_OCTOBER = "trn_time > TIMESTAMP '2019-09-01' AND trn_time < TIMESTAMP '2019-11-01'"
 PREVIOUS_VERSION = "epoch_ms(TIMESTAMP '2019-10-01')"
 VERSION = "epoch_ms(TIMESTAMP '2019-11-01')"
+NEXT_VERSION = "epoch_ms(TIMESTAMP '2019-12-01')"
 RANGE_ID = "len(list_filter(split_keys, lambda split_key: split_key <= row_key))::INT"
 HAS_FAMILY = "(table_name, family) IN (SELECT (table_name, unnest(families)) FROM target_tables)"
 REQUESTED_DAY = """CASE WHEN regexp_full_match(data_date, '[0-9]{8}') AND data_date >= '0001'

@@ -97,12 +97,6 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def read_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table for a job that does much work per row. Only one too small to occupy all cores is shuffled."""
-    df, cores = read(spark, data_dir, table), spark.sparkContext.defaultParallelism
-    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() < cores else df
-
-
 def read_layouts(spark: SparkSession, data_dir: str) -> Layouts:
     """The bank's load settings."""
     return Layouts.from_frame(read(spark, data_dir, "load_configs"))

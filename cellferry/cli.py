@@ -11,11 +11,12 @@ from collections.abc import Callable, Sequence
 from cellferry.errors import LoadError, MissingInput
 from cellferry.functions.codepages import SIMPLIFIED_CHINESE
 from cellferry.plans import export_and_load, export_stage_and_load, load_staged
+from cellferry.plans.client_loads import load_dump_files
 from cellferry.plans.source_loads import land_extract
 from cellferry.runtime import build_session, materialize
 from cellferry.settings import Batch
 from cellferry.settings.file import SettingsFile
-from cellferry.sinks import export_encoded
+from cellferry.sinks.dumps import dump_folder, export_encoded
 from cellferry.sinks.reports import report
 from cellferry.sources import Slices, jdbc_extract, read_cell_files
 from cellferry.store import LedgerEntry, Target, maintenance
@@ -54,6 +55,9 @@ def _parser() -> argparse.ArgumentParser:
     export_load = add("export-load", _export_load, "database", "table", "data_date")
     export_load.add_argument("--via-text", action="store_true", help="stage delimited text on the way")
     add("dump", _dump, "database", "table").add_argument("--encoding", default=SIMPLIFIED_CHINESE)
+    load_dump = add("load-dump", _load_dump, "table", "data_date")
+    load_dump.add_argument("--path", help="a dump's file or folder; by default the table's last dump")
+    load_dump.add_argument("--encoding", default=SIMPLIFIED_CHINESE)
     add("roll-back", _roll_back, "data_date")
     add("compact", _compact).add_argument("table", nargs="?", help="by default all tables")
     add("ledger", _ledger)
@@ -97,6 +101,15 @@ def _dump(settings: SettingsFile, target: Target, database: str, table: str, enc
     return f"dumped {table} to {export_encoded(rows, target.workspace, table, encoding)}"
 
 
+def _load_dump(
+    settings: SettingsFile, target: Target, table: str, data_date: str, path: str | None, encoding: str
+) -> str:
+    """Load the quoted code-page files of a dump as one batch."""
+    spec = settings.layouts[table]
+    path = path or target.workspace.current(dump_folder(table))
+    return _summary(load_dump_files(path, spec, data_date, target, encoding), target)
+
+
 def _roll_back(settings: SettingsFile, target: Target, data_date: str) -> str:
     """Withdraw a data date from all tables."""
     effects = maintenance.roll_back(target, data_date)

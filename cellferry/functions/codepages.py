@@ -63,3 +63,15 @@ def leading_fields(record: Column, delimiter: str) -> Column:
     separator = literal_pattern(delimiter)
     pattern = rf'\G("(?:[^"]++|"")*+"|[^"{separator}]*+){separator}'
     return F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(pattern), 1)
+
+
+def split_records(text: Column, delimiter: str) -> Column:
+    """The records of a whole file as written, without their line feeds.
+
+    A line break within quotes ends no record. Where the quoting is broken, the record ends with its
+    line, so damage never swallows the sound records after it.
+    """
+    separator = literal_pattern(delimiter)
+    field = rf'(?:"(?:[^"]++|"")*+"|[^"\n{separator}]*+)'
+    pattern = rf"\G(?!\z)({field}(?:{separator}{field})*+|[^\n]*+)(?:\n|\z)"
+    return F.regexp_extract_all(text, F.lit(pattern), 1)

@@ -4,27 +4,31 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cellferry.errors import MissingInput
 from cellferry.functions.codepages import SIMPLIFIED_CHINESE
+from cellferry.functions.printing import find_fields
 from cellferry.operators.dedup import dedup_last
 from cellferry.operators.lines import redelimit
 from cellferry.plans.batch_files import write_batches, write_undated
 from cellferry.plans.staged_loads import load_batches
-from cellferry.runtime import collect_small, in_parallel
+from cellferry.runtime import cached, collect_small, in_parallel
 from cellferry.settings import Batch, Layouts, LoadSpec
 from cellferry.settings.batches import BATCH, folder_name
 from cellferry.sinks.quarantine import quarantine, quarantine_by_batch
 from cellferry.sinks.reports import report
 from cellferry.sinks.staging import stage_lines
-from cellferry.sources.dumps import parse_dump_records
+from cellferry.sources.dumps import parse_dump_records, read_dump
 from cellferry.sources.folders import read_folders
 from cellferry.sources.spools import SPOOL_DELIMITER, arrange_fields, bind_by_header, spool_bodies, spool_headers
 from cellferry.store import LedgerEntry, Target
 from cellferry.workspace import Workspace
 
 SPOOL_REPORT = "spool_headers"
+DAMAGED = "damaged_records"
 
 logger = logging.getLogger(__name__)
 
@@ -70,7 +74,7 @@ def dump_to_records(
     """
     parsed = parse_dump_records(dump, len(spec.columns), encoding)
     damaged = parsed.where("reason IS NOT NULL").select("record_id", "raw_bytes", "reason")
-    quarantine(damaged, workspace, f"damaged_records/{folder_name(spec.table)}")
+    quarantine(damaged, workspace, f"{DAMAGED}/{folder_name(spec.table)}")
     sound = parsed.where("reason IS NULL").select("row_key", "record_id", "fields")
     return dedup_last(sound, "row_key", "record_id").withColumn("table_name", F.lit(spec.table))
 
@@ -83,6 +87,51 @@ def load_dump(dump: DataFrame, spec: LoadSpec, workspace: Workspace, encoding: s
     return write_undated(dump_to_records(dump, spec, workspace, encoding), spec, workspace)
 
 
+def load_dump_files(
+    path: str, spec: LoadSpec, data_date: str, target: Target, encoding: str = SIMPLIFIED_CHINESE
+) -> LedgerEntry:
+    """Load the file or folder of a code-page dump as one batch.
+
+    Per key, the sound record with the highest ``order_by`` wins whole, numbers counting as numbers.
+    After that, the last in the files does. Null gives no cell, while the quoted empty string does.
+    Damaged and keyless records are quarantined with their bytes, and supersede nothing.
+
+    Raises:
+        BadArguments: The data date is malformed.
+        UnknownTable: The target lacks the table.
+        UnknownFamily: The target lacks the family.
+        MissingInput: There is nothing at ``path``.
+    """
+    batch, workspace = Batch(spec.table, data_date), target.workspace
+    target.snapshot().catalog.require(spec)
+    if not path or not workspace.exists(path):
+        raise MissingInput(f"there is no dump at {path!r}")
+    parsed = read_dump(target.spark, workspace.path(path), len(spec.columns), encoding)
+    is_sound = F.col("reason").isNull()
+    # Every damaged record is a key of its own, so a single pass serves both the load and the quarantine.
+    judged = parsed.select(
+        F.when(is_sound, F.col("row_key")).alias("row_key"),
+        F.when(~is_sound, F.struct("record_id", "raw_bytes", "reason")).alias("damaged"),
+        F.struct(*_printed_order(spec), "record_id").alias("rank"),
+        "fields",
+    )
+    with cached(dedup_last(judged, ["row_key", "damaged"], "rank").drop("rank")) as last:
+        records = last.where("damaged IS NULL").withColumns(batch.as_columns())
+        entries, _ = in_parallel(
+            target.spark,
+            lambda: write_batches(records, Layouts([spec]), target, [batch]),
+            lambda: quarantine(last.where("damaged IS NOT NULL").select("damaged.*"), workspace, DAMAGED, batch),
+        )
+    return target.publish(entries)[0]
+
+
+def _printed_order(spec: LoadSpec) -> list[Column]:
+    """What sorts printed ``fields`` by the spec's order: each as a number if it is one, then as text."""
+    printed = T.StructType([T.StructField(name, T.StringType()) for name in spec.columns])
+    texts = [F.get("fields", spec.columns.index(field.name)) for field in find_fields(printed, spec.order_by)]
+    return [form for text in texts for form in (text.try_cast("decimal(38,12)"), text)]
+
+
 def _accept_spools(lines: DataFrame, layouts: Layouts, target: Target, *statuses: str) -> tuple[DataFrame, list[Batch]]:
     """Report every spool's header, and return the headers and batches of those with one of ``statuses``."""
     judged = spool_headers(lines, layouts).withColumn("accepted", F.col("status").isin(*statuses))

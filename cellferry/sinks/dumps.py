@@ -14,15 +14,21 @@ from cellferry.functions.codepages import (
     with_transcoded,
 )
 from cellferry.functions.evaluation import once
-from cellferry.functions.literals import constant
-from cellferry.functions.printing import PRINTED_SHAPES, printed_fields, value_kind
-from cellferry.runtime import in_parallel
+from cellferry.functions.literals import constant, quoted_name
+from cellferry.functions.printing import printed_fields
+from cellferry.runtime import session_settings
 from cellferry.settings.batches import folder_name
 from cellferry.sinks.quarantine import quarantine
 from cellferry.workspace import Workspace
 
 # Records may hold line breaks, so a reader cannot split a dump file; this keeps each one small.
-RECORDS_PER_FILE = 250_000
+RECORDS_PER_FILE = 50_000
+
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+_LOSSLESS_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def dump_record(fields: Column, schema: T.StructType, delimiter: str = ",") -> Column:
@@ -32,29 +38,33 @@ def dump_record(fields: Column, schema: T.StructType, delimiter: str = ",") -> C
     return F.array_join(written, delimiter, "")
 
 
+def dump_folder(table: str) -> str:
+    """The folder of a table's dumps."""
+    return f"dumps/{folder_name(table)}"
+
+
 def export_encoded(
     df: DataFrame, workspace: Workspace, table: str, encoding: str = SIMPLIFIED_CHINESE, delimiter: str = ","
 ) -> str:
-    """Replace ``dumps/<table>`` by every row of ``df``, without a header or a shuffle.
+    """Replace ``dumps/<table>`` by every row of ``df``, in one scan, without a header or a shuffle.
 
     ``encoding`` is any code page that agrees with ASCII. A row with a character outside it goes
     to the quarantine whole, since an encoder would silently write a question mark.
     """
     check_dump_delimiter(delimiter)
-    text = F.col("_text")
-    fits = fits_code_page(text, encoding)
-    printed = df.select(once(dump_record(printed_fields(df.schema.fields), df.schema, delimiter)).alias("_text"))
-    # The cast keeps the bytes as they are, and the text writer doesn't look at them.
-    encoded = with_transcoded(printed, fits=fits, record=F.encode(text, encoding).cast("string"))
-    records = encoded.where("fits").select("record")
-
-    free_text = [field for field in df.schema if value_kind(field.dataType) not in PRINTED_SHAPES]
-    joined = df.withColumn("_text", once(F.concat_ws("", printed_fields(free_text))))
-    unfit = with_transcoded(joined, _fits=fits).where("NOT _fits").drop("_text", "_fits")
-    name = folder_name(table)
-    path, _ = in_parallel(
-        workspace.spark,
-        lambda: workspace.replace(f"dumps/{name}", records.write.option("maxRecordsPerFile", RECORDS_PER_FILE).text),
-        lambda: quarantine(unfit, workspace, f"unmappable_rows/{name}"),
-    )
-    return path
+    spark, name, text = workspace.spark, folder_name(table), F.col("_text")
+    printed = df.withColumn("_text", once(dump_record(printed_fields(df.schema.fields), df.schema, delimiter)))
+    judged = with_transcoded(printed, _fits=fits_code_page(text, encoding))
+    # The cast keeps the bytes as they are, and the text writer doesn't look at them. It takes unfit rows as JSON.
+    whole_row = F.to_json(F.struct(*map(quoted_name, df.columns)), _LOSSLESS_JSON)
+    line = F.when(F.col("_fits"), F.encode(text, encoding).cast("string")).otherwise(whole_row)
+    lines = with_transcoded(judged, _line=line).selectExpr("_fits AS fits", "_line")
+
+    def write(path: str) -> None:
+        with session_settings(spark, _WRITE_WITHOUT_SORTING):
+            lines.write.option("maxRecordsPerFile", RECORDS_PER_FILE).partitionBy("fits").text(path)
+        unfit = [entry.path for entry in workspace.entries(path) if entry.name == "fits=false"]
+        rows = spark.read.options(**_LOSSLESS_JSON).json(unfit, df.schema, mode="FAILFAST")
+        quarantine(rows, workspace, f"unmappable_rows/{name}")
+
+    return workspace.replace(dump_folder(table), write, subfolder="fits=true")

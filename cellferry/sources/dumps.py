@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellferry.functions.codepages import (
@@ -11,39 +11,34 @@ from cellferry.functions.codepages import (
     SIMPLIFIED_CHINESE,
     check_dump_delimiter,
     leading_fields,
+    split_records,
     unquote_field,
     with_transcoded,
 )
 from cellferry.functions.evaluation import once
 
-# Latin-1 maps bytes to characters one to one, so the CSV reader can cut records of any code page
-# that agrees with ASCII. It never yields the replacement character, so that can fill the reader's
-# special roles, which would otherwise swallow empty strings and NUL characters.
+# Latin-1 maps bytes to characters one to one, so records of any code page that agrees with ASCII
+# can be cut before they are decoded.
 _BYTES = "ISO-8859-1"
-_CSV_OPTIONS = {
-    "encoding": _BYTES,
-    "multiLine": True,
-    "lineSep": "\n",
-    "escape": QUOTE,
-    "nullValue": REPLACEMENT_CHARACTER,
-    "charToEscapeQuoteEscaping": REPLACEMENT_CHARACTER,
-    "mode": "FAILFAST",
-}
 
 
-def read_dump(
-    spark: SparkSession, path: str, width: int, encoding: str = SIMPLIFIED_CHINESE, delimiter: str = ","
-) -> DataFrame:
-    """Read the files of a sound dump of ``width`` columns as ``fields``, one task per file."""
+def read_dump_records(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
+    """Cut the files of a dump into ``record_id`` (file and place) and ``raw_bytes``, exactly as they stand there.
+
+    Only its start tells which line breaks of a file are quoted, so a task takes whole files, and
+    each must fit in its memory.
+    """
     check_dump_delimiter(delimiter)
-    names = [f"field_{field_no}" for field_no in range(width)]
-    raw = spark.read.options(**_CSV_OPTIONS).csv(path, ", ".join(f"{name} string" for name in names), delimiter)
+    files = spark.read.format("binaryFile").load(path)
+    records = files.select("path", F.posexplode(split_records(F.decode("content", _BYTES), delimiter)))
+    return records.select(F.struct("path", "pos").alias("record_id"), F.encode("col", _BYTES).alias("raw_bytes"))
 
-    def decode(field: Column) -> Column:
-        is_ascii = F.octet_length(field) == F.length(field)
-        return F.when(is_ascii, field).otherwise(F.decode(F.encode(field, _BYTES), encoding))
 
-    return with_transcoded(raw, fields=F.transform(F.array("*"), decode)).select("fields")
+def read_dump(
+    spark: SparkSession, path: str, width: int, encoding: str = SIMPLIFIED_CHINESE, delimiter: str = ","
+) -> DataFrame:
+    """The :func:`read_dump_records` of a dump with ``width`` columns, parsed as by :func:`parse_dump_records`."""
+    return parse_dump_records(read_dump_records(spark, path, delimiter), width, encoding, delimiter)
 
 
 def parse_dump_records(

@@ -8,12 +8,12 @@ from itertools import product
 
 import pytest
 
-from cellferry import LoadSpec
-from cellferry.errors import BadArguments
-from cellferry.plans.client_loads import load_dump
+from cellferry import LoadSpec, Target, TargetTable
+from cellferry.errors import BadArguments, MissingInput
+from cellferry.plans.client_loads import load_dump, load_dump_files
 from cellferry.sinks import export_encoded
 from cellferry.sources import parse_dump_records, read_dump
-from tests.helpers import data_files, frame, rows, values
+from tests.helpers import assert_sorted_cell_files, data_files, frame, rows, values
 
 RECORDS = "record_id bigint, raw_bytes binary"
 
@@ -27,13 +27,14 @@ def test_dump_bytes(spark, workspace):
     path = export_encoded(source, workspace, "t")
     written = b"".join(file.read_bytes() for file in data_files(path))
     assert written == b'1,"\xd6\xd0\xce\xc4 ""a"",\n\\","",,5.00,"2019-11-01 00:00:00"\n'
+    assert rows(read_dump(spark, path, 6), "raw_bytes") == [(written[:-1],)]
     assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
 
 
 def test_rows_outside_the_code_page_are_quarantined_whole(spark, workspace):
     source = frame(spark, "id int, name string", [(1, "?"), (2, "😀"), (3, "體"), (4, None)])
     path = export_encoded(source, workspace, "t")
-    assert rows(read_dump(spark, path, 2)) == [(["1", "?"],), (["4", None],)]
+    assert rows(read_dump(spark, path, 2), "fields") == [(["1", "?"],), (["4", None],)]
     assert rows(spark.read.parquet(workspace.current("quarantine/unmappable_rows/t"))) == [(2, "😀"), (3, "體")]
 
 
@@ -84,3 +85,29 @@ def test_a_damaged_record_supersedes_nothing(spark, workspace):
     assert values(load_dump(dump, LoadSpec("t", ["K", "A", "B"]), workspace)) == {("k", "A"): ""}
     kept = spark.read.parquet(workspace.current("quarantine/damaged_records/t"))
     assert rows(kept) == [(2, b'"k","cut', "bad_quoting")]
+
+
+def test_a_quarantined_row_keeps_every_value(spark, workspace):
+    schema = "`a.b` string, nothing int, amount decimal(38,10), ratio double, raw binary, time timestamp_ntz"
+    row = ("😀\n", None, Decimal("1234567890123456789.0000000001"), 0.1, b"\xff", datetime(2019, 3, 10, 2, 30, 0, 1))
+    assert data_files(export_encoded(frame(spark, schema, [row]), workspace, "t")) == []
+    assert rows(spark.read.parquet(workspace.current("quarantine/unmappable_rows/t"))) == [row]
+
+
+def test_dump_files_load_by_numeric_order_and_damage_spares_the_records_after_it(spark, workspace, tmp_path):
+    # The damage is made up for the test.
+    (tmp_path / "t.del").write_bytes(b'"a",10,"x\n""y"",\r"\n"a",9,"old"\n"a",11,"cut\n"b",1,""\n"",1,"z"\n"c",1,')
+    spec = LoadSpec("t", ["K", "SEQ", "A"], order_by=["seq"])
+    target = Target.create(workspace, [TargetTable("t", split_keys=["b"])])
+    assert_sorted_cell_files(load_dump_files(str(tmp_path / "t.del"), spec, "20191201", target).path, ["b"])
+    assert values(target.current()) == {
+        ("a", "SEQ"): "10",
+        ("a", "A"): 'x\n"y",\r',
+        ("b", "SEQ"): "1",
+        ("b", "A"): "",
+        ("c", "SEQ"): "1",
+    }
+    kept = spark.read.parquet(workspace.current("quarantine/damaged_records/t/20191201"))
+    assert rows(kept, "raw_bytes", "reason") == [(b'"",1,"z"', "empty_key"), (b'"a",11,"cut', "bad_quoting")]
+    with pytest.raises(MissingInput):
+        load_dump_files(str(tmp_path / "other.del"), spec, "20191201", target)
