@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import warnings
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +62,10 @@ TABLE_AFTER_STAGED_LOAD_SQL = f"""
     FROM ({sql.upserted(sql.stored_cells("table_name = 'risk_results'"), sql.line_cells(_STRICT_WINNERS))})"""
 
 
-def load_into_live_store(
+def hand_over_batch(
     spark: SparkSession, data_dir: str, table: str = "risk_results", data_date: str = DATA_DATE
 ) -> DataFrame:
-    """Hand one batch to a store that stays in use, and return a receipt per key range.
+    """Convert one batch, hand its files over to the target, and return a receipt per key range.
 
     The files are converted first, with bad lines quarantined. At the hand-over they are checked
     against the store's key ranges as those are then, and cut anew if a range has split meanwhile.
@@ -129,6 +130,19 @@ TARGET_AFTER_RERUNS_SQL = f"""
     FROM ({sql.upserted(sql.stored_cells(), _FIRST_RUN, sql.line_cells(sql.winning_lines("restaged_lines")))})"""
 
 
+def load_replaced_uploads(
+    uploaded: Iterable[Batch], corrections: DataFrame, layouts: Layouts, target: Target
+) -> DataFrame:
+    """Stage corrected batches over the files that were ``uploaded``, load all batches strictly, and return the target.
+
+    A replaced upload never loads. A ``BatchFailedWarning`` names the batches that a bad line kept out.
+    """
+    restaged = staged_loads.stage_uploads(corrections, layouts, target.workspace)
+    if failed := staged_loads.load_batches_strictly({*uploaded, *restaged}, layouts, target).rejected:
+        warnings.warn(f"not loaded: {', '.join(map(str, sorted(failed)))}", BatchFailedWarning, stacklevel=2)
+    return target.current().select(*VERSIONED_CELL)
+
+
 def resume_interrupted_load(spark: SparkSession, data_dir: str, table: str = "bank_customers") -> DataFrame:
     """A recovery drill: load a table's batches in order, stop halfway, restart, and return the ledger.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,14 +62,19 @@ def missed_rows(source: DataFrame, spec: LoadSpec, written_at: str) -> DataFrame
     """
     if taken := {"reason", "data_date", "export"}.intersection(name.lower() for name in source.columns):
         raise BadSettings(f"rename the source columns {sorted(taken)}, which this job would overwrite")
+    reason = miss_reason(spec, written_at)
+    missed = source.where(reason.isNotNull()).distinct()
+    return missed.withColumns({"reason": reason, "data_date": as_data_date(next_month(spec.time))})
+
+
+def miss_reason(spec: LoadSpec, written_at: str) -> Column:
+    """Why a row is among the :func:`missed_rows`, or null."""
     time = spec.time
-    reason = (
+    return (
         F.when(time.isNull(), "no_time")
         .when(time == month_start(time), "on_bound")
         .when(F.col(quoted_name(written_at)) >= next_month(time), "late")
     )
-    missed = source.where(reason.isNotNull()).distinct()
-    return missed.withColumns({"reason": reason, "data_date": as_data_date(next_month(time))})
 
 
 def write_missed_rows(source: DataFrame, spec: LoadSpec, written_at: str, workspace: Workspace) -> DataFrame:

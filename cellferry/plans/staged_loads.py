@@ -146,6 +146,20 @@ def load_batches(
     return target.publish(convert_lines(lines, layouts, target, headers=headers, expected=batches).entries)
 
 
+def load_batches_strictly(batches: Iterable[Batch], layouts: Layouts, target: Target) -> Conversion:
+    """Like :func:`load_batches`, but a bad last line keeps its whole batch out, and only that one.
+
+    The result has the published batches, and names the failed ones as ``rejected``.
+    """
+    batches = list(batches)
+    catalog = target.snapshot().catalog
+    for batch in batches:
+        catalog.require(layouts[batch.table])
+    lines = scan_batches(target.workspace, layouts, batches)
+    conversion = convert_lines(lines, layouts, target, strict=True, expected=batches)
+    return replace(conversion, entries=target.publish(conversion.entries))
+
+
 def skip_reason(layouts: Layouts, catalog: Catalog) -> Column:
     """Why a row's table can't be loaded (``no_settings``, ``unknown_table``, ``unknown_family``), or null."""
     return (
