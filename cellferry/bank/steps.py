@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from cellferry import operators, sinks, sources
 from cellferry.bank import sql
 from cellferry.bank.tables import CUSTOMERS, DATA_DATE, PLAIN_CELLS, RISK_RESULTS, read, read_layouts
-from cellferry.functions.text import NULL_WORD
+from cellferry.functions.text import NULL_WORD, client_escape
 from cellferry.operators.lines import data_lines
 from cellferry.operators.ordering import with_positions
 from cellferry.plans.exports import write_sorted_lines
 from cellferry.plans.staged_loads import stage_uploads
-from cellferry.settings import Batch
+from cellferry.settings import Batch, Layouts, LoadSpec
 from cellferry.settings.batches import BATCH
 from cellferry.sources.spools import SPOOL_DELIMITER
 from cellferry.workspace import Workspace
@@ -154,33 +154,37 @@ BINARY_CUSTOMER_CELLS_SQL = f"""
 
 
 def stage_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage every customer's daily limit as a dated batch of pipe-separated text, and read it back."""
-    limits = read(spark, data_dir, "bank_customers").select("cst_no", "limit_amt_day", "open_acc_time", "time_stamp")
-    workspace = Workspace.scratch(spark)
-    sinks.stage_delimited(limits, workspace, CUSTOMERS.input_path, "customer_limits", DATA_DATE, "|")
-    return sources.scan_lines(workspace, CUSTOMERS.input_path, "customer_limits", DATA_DATE).drop("line_id")
-
+    """Stage all customers as a dated batch of tab-separated text, and read it back.
 
-STAGED_LIMITS_SQL = """
-    SELECT 'customer_limits' AS table_name, '20191101' AS data_date,
-           concat(cst_no, '|', limit_amt_day, '|', strftime(open_acc_time, '%Y-%m-%d %H:%M:%S'), '|',
-                  strftime(time_stamp, '%Y-%m-%d %H:%M:%S')) AS line
+    Tabs and line breaks in the values are escaped, as a database client does; staging refuses any that remain.
+    """
+    customers = read(spark, data_dir, "bank_customers")
+    escaped = {name: client_escape(F.col(name)) for name, data_type in customers.dtypes if data_type == "string"}
+    place = (Workspace.scratch(spark), CUSTOMERS.input_path, CUSTOMERS.table, DATA_DATE)
+    sinks.stage_delimited(customers.withColumns(escaped), *place, SPOOL_DELIMITER, NULL_WORD)
+    return sources.scan_lines(*place).drop("line_id")
+
+
+STAGED_CUSTOMERS_SQL = rf"""
+    SELECT 'bank_customers' AS table_name, '20191101' AS data_date,
+           array_to_string(list_transform({sql.printed_row("bank_customers")}, lambda field: coalesce(
+               replace(replace(replace(replace(field, '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r'),
+               'NULL')), chr(9)) AS line
     FROM bank_customers"""
 
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage all uploads, then read every batch back from its dated folder, numbered in file order."""
-    layouts = read_layouts(spark, data_dir)
-    workspace = Workspace.scratch(spark)
-    batches = stage_uploads(read(spark, data_dir, "staged_lines"), layouts, workspace)
-    lines = sources.scan_batches(workspace, layouts, batches)
+    """Stage every uploaded line, headers and unknown tables too, and read all batches back, numbered in file order."""
+    uploaded, workspace = read(spark, data_dir, "staged_lines"), Workspace.scratch(spark)
+    layouts = Layouts(LoadSpec(batch.table, ["LINE"]) for batch in Batch.found_in(uploaded))
+    lines = sources.scan_batches(workspace, layouts, sinks.stage_lines(uploaded, layouts, workspace))
     return with_positions(lines, BATCH, ["line_id"]).select(*BATCH, (F.col("position") + 1).alias("line_no"), "line")
 
 
-NUMBERED_BATCH_LINES_SQL = f"""
+NUMBERED_BATCH_LINES_SQL = """
     SELECT table_name, data_date,
            row_number() OVER (PARTITION BY table_name, data_date ORDER BY line_id) AS line_no, line
-    FROM ({sql.DATA_LINES})"""
+    FROM staged_lines"""
 
 
 def replace_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import re
-
 import pytest
 
-from cellferry.bank import audits, exports, orders, reads, sizing, source_loads, steps, text_loads, upkeep
+from cellferry.bank import audits, exports, orders, reads, repairs, sizing, source_loads, steps, text_loads, upkeep
 from cellferry.errors import BadArguments, BatchFailedWarning, MissingInput, UnknownFamily, UnknownTable
-from tests.helpers import assert_matches_sql, plan
+from tests.executions import recorded
+from tests.helpers import assert_matches_sql
 
 JOBS = [
     (steps.windowed_query, steps.RESULTS_WITH_CUSTOMERS_SQL),
@@ -21,7 +20,7 @@ JOBS = [
     (steps.sort_by_row_key, steps.SORTED_LINES_SQL),
     (steps.to_cells, steps.CUSTOMER_CELLS_SQL),
     (steps.to_binary_cells, steps.BINARY_CUSTOMER_CELLS_SQL),
-    (steps.stage_delimited, steps.STAGED_LIMITS_SQL),
+    (steps.stage_delimited, steps.STAGED_CUSTOMERS_SQL),
     (steps.scan_lines, steps.NUMBERED_BATCH_LINES_SQL),
     (steps.replace_batch, steps.STAGING_AREA_SQL),
     (orders.latest_order_cells, orders.LATEST_ORDER_CELLS_SQL),
@@ -34,7 +33,7 @@ JOBS = [
     (source_loads.load_customer_index, source_loads.CUSTOMER_INDEX_SQL),
     (source_loads.load_daily_totals, source_loads.DAILY_TOTALS_SQL),
     (text_loads.load_staged, text_loads.TABLE_AFTER_STAGED_LOAD_SQL),
-    (text_loads.load_into_live_store, text_loads.HAND_OVER_RECEIPT_SQL),
+    (text_loads.hand_over_batch, text_loads.HAND_OVER_RECEIPT_SQL),
     (text_loads.backfill_all_tables, text_loads.TARGET_AFTER_BACKFILL_SQL),
     (text_loads.rerun_batch, text_loads.TARGET_AFTER_RERUNS_SQL),
     (text_loads.resume_interrupted_load, text_loads.CUSTOMER_LEDGER_SQL),
@@ -50,6 +49,9 @@ JOBS = [
     (upkeep.split_cell_files, upkeep.CELL_FILE_PIECES_SQL),
     (upkeep.compact_versions, upkeep.RETAINED_VERSIONS_SQL),
     (upkeep.roll_back_batch, upkeep.ROLLBACK_EFFECTS_SQL),
+    (exports.load_dump_files, exports.TABLE_FROM_DUMP_FILES_SQL),
+    (repairs.load_missed_rows, repairs.TABLE_AFTER_CATCH_UP_SQL),
+    (repairs.sync_target_to_source, repairs.REPAIR_ACTIONS_SQL),
     (reads.read_as_of, reads.PAST_STATE_SQL),
     (reads.scan_key_range, reads.RULE_HITS_IN_RANGE_SQL),
     (reads.lookup_rows, reads.EVALUATIONS_WITH_STORED_CUSTOMERS_SQL),
@@ -70,7 +72,6 @@ JOBS = [
     (audits.reconcile_source_target, audits.SOURCE_TARGET_DIFFERENCES_SQL),
     (sizing.assign_key_ranges, sizing.RANGE_LOADS_SQL),
     (sizing.plan_split_keys, sizing.EVEN_KEY_SPLITS_SQL),
-    (sizing.approx_split_keys, sizing.EVEN_ROW_SPLITS_SQL),
     (sizing.split_oversized_ranges, sizing.HALVED_RANGES_SQL),
     (sizing.approx_hot_keys, sizing.HOT_KEYS_SQL),
     (sizing.approx_value_sizes, sizing.VALUE_SIZES_SQL),
@@ -85,10 +86,10 @@ CASES = [
 
 
 @pytest.mark.parametrize(("job", "statement", "data"), CASES)
-def test_job_stays_distributed_in_the_jvm_and_matches_its_sql(spark, tables, job, statement, data):
-    result = job(spark, tables(data))
-    assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin|SinglePartition", plan(result))
-    assert_matches_sql(result, statement, tables(data))
+def test_job_stays_distributed_in_the_jvm_and_matches_its_sql(spark, tables, tmp_path, job, statement, data):
+    with recorded(spark, tmp_path) as ran:
+        assert_matches_sql(job(spark, tables(data)), statement, tables(data))
+    assert ran.plans and ran.undistributed() == []
 
 
 def test_staged_load_fails_without_its_batch(spark, tables):
