@@ -63,7 +63,7 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _features(texts: pa.Array) -> np.ndarray:
-    """The square roots of the byte pairs' shares, and the length's order of magnitude, which also serves as intercept."""
+    """The square roots of the byte pairs' shares, and the length's order of magnitude in place of an intercept."""
     data, offsets = raw_bytes(texts)
     lengths = np.diff(offsets)
     following = np.roll(data, -1)

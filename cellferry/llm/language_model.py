@@ -95,7 +95,8 @@ def fit_language_model(
         retained = (nodes.totals >= min_share * nodes.totals[ROOT]) & (gains.max(axis=1) >= enough)
         smoothing = np.where(retained, SMOOTHING_SHARES[gains.argmax(axis=1)], 0.0)
         terms = partial(_terms, shared=context.broadcast((nodes, smoothing)))
-        table = scratch.result(counts.where(f"word != {_ANY_WORD}").mapInArrow(terms, "key long, weight double, uses long"))
+        words = counts.where(f"word != {_ANY_WORD}")
+        table = scratch.result(words.mapInArrow(terms, "key long, weight double, uses long"))
     pruned, kept = tree.pruned_to(retained)
     return LanguageModel(pruned, np.log10(1 - smoothing[kept]), table, int(nodes.totals[ROOT]), nodes.n_words)
 
@@ -114,7 +115,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, cache_bits: int = CAC
     cache = WeightCache.of(model.terms, cache_bits)
     shared = docs.sparkSession.sparkContext.broadcast((model.tree, model.backoffs, cache))
     own = "struct<doc_id long, n_tokens long, n_known long, word_terms double, context_terms double>"
-    parts = keyed_texts(docs).mapInArrow(partial(_parts, shared=shared), f"row_key long, key long, times int, own {own}")
+    schema = f"row_key long, key long, times int, own {own}"
+    parts = keyed_texts(docs).mapInArrow(partial(_parts, shared=shared), schema)
     summed = (
         parts.join(model.terms.select("key", "weight"), "key", "left")
         .where("own IS NOT NULL OR weight IS NOT NULL")
@@ -262,7 +264,8 @@ def _smoothing_gains(counts: DataFrame, nodes: _Nodes) -> np.ndarray:
             own = (entries.counts[telling] - 2) / (repeats[at] - 1)
             inherited = (entries.counts[entries.above[telling]] - 1) / (totals[tree.parents[at]] - 1)
             for row, share in zip(gains, SMOOTHING_SHARES):
-                row += np.bincount(at, np.log1p(share / (1 - share) * own / inherited) * entries.counts[telling], len(row))
+                above_backoff = np.log1p(share / (1 - share) * own / inherited)
+                row += np.bincount(at, above_backoff * entries.counts[telling], len(row))
         seen = np.flatnonzero(gains[0])
         yield pa.record_batch([seen, *gains[:, seen]], ["node", *names])
 
@@ -322,4 +325,5 @@ def _parts(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.
         asked, numbers = factorize(keys[open_].view(np.int64))
         pairs, times = tally(docs[open_] << 32 | numbers)
         asking = chunk["row_key"].take(pairs >> 32)
-        yield pa.record_batch([asking, asked[pairs & 0xFFFFFFFF], times.astype(np.int32), pa.nulls(len(pairs), own.type)], names)
+        columns = [asking, asked[pairs & 0xFFFFFFFF], times.astype(np.int32), pa.nulls(len(pairs), own.type)]
+        yield pa.record_batch(columns, names)

@@ -28,7 +28,7 @@ MAX_BAND = 16
 
 _MIN_SHARED_FINGERPRINTS = 0.15
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
-_MATCHES = pa.list_(pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}))
+_MATCH_TYPE = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 
 
 class Alignment(NamedTuple):
@@ -40,7 +40,9 @@ class Alignment(NamedTuple):
     matched: int
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] = COMMON_LICENSES, min_coverage: float = 0.8) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[Template] = COMMON_LICENSES, min_coverage: float = 0.8
+) -> DataFrame:
     """Find every place where a template occurs, whatever the case, punctuation and line breaks. Nothing is shuffled.
 
     Where matches overlap, the best aligned one stays: at equal scores the more complete, then the
@@ -57,7 +59,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = COMMON_LICENS
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, 1 << 17):
-            matches = pa.array(shared.value.scan(chunk["text"]), _MATCHES)
+            matches = pa.array(shared.value.scan(chunk["text"]), pa.list_(_MATCH_TYPE))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "matches": matches})
 
     schema = "doc_id long, matches array<struct<license string, coverage double, start long, end long>>"

@@ -202,7 +202,9 @@ def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     words = split_words(texts, BY_WHITE_SPACE)
     hashes = shingles(words.hashes, size)
     return [
-        tally(hashes[start : end - size + 1])[0] if end - start >= size else shingles(words.hashes[start:end], end - start)
+        tally(hashes[start : end - size + 1])[0]
+        if end - start >= size
+        else shingles(words.hashes[start:end], end - start)
         for start, end in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist())
     ]
 
@@ -255,7 +257,8 @@ def _connect(rows: pa.Table, similarity: Similarity) -> pa.Table:
     rows = rows.sort_by([("leads", "descending"), ("node", "ascending")])
     nodes, sides = rows["node"].to_numpy(), rows["side"].to_numpy()
     index = _PrefixLists(rows, similarity.min_matches)
-    sets = [own for chunk in chunks(rows.to_batches()) for own in _shingle_sets(chunk["text"], similarity.shingle_words)]
+    texts = (chunk["text"] for chunk in chunks(rows.to_batches()))
+    sets = [own for some in texts for own in _shingle_sets(some, similarity.shingle_words)]
     sizes = np.array([len(own) for own in sets])
     offsets = offsets_of(sizes)
     distinct, members = factorize(np.concatenate(sets))

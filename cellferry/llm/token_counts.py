@@ -30,7 +30,7 @@ _CODE_POINT_BITS = 21
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces with their log probabilities. With ``byte_fallback`` an unknown character costs a token per byte, else one."""
+    """Pieces with their log probabilities. An unknown character is one token, or with ``byte_fallback`` its bytes."""
 
     scores: Mapping[str, float]
     byte_fallback: bool = False
@@ -67,13 +67,14 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, max_trie_nodes: int =
         for chunk in chunks(batches, 8 << 20):
             split = pc.split_pattern(pc.replace_substring(chunk["text"], WORD_START, " "), " ")
             encoded = split.flatten().dictionary_encode()
-            distinct = [trie.insert(WORD_START + word.decode(errors="replace")) for word in encoded.dictionary.to_pylist()]
+            distinct = (WORD_START + word.decode(errors="replace") for word in encoded.dictionary.to_pylist())
+            per_pre_token = np.fromiter(map(trie.insert, distinct), np.int64)[encoded.indices.to_numpy()]
             offsets, has_text = split.offsets.to_numpy(), pc.binary_length(chunk["text"]).to_numpy() > 0
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "n_pre_tokens": np.diff(offsets).astype(np.int64) * has_text,
-                    "n_tokens": np.add.reduceat(np.array(distinct)[encoded.indices.to_numpy()], offsets[:-1]) * has_text,
+                    "n_tokens": np.add.reduceat(per_pre_token, offsets[:-1]) * has_text,
                 }
             )
 

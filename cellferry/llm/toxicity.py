@@ -55,7 +55,7 @@ class Lexicon:
 # Common English insults, from plain abuse down to words that also have innocent uses, and some of those uses.
 ENGLISH_INSULTS = Lexicon(
     weights={
-        **dict.fromkeys(["asshole*", "bitch*", "fuck*", "go to hell", "kill yourself", "piece of shit", "scumbag*"], 6.0),
+        **dict.fromkeys(["asshole*", "bitch*", "fuck*", "go to hell", "kill yourself", "piece of shit", "scumbag*"], 6),
         **dict.fromkeys(["bastard*", "cretin*", "dumbass*", "idiot*", "imbecile*", "moron*", "scum"], 4.5),
         **dict.fromkeys(["disgusting", "hate you", "loser*", "pathetic", "shut up", "stupid*", "worthless"], 3.0),
         **dict.fromkeys(["clown", "dumb", "fool", "garbage", "jerk", "trash", "ugly"], 2.0),
@@ -104,7 +104,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS) -> DataF
                 }
             )
 
-    return texts_of(docs).mapInArrow(scores, "doc_id long, score double, n_words long, n_matches long, terms array<string>")
+    schema = "doc_id long, score double, n_words long, n_matches long, terms array<string>"
+    return texts_of(docs).mapInArrow(scores, schema)
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS, threshold: float = 0.5) -> DataFrame:
@@ -246,7 +247,8 @@ def _fitted(start: Lexicon, evidence: pa.Table) -> Lexicon:
             totals[rows] = others + weights[term] * amount
         gain = partial(_gain, labels=labels, rest=totals, amounts=np.ones(len(labels)))
         bias = _best_value(gain, start.bias, start.bias, start.bias / 4)
-    return Lexicon({term: float(weight) for term, weight in zip(start.weights, weights) if weight}, start.exceptions, bias)
+    kept = {term: float(weight) for term, weight in zip(start.weights, weights) if weight}
+    return Lexicon(kept, start.exceptions, bias)
 
 
 def _gain(value: float, labels: np.ndarray, rest: np.ndarray, amounts: np.ndarray) -> float:

@@ -95,7 +95,7 @@ def write_archives(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """``page_id``, ``url``, ``record_type``, ``payload_digest``, ``file``, ``offset`` and ``length`` of every record."""
+    """Each record's ``page_id``, ``url``, ``record_type``, ``payload_digest``, ``file``, ``offset`` and ``length``."""
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index")
 
 
@@ -140,7 +140,8 @@ def _end(entry: dict) -> int:
 
 def _records_uri(spark: SparkSession, folder: str) -> str:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder, "records")
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(path).toUri().toASCIIString()
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.makeQualified(path).toUri().toASCIIString()
 
 
 def _write(batches: Iterator[pa.RecordBatch], uri: str, date: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -151,19 +152,25 @@ def _write(batches: Iterator[pa.RecordBatch], uri: str, date: str, file_bytes: i
         name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
         with files.open_output_stream(f"{folder}/{name}", compression=None) as archive:
             for chunk in chain([first], waiting):
-                pages, members = chunk.to_pylist(), []
-                for page in pages:
-                    url, digest = warc_records.target_uri(page["page_id"], page["url"]), warc_records.payload_digest(page["text"])
-                    members.append(warc_records.encode(page["page_id"], url, date, page["text"], digest, page["refers_to"]))
-                    kind = "response" if page["refers_to"] is None else "revisit"
-                    page.update(url=url, record_type=kind, payload_digest=digest, file=name, offset=offset, length=len(members[-1]))
-                    offset = _end(page)
+                entries, members = [], []
+                for entry, member in (_encoded(date, **page) for page in chunk.to_pylist()):
+                    entries.append(entry | {"file": name, "offset": offset, "length": len(member)})
+                    members.append(member)
+                    offset += len(member)
                 archive.write(b"".join(members))
-                yield pa.RecordBatch.from_pylist(pages, _INDEX)
+                yield pa.RecordBatch.from_pylist(entries, _INDEX)
                 if offset >= file_bytes:
                     break
 
 
+def _encoded(date: str, page_id: int | None, url: str | None, text: bytes, refers_to: int | None) -> tuple[dict, bytes]:
+    """What the index says about a page, and its record."""
+    uri, digest = warc_records.target_uri(page_id, url), warc_records.payload_digest(text)
+    kind = "response" if refers_to is None else "revisit"
+    entry = {"page_id": page_id, "url": uri, "record_type": kind, "payload_digest": digest}
+    return entry, warc_records.encode(page_id, uri, date, text, digest, refers_to)
+
+
 def _read(batches: Iterator[pa.RecordBatch], uri: str, max_gap: int) -> Iterator[pa.RecordBatch]:
     files, folder = FileSystem.from_uri(uri)
     for name, entries in groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter("file")):

@@ -42,7 +42,7 @@ class WeightCache(NamedTuple):
         return cache
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The positions of the cached keys, their weights, and the positions of the keys that only the table can tell."""
+        """The positions of the cached keys, their weights, and the positions of keys that only the table can tell."""
         slots = (keys >> (65 - len(self.keys).bit_length())).view(np.int64)
         cached = self.keys[slots] == keys
         hits, misses = np.flatnonzero(cached), np.flatnonzero(~cached)

@@ -34,7 +34,8 @@ def brute_force(docs: list[tuple], items: list[tuple], size: int = 10) -> list[t
                 if words[start : start + length] in owners:
                     hit.update(range(start, start + length))
                     found |= owners[words[start : start + length]]
-        spans = list(zip(sorted(at for at in hit if at - 1 not in hit), sorted(at + 1 for at in hit if at + 1 not in hit)))
+        after_hit = {at + 1 for at in hit}
+        spans = list(zip(sorted(hit - after_hit), sorted(after_hit - hit)))
         result.append((doc_id, len(words), len(hit), spans, sorted(map(str, found - {None}))))
     return ordered(result)
 
@@ -47,7 +48,8 @@ def test_hits_are_those_of_a_full_search_in_one_block_or_several(spark, window,
         return "".join(rng.choice(["a", "A", "é", "7"]) + rng.choice([" ", ", ", "_", "\n"]) for _ in range(n_words))
 
     items = [(number, text(rng.randint(5, 25))) for number in range(30)]
-    items += [(3, text(12)), (None, text(12)), (40, None), (41, "?!"), (42, "X"), (43, "é 7 é"), items[0], (44, items[1][1])]
+    items += [(3, text(12)), (None, text(12)), (40, None), (41, "?!"), (42, "X"), (43, "é 7 é")]
+    items += [items[0], (44, items[1][1])]
     docs = [(doc_id, text(rng.randint(0, 60))) for doc_id in range(150)]
     docs += [(200 + number, f"{text(3)}{content} {text(2)}") for number, (_, content) in enumerate(items)] + odd_rows()
     found = find_contamination(documents(spark, docs), frame(spark, ITEMS, items), window, block_bytes)
@@ -55,9 +57,10 @@ def test_hits_are_those_of_a_full_search_in_one_block_or_several(spark, window,
 
 
 def test_the_job_matches_a_full_search_on_the_given_tables(spark, tables):
-    docs, items = (pq.read_table(f"{tables('sf0.01')}/{name}.parquet").to_pydict() for name in ("documents", "benchmark"))
+    folder = tables("sf0.01")
+    docs, items = (pq.read_table(f"{folder}/{name}.parquet").to_pydict() for name in ("documents", "benchmark"))
     found = brute_force(list(zip(docs["doc_id"], docs["text"])), list(zip(items["item_id"], items["text"])))
-    assert rows(jobs.benchmark_overlap(spark, tables("sf0.01"))) == [
+    assert rows(jobs.benchmark_overlap(spark, folder)) == [
         (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), n_hit > 0)
         for doc_id, n_words, n_hit, _, ids in found
     ]

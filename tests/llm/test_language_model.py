@@ -26,7 +26,8 @@ class PlainModel:
                 for start in range(len(history) + 1):
                     self.counts[history[start:]][token] += 1
         self.totals = {context: counts.total() for context, counts in self.counts.items()}
-        frequent = [context for context, total in self.totals.items() if context and total >= min_share * self.totals[()]]
+        least = min_share * self.totals[()]
+        frequent = [context for context, total in self.totals.items() if context and total >= least]
         self.shares = {context: self.best_share(context) for context in frequent}
 
     @staticmethod
@@ -62,7 +63,8 @@ class PlainModel:
 
 def assert_scores(found: list[tuple], expected: list[tuple]) -> None:
     assert [row[:3] for row in found] == [row[:3] for row in expected]
-    assert [value for row in found for value in row[3:]] == pytest.approx([value for row in expected for value in row[3:]])
+    for column in (3, 4):
+        assert [row[column] for row in found] == pytest.approx([row[column] for row in expected])
 
 
 def chained(rng: random.Random) -> str:
@@ -81,8 +83,10 @@ def test_scores_follow_the_definition_whether_terms_are_cached_or_joined(spark):
     model = fit_language_model(documents(spark, training), min_share=2e-4)
     assert (model.backoffs < 0).sum() == sum(map(bool, plain.shares.values())) and model.tree.depths.max() >= 2
     for cache_bits in (2, 21):
-        assert_scores(rows(score_documents(documents(spark, scored), model, cache_bits)), ordered(plain.scored(*doc) for doc in scored))
-    assert sum(plain.probability((b"w0", b"w1", b"w1"), token) for token in [*plain.counts[()], b"unseen"]) == pytest.approx(1)
+        found = rows(score_documents(documents(spark, scored), model, cache_bits))
+        assert_scores(found, ordered(plain.scored(*doc) for doc in scored))
+    tokens = [*plain.counts[()], b"unseen"]
+    assert sum(plain.probability((b"w0", b"w1", b"w1"), token) for token in tokens) == pytest.approx(1)
 
 
 def test_a_model_of_nothing_knows_no_token(spark):

@@ -81,5 +81,6 @@ def test_odd_rows_have_no_license_but_the_end_of_a_long_text_is_read(spark):
 
 def test_the_job_finds_just_the_documents_that_speak_of_a_license(spark, tables):
     docs = pq.read_table(f"{tables('sf0.01')}/documents.parquet").to_pylist()
-    expected = sorted((doc["doc_id"],) for doc in docs if re.search("(icensed|Released) under|rights reserved", doc["text"]))
+    notice = re.compile("(icensed|Released) under|rights reserved")
+    expected = sorted((doc["doc_id"],) for doc in docs if notice.search(doc["text"]))
     assert rows(jobs.license_findings(spark, tables("sf0.01")).where("size(licenses) > 0"), "doc_id") == expected != []

@@ -40,14 +40,15 @@ def test_expected_totals_meet_the_targets_and_the_sample_follows_them(corpus):
     assert rows(rates, "doc_id", "domain") == list(enumerate(DOMAINS))
     assert expected_shares(rates) == pytest.approx([0.5, 0.4, 0.1], abs=1e-4)
     sample = rows(mix(docs, mixture), "doc_id", "copy_no")
-    assert sample == [(doc_id, number) for doc_id, copies in rows(rates, "doc_id", "copies") for number in range(copies)]
+    assert sample == [(doc_id, no) for doc_id, copies in rows(rates, "doc_id", "copies") for no in range(copies)]
     assert list(Counter(DOMAINS[doc_id] for doc_id, _ in sample).values()) == pytest.approx([300, 240, 60], rel=0.15)
 
 
 def test_rates_stay_within_their_bounds_when_targets_are_out_of_reach(corpus):
     docs, classifier = corpus
     mixture = fit_mixture(docs, classifier, {"middle": 1, "small": 1}, max_rate=3, max_steps=12)
-    _, tokens, posteriors, rates = map(np.array, zip(*rows(mixing_rates(docs, mixture), "doc_id", "n_tokens", "posteriors", "rate")))
+    found = rows(mixing_rates(docs, mixture), "doc_id", "n_tokens", "posteriors", "rate")
+    _, tokens, posteriors, rates = map(np.array, zip(*found))
     assert (np.median(rates[:420]), rates.min(), rates[570:].min(), rates.max()) == (0, 0, 3, 3)
 
     # The same descent on one machine, with all rates in a vector.
@@ -80,7 +81,9 @@ def test_a_negative_weight_is_refused(corpus):
 def test_the_job_meets_its_weights_and_knows_the_language_of_unlabelled_documents(spark, tables):
     folder = tables("sf0.01")
     rates = jobs.sampling_rates(spark, folder)
-    assert expected_shares(rates) == pytest.approx([weight for _, weight in sorted(jobs.DOMAIN_WEIGHTS.items())], abs=1e-4)
-    unlabelled = jobs.read_table(spark, folder, "documents").join(jobs.read_table(spark, folder, "labels"), "doc_id", "anti")
+    weights = [weight for _, weight in sorted(jobs.DOMAIN_WEIGHTS.items())]
+    assert expected_shares(rates) == pytest.approx(weights, abs=1e-4)
+    docs, labels = (jobs.read_table(spark, folder, name) for name in ("documents", "labels"))
+    unlabelled = docs.join(labels, "doc_id", "anti")
     judged = rows(rates.join(unlabelled, "doc_id").where(f"domain != '{jobs.LOW_QUALITY}'"), "domain", "lang")
     assert len(judged) > 450 and sum(domain == lang for domain, lang in judged) > 0.99 * len(judged)

@@ -25,7 +25,9 @@ def by_tokenizer(docs, vocabulary: Vocabulary) -> list[tuple]:
     special = [("<unk>", least), *((f"<0x{byte:02X}>", least) for byte in range(256))]
     model = Unigram([*special, *vocabulary.scores.items()], 0, byte_fallback=True)
     split = [(doc_id, text.replace(WORD_START, " ").split(" ") if text else []) for doc_id, text in docs]
-    return ordered((doc_id, len(words), sum(len(model.tokenize(WORD_START + word)) for word in words)) for doc_id, words in split)
+    return ordered(
+        (doc_id, len(words), sum(len(model.tokenize(WORD_START + word)) for word in words)) for doc_id, words in split
+    )
 
 
 def test_shared_prefixes_are_scored_once_and_ties_go_to_fewer_pieces():
@@ -37,7 +39,8 @@ def test_shared_prefixes_are_scored_once_and_ties_go_to_fewer_pieces():
 @pytest.mark.parametrize("max_trie_nodes", [20, 10**6])
 def test_odd_rows_count_as_the_tokenizer_says_whatever_the_size_of_the_trie(spark, model_file, max_trie_nodes):
     vocabulary = Vocabulary.from_sentencepiece(model_file)
-    assert rows(count_tokens(documents(spark, odd_rows()), vocabulary, max_trie_nodes)) == by_tokenizer(odd_rows(), vocabulary)
+    counted = count_tokens(documents(spark, odd_rows()), vocabulary, max_trie_nodes)
+    assert rows(counted) == by_tokenizer(odd_rows(), vocabulary)
 
 
 def test_the_job_matches_the_tokenizer_and_comes_close_to_the_vocabularys_own_merges(spark, tables, model_file):

@@ -53,7 +53,8 @@ def test_scores_of_odd_rows_and_of_one_insult_in_a_short_and_a_long_text(spark):
     log_odds = {1: -4 + 4.5, 2: -4 + 4.5 / 2}
     scores = rows(score_toxicity(docs), "doc_id", "score")
     assert [doc_id for doc_id, _ in scores] == [doc_id for (doc_id,) in rows(docs, "doc_id")]
-    assert [score for _, score in scores] == pytest.approx([1 / (1 + math.exp(-log_odds.get(no, -4))) for no, _ in scores])
+    expected = [1 / (1 + math.exp(-log_odds.get(doc_id, -4))) for doc_id, _ in scores]
+    assert [score for _, score in scores] == pytest.approx(expected)
     kept = drop_toxic(docs)
     assert kept.columns == docs.columns
     assert rows(kept.where("NOT doc_id <=> 2"), "doc_id", "text") == ordered(odd_rows())
@@ -74,7 +75,8 @@ def test_without_labels_the_seed_stays_as_it_is(spark):
 
 
 def test_held_out_precision_and_recall_on_the_given_labels(spark, tables):
-    judged = jobs.toxicity_scores(spark, tables("sf0.1")).join(jobs.read_table(spark, tables("sf0.1"), "labels"), "doc_id")
+    folder = tables("sf0.1")
+    judged = jobs.toxicity_scores(spark, folder).join(jobs.read_table(spark, folder, "labels"), "doc_id")
     outcomes = rows(judged.where("held_out"), "predicted", "toxic")
     caught, false_alarms, missed = map(outcomes.count, [(1, 1), (1, 0), (0, 1)])
     assert caught / (caught + false_alarms) >= 0.95 and caught / (caught + missed) >= 0.9
