@@ -136,11 +136,13 @@ def _links(scratch: Scratch, members: DataFrame, texts: DataFrame, similarity: L
     """Verified pairs of lines that connect everything that all similar pairs of a bucket would."""
     own = F.struct("copies", "node")
     pivots = scratch.table(members.groupBy("bucket").agg(F.max(own).alias("pivot")))
-    spokes = members.join(pivots, "bucket").selectExpr("node", "pivot.node AS other", "pivot").where("node != other")
-    stars = scratch.table(_verified(scratch.table(spokes.distinct()), texts, similarity))
+    spokes = scratch.table(members.join(pivots, "bucket").where("node != pivot.node").drop("copies"))
+    with_pivot = spokes.selectExpr("node", "pivot.node AS other", "pivot").distinct()
+    stars = scratch.table(_verified(scratch.table(with_pivot), texts, similarity))
 
+    # A pivot has now met all of its bucket, so only the spokes remain.
     labels = scratch.table(stars.groupBy("node").agg(F.max("pivot")["node"].alias("label")))
-    labelled = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
+    labelled = spokes.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
     remaining = unsettled(scratch, scratch.table(labelled), similarity.tile_side)
     others = _verified(scratch.table(_close_pairs(scratch, remaining, texts, similarity)), texts, similarity)
     return stars.select("node", "other").unionByName(others)
@@ -179,13 +181,9 @@ def _close_pairs(scratch: Scratch, members: DataFrame, texts: DataFrame, similar
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The rows of ``pairs`` whose ``node`` and ``other`` are similar enough, by their whole shingle sets."""
     both = pairs.join(texts, "node").join(texts.toDF("other", "other_line"), "other")
-    sets = F.struct(_shingle_set("line", similarity).alias("a"), _shingle_set("other_line", similarity).alias("b"))
-    percent = similarity.min_percent
-    return (
-        both.select(*pairs.columns, once(sets).alias("sets"))
-        .where(f"{100 + percent}L * size(array_union(sets.a, sets.b)) <= 100L * (size(sets.a) + size(sets.b))")
-        .drop("sets")
-    )
+    sets = both.withColumns({"a": _shingle_set("line", similarity), "b": _shingle_set("other_line", similarity)})
+    similar = F.expr(f"{100 + similarity.min_percent}L * size(array_union(a, b)) <= 100L * (size(a) + size(b))")
+    return sets.select(*pairs.columns, once(similar).alias("similar")).where("similar").drop("similar")
 
 
 def _code_units(line: str) -> Column:
