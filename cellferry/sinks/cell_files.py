@@ -8,6 +8,7 @@ one scan read the files of many loads.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ MIN_CELLS_PER_TASK = 10_000
 
 _TABLE_FOLDER = "table"
 _FAMILY_FOLDER = "column_family"
+_RANGE_FOLDER = re.compile(f".*/{_FAMILY_FOLDER}=([^/]*)/range_id=([0-9]+)")
 
 
 def files_for(spark: SparkSession, cell_count: int) -> int:
@@ -110,12 +112,10 @@ def table_folders(workspace: Workspace, path: str) -> dict[str, str]:
 
 
 def range_folders(workspace: Workspace, path: str) -> dict[tuple[str, int], str]:
-    """The folder of each family and key range within one table's cell files."""
-    return {
-        (name_of(family.name.removeprefix(f"{_FAMILY_FOLDER}=")), int(key_range.name.partition("=")[2])): key_range.path
-        for family in workspace.entries(path)
-        for key_range in workspace.entries(family.path)
-    }
+    """The folder of each family and key range within one table's cell files, or within one such folder."""
+    below = (key_range.path for family in workspace.entries(path) for key_range in workspace.entries(family.path))
+    folders = [path] if _RANGE_FOLDER.fullmatch(path) else below
+    return {(name_of(found[1]), int(found[2])): found[0] for found in map(_RANGE_FOLDER.fullmatch, folders)}
 
 
 def _with_folders(df: DataFrame, split_keys: Sequence[str] | Catalog, outer: dict[str, Column]) -> DataFrame:
