@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     add("dump", _dump, "database", "table").add_argument("--encoding", default=SIMPLIFIED_CHINESE)
     load_dump = add("load-dump", _load_dump, "table", "data_date")
     load_dump.add_argument("--path", help="a dump's file or folder; by default the table's last dump")
+    load_dump.add_argument("--columns", nargs="+", help="the dump's columns; by default the configured ones")
     load_dump.add_argument("--encoding", default=SIMPLIFIED_CHINESE)
     add("roll-back", _roll_back, "data_date")
     add("compact", _compact).add_argument("table", nargs="?", help="by default all tables")
@@ -102,12 +103,18 @@ def _dump(settings: SettingsFile, target: Target, database: str, table: str, enc
 
 
 def _load_dump(
-    settings: SettingsFile, target: Target, table: str, data_date: str, path: str | None, encoding: str
+    settings: SettingsFile,
+    target: Target,
+    table: str,
+    data_date: str,
+    path: str | None,
+    columns: list[str] | None,
+    encoding: str,
 ) -> str:
     """Load the quoted code-page files of a dump as one batch."""
     spec = settings.layouts[table]
     path = path or target.workspace.current(dump_folder(table))
-    return _summary(load_dump_files(path, spec, data_date, target, encoding), target)
+    return _summary(load_dump_files(path, spec, data_date, target, encoding, columns), target)
 
 
 def _roll_back(settings: SettingsFile, target: Target, data_date: str) -> str:

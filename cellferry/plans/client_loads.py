@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellferry.errors import MissingInput
+from cellferry.errors import BadSettings, MissingInput
 from cellferry.functions.codepages import SIMPLIFIED_CHINESE
 from cellferry.functions.printing import find_fields
 from cellferry.operators.dedup import dedup_last
@@ -88,10 +89,16 @@ def load_dump(dump: DataFrame, spec: LoadSpec, workspace: Workspace, encoding: s
 
 
 def load_dump_files(
-    path: str, spec: LoadSpec, data_date: str, target: Target, encoding: str = SIMPLIFIED_CHINESE
+    path: str,
+    spec: LoadSpec,
+    data_date: str,
+    target: Target,
+    encoding: str = SIMPLIFIED_CHINESE,
+    columns: Sequence[str] | None = None,
 ) -> LedgerEntry:
     """Load the file or folder of a code-page dump as one batch.
 
+    ``columns`` names the dump's fields in order, the key first, if they aren't just the spec's columns.
     Per key, the sound record with the highest ``order_by`` wins whole, numbers counting as numbers.
     After that, the last in the files does. Null gives no cell, while the quoted empty string does.
     Damaged and keyless records are quarantined with their bytes, and supersede nothing.
@@ -100,20 +107,25 @@ def load_dump_files(
         BadArguments: The data date is malformed.
         UnknownTable: The target lacks the table.
         UnknownFamily: The target lacks the family.
+        BadSettings: The dump lacks a column of the spec or of its order, or doesn't start with the key.
         MissingInput: There is nothing at ``path``.
     """
     batch, workspace = Batch(spec.table, data_date), target.workspace
     target.snapshot().catalog.require(spec)
     if not path or not workspace.exists(path):
         raise MissingInput(f"there is no dump at {path!r}")
-    parsed = read_dump(target.spark, workspace.path(path), len(spec.columns), encoding)
+    columns = list(columns or spec.columns)
+    if columns[0].lower() != spec.key.lower():
+        raise BadSettings(f"{spec.table}: a dump's first column must be the key")
+    parsed = read_dump(target.spark, workspace.path(path), len(columns), encoding)
+    order = [form for text in _fields(columns, spec.order_by) for form in (text.try_cast("decimal(38,12)"), text)]
     is_sound = F.col("reason").isNull()
     # Every damaged record is a key of its own, so a single pass serves both the load and the quarantine.
     judged = parsed.select(
         F.when(is_sound, F.col("row_key")).alias("row_key"),
         F.when(~is_sound, F.struct("record_id", "raw_bytes", "reason")).alias("damaged"),
-        F.struct(*_printed_order(spec), "record_id").alias("rank"),
-        "fields",
+        F.struct(*order, "record_id").alias("rank"),
+        F.array(*_fields(columns, spec.columns)).alias("fields"),
     )
     with cached(dedup_last(judged, ["row_key", "damaged"], "rank").drop("rank")) as last:
         records = last.where("damaged IS NULL").withColumns(batch.as_columns())
@@ -125,11 +137,10 @@ def load_dump_files(
     return target.publish(entries)[0]
 
 
-def _printed_order(spec: LoadSpec) -> list[Column]:
-    """What sorts printed ``fields`` by the spec's order: each as a number if it is one, then as text."""
-    printed = T.StructType([T.StructField(name, T.StringType()) for name in spec.columns])
-    texts = [F.get("fields", spec.columns.index(field.name)) for field in find_fields(printed, spec.order_by)]
-    return [form for text in texts for form in (text.try_cast("decimal(38,12)"), text)]
+def _fields(columns: Sequence[str], names: Sequence[str]) -> list[Column]:
+    """The entries of ``fields`` for some of a dump's columns."""
+    schema = T.StructType([T.StructField(column, T.StringType()) for column in columns])
+    return [F.get("fields", columns.index(field.name)) for field in find_fields(schema, names)]
 
 
 def _accept_spools(lines: DataFrame, layouts: Layouts, target: Target, *statuses: str) -> tuple[DataFrame, list[Batch]]:
