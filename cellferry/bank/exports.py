@@ -16,8 +16,7 @@ from cellferry.bank.tables import (
     read_catalog,
     read_layouts,
 )
-from cellferry.functions.codepages import SIMPLIFIED_CHINESE, leading_fields, unquote_field, with_transcoded
-from cellferry.functions.evaluation import once
+from cellferry.functions.codepages import SIMPLIFIED_CHINESE, unquote_field, with_transcoded
 from cellferry.plans import client_loads, exports
 from cellferry.settings import Layouts
 from cellferry.sinks import dumps
@@ -25,14 +24,17 @@ from cellferry.sources import scan_batches
 from cellferry.sources.dumps import read_dump_records
 from cellferry.workspace import Workspace
 
+_KEY_AND_NUMBER = r'\A((?:"[^"]*+")*+),([^,]*)'
+
 
 def export_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump all risk results in the Simplified Chinese code page, and return the records as the files hold them."""
     path = dumps.export_encoded(read(spark, data_dir, "risk_results"), Workspace.scratch(spark), RISK_RESULTS.table)
     records = with_transcoded(read_dump_records(spark, path), record=F.decode("raw_bytes", SIMPLIFIED_CHINESE))
-    return records.withColumn("written", once(leading_fields(F.col("record"), ","))).select(
-        unquote_field(F.get("written", 0)).alias("req_id"),
-        F.get("written", 1).cast("long").alias("seq_no"),
+    key, number = (F.regexp_extract("record", _KEY_AND_NUMBER, group) for group in (1, 2))
+    return records.select(
+        unquote_field(key).alias("req_id"),
+        number.try_cast("long").alias("seq_no"),
         "record",
         F.length("raw_bytes").cast("long").alias("byte_count"),
     )

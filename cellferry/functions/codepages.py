@@ -42,12 +42,6 @@ def check_dump_delimiter(delimiter: str) -> None:
         raise BadArguments(f"a dump cannot be delimited by {delimiter!r}")
 
 
-def quote_field(value: Column) -> Column:
-    """A value in double quotes, with inner quotes doubled; null stays null."""
-    quote = F.lit(QUOTE)
-    return F.concat(quote, F.replace(value, quote, F.lit(2 * QUOTE)), quote)
-
-
 def unquote_field(field: Column) -> Column:
     """A field's value: quotes undone, and null where the field is nothing at all."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit(2 * QUOTE), F.lit(QUOTE))

@@ -6,16 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellferry.functions.codepages import (
-    SIMPLIFIED_CHINESE,
-    check_dump_delimiter,
-    fits_code_page,
-    quote_field,
-    with_transcoded,
-)
-from cellferry.functions.evaluation import once
-from cellferry.functions.literals import constant, quoted_name
-from cellferry.functions.printing import printed_fields
+from cellferry.functions.codepages import QUOTE, SIMPLIFIED_CHINESE, check_dump_delimiter, with_transcoded
+from cellferry.functions.literals import quoted_name
+from cellferry.functions.printing import PRINTED_SHAPES, printed_columns, value_kind
 from cellferry.runtime import session_settings
 from cellferry.settings.batches import folder_name
 from cellferry.sinks.quarantine import quarantine
@@ -24,18 +17,26 @@ from cellferry.workspace import Workspace
 # Records may hold line breaks, so a reader cannot split a dump file; this keeps each one small.
 RECORDS_PER_FILE = 50_000
 
-_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+# Both outputs are written without sorting, and a wide table's generated code stays small enough to be compiled.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "3", "spark.sql.codegen.hugeMethodLimit": "8000"}
 _LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
-def dump_record(fields: Column, schema: T.StructType, delimiter: str = ",") -> Column:
-    """Printed fields as one record: numbers bare, other values quoted and null as nothing at all."""
-    quoted = constant([not isinstance(field.dataType, T.NumericType) for field in schema], "array<boolean>")
-    written = F.zip_with(fields, quoted, lambda field, quote: F.when(quote, quote_field(field)).otherwise(field))
-    return F.array_join(written, delimiter, "")
+def dump_record(schema: T.StructType, delimiter: str = ",") -> Column:
+    """A row as one record: numbers bare, other values quoted and null as nothing at all."""
+
+    def written(text: str, data_type: T.DataType) -> str:
+        if value_kind(data_type) not in PRINTED_SHAPES:
+            text = f"replace({text}, '{QUOTE}', '{2 * QUOTE}')"
+        if not isinstance(data_type, T.NumericType):
+            text = f"concat('{QUOTE}', {text}, '{QUOTE}')"
+        return f"coalesce({text}, '')"
+
+    fields = map(written, printed_columns(schema.fields), (field.dataType for field in schema))
+    return F.concat_ws(delimiter, F.expr(f"array({', '.join(fields)})"))
 
 
 def dump_folder(table: str) -> str:
@@ -53,15 +54,16 @@ def export_encoded(
     """
     check_dump_delimiter(delimiter)
     spark, name, text = workspace.spark, folder_name(table), F.col("_text")
-    printed = df.withColumn("_text", once(dump_record(printed_fields(df.schema.fields), df.schema, delimiter)))
-    judged = with_transcoded(printed, _fits=fits_code_page(text, encoding))
+    printed = df.withColumn("_text", dump_record(df.schema, delimiter))
+    encoded = with_transcoded(printed, _bytes=F.encode(text, encoding))
+    judged = with_transcoded(encoded, _fits=F.decode("_bytes", encoding) == text)
     # The cast keeps the bytes as they are, and the text writer doesn't look at them. It takes unfit rows as JSON.
     whole_row = F.to_json(F.struct(*map(quoted_name, df.columns)), _LOSSLESS_JSON)
-    line = F.when(F.col("_fits"), F.encode(text, encoding).cast("string")).otherwise(whole_row)
-    lines = with_transcoded(judged, _line=line).selectExpr("_fits AS fits", "_line")
+    line = F.when(F.col("_fits"), F.col("_bytes").cast("string")).otherwise(whole_row)
+    lines = judged.select(F.col("_fits").alias("fits"), line.alias("line"))
 
     def write(path: str) -> None:
-        with session_settings(spark, _WRITE_WITHOUT_SORTING):
+        with session_settings(spark, _WRITE_SETTINGS):
             lines.write.option("maxRecordsPerFile", RECORDS_PER_FILE).partitionBy("fits").text(path)
         unfit = [entry.path for entry in workspace.entries(path) if entry.name == "fits=false"]
         rows = spark.read.options(**_LOSSLESS_JSON).json(unfit, df.schema, mode="FAILFAST")
