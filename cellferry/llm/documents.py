@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.llm.scratch import join_side
-from cellferry.llm.shipping import ship_library
+from cellferry.llm.shipping import prepare_workers
 
 
 def utf8(column: str = "text") -> Column:
@@ -23,7 +23,7 @@ def row_key() -> Column:
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     """``doc_id``, ``text`` as bytes and any ``more`` columns, ready for this package's task functions."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text"), *more)
 
 

@@ -26,7 +26,7 @@ from cellferry.llm.arrays import chunks, lists
 from cellferry.llm.documents import fresh_name, keyed_texts, row_key, utf8
 from cellferry.llm.domains import DomainClassifier
 from cellferry.llm.scratch import Scratch
-from cellferry.llm.shipping import ship_library
+from cellferry.llm.shipping import prepare_workers
 from cellferry.llm.words import count_words
 
 _PROFILE = "row_key long, doc_id long, n_tokens long, posteriors array<double>, rate double"
@@ -118,7 +118,7 @@ def mix(docs: DataFrame, mixture: Mixture, number: str = "copy_no") -> DataFrame
 
     A row's copies are counted from 0 in the column named by ``number``, which replaces an input column of that name.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def rate(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -1,4 +1,4 @@
-"""Sending this library to the executors, so that it has to be installed only where jobs are submitted."""
+"""What a session sends to the Python workers: this library, and texts in batches of bounded size."""
 
 from __future__ import annotations
 
@@ -13,11 +13,25 @@ from pyspark.sql import SparkSession
 
 from cellferry.runtime import shared_folder
 
+BATCH_BYTES = 12 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Make a session ready for this package's task functions.
+
+    Each batch is copied several times outside the JVM's heap, so unless the session has chosen a
+    size, it is lowered to ``BATCH_BYTES``. The setting stays, because results are computed lazily.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Add the library to the executors' Python path, once per application.
 
     A library that was itself imported from an archive, as with ``--py-files``, is there already.

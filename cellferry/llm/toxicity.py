@@ -8,7 +8,7 @@ with the words and stems that mark toxic documents in a labelled sample, and adj
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -18,14 +18,14 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cellferry.llm.arrays import chunks, run_offsets, tally
 from cellferry.llm.documents import labelled_sample, texts_of, utf8
 from cellferry.llm.folding import fold
 from cellferry.llm.scratch import Scratch
-from cellferry.llm.shipping import ship_library
+from cellferry.llm.shipping import prepare_workers
 
 PIVOT_WORDS = 100
 STEM_LETTERS = range(4, 9)
@@ -110,7 +110,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS) -> DataF
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS, threshold: float = 0.5) -> DataFrame:
     """The rows that score below ``threshold``."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     @F.arrow_udf("double")
@@ -153,8 +153,8 @@ def learn_lexicon(
             .orderBy(deviations.desc(), F.length("term").desc(), "term")
             .limit(max_terms)
         )
-        start = replace(seed, weights={row.term: 0.0 for row in candidates.collect()} | dict(seed.weights))
-        evidence = examples.mapInArrow(partial(_evidence, lexicon=start), "label boolean, loads map<int, double>")
+        start = replace(seed, weights=dict.fromkeys(_telling(candidates.collect()), 0.0) | dict(seed.weights))
+        evidence = examples.mapInArrow(partial(_evidence, lexicon=start), "label boolean, loads map<int, float>")
         return _fitted(start, evidence.toArrow())
 
 
@@ -203,8 +203,9 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean examples of a chunk each word and stem occurs."""
-    for chunk in chunks(batches, 8 << 20):
-        split = pc.ascii_split_whitespace(pa.array(_folded(chunk["text"])))
+    for chunk in chunks(batches, 4 << 20):
+        folded = pa.concat_arrays([pa.array(_folded(piece["text"])) for piece in chunks([chunk])])
+        split = pc.ascii_split_whitespace(folded)
         words, examples = split.flatten().dictionary_encode(), split.value_parent_indices().to_numpy()
         is_toxic = chunk["label"].to_numpy(zero_copy_only=False)
         for letters in (0, *STEM_LETTERS):
@@ -216,6 +217,15 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield found.filter(pc.greater(pc.utf8_length(terms.dictionary), letters))
 
 
+def _telling(candidates: Sequence[Row]) -> Iterator[str]:
+    """The terms without those that occur in the very same examples as an earlier term that extends them."""
+    alike: dict[tuple[int, int], list[str]] = defaultdict(list)
+    for term, n_toxic, n_clean in candidates:
+        if not any(longer.startswith(term.rstrip("*")) for longer in alike[n_toxic, n_clean]):
+            alike[n_toxic, n_clean].append(term)
+            yield term
+
+
 def _evidence(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     """Per example, what one unit of each matched term's weight adds to its log odds."""
     matcher, numbers = Matcher(lexicon), {term: number for number, term in enumerate(lexicon.weights)}
@@ -225,7 +235,7 @@ def _evidence(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[p
             [(numbers[term], count * factor) for term, count in matches.items()]
             for matches, factor in zip(found, _length_factor(n_words))
         ]
-        yield pa.record_batch({"label": chunk["label"], "loads": pa.array(loads, pa.map_(pa.int32(), pa.float64()))})
+        yield pa.record_batch({"label": chunk["label"], "loads": pa.array(loads, pa.map_(pa.int32(), pa.float32()))})
 
 
 def _fitted(start: Lexicon, evidence: pa.Table) -> Lexicon:
@@ -233,7 +243,7 @@ def _fitted(start: Lexicon, evidence: pa.Table) -> Lexicon:
     labels, loads = evidence["label"].to_numpy().astype(float), evidence["loads"].combine_chunks()
     by_term = np.argsort(loads.keys.to_numpy(), kind="stable")
     terms, amounts = loads.keys.to_numpy()[by_term], loads.items.to_numpy()[by_term]
-    examples = np.repeat(np.arange(len(labels)), np.diff(loads.offsets.to_numpy()))[by_term]
+    examples = np.repeat(np.arange(len(labels), dtype=np.int32), np.diff(loads.offsets.to_numpy()))[by_term]
     runs = run_offsets(terms)
     prior = np.array(list(start.weights.values()), float)
     weights, bias = prior.copy(), start.bias

@@ -25,7 +25,7 @@ from cellferry.llm import warc_records
 from cellferry.llm.arrays import chunks
 from cellferry.llm.documents import utf8
 from cellferry.llm.scratch import Scratch, join_side
-from cellferry.llm.shipping import ship_library
+from cellferry.llm.shipping import prepare_workers
 
 FILE_BYTES = 1 << 30
 MAX_GAP_BYTES = 64 << 10
@@ -75,7 +75,7 @@ def write_archives(
         file_bytes: A task begins another file beyond this size.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), utf8("html").alias("text"))
     rows = rows.withColumn("content", F.unhex(F.sha2("text", 256)))
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -110,7 +110,7 @@ def read_records(selected: DataFrame, folder: str, max_gap_bytes: int = MAX_GAP_
         revisit, the response's page) and ``payload`` (for a response), all as the archives hold them.
     """
     spark = selected.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     # The index is far smaller than what it stands for, so Spark must not merge its partitions by size.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     read = partial(_read, uri=_records_uri(spark, folder), max_gap=max_gap_bytes)
