@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellferry.errors import BadSettings
@@ -20,7 +20,7 @@ from cellferry.llm.graph import TILE, components, tiles, to_roots, unsettled
 from cellferry.llm.scratch import Scratch, join_side
 
 _SHINGLES_PER_ROW = 16
-_PARITY_WORDS = 16
+_PARITY_WORDS = [f"parity{number}" for number in range(16)]
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,9 @@ class LineSimilarity:
             raise BadSettings("sizes must be positive, and min_percent from 1 to 100")
 
 
-def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), removed: str = "n_removed") -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), removed: str = "n_removed"
+) -> DataFrame:
     """Keep one line of every group of similar lines: the first, by ``doc_id`` and then by place.
 
     Lines end at line feeds and are compared without outer spaces, tabs and carriage returns. Blank
@@ -122,7 +124,8 @@ def _banded(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     flips = [(j << 32) // coordinates - (1 << 31) for j in range(coordinates)]
     minima = [F.min(F.expr(f"least({', '.join(f'h{i} ^ int({flip})' for i in steps)})")) for flip in flips]
     buckets = [F.xxhash64(F.lit(band), *minima[band :: similarity.bands]) for band in range(similarity.bands)]
-    return hashed.groupBy("node").agg(F.count_if(F.col("start") == 1).alias("copies"), F.array(*buckets).alias("buckets"))
+    copies = F.count_if(F.col("start") == 1)
+    return hashed.groupBy("node").agg(copies.alias("copies"), F.array(*buckets).alias("buckets"))
 
 
 def _bucket_members(scratch: Scratch, banded: DataFrame) -> DataFrame:
@@ -149,32 +152,34 @@ def _links(scratch: Scratch, members: DataFrame, texts: DataFrame, similarity: L
 
 
 def _close_pairs(scratch: Scratch, members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The unconnected pairs of a bucket that a bound on their Jaccard similarity cannot rule out.
-
-    Every shingle toggles one bit of a line's parity words. Two sets differ in at least as many
-    shingles as their words differ in bits, so no similar pair is lost.
-    """
-    words = [f"parity{word}" for word in range(_PARITY_WORDS)]
-    toggles = [
-        F.expr(f"bit_xor(if(pmod(shingle >> 6, {len(words)}) = {word}, shiftleft(1L, int(shingle & 63)), 0L)) AS {name}")
-        for word, name in enumerate(words)
-    ]
-    parities = (
-        texts.join(members, "node", "left_semi")
-        .select("node", F.explode(_shingle_set("line", similarity)).alias("shingle"))
-        .groupBy("node")
-        .agg(F.count("*").alias("size"), *toggles)
-    )
-    loose, everyone = tiles(members.join(join_side(scratch.table(parities)), "node"))
-    apart = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in words)
+    """The unconnected pairs that their parities cannot rule out, each from the first bucket that it shares."""
+    parities = scratch.table(_parities(texts.join(members, "node", "left_semi"), similarity))
+    before = Window.partitionBy("node").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    described = members.withColumn("earlier", F.collect_list("bucket").over(before)).join(join_side(parities), "node")
+    loose, everyone = tiles(described)
+    apart = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _PARITY_WORDS)
     percent = similarity.min_percent
     return (
         loose.alias("a")
         .join(everyone.alias("b").hint("merge"), TILE)
         .where("a.label != b.label AND (a.node < b.node OR NOT b.loose)")
         .where(f"{100 + percent} * greatest({apart}, abs(a.size - b.size)) <= {100 - percent} * (a.size + b.size)")
+        .where("NOT arrays_overlap(a.earlier, b.earlier)")
         .selectExpr("a.node", "b.node AS other")
-        .distinct()
+    )
+
+
+def _parities(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line's set ``size`` and parity words, in which every shingle toggles one bit.
+
+    Two sets differ in at least as many shingles as their words differ in bits.
+    """
+    word, bit = f"pmod(shingle >> 6, {len(_PARITY_WORDS)})", "shiftleft(1L, int(shingle & 63))"
+    toggles = [f"bit_xor(if({word} = {number}, {bit}, 0L)) AS {name}" for number, name in enumerate(_PARITY_WORDS)]
+    return (
+        texts.select("node", F.explode(_shingle_set("line", similarity)).alias("shingle"))
+        .groupBy("node")
+        .agg(F.count("*").alias("size"), *map(F.expr, toggles))
     )
 
 
