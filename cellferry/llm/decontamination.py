@@ -39,7 +39,9 @@ def find_contamination(
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lowered. An item
     of fewer words than ``window`` is one window, and an item without words or text has none. Items
-    may share an id. One without an id hits words but isn't listed.
+    may share an id. One without an id hits words but isn't listed. A null text has no words.
+    Texts of any length are read whole. Repeated rows and null ids each get their row, further columns
+    are ignored, and an empty table gives an empty result.
 
     Args:
         benchmark: ``item_id`` and ``text``.
@@ -57,7 +59,11 @@ def find_contamination(
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The rows in which :func:`find_contamination` finds nothing."""
+    """The rows in which :func:`find_contamination` finds nothing.
+
+    Null and empty texts stay. Repeated rows stay or go together, all columns are carried along
+    whatever their names, and an empty table stays empty.
+    """
     with Scratch(docs.sparkSession) as scratch:
         findings = _findings(scratch, docs, benchmark, window, block_bytes)
         return without(docs, scratch.result(findings.where("size(spans) > 0").select("row_key")))

@@ -44,6 +44,8 @@ def fingerprint(docs: DataFrame, versions: Sequence[str] = (), keep: Sequence[st
     """Fingerprint each text, and compare it with other versions of it in the same row. Nothing is shuffled.
 
     A null text or version is empty. Two empty texts have likeness 1.
+    Texts of any length are read whole. Repeated rows and null ids each get their row, further columns
+    are ignored, and an empty table gives an empty result.
 
     Args:
         versions: Text columns to compare ``text`` with.

@@ -104,6 +104,9 @@ def fit_language_model(
 def score_documents(docs: DataFrame, model: LanguageModel, cache_bits: int = CACHE_BITS) -> DataFrame:
     """Score every whole text. A null or empty text is scored as just its end.
 
+    Texts of any length are read whole. Repeated rows and null ids each get their row, further columns
+    are ignored, and an empty table gives an empty result.
+
     Args:
         cache_bits: The broadcast cache of frequent terms has ``2 ** cache_bits`` slots at most. It has no
             effect on results.

@@ -47,6 +47,8 @@ def scan_licenses(
 
     Where matches overlap, the best aligned one stays: at equal scores the more complete, then the
     earlier template. Null and empty texts have no matches.
+    Texts of any length are read whole. Repeated rows and null ids each get their row, further columns
+    are ignored, and an empty table gives an empty result.
 
     Args:
         min_coverage: The least share of a template's words that a match must contain, in order.

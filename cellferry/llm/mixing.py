@@ -103,7 +103,9 @@ def mixing_rates(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Per input row: ``doc_id``, ``n_tokens``, the likeliest ``domain``, all ``posteriors``, ``rate`` and ``copies``.
 
     ``copies`` is the rate rounded up or down by a hash of the document, so that it is right on average.
-    Of equally likely domains the first is named, and none if the classifier knows none.
+    Of equally likely domains the first is named, and none if the classifier knows none. A null text is empty.
+    Texts of any length are read whole. Repeated rows and null ids each get their row, further columns
+    are ignored, and an empty table gives an empty result.
     """
     domains = F.array(*map(F.lit, mixture.classifier.domains)).cast("array<string>")
     likeliest = F.get(domains, F.expr("int(array_position(posteriors, array_max(posteriors))) - 1"))
@@ -117,6 +119,7 @@ def mix(docs: DataFrame, mixture: Mixture, number: str = "copy_no") -> DataFrame
     """Every row as many times as :func:`mixing_rates` says, without a shuffle.
 
     A row's copies are counted from 0 in the column named by ``number``, which replaces an input column of that name.
+    All other columns are carried along. Repeated rows get equally many copies, and an empty table stays empty.
     """
     prepare_workers(docs.sparkSession)
 

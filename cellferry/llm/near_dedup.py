@@ -76,8 +76,10 @@ class Similarity:
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Group the documents that a chain of similar pairs connects.
 
-    Words lie between ASCII white space, and A-Z count as lower case. A text without words is linked
+    Words lie between ASCII white space, and A-Z count as lower case. A null or wordless text is linked
     with nothing. A null ``doc_id`` takes part in links but never names a group that has another id.
+    Texts of any length are read whole. Repeated rows and null ids each get their row, further columns
+    are ignored, and an empty table gives an empty result.
 
     Returns:
         Per input row: ``doc_id``, ``n_shingles``, ``component_id`` (its group's smallest id) and
@@ -87,7 +89,11 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that :func:`near_duplicates` keeps."""
+    """The rows that :func:`near_duplicates` keeps.
+
+    Null and empty texts stay. Repeated rows stay or go together, all columns are carried along
+    whatever their names, and an empty table stays empty.
+    """
     with Scratch(docs.sparkSession) as scratch:
         return without(docs, scratch.result(_grouped(docs, similarity).where("NOT kept").select("row_key")))
 

@@ -53,6 +53,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, max_trie_nodes: int =
 
     A pre-token begins, with ``WORD_START``, at the start of a text and at each space. Null and empty
     texts have none. Of equally likely segmentations the one with fewest pieces counts.
+    Texts of any length are read whole. Repeated rows and null ids each get their row, further columns
+    are ignored, and an empty table gives an empty result.
 
     Args:
         max_trie_nodes: A task starts a new trie beyond this size. It has no effect on results.

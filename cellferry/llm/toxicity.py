@@ -84,6 +84,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS) -> DataF
     """Score every whole text, without a shuffle. Null and empty texts score the lexicon's bias.
 
     Beyond ``PIVOT_WORDS`` words, a match weighs less by the square root of the text's length.
+    Texts of any length are read whole. Repeated rows and null ids each get their row, further columns
+    are ignored, and an empty table gives an empty result.
 
     Returns:
         Per input row: ``doc_id``, ``score`` from 0 to 1, ``n_words``, ``n_matches`` and the matched ``terms``.
@@ -109,7 +111,11 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS) -> DataF
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS, threshold: float = 0.5) -> DataFrame:
-    """The rows that score below ``threshold``."""
+    """The rows that score below ``threshold``.
+
+    Null and empty texts score the bias. Repeated rows stay or go together, all columns are carried along
+    whatever their names, and an empty table stays empty.
+    """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 

@@ -66,7 +66,8 @@ def write_archives(
 
     Of pages with equal payloads, the one with the largest id is the response and the others revisit
     it. Rows that tie for that id are all responses. A null ``html`` is an empty payload, a null ``url``
-    is replaced by a name made of the id, and a null ``page_id`` is smaller than any other.
+    is replaced by a name made of the id, and a null ``page_id`` is smaller than any other. Payloads of any
+    length are stored whole, and an empty table gives an empty index.
 
     Args:
         pages: ``page_id``, ``url`` and ``html``. Further columns are ignored.
