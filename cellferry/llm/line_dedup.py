@@ -9,6 +9,8 @@ the bucket's most copied line, and only those that this leaves apart meet the ot
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from cellferry.llm.documents import fresh_name, row_key
 from cellferry.llm.graph import TILE, components, tiles, to_roots, unsettled
 from cellferry.llm.scratch import Scratch, join_side
 
+_BLANKS = " \t\r"
 _SHINGLES_PER_ROW = 16
 _PARITY_WORDS = [f"parity{number}" for number in range(16)]
 
@@ -101,8 +104,11 @@ def _surplus_lines(scratch: Scratch, docs: DataFrame, similarity: LineSimilarity
 def _lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"), "text")
     split = keyed.select("doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    trimmed = split.withColumn("line", F.btrim("line", F.lit(" \t\r"))).where("line != ''")
-    return trimmed.withColumn("node", F.xxhash64("line"))
+    # Trimming walks the whole line, so it is spared the lines that have nothing to trim.
+    line = F.col("line")
+    padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    trimmed = split.withColumn("line", F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line))
+    return trimmed.where("line != ''").withColumn("node", F.xxhash64("line"))
 
 
 def _banded(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
