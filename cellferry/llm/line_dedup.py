@@ -59,7 +59,8 @@ def dedup_lines(
 
     Lines end at line feeds and are compared without outer spaces, tabs and carriage returns. Blank
     lines always stay, and so does a null text. A null ``doc_id`` comes after all others, and ties
-    between different texts of one id are broken by a hash. Repeated rows are one document.
+    between different texts of one id are broken by a hash. Repeated rows are one document and keep the
+    same lines. Lines of any length are compared whole, and an empty table stays empty.
 
     Returns:
         Every input row and column with ``text`` rewritten, and the number of lines that it lost in
