@@ -8,6 +8,7 @@ that succeeded. Executors open the folder with Arrow, which reaches shared disks
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -135,6 +136,11 @@ def coalesced(entries: Iterable[dict], max_gap: int, max_bytes: int = MAX_READ_B
         yield run
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same place as Arrow names it. Hadoop's S3 connectors have schemes that Arrow doesn't know."""
+    return re.sub("^s3[an]://", "s3://", hadoop_uri)
+
+
 def _end(entry: dict) -> int:
     return entry["offset"] + entry["length"]
 
@@ -142,7 +148,7 @@ def _end(entry: dict) -> int:
 def _records_uri(spark: SparkSession, folder: str) -> str:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder, "records")
     files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return files.makeQualified(path).toUri().toASCIIString()
+    return arrow_uri(files.makeQualified(path).toUri().toASCIIString())
 
 
 def _write(batches: Iterator[pa.RecordBatch], uri: str, date: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
