@@ -38,6 +38,13 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(join_side(rejected).select(F.col("row_key").alias(key)), row_key() == F.col(key), "left_anti")
 
 
+def one_each(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row for every ``row_key`` in the written table ``repeated``, chosen by a hash of all its columns."""
+    rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
+    chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+    return rows.join(join_side(repeated), "row_key", "left_semi").groupBy("row_key").agg(chosen).select("row.*")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` for at most ``bound`` distinct labels, chosen by a hash of the id.
 

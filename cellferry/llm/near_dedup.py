@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from cellferry.errors import BadSettings
 from cellferry.llm.arrays import chunks, factorize, lists, offsets_of, ranges, tally
-from cellferry.llm.documents import keyed_texts, without
+from cellferry.llm.documents import keyed_texts, one_each, without
 from cellferry.llm.graph import TILE, components, tiles, to_roots, unsettled
 from cellferry.llm.scratch import Scratch, join_side
 from cellferry.llm.words import BY_WHITE_SPACE, mix, shingles, split_words
@@ -85,42 +85,48 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         Per input row: ``doc_id``, ``n_shingles``, ``component_id`` (its group's smallest id) and
         ``kept`` (it has that id).
     """
-    return _grouped(docs, similarity).drop("row_key")
+    component = F.coalesce("first.doc_id", "doc_id")
+    kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
+    with Scratch(docs.sparkSession) as scratch:
+        grouped = _grouped(scratch, docs, similarity)
+        return scratch.result(grouped.select("doc_id", "n_shingles", component.alias("component_id"), kept))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that :func:`near_duplicates` keeps.
+    """Exactly one row of every group that :func:`near_duplicates` finds: one with the smallest id.
 
-    Null and empty texts stay. Repeated rows stay or go together, all columns are carried along
-    whatever their names, and an empty table stays empty.
+    Among repeated rows, and among different texts with that id, a hash decides. Null and wordless texts
+    are in no group, and all stay. All columns are carried along whatever their names, and an empty table stays empty.
     """
     with Scratch(docs.sparkSession) as scratch:
-        return without(docs, scratch.result(_grouped(docs, similarity).where("NOT kept").select("row_key")))
+        crowded = scratch.result(
+            _grouped(scratch, docs, similarity)
+            .where("n_shingles > 0")
+            .groupBy("row_key", F.expr("row_key = first.row_key AS is_first"))
+            .count()
+            .where("count > 1 OR NOT is_first")
+        )
+        return without(docs, crowded).union(one_each(docs, scratch.result(crowded.where("is_first"))))
 
 
-def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _grouped(scratch: Scratch, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every row's sketch, with the ``doc_id`` and ``row_key`` of its group's ``first`` document if it has words."""
     texts = keyed_texts(docs)
-    with Scratch(docs.sparkSession) as scratch:
-        sketches = scratch.table(texts.mapInArrow(partial(_sketch, size=similarity.shingle_words), _SKETCH))
-        nodes = scratch.table(
-            sketches.where("n_shingles > 0")
-            .groupBy("digest")
-            .agg(
-                F.min("row_key").alias("node"),
-                F.min("doc_id").alias("first_id"),
-                F.max("n_bytes").alias("n_bytes"),
-                F.first("signature").alias("signature"),
-            )
-        )
-        forest = components(scratch, _links(scratch, nodes, texts, similarity))
-        rooted = scratch.table(to_roots(nodes.select("digest", "node", "first_id"), forest, "node"))
-        firsts = scratch.table(rooted.groupBy("node").agg(F.min("first_id").alias("smallest_id")))
-        named = sketches.join(rooted.join(firsts, "node"), "digest", "left")
-        component = F.coalesce("smallest_id", "doc_id")
-        kept = component.eqNullSafe(F.col("doc_id"))
-        return scratch.result(
-            named.select("row_key", "doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    sketches = scratch.table(texts.mapInArrow(partial(_sketch, size=similarity.shingle_words), _SKETCH))
+    nodes = scratch.table(
+        sketches.where("n_shingles > 0")
+        .groupBy("digest")
+        .agg(
+            F.min("row_key").alias("node"),
+            F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("rank"),
+            F.max("n_bytes").alias("n_bytes"),
+            F.first("signature").alias("signature"),
         )
+    )
+    forest = components(scratch, _links(scratch, nodes, texts, similarity))
+    rooted = scratch.table(to_roots(nodes.select("digest", "node", "rank"), forest, "node"))
+    firsts = scratch.table(rooted.groupBy("node").agg(F.min("rank").alias("first")))
+    return sketches.join(rooted.join(firsts, "node"), "digest", "left")
 
 
 def _links(scratch: Scratch, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

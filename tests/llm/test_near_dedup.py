@@ -6,10 +6,11 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cellferry.llm import jobs, scratch
 from cellferry.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
-from tests.helpers import rows
+from tests.helpers import frame, rows
 from tests.llm.corpus import documents, edited, groups_of, odd_rows, ordered, prose, words_of
 
 
@@ -62,5 +63,16 @@ def test_the_filter_keeps_the_first_of_a_group_and_all_columns(spark):
     assert (kept.columns, rows(kept, "doc_id")) == (docs.columns, [(2,), (4,), (5,)])
 
 
+def test_the_filter_keeps_one_row_of_repeats_and_ties_however_they_are_partitioned(spark):
+    wordless = [(7, None, "a"), (7, None, "a")]
+    given = [(1, "a b", source) for source in "abcabc"] + [(2, "c d", "a"), (2, "C D", "b"), (3, "c d", "c")]
+    given += [(None, "e", "a"), (None, "E", None), (None, "E", None), *wordless]
+    docs = frame(spark, "doc_id long, text string, row string", given).withColumn("a.b", F.create_map(F.lit(1), "row"))
+    one, other = drop_near_duplicates(docs.coalesce(1)), drop_near_duplicates(docs.orderBy(F.desc("row")))
+    assert one.dtypes == docs.dtypes
+    assert rows(one, "doc_id") == [(None,), (1,), (2,), (7,), (7,)]
+    assert set(rows(one, "doc_id", "text", "row")) == set(rows(other, "doc_id", "text", "row")) <= set(given)
+
+
 def test_demanded_collisions_follow_the_threshold():
     assert [Similarity(min_percent=percent).min_matches for percent in (1, 80, 85, 100)] == [1, 34, 39, 64]

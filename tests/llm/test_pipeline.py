@@ -56,6 +56,8 @@ def test_each_stage_removes_its_own_kind_and_leaves_odd_rows_and_columns_alone(s
         given = [row for row in given if row[0] != gone]
         if name == "line_dedup":
             given = [(102, "Own line", "de", "web", 8) if row[0] == 102 else row for row in given]
+        if name == "near_dedup":
+            given = list(dict.fromkeys(given))
         assert docs.dtypes == before.dtypes
         assert rows(docs.drop(*CLASHING)) == ordered(given), name
 
