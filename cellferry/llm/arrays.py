@@ -18,15 +18,19 @@ CHUNK_BYTES = 1 << 20
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``size`` bytes of ``text``, to bound working memory."""
     for batch in batches:
-        _, offsets = raw_bytes(batch["text"])
-        start = 0
-        while start < len(batch):
-            stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
-            yield batch.slice(start, stop - start)
-            start = stop
+        yield from slices(batch, raw_bytes(batch["text"])[1], size)
     pa.default_memory_pool().release_unused()
 
 
+def slices(batch: pa.RecordBatch, offsets: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of whole rows with about ``size`` values in the column that has these offsets."""
+    start = 0
+    while start < len(batch):
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of a binary column without nulls. The bytes aren't copied."""
     texts = texts.cast(pa.large_binary())
@@ -86,6 +90,35 @@ def positions_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(values), pa.array(known)).fill_null(-1).to_numpy().astype(np.int64)
 
 
+class BloomFilter:
+    """A set of well-mixed 64-bit keys in at most ``MAX_BYTES``. It misses none, but errs more when overfull."""
+
+    MAX_BYTES = 64 << 20
+
+    _BYTES_PER_KEY = 4
+    _PROBES = 6
+
+    def __init__(self, expected_keys: int) -> None:
+        self._bytes = np.zeros(min(1 << (self._BYTES_PER_KEY * expected_keys).bit_length(), self.MAX_BYTES), np.uint8)
+
+    def add(self, keys: np.ndarray) -> None:
+        """Put keys into the set."""
+        for probe in range(self._PROBES):
+            np.bitwise_or.at(self._bytes, *self._places(keys, probe))
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The positions of the keys that may be in the set."""
+        found = np.arange(len(keys))
+        for probe in range(self._PROBES):
+            places, masks = self._places(keys[found], probe)
+            found = found[self._bytes[places] & masks > 0]
+        return found
+
+    def _places(self, keys: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
+        bits = (keys + probe * (keys >> 32 | 1)).view(np.int64) & (8 * len(self._bytes) - 1)
+        return bits >> 3, 1 << (bits.astype(np.uint8) & 7)
+
+
 class InvertedIndex:
     """Finds the entries that are posted under well-mixed 64-bit keys, when most probes find none."""
 

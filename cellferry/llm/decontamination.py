@@ -5,14 +5,17 @@ offsets. A document that contains the window contains all of them, so the necess
 single token: the shingle that is rarest in the corpus. Only that token is joined with the documents'
 shingles. Length and position then bound where the window could lie, and its words are compared there.
 
-The benchmark is cut into blocks of bounded size that are broadcast in turn, so no text is shuffled.
+However large the benchmark, the corpus is read twice and never shuffled: once to count the benchmark's
+shingles, and once to excerpt the words around prefix tokens. Bloom filters of bounded size sift both
+passes. The benchmark is then joined with the excerpts in blocks of bounded size, broadcast in turn.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +24,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.errors import BadSettings
-from cellferry.llm.arrays import InvertedIndex, chunks, lists, offsets_of, owner_at, owners, ranges, tally
+from cellferry.llm.arrays import (
+    BloomFilter,
+    InvertedIndex,
+    chunks,
+    lists,
+    offsets_of,
+    owner_at,
+    owners,
+    ranges,
+    run_offsets,
+    slices,
+    tally,
+)
 from cellferry.llm.documents import keyed_texts, utf8, without
-from cellferry.llm.scratch import Scratch
+from cellferry.llm.scratch import Scratch, join_side
 from cellferry.llm.words import BY_ASCII_PUNCTUATION, Words, shingles, split_words
 
 SHINGLE_WORDS = 4
 BLOCK_BYTES = 8 << 20
 
-_FINDINGS = "row_key long, doc_id long, n_words long, spans array<struct<start long, end long>>, items array<string>"
+_BYTES_PER_WORD = 5
+_SEARCHED_WORDS = 1 << 16
+_EXCERPTS = "row_key long, doc_id long, n_words long, positions array<long>, words array<long>"
+_FINDINGS = "row_key long, spans array<struct<start long, end long>>, items array<string>"
 
 
 def find_contamination(
@@ -52,10 +70,14 @@ def find_contamination(
         from 0, end excluded) and ``items`` (the ids of the items found, sorted as strings).
     """
     with Scratch(docs.sparkSession) as scratch:
-        findings = scratch.result(_findings(scratch, docs, benchmark, window, block_bytes))
-    each_row = findings.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
+        sizes, findings = _searched(scratch, docs, benchmark, window, block_bytes)
+        spans = _united(F.collect_set("spans")).alias("spans")
+        items = F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
+        united = scratch.table(findings.groupBy("row_key").agg(spans, items))
+        marked = scratch.result(sizes.join(join_side(united), "row_key", "left"))
+    marked = marked.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "items")})
     n_hit = "aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start) AS n_hit"
-    return each_row.selectExpr("doc_id", "n_words", n_hit, "spans", "items")
+    return marked.selectExpr("doc_id", "n_words", n_hit, "spans", "items")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -65,12 +87,14 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, block
     whatever their names, and an empty table stays empty.
     """
     with Scratch(docs.sparkSession) as scratch:
-        findings = _findings(scratch, docs, benchmark, window, block_bytes)
-        return without(docs, scratch.result(findings.where("size(spans) > 0").select("row_key")))
+        _, findings = _searched(scratch, docs, benchmark, window, block_bytes)
+        return without(docs, scratch.result(findings.select("row_key").distinct()))
 
 
-def _findings(scratch: Scratch, docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    """One row per document with what all blocks found in it, and the number of its ``repeats`` in the input."""
+def _searched(
+    scratch: Scratch, docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each input row's number of words, and a row of findings for every block that hits it."""
     if window < 1 or block_bytes < 1:
         raise BadSettings("window and block_bytes must be positive")
     texts = keyed_texts(docs)
@@ -78,23 +102,39 @@ def _findings(scratch: Scratch, docs: DataFrame, benchmark: DataFrame, window: i
     items = scratch.table(items.where("length(text) > 0"))
     size = items.selectExpr("sum(length(text) + coalesce(octet_length(item_id), 0))").first()[0] or 1
     n_blocks = math.ceil(size / block_bytes)
+
+    @lru_cache(maxsize=1)
+    def block(number: int) -> _Block:
+        return _Block(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow(), window)
+
+    sieve = _Sieve(map(block, range(n_blocks)), _Block.vocabulary, size // _BYTES_PER_WORD)
+    with _mapped(texts.select("text"), _count_tokens, sieve, "token long, count long") as counted:
+        counts = scratch.table(counted.groupBy("token").agg(F.sum("count").alias("count")))
+
+    @lru_cache(maxsize=1)
+    def indexed(number: int) -> _Block:
+        chosen = block(number)
+        chosen.choose_prefixes(_counts_of(chosen.vocabulary(), counts))
+        return chosen
+
+    sieve = _Sieve(map(indexed, range(n_blocks)), lambda chosen: chosen.prefix_tokens, size // _BYTES_PER_WORD)
+    with _mapped(texts, partial(_excerpt, window=window), sieve, _EXCERPTS) as excerpted:
+        excerpts = scratch.table(excerpted)
     found = []
     for number in range(n_blocks):
-        block = _Block(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow(), window)
-        block.choose_prefixes(_corpus_counts(texts, block))
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-        rows = texts.mapInArrow(partial(_search, shared=shared), _FINDINGS).withColumn("first", F.lit(number == 0))
-        found.append(scratch.table(rows.where("first OR size(spans) > 0")))
+        with _mapped(excerpts.where("size(words) > 0"), _search, indexed(number), _FINDINGS) as findings:
+            found.append(scratch.table(findings.where("size(spans) > 0")))
+    return excerpts.select("row_key", "doc_id", "n_words"), reduce(DataFrame.unionByName, found)
+
+
+@contextmanager
+def _mapped(rows: DataFrame, task: Callable, value: object, schema: str) -> Iterator[DataFrame]:
+    """The rows after ``task``, which gets ``value`` as a broadcast that lasts until the block is left."""
+    shared = rows.sparkSession.sparkContext.broadcast(value)
+    try:
+        yield rows.mapInArrow(partial(task, shared=shared), schema)
+    finally:
         shared.destroy()
-    return (
-        reduce(DataFrame.unionByName, found)
-        .groupBy("row_key", "doc_id", "n_words")
-        .agg(
-            F.count_if("first").alias("repeats"),
-            _united(F.collect_set("spans")).alias("spans"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-        )
-    )
 
 
 def _united(span_lists: Column) -> Column:
@@ -128,7 +168,7 @@ class _Block:
         self.occurrences, self.item_of_occurrence = InvertedIndex(hashes), owners(offsets_of(per_item))
         self.item_ids = items["item_id"].combine_chunks()
         self.widths = np.unique(np.minimum(self.sizes, SHINGLE_WORDS)).tolist()
-        self.prefixes = self.prefix_offsets = None
+        self.prefixes = self.prefix_tokens = self.prefix_offsets = None
 
     def tokens_by_offset(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The first shingle of every window, then the second and so on, with offsets. Short windows repeat one."""
@@ -150,18 +190,18 @@ class _Block:
             count = counts[np.searchsorted(vocabulary, tokens)]
             rarer = count < least
             rarest[rarer], self.prefix_offsets[rarer], least[rarer] = tokens[rarer], offsets[rarer], count[rarer]
-        self.prefixes = InvertedIndex(rarest)
+        self.prefix_tokens, self.prefixes = rarest, InvertedIndex(rarest)
 
-    def contained(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the window of every occurrence."""
-        joined = [self.prefixes.join(shingles(words.hashes, width)) for width in self.widths]
+    def contained(self, hashes: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the window of every occurrence, in words that these offsets cut into passages."""
+        joined = [self.prefixes.join(shingles(hashes, width)) for width in self.widths]
         positions, windows = np.hstack([np.empty((2, 0), np.int64), *joined])
-        doc, starts = owner_at(words.offsets, positions), positions - self.prefix_offsets[windows]
-        fits = (starts >= words.offsets[doc]) & (starts + self.sizes[windows] <= words.offsets[doc + 1])
+        passage, starts = owner_at(passages, positions), positions - self.prefix_offsets[windows]
+        fits = (starts >= passages[passage]) & (starts + self.sizes[windows] <= passages[passage + 1])
         starts, windows = starts[fits], windows[fits]
         for offset in range(int(self.sizes[windows].max(initial=0))):
             offsets = np.minimum(offset, self.sizes[windows] - 1)
-            equal = words.hashes[starts + offsets] == self.words[self.starts[windows] + offsets]
+            equal = hashes[starts + offsets] == self.words[self.starts[windows] + offsets]
             starts, windows = starts[equal], windows[equal]
         return starts, windows
 
@@ -175,6 +215,26 @@ class _Block:
         return lists(ids.drop_null(), np.searchsorted(named >> 32, np.arange(n_docs + 1)))
 
 
+class _Sieve:
+    """Some tokens of every block. The few others that it lets through are lost in the exact join."""
+
+    def __init__(self, blocks: Iterable[_Block], tokens_of: Callable[[_Block], np.ndarray], expected: int) -> None:
+        self._filter, self._widths = BloomFilter(expected), set()
+        for block in blocks:
+            self._filter.add(tokens_of(block))
+            self._widths.update(block.widths)
+
+    def passing(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the hash of every shingle that passes and lies within one text."""
+        positions, tokens = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        for width in self._widths:
+            hashes = shingles(words.hashes, width)
+            found = self._filter.find(hashes)
+            positions.append(found[found + width <= words.offsets[owner_at(words.offsets, found) + 1]])
+            tokens.append(hashes[positions[-1]])
+        return np.concatenate(positions), np.concatenate(tokens)
+
+
 def _shingles_at(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     found = np.zeros(len(starts), np.uint64)
     for size in np.unique(sizes).tolist():
@@ -182,42 +242,63 @@ def _shingles_at(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> n
     return found
 
 
-def _corpus_counts(texts: DataFrame, block: _Block) -> np.ndarray:
-    """How often each shingle of the block's vocabulary occurs in all documents."""
-    vocabulary, widths = block.vocabulary(), block.widths
-    size, shared = len(vocabulary), texts.sparkSession.sparkContext.broadcast(InvertedIndex(vocabulary))
+def _count_tokens(batches: Iterator[pa.RecordBatch], shared: Broadcast[_Sieve]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        tokens, counts = tally(shared.value.passing(split_words(chunk["text"], BY_ASCII_PUNCTUATION))[1])
+        yield pa.record_batch({"token": tokens.view(np.int64), "count": counts})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
-        for chunk in chunks(batches):
-            words = split_words(chunk["text"], BY_ASCII_PUNCTUATION)
-            for width in widths:
-                positions, tokens = shared.value.join(shingles(words.hashes, width))
-                np.add.at(counts, tokens[positions + width <= words.offsets[owner_at(words.offsets, positions) + 1]], 1)
-        yield pa.record_batch({"token": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    summed = texts.select("text").mapInArrow(count, "token long, count long").groupBy("token").sum("count").toArrow()
-    shared.destroy()
-    return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), size)
+def _counts_of(vocabulary: np.ndarray, counts: DataFrame) -> np.ndarray:
+    """How often each shingle of a block's vocabulary occurs in all documents."""
 
+    def look_up(batches: Iterator[pa.RecordBatch], shared: Broadcast[InvertedIndex]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, entries = shared.value.join(batch["token"].to_numpy().view(np.uint64))
+            yield pa.record_batch({"entry": entries, "count": batch["count"].take(rows)})
 
-def _search(batches: Iterator[pa.RecordBatch], shared: Broadcast[_Block]) -> Iterator[pa.RecordBatch]:
-    block = shared.value
+    with _mapped(counts, look_up, InvertedIndex(vocabulary), "entry long, count long") as own:
+        found = own.toArrow()
+    return np.bincount(found["entry"].to_numpy(), found["count"].to_numpy(), len(vocabulary))
+
+
+def _excerpt(batches: Iterator[pa.RecordBatch], shared: Broadcast[_Sieve], window: int) -> Iterator[pa.RecordBatch]:
+    """Per document, all words that could share a window with one of its prefix tokens."""
     for chunk in chunks(batches):
         words = split_words(chunk["text"], BY_ASCII_PUNCTUATION)
-        starts, windows = block.contained(words)
-        doc = owner_at(words.offsets, starts)
+        hits, _ = shared.value.passing(words)
+        doc, per_word = owner_at(words.offsets, hits), partial(np.bincount, minlength=len(words.hashes) + 1)
+        opening = per_word(np.maximum(hits - window + 1, words.offsets[doc]))
+        closing = per_word(np.minimum(hits + window, words.offsets[doc + 1]))
+        near = np.flatnonzero(np.cumsum(opening - closing))
+        offsets = np.searchsorted(near, words.offsets)
         yield pa.record_batch(
             {
                 "row_key": chunk["row_key"],
                 "doc_id": chunk["doc_id"],
                 "n_words": np.diff(words.offsets),
-                "spans": _spans_per_doc(doc, starts - words.offsets[doc], block.sizes[windows], len(chunk)),
-                "items": block.items_per_doc(doc, windows, len(chunk)),
+                "positions": lists(near - words.offsets[owners(offsets)], offsets),
+                "words": lists(words.hashes[near].view(np.int64), offsets),
             }
         )
 
 
+def _search(batches: Iterator[pa.RecordBatch], shared: Broadcast[_Block]) -> Iterator[pa.RecordBatch]:
+    block = shared.value
+    for batch in batches:
+        for rows in slices(batch, batch["words"].offsets.to_numpy(), _SEARCHED_WORDS):
+            positions, hashes = (rows[name].flatten().to_numpy() for name in ("positions", "words"))
+            doc = owners(rows["words"].offsets.to_numpy())
+            passages = run_offsets((doc << 32 | positions) - np.arange(len(positions)))
+            starts, windows = block.contained(hashes.view(np.uint64), passages)
+            yield pa.record_batch(
+                {
+                    "row_key": rows["row_key"],
+                    "spans": _spans_per_doc(doc[starts], positions[starts], block.sizes[windows], len(rows)),
+                    "items": block.items_per_doc(doc[starts], windows, len(rows)),
+                }
+            )
+
+
 def _spans_per_doc(doc: np.ndarray, starts: np.ndarray, sizes: np.ndarray, n_docs: int) -> pa.ListArray:
     starts, ends = np.sort(doc << 32 | starts), np.sort(doc << 32 | starts + sizes)
     gaps = np.ones(len(starts) + 1, bool)

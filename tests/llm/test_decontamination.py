@@ -11,9 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from cellferry.llm import jobs
+from cellferry.llm.arrays import BloomFilter
 from cellferry.llm.decontamination import decontaminate, find_contamination
+from tests.executions import recorded
 from tests.helpers import frame, rows
-from tests.llm.corpus import documents, odd_rows, ordered
+from tests.llm.corpus import documents, odd_rows, ordered, prose
 
 ITEMS = "item_id long, text string"
 
@@ -56,6 +58,25 @@ def test_hits_are_those_of_a_full_search_in_one_block_or_several(spark, window,
     assert rows(found) == brute_force(docs, items, window)
 
 
+@pytest.mark.parametrize("filter_bytes", [BloomFilter.MAX_BYTES, 64])
+def test_many_blocks_take_two_scans_and_a_full_filter_changes_nothing(spark, monkeypatch, tmp_path, filter_bytes):
+    monkeypatch.setattr(BloomFilter, "MAX_BYTES", filter_bytes)
+    rng = random.Random(4)
+    items = [(number, prose(rng, 18)) for number in range(12)]
+
+    def quotation() -> str:
+        return " ".join(rng.choice(items)[1].split()[rng.randint(0, 8) :][: rng.randint(7, 12)])
+
+    docs = [(no, f"{quotation()} {prose(rng, rng.randint(0, 30))} {quotation()}") for no in range(60)]
+    documents(spark, docs).write.parquet(f"{tmp_path}/docs")
+    with recorded(spark, tmp_path) as work:
+        found = rows(find_contamination(spark.read.parquet(f"{tmp_path}/docs"), frame(spark, ITEMS, items), 10, 600))
+    assert found == brute_force(docs, items)
+    scanned = (node["metadata"].get("ReadSchema", "") for node in work.nodes())
+    of_corpus = [columns for columns in scanned if "text:string" in columns]
+    assert of_corpus == ["struct<text:string>", "struct<doc_id:bigint,text:string>"]
+
+
 def test_the_job_matches_a_full_search_on_the_given_tables(spark, tables):
     folder = tables("sf0.01")
     docs, items = (pq.read_table(f"{folder}/{name}.parquet").to_pydict() for name in ("documents", "benchmark"))
