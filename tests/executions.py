@@ -1,11 +1,13 @@
-"""What Spark really ran during a block of code, read from an event log of just that block."""
+"""What Spark really ran during a block of code, read from an event log of just that block, and losses meanwhile."""
 
 from __future__ import annotations
 
 import json
 import re
+import threading
 from collections import Counter
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -59,6 +61,30 @@ def recorded(spark, folder: Path) -> Iterator[Executions]:
             executions.shuffled[event["Stage ID"]] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
 
 
+@contextmanager
+def losing_shuffles(spark) -> Iterator[set[int]]:
+    """Make Spark forget all shuffle output, as after a lost executor, and yield the jobs that this befell.
+
+    It happens once per job, which stays within the attempts that Spark allows a stage.
+    """
+    outputs, status = spark.sparkContext._jsc.sc().env().mapOutputTracker(), spark.sparkContext.statusTracker()
+    struck, ended = set(), threading.Event()
+
+    def strike() -> None:
+        while not ended.wait(0.01):
+            if running := set(status.getActiveJobsIds()) - struck:
+                struck.update(running)
+                outputs.removeOutputsOnExecutor("driver")
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield struck
+        finally:
+            ended.set()
+        striking.result()
+
+
 def _walk(node: dict) -> Iterator[dict]:
     yield node
     for child in node["children"]:
