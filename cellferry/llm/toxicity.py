@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cellferry.llm.arrays import chunks, run_offsets, tally
 from cellferry.llm.documents import labelled_sample, texts_of, utf8
 from cellferry.llm.folding import fold
-from cellferry.llm.scratch import Scratch
+from cellferry.llm.scratch import Scratch, join_side
 from cellferry.llm.shipping import prepare_workers
 
 PIVOT_WORDS = 100
@@ -142,12 +142,12 @@ def learn_lexicon(
 
     Args:
         labels: ``doc_id`` and ``toxic``, which is 0 or 1. Rows with a null are ignored, and repeats count once.
-        max_examples: The bound on the labelled sample.
+        max_examples: The bound on the labelled sample. Of several texts with one id, a hash picks the example.
         max_terms: How many candidates are tried, the most telling first and of those the longest.
     """
     sample = labelled_sample(docs, labels.select("doc_id", F.col("toxic").cast("boolean")), "toxic", max_examples)
     with Scratch(docs.sparkSession) as scratch:
-        examples = scratch.table(sample.select("text", "label").distinct())
+        examples = _examples(scratch, sample)
         share = examples.selectExpr("(count_if(label) + 1) / (count(*) + 2)").first()[0]
         expected = (F.col("n_toxic") + F.col("n_clean")) * share
         deviations = (F.col("n_toxic") - expected) / F.sqrt(expected * (1 - share))
@@ -195,6 +195,14 @@ class Matcher:
         return Counter(term for start, end, term in matches if reach[bisect_right(starts, start)] < end)
 
 
+def _examples(scratch: Scratch, sample: DataFrame) -> DataFrame:
+    """The sample's distinct pairs of ``text`` and ``label``, at most one for each id and label."""
+    distinct = sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
+    texts = scratch.table(distinct.withColumn("digest", F.xxhash64("text")))
+    chosen = scratch.table(texts.groupBy("doc_id", "label").agg(F.min("digest").alias("digest")))
+    return texts.join(join_side(chosen), chosen.columns, "left_semi").select("text", "label")
+
+
 def _folded(texts: pa.Array) -> list[str]:
     return fold([text.decode(errors="replace") for text in texts.to_pylist()])
 

@@ -70,6 +70,13 @@ def test_learning_finds_new_stems_ignores_companions_and_drops_a_harmless_seed(s
     assert rows(drop_toxic(unseen, lexicon), "doc_id") == [(1,)]
 
 
+def test_an_id_with_many_texts_is_one_example(spark):
+    rng = random.Random(2)
+    docs = [(0, f"{prose(rng, 20)} zorpa") for _ in range(300)] + [(no, prose(rng, 20)) for no in range(1, 100)]
+    labels = frame(spark, LABELS, [(no, int(no == 0)) for no in range(100)])
+    assert learn_lexicon(documents(spark, docs), labels, max_examples=100).weights == ENGLISH_INSULTS.weights
+
+
 def test_without_labels_the_seed_stays_as_it_is(spark):
     assert learn_lexicon(documents(spark, odd_rows()), frame(spark, LABELS, [])) == ENGLISH_INSULTS
 
