@@ -42,7 +42,8 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def domain_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
     """Fit rates that give ``DOMAIN_WEIGHTS``. A labelled document's domain is its language, or low quality."""
-    labelled = labels.select("doc_id", "quality").join(docs.select("doc_id", "lang"), "doc_id")
+    # Both sides are reduced first, or an id that repeats in both would give all pairs of its rows.
+    labelled = labels.select("doc_id", "quality").distinct().join(docs.select("doc_id", "lang").distinct(), "doc_id")
     domain = F.when(F.col("quality") == 0, LOW_QUALITY).when(F.col("quality") == 1, F.col("lang"))
     return fit_mixture(docs, fit_domains(docs, labelled.select("doc_id", domain.alias("domain"))), DOMAIN_WEIGHTS)
 
