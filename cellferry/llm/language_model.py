@@ -1,8 +1,8 @@
 """A probabilistic suffix tree over words: a Markov model whose memory is as long as the corpus justifies.
 
-Every context that precedes a given share of the training tokens is a candidate. It is retained if
-its next-word distribution diverges enough from its parent's, the context one word shorter. The
-divergence is estimated by leaving each occurrence out, so chance doesn't pass for evidence.
+A context is retained if its next-word distribution diverges enough from its parent's, the context one
+word shorter. The divergence is estimated by leaving each occurrence out, so chance doesn't pass for
+evidence. That takes a word which follows the context three times, and every such context is tested.
 
 A retained context ``s`` is smoothed towards its parent, with the share ``m`` that predicts best::
 
@@ -10,16 +10,15 @@ A retained context ``s`` is smoothed towards its parent, with the share ``m`` th
 
 At the root, words have add-one probabilities, and all unseen words count as one more. A token is
 scored in the state of its history's longest retained suffix. The logarithm of that probability is
-a sum of terms along the state's path. So only the tree, which the least share bounds, is broadcast.
-The terms of all words grow with the corpus and stay in a distributed table.
+a sum of terms along the state's path. Contexts and terms grow with the corpus and stay in distributed
+tables. Only a cache of the frequent terms is broadcast, and the others are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.errors import BadSettings
-from cellferry.llm.arrays import chunks, factorize, lists, owners, positions_in, run_offsets, tally
+from cellferry.llm.arrays import chunks, factorize, lists, owners, run_offsets, tally
 from cellferry.llm.documents import keyed_texts, texts_of
-from cellferry.llm.scratch import Scratch
-from cellferry.llm.suffix_tree import ROOT, ContextTree, Tokens, longer_context
+from cellferry.llm.scratch import Scratch, join_side
+from cellferry.llm.suffix_tree import ROOT, Tokens, followed_by
 from cellferry.llm.weight_table import WeightCache
-from cellferry.llm.words import GOLDEN, mix
 
 # The shares that a context may keep for itself, and the nats that it must gain in all to be retained.
 SMOOTHING_SHARES = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.95])
@@ -43,9 +41,8 @@ CACHE_BITS = 21
 
 _SHARD_BYTES = 6 << 20
 _MIN_DOCS_PER_TASK = 5_000
-_MAX_SALTS = 256
-_SALTS_PER_SHARE = 4_000
-_ANY_WORD = 0
+_TOKENS_PER_BUCKET = 500_000
+_BACKOFF_MASK = 0x4241434B4F464621
 
 
 @dataclass(frozen=True)
@@ -53,23 +50,24 @@ class LanguageModel:
     """A fitted model.
 
     Attributes:
-        tree: The retained contexts and their ancestors.
-        backoffs: Per node, the log10 of the share that it leaves to its parent.
+        contexts: The key ``context``, the ``depth`` and the smoothing ``share`` of every retained context.
         terms: ``key``, ``weight`` and ``uses``. An even key is a word, with log10(count + 1). An odd key is
-            a word in a context, with the log10 of how much likelier it is there than by backing off.
+            a word in a context, with the log10 of how much likelier it is there than by backing off, or
+            a context, with the log10 of the share that it leaves to its parent.
+        max_depth: The longest context that was tested, in tokens.
         n_tokens: The number of training tokens.
         n_words: How many of them are distinct.
     """
 
-    tree: ContextTree
-    backoffs: np.ndarray
+    contexts: DataFrame
     terms: DataFrame
+    max_depth: int
     n_tokens: int
     n_words: int
 
 
 def fit_language_model(
-    docs: DataFrame, max_depth: int = 3, min_share: float = 1e-5, min_divergence: float = 0.01
+    docs: DataFrame, max_depth: int = 3, min_share: float = 0.0, min_divergence: float = 0.01
 ) -> LanguageModel:
     """Learn from every token of every row, repeats included.
 
@@ -78,27 +76,42 @@ def fit_language_model(
 
     Args:
         max_depth: The longest context, in tokens.
-        min_share: The least share of the tokens that a context must precede.
+        min_share: The least share of the tokens that a context must precede. By default divergence alone decides.
         min_divergence: The least divergence from its parent, in nats per token.
     """
-    if max_depth < 0 or not 0 < min_share <= 1:
-        raise BadSettings("max_depth must not be negative, and min_share must be above 0 and at most 1")
-    context = docs.sparkSession.sparkContext
+    if max_depth < 0 or not 0 <= min_share <= 1:
+        raise BadSettings("max_depth must not be negative, and min_share must be from 0 to 1")
+    cores = docs.sparkSession.sparkContext.defaultParallelism
     # Tiny partitions would have nothing to add up before the shuffles.
-    texts = texts_of(docs).select("text").coalesce(max(context.defaultParallelism, docs.count() // _MIN_DOCS_PER_TASK))
-    tree, shares = _candidates(texts, max_depth, min_share)
+    texts = texts_of(docs).select("text").coalesce(max(cores, docs.count() // _MIN_DOCS_PER_TASK))
     with Scratch(docs.sparkSession) as scratch:
-        counts = scratch.table(_word_counts(texts, tree, shares))
-        nodes = _node_totals(counts, tree)
-        gains = _smoothing_gains(counts, nodes)
-        enough = np.maximum(min_divergence * nodes.totals, MIN_EVIDENCE)
-        retained = (nodes.totals >= min_share * nodes.totals[ROOT]) & (gains.max(axis=1) >= enough)
-        smoothing = np.where(retained, SMOOTHING_SHARES[gains.argmax(axis=1)], 0.0)
-        terms = partial(_terms, shared=context.broadcast((nodes, smoothing)))
-        words = counts.where(f"word != {_ANY_WORD}")
-        table = scratch.result(words.mapInArrow(terms, "key long, weight double, uses long"))
-    pruned, kept = tree.pruned_to(retained)
-    return LanguageModel(pruned, np.log10(1 - smoothing[kept]), table, int(nodes.totals[ROOT]), nodes.n_words)
+        counted = texts.mapInArrow(_shard_words, "key long, count long")
+        words = scratch.table(counted.groupBy("key").agg(F.sum("count").alias("count")))
+        n_tokens, n_words = words.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+        n_buckets, depths = max(cores, n_tokens // _TOKENS_PER_BUCKET), range(1, max_depth + 1)
+        # The largest shuffles come first, while little else is on disk.
+        counts = {depth: scratch.table(_repeated_words(texts, depth, n_buckets)) for depth in reversed(depths)}
+
+        level = words.where("count > 1").selectExpr(
+            "*",
+            "key AS word",
+            f"{ROOT}L AS context",
+            f"{ROOT}L AS suffix",
+            f"{n_tokens}L AS total",
+            f"(count + 1) / {n_tokens + n_words + 1}L AS probability",
+        )
+        terms = [words.selectExpr("key", "log10(count + 1) AS weight", "count AS uses")]
+        contexts = [level.selectExpr("context", "0 AS depth", "0D AS share").limit(0)]
+        for depth in depths:
+            entries = scratch.table(_with_parents(scratch, counts[depth], level))
+            shares = scratch.table(_retained(entries, min_divergence).where(F.col("total") >= min_share * n_tokens))
+            level = scratch.table(_smoothed(entries, shares))
+            scratch.discard(counts[depth], entries)
+            terms.append(level.where("weight > 0").select("key", "weight", "count"))
+            terms.append(shares.selectExpr(f"(context ^ {_BACKOFF_MASK}L) | 1L", "log10(1 - share)", "total"))
+            contexts.append(shares.select("context", F.lit(depth), "share"))
+        tables = [scratch.result(reduce(DataFrame.union, parts)) for parts in (contexts, terms)]
+    return LanguageModel(*tables, max_depth, n_tokens, n_words)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, cache_bits: int = CACHE_BITS) -> DataFrame:
@@ -115,11 +128,10 @@ def score_documents(docs: DataFrame, model: LanguageModel, cache_bits: int = CAC
         Per input row: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), and the text's log10
         probability by the root alone, ``base_score``, and by the whole tree, ``score``.
     """
-    cache = WeightCache.of(model.terms, cache_bits)
-    shared = docs.sparkSession.sparkContext.broadcast((model.tree, model.backoffs, cache))
+    shared = docs.sparkSession.sparkContext.broadcast(WeightCache.of(model.terms, cache_bits))
     own = "struct<doc_id long, n_tokens long, n_known long, word_terms double, context_terms double>"
     schema = f"row_key long, key long, times int, own {own}"
-    parts = keyed_texts(docs).mapInArrow(partial(_parts, shared=shared), schema)
+    parts = keyed_texts(docs).mapInArrow(partial(_parts, shared=shared, max_depth=model.max_depth), schema)
     summed = (
         parts.join(model.terms.select("key", "weight"), "key", "left")
         .where("own IS NOT NULL OR weight IS NOT NULL")
@@ -143,173 +155,107 @@ def score_documents(docs: DataFrame, model: LanguageModel, cache_bits: int = CAC
     )
 
 
-class _Nodes(NamedTuple):
-    """The candidate tree with each node's tokens, and how many of those repeat a word seen there before."""
+def _shard_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard in chunks(batches, _SHARD_BYTES):
+        keys, counts = tally(Tokens.of(shard["text"]).hashes)
+        yield pa.record_batch({"key": keys.view(np.int64), "count": counts})
 
-    tree: ContextTree
-    totals: np.ndarray
-    repeats: np.ndarray
-    n_words: int
 
+def _repeated_words(texts: DataFrame, depth: int, n_buckets: int) -> DataFrame:
+    """``key``, ``context``, ``word`` and ``count`` wherever a word follows a context of ``depth`` tokens twice or more.
 
-class _Entries(NamedTuple):
-    """The (word, node) counts of a batch of words. ``above`` is the entry of the same word at the node's parent."""
+    A single occurrence only adds to its context's total, which the level above has counted. Pairs
+    are dealt by their own key, so a frequent word or context is spread over all buckets.
+    """
 
-    words: np.ndarray
-    nodes: np.ndarray
-    counts: np.ndarray
-    above: np.ndarray
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in chunks(batches, _SHARD_BYTES):
+            tokens = Tokens.of(shard["text"])
+            *_, (positions, contexts, _) = tokens.levels(depth)
+            keys, *columns = _added_up(contexts, tokens.hashes[positions], np.ones(len(positions), np.int64))
+            buckets = ((keys >> 32) * n_buckets >> 32).view(np.int64)
+            runs = run_offsets(buckets)
+            packed = [lists(column.view(np.int64), runs) for column in columns]
+            yield pa.record_batch([buckets[runs[:-1]], *packed], ["bucket", "context", "word", "count"])
 
-    @classmethod
-    def of(cls, batch: pa.RecordBatch, tree: ContextTree) -> _Entries:
-        rows = batch["entries"].value_parent_indices().to_numpy()
-        nodes, counts = (column.to_numpy() for column in batch["entries"].flatten().flatten())
-        above = np.searchsorted(rows << 32 | nodes, rows << 32 | tree.parents[nodes])
-        return cls(batch["word"].to_numpy().view(np.uint64)[rows], nodes, counts, above)
+    def repeated(bucket: pa.Table) -> pa.Table:
+        contexts, words, counts = (column.combine_chunks().flatten().to_numpy() for column in bucket.columns[1:])
+        columns = _added_up(contexts.view(np.uint64), words.view(np.uint64), counts)
+        twice = columns[-1] > 1
+        return pa.table([column[twice].view(np.int64) for column in columns], ["key", "context", "word", "count"])
 
+    pairs = texts.mapInArrow(dealt, "bucket long, context array<long>, word array<long>, count array<long>")
+    return pairs.groupBy("bucket").applyInArrow(repeated, "key long, context long, word long, count long")
 
-def _candidates(texts: DataFrame, max_depth: int, min_share: float) -> tuple[ContextTree, np.ndarray]:
-    """A tree that holds every context with ``min_share``, and a lower bound of each node's share.
 
-    A shard reports the contexts that have half that share in it. What shards leave unreported adds
-    up to less than the other half, so none is missed, and at most ``2 / min_share`` per depth qualify.
-    """
+def _added_up(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The key, context, word and summed count of each distinct pair, by ascending key."""
+    keys = followed_by(contexts, words)
+    order = np.argsort(keys)
+    starts = run_offsets(keys[order])[:-1]
+    firsts = order[starts]
+    return keys[firsts], contexts[firsts], words[firsts], np.add.reduceat(counts[order], starts)
 
-    def reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in chunks(batches, _SHARD_BYTES):
-            tokens = Tokens.of(shard["text"])
-            positions, parents = np.arange(len(tokens.hashes)), np.zeros(len(tokens.hashes), np.uint64)
-            yield pa.record_batch({"depth": [0], "key": [0], "parent": [0], "count": [len(positions)]})
-            for depth in range(1, max_depth + 1):
-                longer, contexts = tokens.extend(positions, parents, depth)
-                keys, numbers = factorize(contexts)
-                counts, parent_keys = np.bincount(numbers, minlength=len(keys)), np.zeros_like(keys)
-                parent_keys[numbers] = parents[longer]
-                frequent = counts >= min_share / 2 * len(tokens.hashes)
-                columns = [np.full(len(keys), depth), keys.view(np.int64), parent_keys.view(np.int64), counts]
-                yield pa.record_batch([column[frequent] for column in columns], ["depth", "key", "parent", "count"])
-                positions, parents = positions[longer[frequent[numbers]]], contexts[frequent[numbers]]
-
-    with Scratch(texts.sparkSession) as scratch:
-        reported = texts.mapInArrow(reports, "depth long, key long, parent long, count long")
-        summed = scratch.table(reported.groupBy("depth", "key", "parent").agg(F.sum("count").alias("count")))
-        total = summed.where("depth = 0").agg(F.sum("count")).first()[0] or 1
-        found = summed.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * total)).toArrow()
-    found = found.sort_by([("depth", "ascending"), ("count", "descending"), ("key", "ascending")])
-    depths, keys, parents, counts = (np.append(0, column.to_numpy()) for column in found.columns)
-    return ContextTree(keys.view(np.uint64), positions_in(parents, keys), depths), counts / total
-
-
-def _word_counts(texts: DataFrame, tree: ContextTree, shares: np.ndarray) -> DataFrame:
-    """Per ``word``, its counts at the root and wherever it occurs twice; ``_ANY_WORD`` has the nodes' totals.
-
-    Frequent words are salted by node, and a word's list is no longer than the tree.
+
+def _with_parents(scratch: Scratch, counts: DataFrame, above: DataFrame) -> DataFrame:
+    """The counts of the contexts that can diverge, with their totals and the same word's figures at the parent.
+
+    A context is itself a word after a shorter context, so the level ``above`` has its total under
+    ``key``, and its parent as that row's ``suffix``.
     """
-    salts = np.clip(np.ceil(shares * _SALTS_PER_SHARE), 1, _MAX_SALTS).astype(np.int64)
-    count = partial(_shard_counts, shared=texts.sparkSession.sparkContext.broadcast((tree, salts)))
-    return (
-        texts.mapInArrow(count, "word long, salt int, node array<int>, count array<int>")
-        .repartition("word", "salt")
-        .select("word", "salt", F.inline(F.arrays_zip("node", "count")))
-        .groupBy("word", "salt", "node")
-        .agg(F.sum("count").alias("count"))
-        .where(f"count > 1 OR node = {ROOT} OR word = {_ANY_WORD}")
-        .groupBy("word")
-        .agg(F.sort_array(F.collect_list(F.struct("node", "count"))).alias("entries"))
+    candidates = counts.groupBy("context").agg(F.expr("sum(count - 1) AS repeats"), F.max("count").alias("most"))
+    totals = above.where("count > 2").selectExpr("key AS context", "count AS total", "suffix AS parent")
+    contexts = scratch.table(candidates.where("most > 2").drop("most").join(totals, "context"))
+    at_parent = above.selectExpr(
+        "context AS parent",
+        "word",
+        "key AS suffix",
+        "count AS parent_count",
+        "total AS parent_total",
+        "probability AS inherited",
     )
+    return counts.join(join_side(contexts), "context").join(at_parent, ["parent", "word"]).drop("parent")
 
 
-def _shard_counts(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    tree, node_salts = shared.value
+def _retained(entries: DataFrame, min_divergence: float) -> DataFrame:
+    """``context``, ``total`` and best ``share`` of those that beat their parent on their tokens, each left out once."""
+    ratio = F.expr("(count - 2) / (repeats - 1) / ((parent_count - 1) / (parent_total - 1))")
+    choices = []
+    for share in SMOOTHING_SHARES.tolist():
+        above_backoff = F.sum(F.col("count") * F.log1p(share / (1 - share) * ratio))
+        gain = F.col("total") * F.log(F.lit(1 - share)) + above_backoff
+        choices.append(F.struct(gain.alias("gain"), F.lit(share).alias("share")))
+    best = entries.where("count > 2").groupBy("context", "total").agg(F.greatest(*choices).alias("best"))
+    enough = F.greatest(min_divergence * F.col("total"), F.lit(MIN_EVIDENCE))
+    return best.where(F.col("best.gain") >= enough).select("context", "total", "best.share")
 
-    def packed(words: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        runs = run_offsets(cells >> 32)
-        word, salt = np.divmod(cells[runs[:-1]] >> 32, _MAX_SALTS)
-        columns = [lists(values.astype(np.int32), runs) for values in (cells & 0xFFFFFFFF, counts)]
-        return pa.record_batch([words[word], salt.astype(np.int32), *columns], ["word", "salt", "node", "count"])
 
-    for shard in chunks(batches, _SHARD_BYTES):
-        tokens = Tokens.of(shard["text"])
-        words, numbers = factorize(tokens.hashes)
-        salts = node_salts[np.maximum(positions_in(longer_context(np.zeros_like(words), words), tree.keys), ROOT)]
-        positions, nodes = tree.walk(tokens)
-        followers = numbers[positions]
-        below_root = (followers * _MAX_SALTS + nodes % salts[followers]) << 32 | nodes
-        yield packed(words.view(np.int64), *tally(np.concatenate([numbers * _MAX_SALTS << 32, below_root])))
-        cells, totals = tally((nodes.astype(np.int64) % _MAX_SALTS) << 32 | nodes)
-        yield packed(np.array([_ANY_WORD]), np.append(ROOT, cells), np.append(len(numbers), totals))
-
-
-def _node_totals(counts: DataFrame, tree: ContextTree) -> _Nodes:
-    found = (
-        counts.select((F.col("word") != _ANY_WORD).alias("real"), F.inline("entries"))
-        .groupBy("node")
-        .agg(*map(F.expr, ["sum(if(real, 0, count))", "sum(if(real, count - 1, 0))", "count_if(real)"]))
-        .toArrow()
-    )
-    totals, repeats, distinct = figures = np.zeros((3, len(tree.keys)), np.int64)
-    figures[:, found["node"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
-    return _Nodes(tree, totals, repeats, int(distinct[ROOT]))
-
-
-def _smoothing_gains(counts: DataFrame, nodes: _Nodes) -> np.ndarray:
-    """Per node and smoothing share: by how many nats it beats its parent on its tokens, each left out in turn."""
-    shared = counts.sparkSession.sparkContext.broadcast(nodes)
-    names = [f"gain{number}" for number in range(len(SMOOTHING_SHARES))]
-
-    def partial_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, totals, repeats, _ = shared.value
-        gains = np.zeros((len(names), len(totals)))
-        for batch in batches:
-            entries = _Entries.of(batch, tree)
-            telling = (entries.counts > 2) & (entries.nodes != ROOT)
-            at = entries.nodes[telling]
-            own = (entries.counts[telling] - 2) / (repeats[at] - 1)
-            inherited = (entries.counts[entries.above[telling]] - 1) / (totals[tree.parents[at]] - 1)
-            for row, share in zip(gains, SMOOTHING_SHARES):
-                above_backoff = np.log1p(share / (1 - share) * own / inherited)
-                row += np.bincount(at, above_backoff * entries.counts[telling], len(row))
-        seen = np.flatnonzero(gains[0])
-        yield pa.record_batch([seen, *gains[:, seen]], ["node", *names])
-
-    schema = ", ".join(["node long", *(f"{name} double" for name in names)])
-    found = counts.where(f"word != {_ANY_WORD}").mapInArrow(partial_gains, schema).groupBy("node").sum(*names).toArrow()
-    gains = np.outer(nodes.totals, np.log(1 - SMOOTHING_SHARES))
-    gains[found["node"].to_numpy()] += np.column_stack([column.to_numpy() for column in found.columns[1:]])
-    return gains
-
-
-def _word_keys(words: np.ndarray) -> np.ndarray:
-    return words & ~np.uint64(1)
-
-
-def _context_keys(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    return mix(words * GOLDEN + contexts) | np.uint64(1)
-
-
-def _terms(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    (tree, totals, repeats, n_words), smoothing = shared.value
-    for batch in batches:
-        words, nodes, counts, above = _Entries.of(batch, tree)
-        own = smoothing[nodes] * (counts - 1) / np.maximum(repeats[nodes], 1)
-        inherited = (counts + 1) / (totals[ROOT] + n_words + 1)
-        for depth in range(1, tree.depths[-1] + 1):
-            at = np.flatnonzero(tree.depths[nodes] == depth)
-            inherited[at] = (1 - smoothing[nodes[at]]) * (own + inherited)[above[at]]
-        keys = np.where(nodes == ROOT, _word_keys(words), _context_keys(words, tree.keys[nodes]))
-        weights = np.log10(1 + np.where(nodes == ROOT, counts, own / inherited))
-        yield pa.record_batch({"key": keys.view(np.int64), "weight": weights, "uses": counts}).filter(weights > 0)
-
-
-def _parts(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+def _smoothed(entries: DataFrame, shares: DataFrame) -> DataFrame:
+    """A level of the tree: each entry's ``probability``, and the ``weight`` of its term."""
+    joined = entries.join(join_side(shares).drop("total"), "context", "left").fillna({"share": 0.0})
+    own, backed_off = F.expr("share * (count - 1) / repeats"), F.expr("(1 - share) * inherited")
+    figures = (own + backed_off).alias("probability"), F.log10(1 + own / backed_off).alias("weight")
+    return joined.select("key", "context", "word", "suffix", "count", "total", *figures)
+
+
+def _context_terms(tokens: Tokens, cache: WeightCache, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions and keys of the terms of every context that may be retained: its backoff, and the word in it."""
+    for positions, contexts, keys in tokens.levels(max_depth):
+        backoffs = contexts ^ _BACKOFF_MASK | 1
+        hits, _, open_ = cache.look_up(backoffs)
+        possible = np.concatenate([hits, open_])
+        yield positions[possible], backoffs[possible]
+        yield positions[possible], keys[possible]
+
+
+def _parts(batches: Iterator[pa.RecordBatch], shared: Broadcast, max_depth: int) -> Iterator[pa.RecordBatch]:
     """Per document, one row with what the task could add up itself, and one for each term that it must ask for."""
-    tree, backoffs, cache = shared.value
+    cache = shared.value
     for chunk in chunks(batches):
         tokens, per_doc = Tokens.of(chunk["text"]), partial(np.bincount, minlength=len(chunk))
-        positions, nodes = tree.walk(tokens)
-        doc_of_word = owners(tokens.offsets)
-        docs = np.concatenate([doc_of_word, doc_of_word[positions]])
-        keys = np.concatenate([_word_keys(tokens.hashes), _context_keys(tokens.hashes[positions], tree.keys[nodes])])
+        doc_of_word, below_root = owners(tokens.offsets), list(_context_terms(tokens, cache, max_depth))
+        docs = np.concatenate([doc_of_word, *(doc_of_word[positions] for positions, _ in below_root)])
+        keys = np.concatenate([tokens.hashes, *(keys for _, keys in below_root)])
         hits, weights, open_ = cache.look_up(keys)
         n_words = np.searchsorted(hits, len(doc_of_word))
         own = pa.record_batch(
@@ -318,8 +264,7 @@ def _parts(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.
                 "n_tokens": np.diff(tokens.offsets),
                 "n_known": per_doc(docs[hits[:n_words]]),
                 "word_terms": per_doc(docs[hits[:n_words]], weights[:n_words]).astype(float),
-                "context_terms": per_doc(docs[hits[n_words:]], weights[n_words:]).astype(float)
-                + per_doc(doc_of_word[positions], backoffs[nodes]),
+                "context_terms": per_doc(docs[hits[n_words:]], weights[n_words:]).astype(float),
             }
         ).to_struct_array()
         names = ["row_key", "key", "times", "own"]

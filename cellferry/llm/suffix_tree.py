@@ -1,21 +1,24 @@
-"""Token sequences, and the tree of contexts in which a language model looks up their histories."""
+"""Token sequences, and the keys of the contexts under which a language model looks up their histories."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from cellferry.llm.arrays import positions_in
 from cellferry.llm.words import BY_WHITE_SPACE, GOLDEN, mix, split_words
 
-END = np.uint64(0x454E444F46444F43)
+END = np.uint64(0x454E444F46444F42)
 ROOT = 0
 
 
 class Tokens(NamedTuple):
-    """Each text's words and then ``END``, which also stands for the start in the next text's contexts."""
+    """Each text's words and then ``END``, which also stands for the start in the next text's contexts.
+
+    A token's hash is even, and is also the key of the context that has just this token.
+    """
 
     hashes: np.ndarray
     offsets: np.ndarray
@@ -24,42 +27,20 @@ class Tokens(NamedTuple):
     def of(cls, texts: pa.Array) -> Tokens:
         """Tokenize texts at white space."""
         words = split_words(texts, BY_WHITE_SPACE)
-        return cls(np.insert(words.hashes, words.offsets[1:], END), words.offsets + np.arange(len(words.offsets)))
-
-    def extend(self, positions: np.ndarray, contexts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """Lengthen the contexts of some tokens to ``depth``: which of them can be, and their new keys."""
-        longer = np.flatnonzero(self.hashes[positions - (depth - 1)] != END) if depth > 1 else np.arange(len(positions))
-        return longer, longer_context(contexts[longer], self.hashes[positions[longer] - depth])
-
-
-class ContextTree(NamedTuple):
-    """Contexts in order of length, from the empty one at ``ROOT``. A node's parent lacks its oldest token."""
-
-    keys: np.ndarray
-    parents: np.ndarray
-    depths: np.ndarray
-
-    def walk(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and nodes: for each token, the nodes below the root down to its history's longest suffix."""
-        positions, contexts = np.arange(len(tokens.hashes)), np.zeros(len(tokens.hashes), np.uint64)
-        levels = [np.empty((2, 0), np.int32)]
-        for depth in range(1, self.depths[-1] + 1):
-            longer, contexts = tokens.extend(positions, contexts, depth)
-            nodes = positions_in(contexts, self.keys)
-            known = np.flatnonzero(nodes > ROOT)
-            positions, contexts = positions[longer[known]], contexts[known]
-            levels.append(np.array([positions, nodes[known]], np.int32))
-        return tuple(np.hstack(levels))
-
-    def pruned_to(self, wanted: np.ndarray) -> tuple[ContextTree, np.ndarray]:
-        """The tree of the ``wanted`` nodes and their ancestors, and which nodes those are."""
-        kept = wanted.copy()
-        kept[ROOT] = True
-        for _ in range(self.depths[-1]):
-            kept[self.parents[kept]] = True
-        return ContextTree(self.keys[kept], (np.cumsum(kept) - 1)[self.parents[kept]], self.depths[kept]), kept
-
-
-def longer_context(contexts: np.ndarray, older: np.ndarray) -> np.ndarray:
-    """The keys of contexts with one more, older token. The empty context has key 0."""
-    return mix(contexts * GOLDEN + older)
+        hashes = np.insert(words.hashes & ~np.uint64(1), words.offsets[1:], END)
+        return cls(hashes, words.offsets + np.arange(len(words.offsets)))
+
+    def levels(self, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per depth from 1: the positions with so long a history, their contexts, and the keys of context and token."""
+        positions, contexts = np.arange(len(self.hashes)), np.roll(self.hashes, 1)
+        for _ in range(max_depth):
+            words = self.hashes[positions]
+            keys = followed_by(contexts, words)
+            yield positions, contexts, keys
+            going_on = words != END
+            positions, contexts = positions[going_on] + 1, keys[going_on]
+
+
+def followed_by(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of contexts with one more, newer token. They are odd."""
+    return mix(contexts * GOLDEN + words) | np.uint64(1)

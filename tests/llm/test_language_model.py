@@ -19,7 +19,7 @@ END = None
 
 
 class PlainModel:
-    def __init__(self, texts, min_share: float = 1e-5) -> None:
+    def __init__(self, texts, min_share: float = 0.0) -> None:
         self.counts = defaultdict(Counter)
         for text in texts:
             for history, token in self.events(text):
@@ -47,6 +47,9 @@ class PlainModel:
         gain, share = max((sum(n * math.log(m * r + 1 - m) for n, r in ratios), m) for m in SMOOTHING_SHARES.tolist())
         return share if gain >= max(0.01 * self.totals[context], MIN_EVIDENCE) else 0
 
+    def retained(self) -> list[tuple]:
+        return sorted((len(context), share) for context, share in self.shares.items() if share)
+
     def probability(self, context, token) -> float:
         if not context:
             return (self.counts[()][token] + 1) / (self.totals[()] + len(self.counts[()]) + 1)
@@ -81,7 +84,8 @@ def test_scores_follow_the_definition_whether_terms_are_cached_or_joined(spark):
     scored = [*training[380:], *((1000 + number, chained(rng)) for number in range(40))]
     plain = PlainModel((text for _, text in training), 2e-4)
     model = fit_language_model(documents(spark, training), min_share=2e-4)
-    assert (model.backoffs < 0).sum() == sum(map(bool, plain.shares.values())) and model.tree.depths.max() >= 2
+    retained = rows(model.contexts, "depth", "share")
+    assert retained == plain.retained() and retained[-1][0] >= 2
     for cache_bits in (2, 21):
         found = rows(score_documents(documents(spark, scored), model, cache_bits))
         assert_scores(found, ordered(plain.scored(*doc) for doc in scored))
@@ -89,6 +93,18 @@ def test_scores_follow_the_definition_whether_terms_are_cached_or_joined(spark):
     assert sum(plain.probability((b"w0", b"w1", b"w1"), token) for token in tokens) == pytest.approx(1)
 
 
+def test_a_telling_context_is_retained_however_small_its_share_of_the_tokens(spark):
+    training = list(enumerate(["filler " * 4000] * 100 + ["a b c"] * 3 + ["x b y"] * 9))
+    scored = [(1, "a b c"), (2, "a b y"), (3, "x b y")]
+    plain = PlainModel(text for _, text in training)
+    assert plain.shares[b"a", b"b"] and plain.totals[b"a", b"b"] < 1e-5 * plain.totals[()]
+    model = fit_language_model(documents(spark, training))
+    for cache_bits in (2, 21):
+        found = rows(score_documents(documents(spark, scored), model, cache_bits))
+        assert_scores(found, [plain.scored(*doc) for doc in scored])
+    assert rows(model.contexts, "depth", "share") == plain.retained()
+
+
 def test_a_model_of_nothing_knows_no_token(spark):
     model = fit_language_model(documents(spark, []))
     assert rows(score_documents(documents(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0, 0)]
