@@ -3,11 +3,13 @@
 Templates and documents are reduced to winnowed fingerprints of their letters and digits. An inverted
 index of the templates' fingerprints proposes a template and a diagonal, the shift between its words
 and the document's. Local alignment in a band around that diagonal then gives coverage and span.
+Where inserted clauses push the parts of a license text onto distant diagonals, the parts are chained.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -32,12 +34,20 @@ _MATCH_TYPE = pa.struct({"license": pa.string(), "coverage": pa.float64(), "star
 
 
 class Alignment(NamedTuple):
-    """A local alignment over the document's words ``start`` up to ``end``. Bit i of ``matched`` is template word i."""
+    """A local alignment over the document's words ``start`` up to ``end``.
+
+    Bit i of ``matched`` is template word i. ``clauses`` are the insertions that were too long for the band.
+    """
 
     score: int
     start: int
     end: int
     matched: int
+    clauses: tuple[range, ...] = ()
+
+    def positions(self) -> set[int]:
+        """The words that it uses up. An inserted clause may hold a match of its own."""
+        return set(range(self.start, self.end)).difference(*self.clauses)
 
 
 def scan_licenses(
@@ -46,7 +56,8 @@ def scan_licenses(
     """Find every place where a template occurs, whatever the case, punctuation and line breaks. Nothing is shuffled.
 
     Where matches overlap, the best aligned one stays: at equal scores the more complete, then the
-    earlier template. Null and empty texts have no matches.
+    earlier template. Clauses of any length may interrupt a template of more than ``MAX_BAND`` words; the
+    words of a shorter notice must stand together, as they also meet by chance. Null and empty texts have no matches.
     Texts of any length are read whole. Repeated rows and null ids each get their row, further columns
     are ignored, and an empty table gives an empty result.
 
@@ -107,6 +118,36 @@ def align(template: Sequence[int], words: Sequence[int | None], diagonal: int, b
     return Alignment(*best)
 
 
+def chains(template: Sequence[int], words: Sequence[int | None], band: int) -> Iterator[Alignment]:
+    """For each pair of equal words, the best alignment that ends there, over all diagonals.
+
+    Scores are those of :func:`align`, except that no insertion costs more than one of ``band`` words.
+    """
+    rows_of = defaultdict(list)
+    for row, word in enumerate(template):
+        rows_of[word].append(row)
+    # Beyond the band distance no longer matters, so the best alignment per template word is enough.
+    near, far = deque(), {}
+    for position, word in enumerate(words):
+        while near and position - near[0][1].end > band:
+            row, old = near.popleft()
+            if row not in far or old[:2] > far[row][:2]:
+                far[row] = old
+        ending = []
+        for row in rows_of.get(word, ()):
+            score, before = 0, Alignment(0, position, position, 0)
+            for last, other in (*near, *far.items()):
+                if last < row:
+                    carried = other.score + _GAP * max(row - last - 1, min(position - other.end, band))
+                    if (carried, other.start) > (score, before.start):
+                        score, before = carried, other
+            clauses = before.clauses + ((range(before.end, position),) if position - before.end > band else ())
+            match = Alignment(score + _MATCH, before.start, position + 1, before.matched | 1 << row, clauses)
+            ending.append((row, match))
+            yield match
+        near.extend(ending)
+
+
 class Scanner:
     """Templates, prepared for scanning."""
 
@@ -144,6 +185,8 @@ class Scanner:
         """Align around the well-supported diagonals, the most frequent first. Matched words are used up."""
         wanted, required = self._words[template], self._required[template]
         band = min(MAX_BAND, 2 + len(wanted) // 4)
+        if len(wanted) > MAX_BAND and diagonals[-1] - diagonals[0] > band:
+            yield from self._chained(template, words.copy(), band)
         distinct, counts = np.unique(diagonals, return_counts=True)
         distinct = distinct[np.argsort(-counts, kind="stable")]
         support = np.searchsorted(diagonals, distinct + band, "right") - np.searchsorted(diagonals, distinct - band)
@@ -155,14 +198,30 @@ class Scanner:
                 if match.matched & required == required:
                     yield match
 
+    def _chained(self, template: int, words: list[int | None], band: int) -> Iterator[Alignment]:
+        """Align across diagonals, the best chain first, for as long as the unused words could cover the template."""
+        wanted, required = self._words[template], self._required[template]
+        while sum(map(set(words).__contains__, wanted)) / len(wanted) >= self._min_coverage:
+            found = [one for one in chains(wanted, words, band) if self._coverage(template, one) >= self._min_coverage]
+            if not found:
+                return
+            spans = []
+            for match in sorted(found, key=lambda one: (-one.score, one.end - one.start)):
+                if all(match.end <= start or end <= match.start for start, end in spans):
+                    spans.append((match.start, match.end))
+                    for position in match.positions():
+                        words[position] = None
+                    if match.matched & required == required:
+                        yield match
+
     def _coverage(self, template: int, match: Alignment) -> float:
         return match.matched.bit_count() / len(self._words[template])
 
     def _best(self, found: list[tuple[int, Alignment]]) -> list[tuple[int, Alignment]]:
         taken, kept = set(), []
         for template, match in sorted(found, key=lambda one: (-one[1].score, -self._coverage(*one), one[0])):
-            if taken.isdisjoint(range(match.start, match.end)):
-                taken.update(range(match.start, match.end))
+            if taken.isdisjoint(positions := match.positions()):
+                taken.update(positions)
                 kept.append((template, match))
         return sorted(kept, key=lambda one: one[1].start)
 

@@ -21,12 +21,21 @@ from tests.llm.corpus import documents, odd_rows, ordered, prose
 SCANNER = Scanner(COMMON_LICENSES, 0.8)
 SEQUENCE = st.lists(st.integers(0, 3), max_size=12)
 GUARANTEED = GRAM_BYTES + WINDOW_GRAMS - 1
+FULL_TEXTS = [template for template in COMMON_LICENSES if len(template.text.split()) > 20]
 
 
 def wording(template: Template) -> str:
     return re.sub("[{}]", "", template.text).strip("\n ./")
 
 
+def interrupted(template: Template, lengths: list[int], ending: str = "") -> str:
+    """The wording with clauses of these lengths at even distances. They are made up for the test."""
+    rng, words = random.Random(0), wording(template).split()
+    for number, length in enumerate(lengths, 1):
+        words[len(words) * number // (len(lengths) + 1)] += f" {prose(rng, length)}{ending}"
+    return " ".join(words)
+
+
 def scanned(text: str) -> list[tuple]:
     (matches,) = SCANNER.scan(pa.array([text.encode()]))
     return [(match["license"], round(match["coverage"], 2), text[match["start"] : match["end"]]) for match in matches]
@@ -62,6 +71,25 @@ def test_insertions_and_omissions_lower_the_coverage_until_there_is_no_match():
     assert scanned(" ".join(words[:50])) == []
 
 
+@pytest.mark.parametrize("template", FULL_TEXTS, ids=lambda template: template.license)
+@pytest.mark.parametrize("lengths", [[17], [60], [3000], [40, 200]])
+def test_a_whole_text_is_found_across_inserted_clauses_of_any_length(template, lengths):
+    rng, text = random.Random(1), interrupted(template, lengths)
+    assert scanned(f"{prose(rng, 30)} {text} {prose(rng, 30)}") == [(template.license, 1, text)]
+
+
+def test_chains_keep_copies_apart_and_hide_no_notice_in_a_clause():
+    whole, split = wording(COMMON_LICENSES[0]), interrupted(COMMON_LICENSES[0], [30], " All rights reserved")
+    found = [("MIT", 1, split), ("all-rights-reserved", 1, "All rights reserved")]
+    assert scanned(f"{split} {whole} {split} {split}") == [*found, ("MIT", 1, whole), *found, *found]
+
+
+def test_parts_out_of_order_and_scattered_words_of_a_notice_are_no_match():
+    words, clause = wording(COMMON_LICENSES[0]).split(), prose(random.Random(0), 40)
+    assert scanned(" ".join([*words[45:], clause, *words[:45]])) == []
+    assert scanned(f"Licensed under the Apache {clause} License, Version 2.0") == []
+
+
 def test_a_notice_without_the_required_words_is_no_match_and_repeats_all_are():
     assert scanned("Licensed under the Apache License, Version 1.1. Released under the Foo License.") == []
     assert scanned("All rights reserved. " * 300) == [("all-rights-reserved", 1, "All rights reserved")] * 300
