@@ -28,9 +28,6 @@ DETAILS = ("exact", "stem", "shape", OUTLINE)
 # Every look's share is raised by this much, so an unseen look is only a little less likely than a rare one.
 SMOOTHING = 0.002
 
-# The finer looks are counted in hash buckets. Every value counts, yet the counts don't grow with the store.
-LOOK_BUCKETS = 4096
-
 # Evidence is rounded up to whole thousandths, so that sums don't depend on the order of adding.
 EVIDENCE_UNIT = 1000
 FULL_EVIDENCE = math.ceil(EVIDENCE_UNIT * math.log1p(1 / SMOOTHING))
@@ -53,10 +50,7 @@ def _outline(shape: Column) -> Column:
 def _looks(value: Column, details: Sequence[str] = DETAILS) -> Column:
     """The hashes of some of a value's looks."""
     finer = {"exact": value, "stem": F.translate(value, string.digits, "9" * 10), "shape": _shape(value)}
-    hashes = {
-        detail: F.xxhash64(F.lit(detail), F.pmod(F.xxhash64(look), F.lit(LOOK_BUCKETS)))
-        for detail, look in finer.items()
-    }
+    hashes = {detail: F.xxhash64(F.lit(detail), look) for detail, look in finer.items()}
     return F.array(*(_outline(_shape(value)) if detail == OUTLINE else hashes[detail] for detail in details))
 
 

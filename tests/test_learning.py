@@ -79,6 +79,20 @@ def test_a_form_seen_once_in_a_hundred_thousand_is_less_suspect_than_one_never_s
     assert usual < rare < unseen
 
 
+def test_columns_of_one_form_and_many_distinct_values_are_told_apart_by_a_stored_value(spark, tmp_path, monkeypatch):
+    layouts = Layouts([LoadSpec("t", ["ID", "EVEN", "ODD"])])
+    code = "translate(string(100000 + id), '0123456789', 'abcdefghij') value"
+    cells = spark.range(100_000).selectExpr(
+        "'t' table_name", "string(id DIV 2) row_key", "'cf' family", "if(id % 2 = 0, 'EVEN', 'ODD') qualifier", code
+    )
+    ColumnLooks.train(cells, layouts, str(tmp_path / "model"))
+    lines = ["\t".join(["X"] * 40), "\t".join(cell.value for cell in cells.take(40))]
+    spool = frame(spark, SPOOLS, [(line_id, 1, "t", "20191101", line) for line_id, line in enumerate(lines)])
+    monkeypatch.setattr(column_looks, "MAX_BROADCAST_ROWS", 0)
+    suggested = ColumnLooks(spark, str(tmp_path / "model")).suggest_qualifiers(spool, layouts)
+    assert rows(suggested, "field_no", "qualifier") == list(enumerate(["EVEN", "ODD"] * 20))
+
+
 def test_huge_amounts_differ_from_each_other_and_from_a_missing_one(spark):
     amounts = spark.sql("VALUES (NULL), (9e6), (2e7), (3e12) AS (trn_amt)")
     assert amounts.selectExpr(RISK_FEATURES["magnitude"]).distinct().count() == 4
