@@ -39,6 +39,7 @@ class Part:
         merged: Whether each cell occurs in them just once.
         withdrawn: Versions that were rolled back and that readers must skip.
         load_no: Replaces the one in the files, if another commit came between writing and publishing them.
+        whole_records: Whether each cell occurs just once per version and ordinal, as when records fan out.
     """
 
     path: str
@@ -46,6 +47,7 @@ class Part:
     merged: bool = False
     withdrawn: tuple[int, ...] = ()
     load_no: int | None = None
+    whole_records: bool = False
 
 
 @dataclass(frozen=True)
@@ -158,8 +160,9 @@ class Target:
     def current(self, table: str | None = None, snapshot: Snapshot | None = None) -> DataFrame:
         """One row per cell, with its winning version and value. Cells that nothing competes with aren't shuffled."""
         parts = (snapshot or self.snapshot()).narrowed_to(table).parts
-        merged, others = [part for part in parts if part.merged], [part for part in parts if not part.merged]
-        if not others and len({part.table for part in parts}) == len(parts):
+        merged = [part for part in parts if part.merged or part.whole_records]
+        others = [part for part in parts if not (part.merged or part.whole_records)]
+        if all(part.merged for part in parts) and len({part.table for part in parts}) == len(parts):
             return self._read(parts, table).drop("file")
         if not merged:
             return current_cells(self._read(parts, table).drop("file"))
@@ -271,7 +274,9 @@ def _snapshot_folder(number: int) -> str:
 
 
 def _as_listed(cells: DataFrame, part: Part) -> DataFrame:
-    cells = cells.withColumn("file", F.xxhash64("_metadata.file_path"))
+    # Several records of a key within one file compete just as if they lay in different files.
+    record = ["version", F.isnull("version"), "ordinal"] if part.whole_records else []
+    cells = cells.withColumn("file", F.xxhash64("_metadata.file_path", *record))
     if part.load_no is not None:
         cells = with_load_no(cells, part.load_no)
     return cells.where(~F.col("version").isin(list(part.withdrawn))) if part.withdrawn else cells

@@ -92,7 +92,8 @@ def _start(
             lambda: job.workspace.replace(folder, write),
             lambda: quarantine(rejected, job.workspace, folder),
         )
-        parts = tuple(Part(files, table) for table, files in table_folders(job.workspace, path).items())
+        folders = table_folders(job.workspace, path)
+        parts = tuple(Part(files, table, whole_records=True) for table, files in folders.items())
         reached = {stream_id: {**progress, "increment": number}}
         target.commit(lambda old: replace(old, parts=old.parts + parts, streams={**old.streams, **reached}))
 

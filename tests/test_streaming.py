@@ -11,6 +11,7 @@ import pytest
 from cellferry import Catalog, Layouts, LoadSpec, Target, TargetTable, Workspace, streaming
 from cellferry.sources.folders import read_folders
 from cellferry.streaming.repeats import first_copies
+from tests.executions import recorded
 from tests.helpers import CELLS, LINES, assert_sorted_cell_files, frame, local, rows, values
 
 ROWS = "id string, seq bigint, name string, amt decimal(18,2), time timestamp_ntz, written timestamp_ntz"
@@ -142,3 +143,14 @@ def test_range_growth_adds_up_across_restarts_and_leaves_the_session_alone(spark
     )
     assert rows(streaming.read_table(job)) == [("t", 0, 2, 14, 5, 5), ("t", 1, 1, 4, 1, 1)]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_reading_a_streamed_table_shuffles_only_keys_with_several_records(spark, job, tmp_path_factory):
+    target = Target.create(job.workspace, [TABLE])
+    delivery = [(str(key), 1, "first", Decimal(1), None, None) for key in range(1000)]
+    delivery += [("7", 2, "second", None, None, None)]
+    run(job, ROWS, lambda stream: streaming.upsert_rows(stream, SPEC, "seq", target, job), delivery)
+    with recorded(spark, tmp_path_factory.mktemp("read")) as reading:
+        found = values(target.current())
+    assert (len(found), found["7", "name"], found["7", "amt"]) == (2000, "second", "1.00")
+    assert reading.shuffled.total() < 1100
