@@ -14,11 +14,14 @@ from cellferry import Batch, Layouts, LoadSpec, Target, TargetTable
 from cellferry.bank import upkeep
 from cellferry.errors import BadSettings, CheckFailed, UnknownFamily
 from cellferry.operators.merge import distinct_versions
+from cellferry.plans import repairs
 from cellferry.plans.repairs import load_missed_rows, sync_to_source
 from cellferry.plans.staged_loads import load_batches_strictly, stage_uploads
+from cellferry.sinks import write_record_files
 from cellferry.sinks.reports import read_report
 from cellferry.store import maintenance
 from cellferry.store.rewrites import write_retained
+from tests.executions import recorded
 from tests.helpers import CELLS, assert_sorted_cell_files, duck, frame, lines_of, rows, values
 
 SPEC = LoadSpec("t", ["id", "name", "amt"], time_column="time", order_by=["seq"])
@@ -84,6 +87,26 @@ def test_a_repair_deletes_all_versions_spares_newer_keys_and_then_finds_nothing(
     assert (rows(sync_to_source(source, SPEC, "20191201", target)), target.snapshot().number) == ([], 1)
 
 
+def test_a_repair_and_its_check_shuffle_rows_rather_than_cells(spark, workspace, tmp_path_factory):
+    names = [f"q{number}" for number in range(20)]
+    source = spark.range(500).selectExpr("string(id) AS id", *(f"id AS {name}" for name in names))
+    target = target_with(workspace, ("1", "cf", "q0", 1, "1"), ("1", "cf", "q1", 1, "drifted"))
+    with recorded(spark, tmp_path_factory.mktemp("repair")) as ran:
+        actions = sync_to_source(source, LoadSpec("t", ["id", *names]), "20191201", target)
+    assert actions.count() == target.stored().where(f"version = {VERSION}").count() == 500 * 20 - 1
+    assert max(ran.shuffled.values()) < 3 * 500
+
+
+def test_a_repair_that_loses_cells_fails_its_check(spark, workspace, monkeypatch):
+    def lose_a_row(records, *arguments, **options):
+        write_record_files(records.where("row_key != 'b'"), *arguments, **options)
+
+    monkeypatch.setattr(repairs, "write_record_files", lose_a_row)
+    source = frame(spark, SOURCE, [(key, 1, "name", 5, None, None) for key in "ab"])
+    with pytest.raises(CheckFailed, match="2 cell"):
+        sync_to_source(source, SPEC, "20191201", target_with(workspace))
+
+
 def test_a_failed_batch_does_not_stop_the_others(spark, workspace):
     target, layouts = target_with(workspace), Layouts([SPEC])
     lines = lines_of(spark, ("t", "20191101", ["1,a,1"]), ("t", "20191102", ["1,b,2", "short"]))
