@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cellferry.errors import CommitConflict, MissingInput
 from cellferry.operators.merge import current_cells, current_of_files, with_load_no
+from cellferry.runtime import in_session, small_task_session
 from cellferry.settings import Batch, Catalog, TargetTable
 from cellferry.sinks.cell_files import table_folders
 from cellferry.sources.cell_files import read_cell_files
@@ -26,6 +27,9 @@ from cellferry.workspace import Workspace
 
 COMMIT_ATTEMPTS = 50
 
+# The bytes of cell files for one task. A stored cell takes only a few, and readers sort what they scan.
+SCAN_BYTES = 4 << 20
+
 _SNAPSHOTS = "target/snapshots"
 
 
@@ -248,8 +252,10 @@ class Target:
         alike: dict[Part, list[str]] = {}
         for part in parts:
             alike.setdefault(replace(part, path="", merged=False), []).append(part.path)
-        scans = [_as_listed(read_cell_files(self.spark, *paths), part) for part, paths in alike.items()]
-        cells = reduce(DataFrame.unionByName, scans or [_as_listed(read_cell_files(self.spark), Part(""))])
+        reader = small_task_session(self.spark, SCAN_BYTES)
+        scans = [_as_listed(read_cell_files(reader, *paths), part) for part, paths in alike.items()]
+        cells = reduce(DataFrame.unionByName, scans or [_as_listed(read_cell_files(reader), Part(""))])
+        cells = in_session(cells, self.spark)
         return cells if table is None else cells.where(F.col("table_name") == table)
 
     def _last_number(self) -> int:

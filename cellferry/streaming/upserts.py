@@ -11,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,7 +24,7 @@ from cellferry.plans.staged_loads import skip_reason
 from cellferry.runtime import in_parallel
 from cellferry.settings import Layouts, LoadSpec
 from cellferry.settings.batches import BATCH
-from cellferry.sinks.cell_files import table_folders, write_record_files
+from cellferry.sinks.cell_files import files_for, table_folders, write_record_files
 from cellferry.sinks.quarantine import quarantine
 from cellferry.store import Part, Snapshot, Target
 from cellferry.streaming.job import StreamJob
@@ -47,7 +47,7 @@ def upsert_lines(lines: DataFrame, layouts: Layouts, target: Target, job: Stream
         records = last.withColumn("version", version_of(F.col("data_date"))).drop("data_date")
         return records, judged.where("reason != 'header'")
 
-    return _start(lines, divide, layouts, target, job)
+    return _start(lines, divide, layouts, layouts.width, target, job)
 
 
 def upsert_rows(rows: DataFrame, spec: LoadSpec, version: str, target: Target, job: StreamJob) -> StreamingQuery:
@@ -63,17 +63,18 @@ def upsert_rows(rows: DataFrame, spec: LoadSpec, version: str, target: Target, j
         return records, increment.where(number.isNull() | ~has_key(increment, spec))
 
     target.snapshot().catalog.require(spec)
-    return _start(rows, divide, Layouts([spec]), target, job)
+    return _start(rows, divide, Layouts([spec]), F.lit(len(spec.columns)), target, job)
 
 
 def _start(
     stream: DataFrame,
     divide: Callable[[DataFrame, Snapshot], tuple[DataFrame, DataFrame]],
     layouts: Layouts,
+    width: Column,
     target: Target,
     job: StreamJob,
 ) -> StreamingQuery:
-    """Start a stream in which ``divide`` parts each increment into records and rejected rows."""
+    """Start a stream in which ``divide`` parts each increment into records of ``width`` fields and rejected rows."""
 
     def load(increment: DataFrame, number: int) -> None:
         # Unlike the name, the id changes when a stream starts over and counts from 0 again.
@@ -82,11 +83,13 @@ def _start(
         progress = snapshot.streams.get(stream_id, {"load_no": snapshot.next_load_no, "increment": -1})
         if number <= progress["increment"]:
             return
+        # An increment doesn't tell its size in bytes, so its rows are counted.
+        num_files = files_for(increment.sparkSession, increment.agg(F.sum(width)).first()[0] or 0)
         records, rejected = divide(increment, snapshot)
         # All increments count as one load, so that ties between them fall to the rows' own order.
         stamped = with_load_no(records, progress["load_no"])
         folder = job.folder(f"increments/{number:08d}")
-        write = partial(write_record_files, stamped, layouts, split_keys=snapshot.catalog)
+        write = partial(write_record_files, stamped, layouts, split_keys=snapshot.catalog, num_files=num_files)
         path, _ = in_parallel(
             increment.sparkSession,
             lambda: job.workspace.replace(folder, write),
