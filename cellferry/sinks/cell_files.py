@@ -20,8 +20,8 @@ from cellferry.operators.ordering import assign_key_ranges, range_partitioned
 from cellferry.settings import Catalog, Layouts
 from cellferry.workspace import BATCH_FOLDER, Workspace, batch_folder, folder_column, label_of, name_of
 
-# The number of cells that one writing task should get.
-MAX_CELLS_PER_TASK = 20_000_000
+# The number of cells that one writing task should get. Its sort holds about 250 bytes for each.
+MAX_CELLS_PER_TASK = 1_500_000
 MIN_CELLS_PER_TASK = 10_000
 
 _TABLE_FOLDER = "table"

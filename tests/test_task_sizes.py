@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cellferry import LoadSpec, Target, TargetTable
+from cellferry.sinks.cell_files import files_for
 
 ROWS = 20_000
 SPEC = LoadSpec("t", ["id", "text"])
@@ -41,3 +42,8 @@ def test_stored_cells_are_scanned_in_small_splits_within_the_callers_session(spa
     assert cells.sparkSession is spark
     assert cells.selectExpr("spark_partition_id()").distinct().count() > 1
     assert cells.count() == ROWS
+
+
+def test_a_task_sorts_under_a_gigabyte_of_counted_cells(spark):
+    for cells in (10**8, 10**9):
+        assert 250 * cells / files_for(spark, cells) < 1 << 30
