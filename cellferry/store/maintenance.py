@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from cellferry.errors import CheckFailed
 from cellferry.operators.merge import CELL
+from cellferry.runtime import in_small_tasks, small_task_session
 from cellferry.settings import Catalog
 from cellferry.settings.batches import data_date_version
 from cellferry.sources.cell_files import read_ranged_cells
 from cellferry.store.history import withdrawal_effects
 from cellferry.store.rewrites import write_retained
-from cellferry.store.target import Target
+from cellferry.store.target import SCAN_BYTES, Target
 
 
 def compact(target: Target, now: int, table: str | None = None, num_files: int | None = None) -> str:
@@ -47,7 +48,8 @@ def apply_split_plan(target: Target, plan: Mapping[str, Sequence[str]], num_file
 
     def write(path: str) -> None:
         write_retained(cells, path, catalog, num_files=num_files)
-        if faults := _faulty_versions(cells, read_ranged_cells(target.spark, path), catalog).count():
+        written = read_ranged_cells(small_task_session(target.spark, SCAN_BYTES), path)
+        if faults := in_small_tasks(_faulty_versions(cells, written, catalog)).count():
             raise CheckFailed(f"{faults} cell version(s) were lost, changed or written to the wrong key range")
 
     return target.rewrite(snapshot, write, altered=altered)

@@ -6,6 +6,8 @@ import pytest
 
 from cellferry import LoadSpec, Target, TargetTable
 from cellferry.sinks.cell_files import files_for
+from cellferry.store import maintenance
+from tests.helpers import assert_sorted_cell_files, data_files
 
 ROWS = 20_000
 SPEC = LoadSpec("t", ["id", "text"])
@@ -47,3 +49,9 @@ def test_stored_cells_are_scanned_in_small_splits_within_the_callers_session(spa
 def test_a_task_sorts_under_a_gigabyte_of_counted_cells(spark):
     for cells in (10**8, 10**9):
         assert 250 * cells / files_for(spark, cells) < 1 << 30
+
+
+def test_a_rewrite_is_spread_over_small_tasks(filled):
+    path = maintenance.apply_split_plan(filled, {"t": []})
+    assert len(data_files(path)) > 1
+    assert_sorted_cell_files(path)
