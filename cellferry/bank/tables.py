@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellferry.runtime import in_session, small_task_session
 from cellferry.settings import Catalog, Layouts, LoadSpec, TargetTable
 from cellferry.store import Target
 from cellferry.workspace import Workspace
@@ -93,7 +94,10 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the bank's tables."""
+    """One of the bank's tables. Risk results are many times larger as text, so they are read in small splits."""
+    if table == "risk_results":
+        reader = small_task_session(spark).read.schema(SCHEMAS[table])
+        return in_session(reader.parquet(table_path(data_dir, table)), spark)
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cellferry.operators.cells import explode_fields
 from cellferry.operators.merge import PRECEDENCE
 from cellferry.operators.ordering import assign_key_ranges, range_partitioned
+from cellferry.runtime import in_small_tasks
 from cellferry.settings import Catalog, Layouts
 from cellferry.workspace import BATCH_FOLDER, Workspace, batch_folder, folder_column, label_of, name_of
 
@@ -49,7 +50,7 @@ def write_cell_files(
     of their own within their key range.
     """
     tables = [name for name in ("table_name",) if name in cells.columns]
-    spread = range_partitioned(cells, [*tables, "family", *apart_by, *_file_order(cells)], num_files)
+    spread = range_partitioned(in_small_tasks(cells), [*tables, "family", *apart_by, *_file_order(cells)], num_files)
     write_spread_cells(spread, path, split_keys, apart_by)
 
 
@@ -83,7 +84,7 @@ def write_record_files(
         split_keys: The key ranges to cut at.
         num_files: The number of writing tasks; by default Spark derives it from the data's size.
     """
-    _write(*sorted_record_cells(records, layouts, split_keys, num_files), path=path)
+    _write(*sorted_record_cells(in_small_tasks(records), layouts, split_keys, num_files), path=path)
 
 
 def sorted_record_cells(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cellferry import LoadSpec, Target, TargetTable
+from cellferry.plans.source_loads import load_rows
 from cellferry.sinks.cell_files import files_for
 from cellferry.store import maintenance
 from tests.helpers import assert_sorted_cell_files, data_files
@@ -55,3 +56,11 @@ def test_a_rewrite_is_spread_over_small_tasks(filled):
     path = maintenance.apply_split_plan(filled, {"t": []})
     assert len(data_files(path)) > 1
     assert_sorted_cell_files(path)
+
+
+def test_a_load_of_rows_is_spread_over_small_tasks(source, workspace):
+    target = Target.create(workspace, [TargetTable("t")])
+    entry = load_rows(source, SPEC, "20191201", target)
+    assert len(data_files(entry.path)) > 1
+    assert_sorted_cell_files(entry.path)
+    assert target.current().count() == ROWS
