@@ -16,7 +16,7 @@ from cellferry.operators.dedup import dedup_last
 from cellferry.operators.lines import redelimit
 from cellferry.plans.batch_files import write_batches, write_undated
 from cellferry.plans.staged_loads import load_batches
-from cellferry.runtime import cached, collect_small, in_parallel
+from cellferry.runtime import cached, collect_small, in_parallel, in_small_tasks
 from cellferry.settings import Batch, Layouts, LoadSpec
 from cellferry.settings.batches import BATCH, folder_name
 from cellferry.sinks.quarantine import quarantine, quarantine_by_batch
@@ -127,7 +127,7 @@ def load_dump_files(
         F.struct(*order, "record_id").alias("rank"),
         F.array(*_fields(columns, spec.columns)).alias("fields"),
     )
-    with cached(dedup_last(judged, ["row_key", "damaged"], "rank").drop("rank")) as last:
+    with cached(dedup_last(in_small_tasks(judged), ["row_key", "damaged"], "rank").drop("rank")) as last:
         records = last.where("damaged IS NULL").withColumns(batch.as_columns())
         entries, _ = in_parallel(
             target.spark,

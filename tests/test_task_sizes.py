@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from cellferry import LoadSpec, Target, TargetTable
+from cellferry.plans.client_loads import load_dump_files
 from cellferry.plans.source_loads import load_rows
 from cellferry.sinks.cell_files import files_for
+from cellferry.sinks.dumps import export_encoded
 from cellferry.store import maintenance
 from tests.helpers import assert_sorted_cell_files, data_files
 
@@ -64,3 +66,10 @@ def test_a_load_of_rows_is_spread_over_small_tasks(source, workspace):
     assert len(data_files(entry.path)) > 1
     assert_sorted_cell_files(entry.path)
     assert target.current().count() == ROWS
+
+
+def test_a_load_of_dump_files_is_spread_over_small_tasks(source, workspace):
+    target = Target.create(workspace, [TargetTable("t")])
+    entry = load_dump_files(export_encoded(source, workspace, "t"), SPEC, "20191201", target)
+    assert len(data_files(entry.path)) > 1
+    assert target.current().count() == ROWS
