@@ -101,12 +101,14 @@ def small_task_session(spark: SparkSession, task_bytes: int = TASK_BYTES) -> Spa
     copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     bounds = {
         "spark.sql.files.maxPartitionBytes": task_bytes,
-        "spark.sql.files.openCostInBytes": task_bytes // 32,
+        "spark.sql.files.openCostInBytes": task_bytes // 8,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
     }
     in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     for name, bound in bounds.items():
         copy.conf.set(name, min(in_bytes(copy.conf.get(name)), bound))
+    # Files within the bound stay whole. Splits without a row group would make a range shuffle sample twice.
+    copy.conf.set("spark.sql.files.minPartitionNum", 1)
     return copy
 
 
