@@ -1,50 +1,158 @@
 """Looking up 64-bit keys in a table that may be far too large to broadcast.
 
-A cache with a bounded number of slots holds each slot's most used entry, and a few bits that tell
-which other keys the slot might have. Tasks answer most lookups from it. The rest are rare keys,
-which a join answers exactly and without skew.
+A cache with a bounded number of slots holds each slot's most used entry, and a filter of bounded
+size tells which other keys the table might have. Tasks answer most lookups from those two. The
+rest travel in packed arrays to the bucket that holds their part of the table, and are answered exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellferry.llm.arrays import lists, run_offsets
+
+MAX_FILTER_BITS = 23
+
+_KEYS_PER_FILTER_WORD = 8
+_FILTER_PROBES = 3
+_FILTER_SEGMENTS = 64
+_BLOCK_ROWS = 500_000
+
+
+class KeyFilter(NamedTuple):
+    """A Bloom filter that is built on the executors. It misses no key, but errs more when overfull.
+
+    A key's top bits choose one word, and its low bits the marks within it.
+    """
+
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame, max_bits: int = MAX_FILTER_BITS) -> KeyFilter:
+        """Mark every ``key`` of a table in at most ``2 ** max_bits`` words, of 8 bytes each."""
+        size = 1 << min(max_bits, (table.count() // _KEYS_PER_FILTER_WORD + 1).bit_length())
+
+        def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches):
+                keys = block["key"].to_numpy().view(np.uint64)
+                yield pa.record_batch(in_buckets(keys, min(size, _FILTER_SEGMENTS), key=keys))
+
+        def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            length, segments = max(size // _FILTER_SEGMENTS, 1), {}
+            for batch in batches:
+                for segment, packed in zip(batch["bucket"].to_pylist(), batch["key"]):
+                    keys = packed.values.to_numpy().view(np.uint64)
+                    if segment not in segments:
+                        segments[segment] = np.zeros(length, np.uint64)
+                    np.bitwise_or.at(segments[segment], _slots(keys, size) - segment * length, _marks(keys))
+            for segment, words in segments.items():
+                yield pa.record_batch({"start": [segment * length], "words": [words.tobytes()]})
+
+        tasks = min(_FILTER_SEGMENTS, table.sparkSession.sparkContext.defaultParallelism)
+        by_segment = table.select("key").mapInArrow(dealt, "bucket int, key array<long>")
+        filled = by_segment.repartitionById(tasks, "bucket").mapInArrow(marked, "start long, words binary")
+        found = cls(np.zeros(size, np.uint64))
+        for start, words in filled.collect():
+            found.words[start : start + len(words) // 8] = np.frombuffer(words, np.uint64)
+        return found
+
+    def may_have(self, keys: np.ndarray) -> np.ndarray:
+        """For every key, whether the table may have it."""
+        marks = _marks(keys)
+        return self.words[_slots(keys, len(self.words))] & marks == marks
+
 
 class WeightCache(NamedTuple):
     """The cache of a table of ``key``, ``weight`` and ``uses``. A key's slot is its top bits."""
 
     keys: np.ndarray
     weights: np.ndarray
-    marks: np.ndarray
+    known: KeyFilter
 
     @classmethod
     def of(cls, table: DataFrame, max_bits: int) -> WeightCache:
-        """Fill at most ``2 ** max_bits`` slots, of 24 bytes each."""
-        bits = min(max_bits, table.count().bit_length() + 1)
-        rank = F.expr("shiftleft(bigint(1024 * log2(uses)), 44) | key & (shiftleft(1L, 44) - 1)")
-        filled = (
-            table.groupBy(F.shiftrightunsigned("key", 64 - bits).cast("int").alias("slot"))
-            .agg(
-                F.max_by("key", rank).alias("key"),
-                F.max_by("weight", rank).alias("weight"),
-                F.expr("bit_or(shiftleft(1L, int(key >> 1 & 63))) AS marks"),
-            )
-            .toArrow()
-        )
-        cache = cls(np.zeros(1 << bits, np.uint64), np.zeros(1 << bits), np.zeros(1 << bits, np.uint64))
-        for batch in filled.to_batches():
-            for column, name in zip(cache, ("key", "weight", "marks")):
-                column[batch["slot"].to_numpy()] = batch[name].to_numpy().view(column.dtype)
+        """Fill at most ``2 ** max_bits`` slots of 16 bytes, beside a filter of at most twice their size."""
+        size = 1 << min(max_bits, table.count().bit_length() + 1)
+        n_buckets = min(size, _FILTER_SEGMENTS)
+
+        def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches):
+                keys, weights, uses = _most_used(size, *(column.to_numpy() for column in block.columns))
+                yield pa.record_batch(in_buckets(keys, n_buckets, key=keys, weight=weights, uses=uses))
+
+        def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
+            for batch in batches:
+                arrived = (column.flatten().to_numpy() for column in batch.columns[1:])
+                best = _most_used(size, *map(np.concatenate, zip(best, arrived)))
+            yield pa.record_batch(list(best[:2]), ["key", "weight"])
+
+        tasks = min(n_buckets, table.sparkSession.sparkContext.defaultParallelism)
+        schema = "bucket int, key array<long>, weight array<double>, uses array<long>"
+        by_bucket = table.select("key", "weight", "uses").mapInArrow(dealt, schema).repartitionById(tasks, "bucket")
+        cache = cls(np.zeros(size, np.uint64), np.zeros(size), KeyFilter.of(table, min(max_bits + 2, MAX_FILTER_BITS)))
+        for batch in by_bucket.mapInArrow(chosen, "key long, weight double").toArrow().to_batches():
+            keys = batch["key"].to_numpy().view(np.uint64)
+            slots = _slots(keys, size)
+            cache.keys[slots], cache.weights[slots] = keys, batch["weight"].to_numpy()
         return cache
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The positions of the cached keys, their weights, and the positions of keys that only the table can tell."""
-        slots = (keys >> (65 - len(self.keys).bit_length())).view(np.int64)
+        possible = np.flatnonzero(self.known.may_have(keys))
+        keys = keys[possible]
+        slots = _slots(keys, len(self.keys))
         cached = self.keys[slots] == keys
-        hits, misses = np.flatnonzero(cached), np.flatnonzero(~cached)
-        possible = self.marks[slots[misses]] >> (keys[misses] >> 1 & 63) & 1
-        return hits, self.weights[slots[hits]], misses[possible > 0]
+        return possible[cached], self.weights[slots[cached]], possible[~cached]
+
+
+def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Gather small batches, so that every bucket gets many rows at once."""
+    gathered, rows = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        rows += len(batch)
+        if rows >= _BLOCK_ROWS:
+            yield pa.Table.from_batches(gathered)
+            gathered, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(gathered)
+
+
+def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Which of ``n_buckets`` equal ranges of the unsigned 64-bit integers each key lies in."""
+    return ((keys.view(np.uint64) >> 32) * n_buckets >> 32).astype(np.int32)
+
+
+def in_buckets(keys: np.ndarray, n_buckets: int, **columns: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    """Per ``bucket`` of the keys, an array of each column's values, in their given order."""
+    buckets = bucket_of(keys, n_buckets)
+    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
+    runs = run_offsets(buckets[order])
+    signed = {name: column.view(np.int64) if column.dtype == np.uint64 else column for name, column in columns.items()}
+    return {"bucket": buckets[order[runs[:-1]]]} | {name: lists(column[order], runs) for name, column in signed.items()}
+
+
+def _slots(keys: np.ndarray, size: int) -> np.ndarray:
+    return (keys.view(np.uint64) >> (65 - size.bit_length())).view(np.int64)
+
+
+def _marks(keys: np.ndarray) -> np.ndarray:
+    marks = np.zeros(len(keys), np.uint64)
+    for probe in range(_FILTER_PROBES):
+        marks |= np.uint64(1) << (keys >> (1 + 6 * probe) & 63)
+    return marks
+
+
+def _most_used(size: int, keys: np.ndarray, weights: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One of the most used entries of each slot."""
+    slots = _slots(keys, size)
+    order = np.argsort((slots << 32) - np.minimum(uses, 0xFFFFFFFF))
+    best = order[run_offsets(slots[order])[:-1]]
+    return keys[best], weights[best], uses[best]

@@ -10,8 +10,9 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from cellferry.llm import jobs
+from cellferry.llm import jobs, language_model
 from cellferry.llm.language_model import MIN_EVIDENCE, SMOOTHING_SHARES, fit_language_model, score_documents
+from tests.executions import recorded
 from tests.helpers import rows
 from tests.llm.corpus import documents, odd_rows, ordered, words_of
 
@@ -119,3 +120,19 @@ def test_the_job_follows_the_definition_and_beats_word_counts_on_held_out_docume
     assert {row.train_tokens for row in found} == {plain.totals[()]}
     gains = [row.score - row.base_score for row in found if row.held_out]
     assert sum(gain > 0 for gain in gains) > 0.9 * len(gains)
+
+
+def test_lookups_are_shuffled_in_packs_and_passes_change_no_score(spark, tmp_path, monkeypatch):
+    rng = random.Random(1)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(400)) for _ in range(100)]
+    docs = [*enumerate(texts * 3), (0, texts[0])]
+    plain, model = PlainModel(text for _, text in docs), fit_language_model(documents(spark, docs))
+    expected = ordered(plain.scored(*doc) for doc in docs)
+    with recorded(spark, tmp_path) as ran:
+        assert_scores(rows(score_documents(documents(spark, docs), model, cache_bits=2)), expected)
+    assert max(ran.shuffled.values()) < model.n_tokens / 2
+
+    monkeypatch.setattr(language_model, "_MIN_LOOKUPS_PER_PASS", 3 * model.n_tokens)
+    scores = score_documents(documents(spark, docs), model, cache_bits=2)
+    assert len({file.rpartition("/")[0] for file in scores.inputFiles()}) > 1
+    assert_scores(rows(scores), expected)
