@@ -94,8 +94,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the bank's tables. Risk results are many times larger as text, so they are read in small splits."""
-    if table == "risk_results":
+    """One of the bank's tables. Those whose rows are many times larger in a sort are read in small splits."""
+    if table in ("risk_results", "staged_lines", "restaged_lines"):
         reader = small_task_session(spark).read.schema(SCHEMAS[table])
         return in_session(reader.parquet(table_path(data_dir, table)), spark)
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))

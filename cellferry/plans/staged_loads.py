@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cellferry.errors import BadLines, UnknownFamily, UnknownTable
 from cellferry.operators.lines import last_lines
 from cellferry.plans.batch_files import write_batches
-from cellferry.runtime import cached, collect_small, in_parallel
+from cellferry.runtime import cached, collect_small, in_parallel, in_small_tasks
 from cellferry.settings import Batch, Catalog, Layouts, LoadSpec
 from cellferry.settings.batches import BATCH, in_batches
 from cellferry.sinks.cell_files import files_for
@@ -60,7 +60,7 @@ def convert_lines(
         headers: Whether to drop lines that equal the joined column names.
         expected: Batches to write, as empty ones, even if they have no lines.
     """
-    with cached(last_lines(lines, layouts, headers)) as last:
+    with cached(last_lines(in_small_tasks(lines), layouts, headers)) as last:
         tallies = last.groupBy(*BATCH).agg(F.expr("count_if(reason IS NULL)"), F.expr("count_if(reason != 'header')"))
         keys = dict.fromkeys(expected, 0)
         rejected = {}
@@ -70,7 +70,9 @@ def convert_lines(
                 rejected[Batch(table, data_date)] = bad
         accepted = [batch for batch in keys if not (strict and batch in rejected)]
         cells = {batch: keys[batch] * len(layouts[batch.table].qualifiers) for batch in accepted}
-        num_files = files_for(target.spark, sum(cells.values()))
+        # Tasks get equal numbers of records, so those of the widest table decide how many are needed.
+        widest = max((len(layouts[batch.table].qualifiers) for batch in accepted if keys[batch]), default=0)
+        num_files = files_for(target.spark, widest * sum(keys[batch] for batch in accepted))
         records = last.where(F.col("reason").isNull() & in_batches(accepted))
         bad_lines = last.where("reason != 'header'") if rejected else None
         entries, _ = in_parallel(

@@ -84,7 +84,7 @@ def _start(
         if number <= progress["increment"]:
             return
         # An increment doesn't tell its size in bytes, so its rows are counted.
-        num_files = files_for(increment.sparkSession, increment.agg(F.sum(width)).first()[0] or 0)
+        num_files = files_for(increment.sparkSession, increment.agg(F.max(width) * F.count(width)).first()[0] or 0)
         records, rejected = divide(increment, snapshot)
         # All increments count as one load, so that ties between them fall to the rows' own order.
         stamped = with_load_no(records, progress["load_no"])

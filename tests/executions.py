@@ -15,11 +15,15 @@ from pathlib import Path
 
 @dataclass
 class Executions:
-    """The final plan of every action, and per stage the rows that it scanned and that it wrote to a shuffle."""
+    """The final plan of every action, and per stage the rows that it scanned and that it wrote to a shuffle.
+
+    ``largest_task`` is the most rows that any one task read from a shuffle.
+    """
 
     plans: dict[int, dict] = field(default_factory=dict)
     scanned: Counter[int] = field(default_factory=Counter)
     shuffled: Counter[int] = field(default_factory=Counter)
+    largest_task: int = 0
 
     def nodes(self) -> list[dict]:
         """Every node of every plan."""
@@ -59,6 +63,8 @@ def recorded(spark, folder: Path) -> Iterator[Executions]:
         elif metrics := event.get("Task Metrics"):
             executions.scanned[event["Stage ID"]] += metrics["Input Metrics"]["Records Read"]
             executions.shuffled[event["Stage ID"]] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            executions.largest_task = max(executions.largest_task, received)
 
 
 @contextmanager

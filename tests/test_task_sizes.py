@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
-from cellferry import LoadSpec, Target, TargetTable
+from cellferry import Layouts, LoadSpec, Target, TargetTable
 from cellferry.plans.client_loads import load_dump_files
 from cellferry.plans.source_loads import load_rows
+from cellferry.plans.staged_loads import convert_lines
 from cellferry.sinks.cell_files import files_for
 from cellferry.sinks.dumps import export_encoded
 from cellferry.store import maintenance
+from tests.executions import recorded
 from tests.helpers import assert_sorted_cell_files, data_files
 
 ROWS = 20_000
@@ -42,6 +45,12 @@ def filled(source, workspace):
     return Target.create(workspace, [TargetTable("t")], workspace.path("given"))
 
 
+@pytest.fixture
+def lines(source):
+    batch = ["'t' AS table_name", "'20191201' AS data_date"]
+    return source.selectExpr(*batch, "bigint(id) AS line_id", "concat(id, ',', text) AS line")
+
+
 def test_stored_cells_are_scanned_in_small_splits_within_the_callers_session(spark, filled):
     cells = filled.stored()
     assert cells.sparkSession is spark
@@ -54,6 +63,22 @@ def test_a_task_sorts_under_a_gigabyte_of_counted_cells(spark):
         assert 250 * cells / files_for(spark, cells) < 1 << 30
 
 
+def test_a_wide_table_keeps_the_bound_on_cells_beside_a_long_narrow_one(spark, workspace, monkeypatch):
+    monkeypatch.setattr("cellferry.sinks.cell_files.MAX_CELLS_PER_TASK", 2_000)
+    layouts = Layouts([SPEC, LoadSpec("wide", ["id", *(f"c{number}" for number in range(40))])])
+    lines = spark.range(1000).selectExpr(
+        "if(id < 100, 'wide', 't') AS table_name",
+        "'20191201' AS data_date",
+        "id AS line_id",
+        "id || repeat(',x', if(id < 100, 40, 1)) AS line",
+    )
+    target = Target.create(workspace, [TargetTable("t"), TargetTable("wide")])
+    _, wide = convert_lines(lines, layouts, target).entries
+    cells = [pq.read_metadata(file).num_rows for file in data_files(wide.path)]
+    assert sum(cells) == 4_000
+    assert max(cells) < 3_000
+
+
 def test_a_rewrite_is_spread_over_small_tasks(filled):
     path = maintenance.apply_split_plan(filled, {"t": []})
     assert len(data_files(path)) > 1
@@ -73,3 +98,11 @@ def test_a_load_of_dump_files_is_spread_over_small_tasks(source, workspace):
     entry = load_dump_files(export_encoded(source, workspace, "t"), SPEC, "20191201", target)
     assert len(data_files(entry.path)) > 1
     assert target.current().count() == ROWS
+
+
+def test_last_lines_are_chosen_in_small_tasks(spark, lines, workspace, tmp_path):
+    target = Target.create(workspace, [TargetTable("t")])
+    with recorded(spark, tmp_path) as ran:
+        (entry,) = convert_lines(lines, Layouts([SPEC]), target).entries
+    assert entry.keys == ROWS
+    assert ran.largest_task < 0.75 * ROWS
