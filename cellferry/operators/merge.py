@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.operators.dedup import dedup_last
+from cellferry.operators.skew import busy_keys, with_salt_count
+from cellferry.runtime import partitions_for
 
 CELL = ("table_name", "row_key", "family", "qualifier")
 VERSIONED_CELL = (*CELL, "version", "value")
@@ -20,6 +22,9 @@ PRECEDENCE = ("version", "load_no", "ordinal")
 # The bitmap of contested rows has at most 2 ** 20 words of 64 bits.
 BITMAP_WORD_BITS = 20
 
+# The bytes of cell files whose versions one task ranks.
+RANKED_BYTES = 4 << 20
+
 
 def cell_key(cells: DataFrame) -> list[str]:
     """The columns that identify a cell. The row key leads, as it settles most sort comparisons."""
@@ -43,8 +48,8 @@ def newest(cells: DataFrame, condition: Column | None = None) -> Column:
 
 
 def current_cells(cells: DataFrame) -> DataFrame:
-    """One row per cell: its winning version."""
-    return dedup_last(cells, cell_key(cells), precedence(cells))
+    """One row per cell: its winning version. Large files make more tasks, whatever the session's partitions."""
+    return _winners(cells, partitions_for(cells, RANKED_BYTES))
 
 
 def current_of_files(merged: DataFrame, others: DataFrame) -> DataFrame:
@@ -93,3 +98,13 @@ def bulk_merge(
     version, *tie_breaks = precedence(both)
     key = [*cell_key(both), version] if keep_versions else cell_key(both)
     return dedup_last(both, key, [version, "_is_batch", *tie_breaks]).drop("_is_batch")
+
+
+def _winners(cells: DataFrame, num_partitions: int | None) -> DataFrame:
+    key, order = cell_key(cells), precedence(cells)
+    if num_partitions:
+        # Spark doesn't reduce rows before a shuffle that was asked for, so busy keys are reduced on their own.
+        marked = with_salt_count(cells, ["row_key"], busy_keys(cells, ["row_key"]))
+        busy, calm = (marked.where(test).drop("_salts") for test in ("_salts > 1", "_salts = 1"))
+        cells = calm.unionByName(dedup_last(busy, key, order)).repartition(num_partitions, *key)
+    return dedup_last(cells, key, order)

@@ -28,6 +28,7 @@ MAX_THREADS = 16
 TASK_BYTES = 8 << 20
 
 _SIZED_CACHE_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _settings_lock = threading.RLock()
 
 
@@ -125,13 +126,22 @@ def in_small_tasks(df: DataFrame) -> DataFrame:
     spark = small_task_session(df.sparkSession)
     # Spark merges small partitions but doesn't split large ones, and rows are larger in a shuffle than in files.
     enough = 8 * _input_bytes(df) // TASK_BYTES
-    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-    if enough > int(spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions")):
-        spark.conf.set(setting, enough)
+    if enough > _shuffle_partitions(spark):
+        spark.conf.set(_INITIAL_PARTITIONS, enough)
         spark.conf.set("spark.sql.shuffle.partitions", enough)
     return in_session(df, spark)
 
 
+def partitions_for(df: DataFrame, task_bytes: int) -> int | None:
+    """The partitions that give a task about ``task_bytes`` of the files behind ``df``, if its session has too few."""
+    enough = _input_bytes(df) // task_bytes
+    return enough if enough > _shuffle_partitions(df.sparkSession) else None
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _input_bytes(df: DataFrame) -> int:
     """The size of the files that ``df`` reads."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cellferry import Layouts, LoadSpec, Target, TargetTable
+from cellferry.operators.merge import current_cells
 from cellferry.plans.client_loads import load_dump_files
 from cellferry.plans.source_loads import load_rows
 from cellferry.plans.staged_loads import convert_lines
@@ -13,7 +14,7 @@ from cellferry.sinks.cell_files import files_for
 from cellferry.sinks.dumps import export_encoded
 from cellferry.store import maintenance
 from tests.executions import recorded
-from tests.helpers import assert_sorted_cell_files, data_files
+from tests.helpers import assert_sorted_cell_files, data_files, rows
 
 ROWS = 20_000
 SPEC = LoadSpec("t", ["id", "text"])
@@ -51,6 +52,14 @@ def lines(source):
     return source.selectExpr(*batch, "bigint(id) AS line_id", "concat(id, ',', text) AS line")
 
 
+@pytest.fixture
+def one_partition(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_stored_cells_are_scanned_in_small_splits_within_the_callers_session(spark, filled):
     cells = filled.stored()
     assert cells.sparkSession is spark
@@ -106,3 +115,13 @@ def test_last_lines_are_chosen_in_small_tasks(spark, lines, workspace, tmp_path)
         (entry,) = convert_lines(lines, Layouts([SPEC]), target).entries
     assert entry.keys == ROWS
     assert ran.largest_task < 0.75 * ROWS
+
+
+def test_versions_are_ranked_in_small_tasks_even_beside_a_busy_cell(spark, filled, one_partition, tmp_path):
+    cell = ["'t' AS table_name", "'0' AS row_key", "'cf' AS family", "'text' AS qualifier"]
+    busy = spark.range(2 * ROWS).selectExpr(*cell, "id + 1 AS version", "'new' AS value")
+    current = current_cells(filled.stored().unionByName(busy, allowMissingColumns=True))
+    with recorded(spark, tmp_path) as ran:
+        assert rows(current.groupBy("version").count()) == [(1, ROWS - 1), (2 * ROWS, 1)]
+    assert current.sparkSession is spark
+    assert ran.largest_task < 0.75 * ROWS
