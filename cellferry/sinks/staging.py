@@ -11,7 +11,7 @@ from cellferry.functions.printing import printed_fields
 from cellferry.functions.text import guard_line
 from cellferry.operators.lines import join_fields
 from cellferry.operators.ordering import range_partitioned
-from cellferry.runtime import cached, in_parallel
+from cellferry.runtime import cached, in_parallel, in_small_tasks
 from cellferry.settings import Batch, Layouts, LoadSpec
 from cellferry.sinks.quarantine import quarantine_by_batch
 from cellferry.workspace import BATCH_FOLDER, Workspace, batch_folder
@@ -64,7 +64,7 @@ def stage_lines(
     labelled = lines.withColumn(BATCH_FOLDER, batch_folder("line"))
     if "line_id" in lines.columns:
         order.append("line_id")
-        labelled = range_partitioned(labelled, order, num_files)
+        labelled = range_partitioned(in_small_tasks(labelled), order, num_files)
     text = labelled.sortWithinPartitions(*order).select(BATCH_FOLDER, guard_line(F.col("line")).alias("line"))
     writer = text.write.partitionBy(BATCH_FOLDER)
     return workspace.replace_batches(lambda table: layouts[table].input_path, writer.text, expected)

@@ -12,6 +12,8 @@ from cellferry.plans.source_loads import load_rows
 from cellferry.plans.staged_loads import convert_lines
 from cellferry.sinks.cell_files import files_for
 from cellferry.sinks.dumps import export_encoded
+from cellferry.sinks.staging import stage_lines
+from cellferry.sources.staging import scan_batches
 from cellferry.store import maintenance
 from tests.executions import recorded
 from tests.helpers import assert_sorted_cell_files, data_files, rows
@@ -125,3 +127,10 @@ def test_versions_are_ranked_in_small_tasks_even_beside_a_busy_cell(spark, fille
         assert rows(current.groupBy("version").count()) == [(1, ROWS - 1), (2 * ROWS, 1)]
     assert current.sparkSession is spark
     assert ran.largest_task < 0.75 * ROWS
+
+
+def test_lines_are_staged_by_small_tasks_and_keep_their_order(lines, workspace):
+    ((batch, path),) = stage_lines(lines, Layouts([SPEC]), workspace).items()
+    assert len(data_files(path)) > 1
+    staged = scan_batches(workspace, Layouts([SPEC]), [batch]).orderBy("line_id")
+    assert [row[0] for row in staged.selectExpr("int(substring_index(line, ',', 1))").collect()] == list(range(ROWS))
