@@ -72,7 +72,8 @@ def current_of_files(merged: DataFrame, others: DataFrame) -> DataFrame:
     marked = placed.join(F.broadcast(contested), "_word", "left")
     is_marked = F.bit_get("_marks", row.bitwiseAND(63).cast("int")).eqNullSafe(1)
     competing, alone = (marked.where(test).select(others.columns) for test in (is_marked, ~is_marked))
-    return current_cells(others.union(competing)).union(alone)
+    # Sized by the files themselves: the plan of the competing cells holds each scan twice.
+    return _winners(others.union(competing), partitions_for(places, RANKED_BYTES)).union(alone)
 
 
 def distinct_versions(cells: DataFrame) -> DataFrame:

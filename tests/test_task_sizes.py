@@ -134,3 +134,10 @@ def test_lines_are_staged_by_small_tasks_and_keep_their_order(lines, workspace):
     assert len(data_files(path)) > 1
     staged = scan_batches(workspace, Layouts([SPEC]), [batch]).orderBy("line_id")
     assert [row[0] for row in staged.selectExpr("int(substring_index(line, ',', 1))").collect()] == list(range(ROWS))
+
+
+def test_cells_that_a_load_contests_are_ranked_in_small_tasks(spark, source, filled, one_partition, tmp_path):
+    load_rows(source, SPEC, "20191201", filled)
+    with recorded(spark, tmp_path) as ran:
+        assert rows(filled.current().groupBy("load_no").count()) == [(1, ROWS)]
+    assert ran.largest_task < 0.75 * ROWS
