@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.operators.dedup import dedup_last
-from cellferry.operators.skew import busy_keys, with_salt_count
+from cellferry.operators.skew import ROWS_PER_SALT, busy_keys, with_salt_count
 from cellferry.runtime import partitions_for
 
 CELL = ("table_name", "row_key", "family", "qualifier")
@@ -25,6 +25,8 @@ BITMAP_WORD_BITS = 20
 # The bytes of cell files whose versions one task ranks.
 RANKED_BYTES = 4 << 20
 
+_CELLS_PER_SAMPLED_CELL = 16
+
 
 def cell_key(cells: DataFrame) -> list[str]:
     """The columns that identify a cell. The row key leads, as it settles most sort comparisons."""
@@ -60,7 +62,12 @@ def current_of_files(merged: DataFrame, others: DataFrame) -> DataFrame:
     that is marked by chance takes that way too, and comes out the same.
     """
     row = F.xxhash64("table_name", "row_key", "family")
-    places = merged.select(row.alias("row"), "file").union(others.select(row, F.lit(0)))
+    both = merged.unionByName(others.withColumn("file", F.lit(0)))
+    place, num_partitions = (row.alias("row"), "file"), partitions_for(both, RANKED_BYTES)
+    places = both.select(*place)
+    if num_partitions:
+        busy, calm = (part.select(*place) for part in _busy_and_calm(both))
+        places = calm.union(busy.distinct()).repartition(num_partitions, "row")
     contested = (
         places.groupBy("row")
         .agg((F.min("file") < F.max("file")).alias("contested"))
@@ -72,8 +79,7 @@ def current_of_files(merged: DataFrame, others: DataFrame) -> DataFrame:
     marked = placed.join(F.broadcast(contested), "_word", "left")
     is_marked = F.bit_get("_marks", row.bitwiseAND(63).cast("int")).eqNullSafe(1)
     competing, alone = (marked.where(test).select(others.columns) for test in (is_marked, ~is_marked))
-    # Sized by the files themselves: the plan of the competing cells holds each scan twice.
-    return _winners(others.union(competing), partitions_for(places, RANKED_BYTES)).union(alone)
+    return _winners(others.union(competing), num_partitions).union(alone)
 
 
 def distinct_versions(cells: DataFrame) -> DataFrame:
@@ -105,7 +111,14 @@ def _winners(cells: DataFrame, num_partitions: int | None) -> DataFrame:
     key, order = cell_key(cells), precedence(cells)
     if num_partitions:
         # Spark doesn't reduce rows before a shuffle that was asked for, so busy keys are reduced on their own.
-        marked = with_salt_count(cells, ["row_key"], busy_keys(cells, ["row_key"]))
-        busy, calm = (marked.where(test).drop("_salts") for test in ("_salts > 1", "_salts = 1"))
+        busy, calm = _busy_and_calm(cells)
         cells = calm.unionByName(dedup_last(busy, key, order)).repartition(num_partitions, *key)
     return dedup_last(cells, key, order)
+
+
+def _busy_and_calm(cells: DataFrame) -> list[DataFrame]:
+    """The cells of busy row keys, and all others. A sample tells them apart; every cell is in one of the two."""
+    sample = cells.where(F.xxhash64(*cell_key(cells), *precedence(cells)) % _CELLS_PER_SAMPLED_CELL == 0)
+    busy = busy_keys(sample, ["row_key"], ROWS_PER_SALT // _CELLS_PER_SAMPLED_CELL)
+    marked = with_salt_count(cells, ["row_key"], busy)
+    return [marked.where(test).drop("_salts") for test in ("_salts > 1", "_salts = 1")]
