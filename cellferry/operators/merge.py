@@ -68,13 +68,14 @@ def current_of_files(merged: DataFrame, others: DataFrame) -> DataFrame:
     if num_partitions:
         busy, calm = (part.select(*place) for part in _busy_and_calm(both))
         places = calm.union(busy.distinct()).repartition(num_partitions, "row")
-    contested = (
+    found = (
         places.groupBy("row")
         .agg((F.min("file") < F.max("file")).alias("contested"))
         .where("contested")
-        .groupBy(F.shiftrightunsigned("row", 64 - BITMAP_WORD_BITS).alias("_word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(row & 63))) AS _marks"))
+        .withColumn("_word", F.shiftrightunsigned("row", 64 - BITMAP_WORD_BITS))
     )
+    by_word = found.repartition(num_partitions, "_word") if num_partitions else found
+    contested = by_word.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, int(row & 63))) AS _marks"))
     placed = merged.withColumn("_word", F.shiftrightunsigned(row, 64 - BITMAP_WORD_BITS))
     marked = placed.join(F.broadcast(contested), "_word", "left")
     is_marked = F.bit_get("_marks", row.bitwiseAND(63).cast("int")).eqNullSafe(1)
