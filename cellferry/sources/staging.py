@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from cellferry.functions.literals import constant, constant_frame
 from cellferry.functions.text import unguard_line
+from cellferry.runtime import in_session, small_task_session
 from cellferry.settings import Batch, Layouts
 from cellferry.workspace import Workspace
 
+# The bytes of text for one task. Loads sort what they scan, and a short line takes several times its length there.
+SCAN_BYTES = 16 << 20
+
 # Files follow each other by name, shorter names first so that part 100000 comes after part 99999.
 # The row number alone wouldn't do, since Spark packs file splits into tasks by size.
 _LINE_ID = """named_struct(
@@ -68,9 +72,11 @@ def _read(workspace: Workspace, batches: Mapping[str, Batch], levels_below: int)
     if len(set(batches.values())) == 1:
         ending = F.lit(min(by_ending))
     batch = constant(by_ending, "map<string, struct<table: string, data_date: string>>")[ending]
-    return workspace.spark.read.text([_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in batches]).select(
+    reader = small_task_session(workspace.spark, SCAN_BYTES).read
+    lines = reader.text([_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in batches]).select(
         batch["table"].alias("table_name"),
         batch["data_date"].alias("data_date"),
         F.expr(_LINE_ID).alias("line_id"),
         F.col("value").alias("line"),
     )
+    return in_session(lines, workspace.spark)

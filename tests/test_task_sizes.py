@@ -13,7 +13,7 @@ from cellferry.plans.staged_loads import convert_lines
 from cellferry.sinks.cell_files import files_for
 from cellferry.sinks.dumps import export_encoded
 from cellferry.sinks.staging import stage_lines
-from cellferry.sources.staging import scan_batches
+from cellferry.sources.staging import scan_batches, scan_lines
 from cellferry.store import maintenance
 from tests.executions import recorded
 from tests.helpers import assert_sorted_cell_files, data_files, rows
@@ -141,3 +141,14 @@ def test_cells_that_a_load_contests_are_ranked_in_small_tasks(spark, source, fil
     with recorded(spark, tmp_path) as ran:
         assert rows(filled.current().groupBy("load_no").count()) == [(1, ROWS)]
     assert ran.largest_task < 0.75 * ROWS
+
+
+def test_a_large_upload_is_scanned_in_small_splits_and_keeps_its_order(spark, source, workspace, tmp_path):
+    upload = tmp_path / "workspace" / "uploads" / "20191201" / "t.txt"
+    upload.parent.mkdir(parents=True)
+    upload.write_text("".join(f"{number},{'x' * 1000}\n" for number in range(ROWS)))
+    lines = scan_lines(workspace, "uploads/{date}/{table}.txt", "t", "20191201")
+    assert lines.sparkSession is spark
+    assert lines.selectExpr("spark_partition_id()").distinct().count() > 1
+    numbers = lines.orderBy("line_id").selectExpr("int(substring_index(line, ',', 1))")
+    assert [row[0] for row in numbers.collect()] == list(range(ROWS))
