@@ -11,7 +11,6 @@ import pyarrow as pa
 from cellferry.llm.words import BY_WHITE_SPACE, GOLDEN, mix, split_words
 
 END = np.uint64(0x454E444F46444F42)
-ROOT = 0
 
 
 class Tokens(NamedTuple):
@@ -32,15 +31,14 @@ class Tokens(NamedTuple):
 
     def levels(self, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Per depth from 1: the positions with so long a history, their contexts, and the keys of context and token."""
-        positions, contexts = np.arange(len(self.hashes)), np.roll(self.hashes, 1)
+        positions, contexts, suffixes = np.arange(len(self.hashes)), np.roll(self.hashes, 1), self.hashes
         for _ in range(max_depth):
-            words = self.hashes[positions]
-            keys = followed_by(contexts, words)
+            keys = followed_by(contexts, suffixes)
             yield positions, contexts, keys
-            going_on = words != END
-            positions, contexts = positions[going_on] + 1, keys[going_on]
+            going_on = (self.hashes[positions] != END)[:-1]
+            positions, contexts, suffixes = positions[1:][going_on], keys[:-1][going_on], keys[1:][going_on]
 
 
-def followed_by(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The keys of contexts with one more, newer token. They are odd."""
-    return mix(contexts * GOLDEN + words) | np.uint64(1)
+def followed_by(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The odd keys of runs of tokens, from their keys without the newest token and without the oldest."""
+    return mix(contexts * GOLDEN + suffixes) | np.uint64(1)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.llm.arrays import lists, run_offsets
+from cellferry.llm.scratch import DROP_SHUFFLE_FILES
+from cellferry.runtime import session_settings
 
 MAX_FILTER_BITS = 23
 
@@ -34,9 +36,9 @@ class KeyFilter(NamedTuple):
     words: np.ndarray
 
     @classmethod
-    def of(cls, table: DataFrame, max_bits: int = MAX_FILTER_BITS) -> KeyFilter:
-        """Mark every ``key`` of a table in at most ``2 ** max_bits`` words, of 8 bytes each."""
-        size = 1 << min(max_bits, (table.count() // _KEYS_PER_FILTER_WORD + 1).bit_length())
+    def of(cls, table: DataFrame, n_keys: int, max_bits: int = MAX_FILTER_BITS) -> KeyFilter:
+        """Mark every ``key`` of a plain or packed table in at most ``2 ** max_bits`` words, of 8 bytes each."""
+        size = 1 << min(max_bits, (n_keys // _KEYS_PER_FILTER_WORD + 1).bit_length())
 
         def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches):
@@ -56,10 +58,11 @@ class KeyFilter(NamedTuple):
 
         tasks = min(_FILTER_SEGMENTS, table.sparkSession.sparkContext.defaultParallelism)
         by_segment = table.select("key").mapInArrow(dealt, "bucket int, key array<long>")
-        filled = by_segment.repartitionById(tasks, "bucket").mapInArrow(marked, "start long, words binary")
         found = cls(np.zeros(size, np.uint64))
-        for start, words in filled.collect():
-            found.words[start : start + len(words) // 8] = np.frombuffer(words, np.uint64)
+        with session_settings(table.sparkSession, DROP_SHUFFLE_FILES):
+            filled = by_segment.repartitionById(tasks, "bucket").mapInArrow(marked, "start long, words binary")
+            for start, words in filled.collect():
+                found.words[start : start + len(words) // 8] = np.frombuffer(words, np.uint64)
         return found
 
     def may_have(self, keys: np.ndarray) -> np.ndarray:
@@ -69,16 +72,16 @@ class KeyFilter(NamedTuple):
 
 
 class WeightCache(NamedTuple):
-    """The cache of a table of ``key``, ``weight`` and ``uses``. A key's slot is its top bits."""
+    """The cache of a plain or packed table of ``key``, ``weight`` and ``uses``. A key's slot is its top bits."""
 
     keys: np.ndarray
     weights: np.ndarray
     known: KeyFilter
 
     @classmethod
-    def of(cls, table: DataFrame, max_bits: int) -> WeightCache:
+    def of(cls, table: DataFrame, n_keys: int, max_bits: int) -> WeightCache:
         """Fill at most ``2 ** max_bits`` slots of 16 bytes, beside a filter of at most twice their size."""
-        size = 1 << min(max_bits, table.count().bit_length() + 1)
+        size = 1 << min(max_bits, n_keys.bit_length() + 1)
         n_buckets = min(size, _FILTER_SEGMENTS)
 
         def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,8 +99,11 @@ class WeightCache(NamedTuple):
         tasks = min(n_buckets, table.sparkSession.sparkContext.defaultParallelism)
         schema = "bucket int, key array<long>, weight array<double>, uses array<long>"
         by_bucket = table.select("key", "weight", "uses").mapInArrow(dealt, schema).repartitionById(tasks, "bucket")
-        cache = cls(np.zeros(size, np.uint64), np.zeros(size), KeyFilter.of(table, min(max_bits + 2, MAX_FILTER_BITS)))
-        for batch in by_bucket.mapInArrow(chosen, "key long, weight double").toArrow().to_batches():
+        known = KeyFilter.of(table, n_keys, min(max_bits + 2, MAX_FILTER_BITS))
+        cache = cls(np.zeros(size, np.uint64), np.zeros(size), known)
+        with session_settings(table.sparkSession, DROP_SHUFFLE_FILES):
+            entries = by_bucket.mapInArrow(chosen, "key long, weight double").toArrow()
+        for batch in entries.to_batches():
             keys = batch["key"].to_numpy().view(np.uint64)
             slots = _slots(keys, size)
             cache.keys[slots], cache.weights[slots] = keys, batch["weight"].to_numpy()
@@ -113,9 +119,11 @@ class WeightCache(NamedTuple):
 
 
 def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Gather small batches, so that every bucket gets many rows at once."""
+    """Gather small batches, so that every bucket gets many rows at once. Packed arrays give a row per entry."""
     gathered, rows = [], 0
     for batch in batches:
+        if pa.types.is_list(batch["key"].type):
+            batch = pa.record_batch([column.flatten() for column in batch.columns], batch.column_names)
         gathered.append(batch)
         rows += len(batch)
         if rows >= _BLOCK_ROWS:

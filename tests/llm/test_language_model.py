@@ -7,6 +7,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -174,3 +175,25 @@ def test_contexts_too_rare_to_be_broadcast_follow_the_same_definition(spark, mon
     assert min(totals) <= model.n_tokens // 50 < max(totals)
     assert rows(model.contexts, "depth", "share") == plain.retained()
     assert_scores(rows(score_documents(documents(spark, docs), model)), ordered(plain.scored(*doc) for doc in docs))
+
+
+def test_the_terms_are_scanned_only_to_be_counted_and_packed(spark, tmp_path):
+    model = fit_language_model(documents(spark, repeated_random_texts()), max_depth=1)
+    with recorded(spark, tmp_path) as ran:
+        score_documents(documents(spark, [(1, "w1 w2")]), model)
+    assert sum(ran.scanned.values()) // model.terms.count() == 2
+
+
+def test_a_small_model_is_dealt_into_more_buckets_for_many_lookups(spark, monkeypatch):
+    docs = repeated_random_texts()
+    plain, model = PlainModel(text for _, text in docs), fit_language_model(documents(spark, docs))
+    monkeypatch.setattr(language_model, "_LOOKUPS_PER_BUCKET", model.n_tokens // spark.sparkContext.defaultParallelism)
+    found = rows(score_documents(documents(spark, docs), model, cache_bits=2))
+    assert_scores(found, ordered(plain.scored(*doc) for doc in docs))
+
+
+@pytest.mark.parametrize("keys", [[], [7], [3, 1, 3, 2**64 - 1, 1, 2**64 - 3], [2**63, 2**20, 2**63]])
+def test_keys_are_sorted_even_if_only_their_low_bits_differ(keys):
+    order, ascending = language_model._ascending(np.array(keys, np.uint64))
+    assert ascending.tolist() == [keys[place] for place in order] == sorted(keys)
+    assert sorted(order) == list(range(len(keys)))
