@@ -13,8 +13,13 @@ from cellferry.errors import BadArguments
 from cellferry.functions.literals import quoted_name
 from cellferry.functions.printing import find_fields, printed_columns, printed_fields, printed_key
 from cellferry.operators.dedup import dedup_last
+from cellferry.operators.skew import busy_keys, with_salt_count
+from cellferry.runtime import partitions_for, reads_large_files
 from cellferry.settings import DateWindow, LoadSpec
 
+# The bytes of source files whose rows one task ranks.
+RANKED_BYTES = 4 << 20
+
 
 def date_window(
     df: DataFrame,
@@ -77,15 +82,25 @@ def last_records(source: DataFrame, spec: LoadSpec, **scope: Column) -> DataFram
     Rows without a key, or with a null in the scope, drop out.
 
     The order stays typed while rows compete, since as text 9 would come after 10.
+
+    A scan can't split a Parquet row group, so the rows of large files are sorted only after their
+    shuffle. Busy keys are the exception: a pass over the keys finds them, and each task reduces its own.
     """
     fields = find_fields(source.schema, spec.columns)
     order = {f"_order_{place}": F.col(quoted_name(name)) for place, name in enumerate(spec.order_by)}
     placed = reduce(operator.and_, (column.isNotNull() for column in scope.values()), has_key(source, spec))
-    records = source.where(placed).select(
-        printed_key(fields[0]).alias("row_key"),
+    rows, row_key, key = source.where(placed), printed_key(fields[0]), ["row_key", *scope]
+    record = [
+        row_key.alias("row_key"),
         printed_fields(fields).alias("fields"),
         *(column.alias(name) for name, column in {**scope, **order}.items()),
-    )
+    ]
+    records = rows.select(record)
     if not spec.unique_key:
-        records = dedup_last(records, ["row_key", *scope], list(order))
+        if reads_large_files(source):
+            marked = with_salt_count(rows, [row_key, *scope.values()], busy_keys(records, key))
+            busy, calm = (marked.where(test).select(record) for test in ("_salts > 1", "_salts = 1"))
+            records, tasks = calm.union(dedup_last(busy, key, list(order))), partitions_for(source, RANKED_BYTES)
+            records = records.repartition(tasks, *key) if tasks else records.repartition(*key)
+        records = dedup_last(records, key, list(order))
     return records.drop(*order).withColumn("table_name", F.lit(spec.table))

@@ -138,6 +138,11 @@ def partitions_for(df: DataFrame, task_bytes: int) -> int | None:
     return enough if enough > _shuffle_partitions(df.sparkSession) else None
 
 
+def reads_large_files(df: DataFrame) -> bool:
+    """Whether the files behind ``df`` could hold a Parquet row group that is far too large for one task."""
+    return _input_bytes(df) > 2 * TASK_BYTES
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from cellferry import Catalog, TargetTable
+from cellferry import Catalog, LoadSpec, TargetTable
 from cellferry.audits.cells import validate_cell_files
 from cellferry.audits.keys import resolve_links
-from cellferry.bank import audits, reads, steps, upkeep
+from cellferry.bank import audits, exports, reads, repairs, source_loads, steps, upkeep
 from cellferry.bank.tables import read, read_catalog
 from cellferry.operators import skew
+from cellferry.operators.rows import last_records
 from cellferry.operators.skew import broadcast_if_small, busy_keys, lookup_join
 from cellferry.runtime import session_settings
 from cellferry.settings.batches import data_date_version
@@ -135,3 +137,30 @@ def test_links_resolve_through_long_chains_hubs_and_loops(spark, monkeypatch, br
     wanted += [(f"spoke{number}", "rooted", "chain0", 8) for number in range(200)]
     wanted += [(key, "loop", None, None) for key in parents if key.startswith(("ring", "tail", "me"))]
     assert rows(resolve_links(frame(spark, "row_key string, parent string", parents.items()))) == sorted(wanted)
+
+
+@pytest.fixture
+def as_large_files(monkeypatch):
+    monkeypatch.setattr("cellferry.operators.rows.reads_large_files", lambda source: True)
+    monkeypatch.setattr("cellferry.operators.rows.busy_keys", partial(busy_keys, rows_per_salt=2))
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (source_loads.initial_full_load, source_loads.FULL_LOAD_MANIFEST_SQL),
+        (exports.stage_monthly_batches, exports.MONTHLY_LINES_SQL),
+        (repairs.sync_target_to_source, repairs.REPAIR_ACTIONS_SQL),
+        (audits.reconcile_source_target, audits.SOURCE_TARGET_DIFFERENCES_SQL),
+    ],
+    ids=["load", "export", "repair", "audit"],
+)
+def test_last_records_are_the_same_with_a_mix_of_busy_and_ordinary_keys(spark, tables, as_large_files, job, statement):
+    assert_matches_sql(job(spark, tables("awkward")), statement, tables("awkward"))
+
+
+def test_busy_and_ordinary_records_break_ties_alike_whatever_their_column_names(spark, as_large_files):
+    given = [("busy", 1, "a"), ("busy", 1, "c"), ("busy", None, "z"), ("calm", 1, "a"), ("calm", 1, "c")]
+    source = spark.createDataFrame(given, "`the.key` string, count int, `a``b` string")
+    records = last_records(source, LoadSpec("t", ["the.key", "a`b"], order_by=["count"]))
+    assert rows(records, "row_key", "fields") == [("busy", ["busy", "c"]), ("calm", ["calm", "c"])]

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
 from cellferry import Layouts, LoadSpec, Target, TargetTable
 from cellferry.operators.merge import current_cells
+from cellferry.operators.rows import last_records
 from cellferry.plans.client_loads import load_dump_files
 from cellferry.plans.source_loads import load_rows
 from cellferry.plans.staged_loads import convert_lines
+from cellferry.runtime import in_small_tasks
 from cellferry.sinks.cell_files import files_for
 from cellferry.sinks.dumps import export_encoded
 from cellferry.sinks.staging import stage_lines
@@ -152,3 +156,21 @@ def test_a_large_upload_is_scanned_in_small_splits_and_keeps_its_order(spark, so
     assert lines.selectExpr("spark_partition_id()").distinct().count() > 1
     numbers = lines.orderBy("line_id").selectExpr("int(substring_index(line, ',', 1))")
     assert [row[0] for row in numbers.collect()] == list(range(ROWS))
+
+
+def test_only_busy_keys_of_a_large_row_group_are_sorted_by_the_task_that_scans_it(spark, source, workspace, tmp_path):
+    busy = spark.range(2 * ROWS).selectExpr("'0' AS id", "string(id) AS text", "id + 1 AS turn")
+    superseded = spark.range(100).selectExpr("string(id) AS id", "'old' AS text", "bigint(NULL) AS turn")
+    given = source.selectExpr("*", "0L AS turn").union(busy).union(superseded)
+    pq.write_table(given.toArrow(), tmp_path / "given.parquet")
+    assert pq.read_metadata(tmp_path / "given.parquet").num_row_groups == 1
+    spec, target = LoadSpec("t", ["id", "text"], order_by=["turn"]), Target.create(workspace, [TargetTable("t")])
+    scanned = spark.read.parquet(str(tmp_path / "given.parquet"))
+    with recorded(spark, tmp_path) as ran:
+        entry = load_rows(scanned, spec, "20191201", target)
+    busy_winners, key_counts, winners, unsorted = 1, ROWS, ROWS, (ROWS - 1) + 100
+    assert sorted(filter(None, ran.shuffled.values())) == [busy_winners, key_counts, winners, unsorted]
+    ranked = in_small_tasks(last_records(scanned, spec)).selectExpr("spark_partition_id() AS task", "fields")
+    assert max(Counter(ranked.toArrow()["task"].to_pylist()).values()) < 0.75 * ROWS
+    assert_sorted_cell_files(entry.path)
+    assert dict(rows(target.current(), "row_key", "value")) == dict(rows(source)) | {"0": str(2 * ROWS - 1)}
