@@ -29,14 +29,16 @@ class Tokens(NamedTuple):
         hashes = np.insert(words.hashes & ~np.uint64(1), words.offsets[1:], END)
         return cls(hashes, words.offsets + np.arange(len(words.offsets)))
 
-    def levels(self, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per depth from 1: the positions with so long a history, their contexts, and the keys of context and token."""
-        positions, contexts, suffixes = np.arange(len(self.hashes)), np.roll(self.hashes, 1), self.hashes
+    def levels(self, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per depth from 1: every token's context, and the key of context and token.
+
+        Near a text's start a context reaches into the text before. No model has such a context.
+        """
+        keys = self.hashes
         for _ in range(max_depth):
-            keys = followed_by(contexts, suffixes)
-            yield positions, contexts, keys
-            going_on = (self.hashes[positions] != END)[:-1]
-            positions, contexts, suffixes = positions[1:][going_on], keys[:-1][going_on], keys[1:][going_on]
+            contexts = np.roll(keys, 1)
+            keys = followed_by(contexts, keys)
+            yield contexts, keys
 
 
 def followed_by(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:

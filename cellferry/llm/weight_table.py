@@ -7,7 +7,7 @@ rest travel in packed arrays to the bucket that holds their part of the table, a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cellferry.llm.arrays import lists, run_offsets
 from cellferry.llm.scratch import DROP_SHUFFLE_FILES
+from cellferry.llm.words import mix
 from cellferry.runtime import session_settings
 
 MAX_FILTER_BITS = 23
@@ -26,6 +27,10 @@ _FILTER_PROBES = 3
 _FILTER_SEGMENTS = 64
 _BLOCK_ROWS = 500_000
 
+# Looking a key's marks up among these patterns is several times faster than setting them one by one.
+_PATTERN_SEEDS = mix(np.arange(1, (1 << 14) + 1, dtype=np.uint64))
+_PATTERNS = np.bitwise_or.reduce([1 << (_PATTERN_SEEDS >> 6 * probe & 63) for probe in range(_FILTER_PROBES)])
+
 
 class KeyFilter(NamedTuple):
     """A Bloom filter that is built on the executors. It misses no key, but errs more when overfull.
@@ -68,7 +73,7 @@ class KeyFilter(NamedTuple):
     def may_have(self, keys: np.ndarray) -> np.ndarray:
         """For every key, whether the table may have it."""
         marks = _marks(keys)
-        return self.words[_slots(keys, len(self.words))] & marks == marks
+        return self.words.take(_slots(keys, len(self.words))) & marks == marks
 
 
 class WeightCache(NamedTuple):
@@ -109,13 +114,15 @@ class WeightCache(NamedTuple):
             cache.keys[slots], cache.weights[slots] = keys, batch["weight"].to_numpy()
         return cache
 
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The positions of the cached keys, their weights, and the positions of keys that only the table can tell."""
-        possible = np.flatnonzero(self.known.may_have(keys))
-        keys = keys[possible]
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's cached weight or 0, and the positions of keys that only the table can tell."""
         slots = _slots(keys, len(self.keys))
-        cached = self.keys[slots] == keys
-        return possible[cached], self.weights[slots[cached]], possible[~cached]
+        missed = np.flatnonzero(self.keys.take(slots) != keys)
+        # One slot for all misses spares fetching weights of no use from memory.
+        slots[missed] = 0
+        weights = self.weights.take(slots)
+        weights[missed] = 0
+        return weights, missed.compress(self.known.may_have(keys.take(missed)))
 
 
 def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -138,13 +145,15 @@ def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     return ((keys.view(np.uint64) >> 32) * n_buckets >> 32).astype(np.int32)
 
 
-def in_buckets(keys: np.ndarray, n_buckets: int, **columns: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
-    """Per ``bucket`` of the keys, an array of each column's values, in their given order."""
+def in_buckets(
+    keys: np.ndarray, n_buckets: int, pack: Callable[..., pa.Array] = lists, **columns: np.ndarray
+) -> dict[str, np.ndarray | pa.Array]:
+    """Per ``bucket`` of the keys, a pack of each column's values, in their given order. By default it is an array."""
     buckets = bucket_of(keys, n_buckets)
     order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
     runs = run_offsets(buckets[order])
     signed = {name: column.view(np.int64) if column.dtype == np.uint64 else column for name, column in columns.items()}
-    return {"bucket": buckets[order[runs[:-1]]]} | {name: lists(column[order], runs) for name, column in signed.items()}
+    return {"bucket": buckets[order[runs[:-1]]]} | {name: pack(column[order], runs) for name, column in signed.items()}
 
 
 def _slots(keys: np.ndarray, size: int) -> np.ndarray:
@@ -152,10 +161,7 @@ def _slots(keys: np.ndarray, size: int) -> np.ndarray:
 
 
 def _marks(keys: np.ndarray) -> np.ndarray:
-    marks = np.zeros(len(keys), np.uint64)
-    for probe in range(_FILTER_PROBES):
-        marks |= np.uint64(1) << (keys >> (1 + 6 * probe) & 63)
-    return marks
+    return _PATTERNS.take(keys.view(np.int64) & (len(_PATTERNS) - 1))
 
 
 def _most_used(size: int, keys: np.ndarray, weights: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -38,9 +38,12 @@ class Words(NamedTuple):
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one."""
-    values = (values ^ (values >> 30)) * _MIX_1
-    values = (values ^ (values >> 27)) * _MIX_2
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= _MIX_1
+    values ^= values >> 27
+    values *= _MIX_2
+    values ^= values >> 31
+    return values
 
 
 def eight_bytes(data: bytes) -> np.ndarray:

@@ -8,11 +8,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from cellferry.llm import jobs, language_model
 from cellferry.llm.language_model import MIN_EVIDENCE, SMOOTHING_SHARES, fit_language_model, score_documents
+from cellferry.runtime import session_settings
 from tests.executions import recorded
 from tests.helpers import rows
 from tests.llm.corpus import documents, odd_rows, ordered, words_of
@@ -192,6 +194,37 @@ def test_a_small_model_is_dealt_into_more_buckets_for_many_lookups(spark, monkey
     assert_scores(found, ordered(plain.scored(*doc) for doc in docs))
 
 
+def test_fitting_sorts_no_small_join_and_judges_contexts_of_one_word_in_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_BROADCAST_ROWS", 1)
+    n_words = 2000
+    docs = list(enumerate([" ".join(f"w{number}" for number in range(n_words))] * 3))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recorded(spark, tmp_path) as ran:
+        model = fit_language_model(documents(spark, docs), max_depth=1)
+    assert rows(model.contexts, "depth", "share") == [(1, 0.95)] * (n_words + 1)
+    # The words are shuffled to be counted, and so are both sides of the joins by context and by suffix.
+    assert sum(shuffled >= n_words for shuffled in ran.shuffled.values()) == 5
+    assert "SortMergeJoin" not in {node["nodeName"] for node in ran.nodes()}
+    assert all(spark.conf.get(name, None) is None for name in language_model._FIT_SETTINGS)
+
+
+def test_a_task_adds_up_its_words_across_batches_within_a_bound(monkeypatch):
+    batches = [pa.record_batch({"text": [b"a b A a b"]})] * 3
+    assert [sorted(found["count"].to_pylist()) for found in language_model._word_counts(batches)] == [[3, 6, 9]]
+    monkeypatch.setattr(language_model, "_WORDS_PER_TALLY", 6)
+    tallies = [sorted(found["count"].to_pylist()) for found in language_model._word_counts(batches)]
+    assert tallies == [[2, 4, 6], [1, 2, 3]]
+
+
+def test_no_context_reaches_into_the_text_before_even_if_the_filters_pass_every_key(spark, monkeypatch):
+    full = language_model.KeyFilter(np.full(2, 2**64 - 1, np.uint64))
+    monkeypatch.setattr(language_model.KeyFilter, "of", lambda *_: full)
+    docs = list(enumerate(["a b", "c", "", "c d a", "", "", "b"] * 30))
+    together = documents(spark, docs).coalesce(1).sortWithinPartitions("doc_id")
+    plain, model = PlainModel(text for _, text in docs), fit_language_model(together)
+    assert rows(model.contexts, "depth", "share") == plain.retained()
+    assert_scores(rows(score_documents(together, model, cache_bits=2)), ordered(plain.scored(*doc) for doc in docs))
+
+
 @pytest.mark.parametrize("keys", [[], [7], [3, 1, 3, 2**64 - 1, 1, 2**64 - 3], [2**63, 2**20, 2**63]])
 def test_keys_are_sorted_even_if_only_their_low_bits_differ(keys):
     order, ascending = language_model._ascending(np.array(keys, np.uint64))
