export_and_load: shuffle the stored cells of a large table row by row

Symptom: Merging a load with a large stored table cost more per cell than with a small one.
Evidence: The merge hashed each cell on its own, which scatters a row's key over all partitions, and sorted every cell before the shuffle as well as after it. On the large input that scanning stage wrote 70 MB and held 151 MB in a task, against 6.7 and 59 MB on the small input.
Fix: For cell files over 16 MB, rows are shuffled whole and sorted only afterwards, while busy keys are still reduced first and spread by qualifier. From that size on, Target.current runs its key pass when called and needs spark.checkpoint.dir.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 772 -> 1079 s, shuffle 2.06 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.79 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 185 MB; at 6 GB of input CPU 3955 -> 2893 s, shuffle 13.87 -> 11.84 GB, spill 0.00 -> 0.00 GB, read 13.18 -> 10.76 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 882 -> 927 s, shuffle 2.03 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.77 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -7,13 +7,14 @@ so a later load beats an earlier one and, within a load, a later row beats an ea
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellferry.operators.dedup import dedup_last
 from cellferry.operators.skew import MAX_BUSY_KEYS, ROWS_PER_SALT, busy_keys, with_salt_count
-from cellferry.runtime import in_session, in_small_tasks, materialize, partitions_for
+from cellferry.runtime import in_session, in_small_tasks, materialize, partitions_for, partitions_if_large
 
 ROW = ("table_name", "row_key", "family")
 CELL = (*ROW, "qualifier")
@@ -62,19 +63,20 @@ def current_of_files(merged: DataFrame, others: DataFrame) -> DataFrame:
     of fixed size, which is safe to broadcast. Only marked rows of ``merged`` are shuffled. A row
     that is marked by chance takes that way too, and comes out the same.
 
-    If the files need more tasks than the session has partitions, that pass runs at once, in tasks
-    of its own, and also tells the busy keys.
+    For large files that pass runs at once, in tasks of its own, and also tells the busy keys. All
+    other rows are then sorted only after their shuffle.
     """
     row = F.xxhash64(*ROW)
     both = merged.unionByName(others.withColumn("file", F.lit(0)))
-    num_partitions, busy = partitions_for(both, RANKED_BYTES), []
+    num_partitions = partitions_if_large(both, RANKED_BYTES)
     is_contested = (F.min("file") < F.max("file")).alias("contested")
     if num_partitions:
         counted = both.groupBy(*ROW).agg(is_contested, F.count("*").alias("cells")).withColumn("row", row)
         notable = materialize(in_small_tasks(counted.where(f"contested OR cells > {ROWS_PER_SALT}")))
-        rows, busy = in_session(notable, merged.sparkSession), _busy_row_keys(notable)
+        rows = in_session(notable, merged.sparkSession)
+        winners = partial(_winners_by_row, busy_row_keys=_busy_row_keys(notable))
     else:
-        rows = both.groupBy(row.alias("row")).agg(is_contested)
+        rows, winners = both.groupBy(row.alias("row")).agg(is_contested), _winners
     found = rows.where("contested").withColumn("_word", F.shiftrightunsigned("row", 64 - BITMAP_WORD_BITS))
     by_word = found.repartition(num_partitions, "_word") if num_partitions else found
     contested = by_word.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, int(row & 63))) AS _marks"))
@@ -82,7 +84,7 @@ def current_of_files(merged: DataFrame, others: DataFrame) -> DataFrame:
     marked = placed.join(F.broadcast(contested), "_word", "left")
     is_marked = F.bit_get("_marks", row.bitwiseAND(63).cast("int")).eqNullSafe(1)
     competing, alone = (marked.where(test).select(others.columns) for test in (is_marked, ~is_marked))
-    return _winners(others.union(competing), num_partitions, busy).union(alone)
+    return winners(others.union(competing), num_partitions).union(alone)
 
 
 def distinct_versions(cells: DataFrame) -> DataFrame:
@@ -110,32 +112,38 @@ def bulk_merge(
     return dedup_last(both, key, [version, "_is_batch", *tie_breaks]).drop("_is_batch")
 
 
-def _winners(cells: DataFrame, num_partitions: int | None, busy_row_keys: list[str] | None = None) -> DataFrame:
+def _winners(cells: DataFrame, num_partitions: int | None) -> DataFrame:
     key, order = cell_key(cells), precedence(cells)
     if num_partitions:
         # Spark doesn't reduce rows before a shuffle that was asked for, so busy keys are reduced on their own.
-        busy, calm = _busy_and_calm(cells, busy_row_keys)
+        busy, calm = _busy_and_calm(cells)
         cells = calm.unionByName(dedup_last(busy, key, order)).repartition(num_partitions, *key)
     return dedup_last(cells, key, order)
 
 
-def _busy_row_keys(counted: DataFrame) -> list[str]:
+def _busy_and_calm(cells: DataFrame) -> list[DataFrame]:
+    """The cells of busy row keys, and all others. A sample tells them apart; every cell is in one of the two."""
+    sample = cells.where(F.xxhash64(*cell_key(cells), *precedence(cells)) % _CELLS_PER_SAMPLED_CELL == 0)
+    busy = busy_keys(sample, ["row_key"], ROWS_PER_SALT // _CELLS_PER_SAMPLED_CELL)
+    marked = with_salt_count(cells, ["row_key"], busy)
+    return [marked.where(test).drop("_salts") for test in ("_salts > 1", "_salts = 1")]
+
+
+def _busy_row_keys(counted: DataFrame) -> list[str | None]:
     """The keys of the rows with most ``cells``. Like :func:`busy_keys`, the list is bounded and only steers work."""
     busiest = counted.where(f"cells > {ROWS_PER_SALT}").orderBy(F.desc("cells"), "row").limit(MAX_BUSY_KEYS)
     return [row.row_key for row in busiest.collect()]
 
 
-def _busy_and_calm(cells: DataFrame, busy_row_keys: list[str] | None) -> list[DataFrame]:
-    """The cells of busy row keys, and all others; every cell is in one of the two.
+def _winners_by_row(cells: DataFrame, num_partitions: int, busy_row_keys: list[str | None]) -> DataFrame:
+    """:func:`_winners` where the busy keys are known, so that every other row fits a task whole.
 
-    A filter on known keys reaches the scan, which skips the rest of sorted files. Else a sample finds the keys.
+    A row's cells travel together, so its key compresses equally well however many partitions there
+    are. The filter on busy keys reaches the scan, which skips the rest of sorted files.
     """
-    if busy_row_keys is not None:
-        is_busy = F.col("row_key").isin([key for key in busy_row_keys if key is not None])
-        if None in busy_row_keys:
-            is_busy |= F.isnull("row_key")
-        return [cells.where(is_busy), cells.where(~is_busy.eqNullSafe(True))]
-    sample = cells.where(F.xxhash64(*cell_key(cells), *precedence(cells)) % _CELLS_PER_SAMPLED_CELL == 0)
-    busy = busy_keys(sample, ["row_key"], ROWS_PER_SALT // _CELLS_PER_SAMPLED_CELL)
-    marked = with_salt_count(cells, ["row_key"], busy)
-    return [marked.where(test).drop("_salts") for test in ("_salts > 1", "_salts = 1")]
+    key, order = cell_key(cells), precedence(cells)
+    is_busy = F.col("row_key").isin([row_key for row_key in busy_row_keys if row_key is not None])
+    if None in busy_row_keys:
+        is_busy |= F.isnull("row_key")
+    calm = cells.where(~is_busy.eqNullSafe(True)).repartition(num_partitions, *ROW)
+    return dedup_last(calm, key, order).union(dedup_last(cells.where(is_busy), key, order))

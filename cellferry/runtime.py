@@ -143,6 +143,13 @@ def reads_large_files(df: DataFrame) -> bool:
     return _input_bytes(df) > 2 * TASK_BYTES
 
 
+def partitions_if_large(df: DataFrame, task_bytes: int) -> int | None:
+    """:func:`partitions_for`, or else for large files the session's partitions, though at most one per megabyte."""
+    if not reads_large_files(df):
+        return partitions_for(df, task_bytes)
+    return partitions_for(df, task_bytes) or min(_shuffle_partitions(df.sparkSession), _input_bytes(df) >> 20)
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,12 +1,15 @@
-"""Reading the current cells of files that need more tasks than the session has partitions."""
+"""Reading the current cells of large files."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from cellferry import LoadSpec, Target, TargetTable, streaming
 from cellferry.operators import merge
 from cellferry.plans.source_loads import load_rows
+from cellferry.runtime import session_settings
 from tests.executions import recorded
 from tests.helpers import CELLS, data_files, frame, rows
 
@@ -60,3 +63,19 @@ def test_null_empty_and_repeated_cells_win_as_in_small_files(spark, workspace, m
     monkeypatch.setattr(merge, "MAX_BUSY_KEYS", listed_keys, raising=False)
     assert len(wanted) == 33
     assert rows(target.current()) == wanted
+
+
+def test_calm_rows_are_shuffled_whole_and_a_wide_busy_row_is_spread(spark, workspace, monkeypatch):
+    key = "if(id < 2000, string(id DIV 20), 'wide') AS row_key"
+    cell = ["'t' AS table_name", key, "'cf' AS family", "string(id) AS qualifier", "1L AS version", "'x' AS value"]
+    spark.range(4000).selectExpr(*cell).write.parquet(workspace.path("given"))
+    target = Target.create(workspace, [TargetTable("t")], workspace.path("given"))
+    load_rows(frame(spark, ROWS, [("7", 1, "new", "new")]), SPEC, "20191101", target)
+    monkeypatch.setattr("cellferry.runtime._input_bytes", lambda cells: 20 << 20)
+    monkeypatch.setattr(merge, "ROWS_PER_SALT", 100)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = rows(target.current().selectExpr("row_key", "spark_partition_id()"))
+    tasks = Counter(row_key for row_key, _ in set(placed))
+    assert len(placed) == 4002
+    assert tasks.pop("wide") == 8
+    assert set(tasks.values()) == {1}
