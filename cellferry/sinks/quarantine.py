@@ -8,7 +8,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from cellferry.settings import Batch
-from cellferry.sources.folders import read_folders
 from cellferry.workspace import BATCH_FOLDER, Workspace, batch_folder
 
 _WARNING = "rows were set aside; see %s"
@@ -24,7 +23,7 @@ def quarantine_folder(kind: str, batch: Batch | None = None) -> str:
 def quarantine(rows: DataFrame, workspace: Workspace, kind: str, batch: Batch | None = None) -> str:
     """Replace a quarantine folder by ``rows``, as Parquet, and return their path."""
     path = workspace.replace(quarantine_folder(kind, batch), rows.write.parquet)
-    if not read_folders(workspace.spark, rows.schema, [path]).isEmpty():
+    if workspace.has_rows(path):
         logger.warning(_WARNING, path)
     return path
 

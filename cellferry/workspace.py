@@ -121,6 +121,10 @@ class Workspace:
             if not (name := path.getName()).startswith(("_", "."))
         ]
 
+    def has_rows(self, folder: str) -> bool:
+        """Whether the Parquet files of a folder hold any row. Their footers tell, so no job runs."""
+        return any(self._row_count(file.path) for file in self._plain_files(folder))
+
     def revisions(self, folder: str) -> list[str]:
         """The paths of a folder's revisions, oldest first."""
         return [entry.path for _, entry in _numbered(self.entries(self._home(folder)))]
@@ -206,6 +210,15 @@ class Workspace:
         finally:
             stream.close()
 
+    def _row_count(self, file: str) -> int:
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        source = parquet.util.HadoopInputFile.fromPath(self._resolve(file), self._files.getConf())
+        reader = parquet.ParquetFileReader.open(source)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def _plain_files(self, folder: str) -> list[Entry]:
         return [entry for entry in self.entries(folder) if not entry.is_folder]
 

@@ -12,7 +12,9 @@ from cellferry import LoadSpec, Target, TargetTable
 from cellferry.errors import BadArguments, MissingInput
 from cellferry.plans.client_loads import load_dump, load_dump_files
 from cellferry.sinks import export_encoded
+from cellferry.sinks.quarantine import quarantine
 from cellferry.sources import parse_dump_records, read_dump
+from tests.executions import recorded
 from tests.helpers import assert_sorted_cell_files, data_files, frame, rows, values
 
 RECORDS = "record_id bigint, raw_bytes binary"
@@ -111,3 +113,13 @@ def test_dump_files_load_by_numeric_order_and_damage_spares_the_records_after_it
     assert rows(kept, "raw_bytes", "reason") == [(b'"",1,"z"', "empty_key"), (b'"a",11,"cut', "bad_quoting")]
     with pytest.raises(MissingInput):
         load_dump_files(str(tmp_path / "other.del"), spec, "20191201", target)
+
+
+@pytest.mark.parametrize(("condition", "count"), [("false", 0), ("id > 9", 0), ("id = 0", 1), ("id > 5", 2)])
+def test_a_quarantine_is_announced_without_reading_it_back(spark, workspace, tmp_path, caplog, condition, count):
+    rejected = spark.range(8, numPartitions=4).where(condition).selectExpr("string(NULL) AS key")
+    with recorded(spark, tmp_path) as ran:
+        path = quarantine(rejected, workspace, "odd rows %41")
+    assert len(ran.plans) == 1
+    assert (path in caplog.text) == bool(count)
+    assert rows(spark.read.parquet(path)) == [(None,)] * count
