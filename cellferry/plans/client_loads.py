@@ -128,12 +128,10 @@ def load_dump_files(
         F.array(*_fields(columns, spec.columns)).alias("fields"),
     )
     with cached(dedup_last(in_small_tasks(judged), ["row_key", "damaged"], "rank").drop("rank")) as last:
+        # The quarantine fills the cache. Started side by side, both jobs would set out to fill it.
+        quarantine(last.where("damaged IS NOT NULL").select("damaged.*"), workspace, DAMAGED, batch)
         records = last.where("damaged IS NULL").withColumns(batch.as_columns())
-        entries, _ = in_parallel(
-            target.spark,
-            lambda: write_batches(records, Layouts([spec]), target, [batch]),
-            lambda: quarantine(last.where("damaged IS NOT NULL").select("damaged.*"), workspace, DAMAGED, batch),
-        )
+        entries = write_batches(records, Layouts([spec]), target, [batch])
     return target.publish(entries)[0]
 
 

@@ -123,3 +123,15 @@ def test_a_quarantine_is_announced_without_reading_it_back(spark, workspace, tmp
     assert len(ran.plans) == 1
     assert (path in caplog.text) == bool(count)
     assert rows(spark.read.parquet(path)) == [(None,)] * count
+
+
+def test_one_stage_ranks_the_records_for_both_load_and_quarantine(spark, workspace, tmp_path):
+    # The damage is made up for the test.
+    (tmp_path / "t.del").write_bytes(b'"a",1,"old"\n"a",2,\n"a",2,\n"b",,""\n,1,"z"\n,1,"z"\n\n')
+    spec, target = LoadSpec("t", ["K", "SEQ", "A"], order_by=["seq"]), Target.create(workspace, [TargetTable("t")])
+    with recorded(spark, tmp_path) as ran:
+        load_dump_files(str(tmp_path / "t.del"), spec, "20191201", target)
+    assert len(ran.scanned) == len(["parse", "rank", "quarantine", "sample", "shuffle", "write"])
+    assert values(target.current()) == {("a", "SEQ"): "2", ("b", "A"): ""}
+    kept = spark.read.parquet(workspace.current("quarantine/damaged_records/t/20191201"))
+    assert rows(kept, "raw_bytes") == [(b"",), (b',1,"z"',), (b',1,"z"',)]
