@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellferry.operators.dedup import dedup_last
 from cellferry.operators.skew import MAX_BUSY_KEYS, ROWS_PER_SALT, busy_keys, with_salt_count
-from cellferry.runtime import in_session, in_small_tasks, materialize, partitions_for, partitions_if_large
+from cellferry.runtime import in_partitions, in_session, materialize, partitions_for, partitions_if_large
 
 ROW = ("table_name", "row_key", "family")
 CELL = (*ROW, "qualifier")
@@ -72,7 +72,7 @@ def current_of_files(merged: DataFrame, others: DataFrame) -> DataFrame:
     is_contested = (F.min("file") < F.max("file")).alias("contested")
     if num_partitions:
         counted = both.groupBy(*ROW).agg(is_contested, F.count("*").alias("cells")).withColumn("row", row)
-        notable = materialize(in_small_tasks(counted.where(f"contested OR cells > {ROWS_PER_SALT}")))
+        notable = materialize(in_partitions(counted.where(f"contested OR cells > {ROWS_PER_SALT}"), num_partitions))
         rows = in_session(notable, merged.sparkSession)
         winners = partial(_winners_by_row, busy_row_keys=_busy_row_keys(notable))
     else:

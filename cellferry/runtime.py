@@ -132,6 +132,14 @@ def in_small_tasks(df: DataFrame) -> DataFrame:
     return in_session(df, spark)
 
 
+def in_partitions(df: DataFrame, num_partitions: int) -> DataFrame:
+    """``df`` for an action whose shuffles have just that many partitions, and still reduce rows beforehand."""
+    spark = small_task_session(df.sparkSession)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    spark.conf.set("spark.sql.shuffle.partitions", num_partitions)
+    return in_session(df, spark)
+
+
 def partitions_for(df: DataFrame, task_bytes: int) -> int | None:
     """The partitions that give a task about ``task_bytes`` of the files behind ``df``, if its session has too few."""
     enough = _input_bytes(df) // task_bytes
